@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.definitions import STANDARD, Definitions
-from wardline.functions.codes import in_family
+from wardline.functions.codes import family_flag
 from wardline.functions.columns import is_filled
 from wardline.functions.times import DAY
 from wardline.operators.frames import stack
@@ -44,7 +44,7 @@ def with_known_history(stays: DataFrame, conditions: DataFrame, definitions: Def
             "patient_id",
             F.col("recorded_at").alias("intime"),
             F.lit(1).alias("known_conditions"),
-            *(in_family("icd_system", "icd_code", family).cast("int").alias(flag) for flag, family in families.items()),
+            *(family_flag(family).alias(flag) for flag, family in families.items()),
         )
     )
     history = {"known_conditions": total("known_conditions"), **{flag: highest(flag) for flag in families}}
@@ -59,13 +59,13 @@ def comorbidities_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_known_history(admissions, layers.raw["conditions"]).drop("patient_id", "intime")
 
 
-def all_measurements(layers: Layers) -> DataFrame:
+def all_measurements(vitals: DataFrame, creatinine: DataFrame, urine: DataFrame) -> DataFrame:
     """Vitals, creatinine and urine as one series: `stay_id`, `charttime`, `kind` and `value`."""
     return stack(
         [
-            layers.vitals.selectExpr("stay_id", "charttime", "vital_type AS kind", "valuenum AS value"),
-            layers.creatinine.selectExpr("stay_id", "charttime", "'creatinine' AS kind", "valuenum AS value"),
-            layers.urine.selectExpr("stay_id", "charttime", "'urine' AS kind", "urine_volume AS value"),
+            vitals.selectExpr("stay_id", "charttime", "vital_type AS kind", "valuenum AS value"),
+            creatinine.selectExpr("stay_id", "charttime", "'creatinine' AS kind", "valuenum AS value"),
+            urine.selectExpr("stay_id", "charttime", "'urine' AS kind", "urine_volume AS value"),
         ]
     )
 
@@ -84,10 +84,11 @@ def first_day_measures(measurements: DataFrame, periods: DataFrame) -> DataFrame
 def first_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the derived tables into one wide row per stay that describes its first 24 hours."""
     layers = Layers.open(spark, data_dir).hold("creatinine")
+    measurements = all_measurements(layers.vitals, layers.creatinine, layers.urine)
     return (
         with_comorbidities(layers.stays, layers.comorbidities)
         .join(layers.baselines, "stay_id", "left")
-        .join(first_day_measures(all_measurements(layers), layers.periods), "stay_id", "left")
+        .join(first_day_measures(measurements, layers.periods), "stay_id", "left")
         .withColumn("comorbidity_count", F.expr(" + ".join(layers.definitions.comorbidities)))
         .select("stay_id", "gender", "age", "admission_weight", "baseline_creatinine", "comorbidity_count", *FIRST_DAY_MEASURES)
     )

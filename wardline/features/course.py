@@ -7,13 +7,19 @@ however densely it was charted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.features.admission import all_measurements
 from wardline.functions.columns import any_of
-from wardline.functions.times import DAY, HOUR, started_spans, whole_spans
+from wardline.functions.times import DAY, HOUR, interval, started_spans, whole_spans
 from wardline.operators.frames import stack
 from wardline.operators.joins import attach
+from wardline.plans.derive import unrepeated_vitals
+from wardline.plans.layers import Layers
+from wardline.sources.scratch import materialize
 
 STEP = 6 * HOUR
 HISTORY = 7 * DAY
@@ -28,6 +34,7 @@ PLAUSIBLE = {
     "weight": (20, 350),
 }
 
+_OPENING = f"intime - {interval(HISTORY)}"
 _BEDSIDE_KINDS = ("heart_rate", "map", "urine")
 _BEDSIDE_HOURS = (6, 12, 24)
 _WEIGHT = "IF(admission_weight BETWEEN {} AND {}, admission_weight, NULL)".format(*PLAUSIBLE["weight"])
@@ -63,16 +70,17 @@ LAB_TERMS = {
 
 def completed_steps(time: str) -> Column:
     """The last step of the stay that has ended by a time. It is negative before admission."""
-    return whole_spans(F.col("intime") - HISTORY, time, STEP) - HISTORY // STEP
+    return whole_spans(_OPENING, time, STEP) - HISTORY // STEP
 
 
-def with_course(moments: DataFrame, measurements: DataFrame, periods: DataFrame) -> DataFrame:
+def with_course(moments: DataFrame, layers: Layers) -> DataFrame:
     """Add to each (stay_id, step) the columns that `BEDSIDE_TERMS` and `LAB_TERMS` read.
 
-    `measurements` is the series of `admission.all_measurements`. `moments` is read twice.
+    `moments` also has the stay's `intime`. The result is materialized, since fitting reads it many times.
     """
     keys = ["stay_id", "step"]
-    steps = stack([_plausible_by_step(measurements, periods), moments.select(*keys)]).groupBy(*keys).agg(
+    moments = materialize(moments)
+    steps = stack([_plausible_by_step(layers, moments), moments.select(*keys)]).groupBy(*keys).agg(
         *(F.expr(f"sum(value) FILTER (WHERE kind = '{kind}') AS {kind}_sum") for kind in _BEDSIDE_KINDS),
         *(F.expr(f"count_if(kind = '{kind}') AS {kind}_count") for kind in _BEDSIDE_KINDS),
         F.expr("min(value) FILTER (WHERE kind = 'creatinine') AS creatinine_min"),
@@ -80,27 +88,34 @@ def with_course(moments: DataFrame, measurements: DataFrame, periods: DataFrame)
         F.expr("avg(value) FILTER (WHERE kind = 'bun') AS bun"),
     )
 
-    so_far = Window.partitionBy("stay_id").orderBy("step")
-    last = {hours: so_far.rangeBetween(1 - hours * HOUR // STEP, 0) for hours in (*_BEDSIDE_HOURS, 48, 168)}
     course = {
-        "creatinine_last": F.last("creatinine", ignorenulls=True).over(so_far),
-        "creatinine_min_48h": F.min("creatinine_min").over(last[48]),
-        "creatinine_min_7d": F.min("creatinine_min").over(last[168]),
-        "creatinine_mean_7d": F.avg("creatinine").over(last[168]),
-        "bun_last": F.last("bun", ignorenulls=True).over(so_far),
+        "creatinine_last": _over_last("last(creatinine, true)", HISTORY),
+        "creatinine_min_48h": _over_last("min(creatinine_min)", 48 * HOUR),
+        "creatinine_min_7d": _over_last("min(creatinine_min)", HISTORY),
+        "creatinine_mean_7d": _over_last("avg(creatinine)", HISTORY),
+        "bun_last": _over_last("last(bun, true)", HISTORY),
     }
     for kind in _BEDSIDE_KINDS:
         for hours in _BEDSIDE_HOURS:
-            amount, count = (F.sum(f"{kind}_{part}").over(last[hours]) for part in ("sum", "count"))
-            course |= {f"{kind}_sum_{hours}h": amount, f"{kind}_mean_{hours}h": F.try_divide(amount, count)}
-    return moments.join(steps.select(*keys, *(value.alias(name) for name, value in course.items())), keys, "left")
+            amount, count = (_over_last(f"sum({kind}_{part})", hours * HOUR) for part in ("sum", "count"))
+            course |= {f"{kind}_sum_{hours}h": amount, f"{kind}_mean_{hours}h": f"try_divide({amount}, {count})"}
+    described = steps.selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in course.items()))
+    return materialize(moments.join(described, keys, "left"))
+
+
+def _over_last(aggregate: str, span: timedelta) -> str:
+    return f"{aggregate} OVER (PARTITION BY stay_id ORDER BY step RANGE {span // STEP - 1} PRECEDING)"
 
 
-def _plausible_by_step(measurements: DataFrame, periods: DataFrame) -> DataFrame:
-    plausible = any_of(F.expr(f"kind = '{kind}' AND value BETWEEN {low}D AND {high}D") for kind, (low, high) in PLAUSIBLE.items())
-    opening = F.col("intime") - HISTORY
+def _plausible_by_step(layers: Layers, moments: DataFrame) -> DataFrame:
+    """The plausible readings up to each stay's last moment, with the `step` in which they were taken."""
+    # The stored vitals repeat a reading if the patient returns within a week, which would betray the future.
+    vitals = unrepeated_vitals(layers.chart_and_labs, layers.stays, layers.definitions)
+    plausible = any_of(f"kind = '{kind}' AND value BETWEEN {low}D AND {high}D" for kind, (low, high) in PLAUSIBLE.items())
+    readings = all_measurements(vitals, layers.creatinine, layers.urine).where(plausible)
+    stays = moments.groupBy("stay_id", "intime").agg(F.max("step").alias("last_step"))
     return (
-        attach(measurements.where(plausible), periods.select("stay_id", "intime"), ["stay_id"], "charttime", "inner")
-        .where(F.col("charttime") >= opening)
-        .withColumn("step", started_spans(opening, "charttime", STEP) - HISTORY // STEP)
+        attach(readings, stays, ["stay_id"], spread_by="charttime", how="inner")
+        .withColumn("step", started_spans(_OPENING, "charttime", STEP) - HISTORY // STEP)
+        .where(f"charttime >= {_OPENING} AND step <= last_step")
     )

@@ -28,14 +28,14 @@ def number_readings(series: DataFrame) -> DataFrame:
         measures={"earlier": total("copies"), "before": highest("reading")},
         inclusive=False,
     )
-    previous = F.expr("IF(copy = 1, before, reading)")
-    return number_range(placed, "copy", F.lit(1), "copies", spread=True).select(
+    copies = number_range(placed, "copy", F.lit(1), "copies", spread=True)
+    return copies.withColumn("previous", F.expr("IF(copy = 1, before, reading)")).select(
         "stay_id",
         F.expr("coalesce(earlier, 0) + copy AS reading_no"),
         "charttime",
         "valuenum",
-        previous["valuenum"].alias("previous_value"),
-        elapsed(previous["charttime"], "charttime", HOUR).alias("hours_since_previous"),
+        F.col("previous.valuenum").alias("previous_value"),
+        elapsed("previous.charttime", "charttime", HOUR).alias("hours_since_previous"),
     )
 
 
@@ -60,7 +60,7 @@ def with_nearest_urea(creatinine: DataFrame, vitals: DataFrame, limit: timedelta
 def bun_creatinine_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each creatinine result with the nearest urea nitrogen within six hours and give their ratio."""
     layers = Layers.open(spark, data_dir)
-    return with_nearest_urea(layers.creatinine, layers.vitals)
+    return with_nearest_urea(layers.creatinine, layers.vital_values)
 
 
 def fluid_balance(medications: DataFrame, urine: DataFrame) -> DataFrame:

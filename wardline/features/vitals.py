@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.definitions import STANDARD, Definitions
-from wardline.functions.times import HOUR, MINUTE, elapsed, shifted, whole_spans
+from wardline.functions.times import HOUR, MINUTE, elapsed, interval, shifted, whole_spans
 from wardline.operators.expand import number_range
 from wardline.operators.frames import stack
 from wardline.operators.joins import attach
@@ -34,16 +34,16 @@ def resolve_single_stay(readings: DataFrame, periods: DataFrame, definitions: De
     A reading keeps its own stay id. Without one it takes, of the stays that it fits, the last one begun by
     then, or else the first one to begin; ties go to the smallest id.
     """
-    vitals = materialize(vital_readings(readings, definitions, "source", "id", "patient_id", "stay_id", "charttime"))
-    unassigned = vitals.where("stay_id IS NULL").drop("stay_id")
     moment = ["patient_id", "charttime"]
+    named = vital_readings(readings.where("encounter IS NOT NULL"), definitions, "source", "id", "stay_id", "charttime")
+    unassigned = materialize(vital_readings(readings.where("encounter IS NULL"), definitions, "source", "id", *moment))
     chosen = (
         fit_to_stays(unassigned.select(*moment), periods, definitions)
         .groupBy(*moment)
         .agg(F.expr("min(struct(intime > charttime, abs(charttime - intime), fitting_stay)).fitting_stay AS stay_id"))
     )
     resolved = {
-        "encounter": vitals.where("stay_id != ''"),
+        "encounter": named.where("stay_id != ''"),
         "time": attach(unassigned, chosen, moment, spread_by="id", how="inner"),
     }
     columns = ["source", "id", "stay_id", "charttime", "valuenum", "vital_type"]
@@ -104,7 +104,7 @@ def vitals_at_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers.open(spark, data_dir)
     timed = layers.findings.where("charttime IS NOT NULL")
     moments = timed.groupBy("stay_id", "charttime").agg(F.bool_or("is_aki").alias("is_aki"))
-    return with_latest_vitals(moments, layers.vitals)
+    return with_latest_vitals(moments, layers.vital_values)
 
 
 def trailing_statistics(vitals: DataFrame, span: timedelta = 6 * HOUR) -> DataFrame:
@@ -148,7 +148,7 @@ def time_below(
         .groupBy("stay_id", "outtime", "charttime")
         .agg(F.min("valuenum").alias("value"))
     )
-    held_until = F.least("next_time", "outtime", F.col("charttime") + max_hold)
+    held_until = f"least(next_time, outtime, charttime + {interval(max_hold)})"
     held = next_within(instants, "stay_id", "charttime", "value", max_hold).withColumn(
         "minutes", elapsed("charttime", held_until, MINUTE)
     )
@@ -164,4 +164,4 @@ def time_below(
 def hypotension_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long and how deeply each stay's mean arterial pressure was below 65 mmHg."""
     layers = Layers.open(spark, data_dir)
-    return time_below(layers.vitals, layers.periods, "map", threshold=65.0, max_hold=2 * HOUR)
+    return time_below(layers.vital_values, layers.periods, "map", threshold=65.0, max_hold=2 * HOUR)

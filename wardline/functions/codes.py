@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.definitions import CodePrefixes
 from wardline.functions.cells import all_codes
-from wardline.functions.columns import any_of, as_column, is_true
+from wardline.functions.columns import any_of, literal
 
 
 def has_item(cell: str, items: Collection[str], whole_codes: bool = False) -> Column:
@@ -17,8 +17,7 @@ def has_item(cell: str, items: Collection[str], whole_codes: bool = False) -> Co
 
     The substring test comes first in both modes, because it is cheap and reaches the Parquet scan.
     """
-    text = F.col(cell)
-    mentioned = any_of(text.contains(item) for item in items)
+    mentioned = F.expr(any_of(f"contains({cell}, {literal(item)})" for item in items))
     return mentioned & F.arrays_overlap(all_codes(cell), F.lit(list(items))) if whole_codes else mentioned
 
 
@@ -27,20 +26,16 @@ def item_name(cell: str, items: Mapping[str, str], whole_codes: bool = False) ->
     return F.coalesce(*(F.when(has_item(cell, [item], whole_codes), name) for name, item in items.items()))
 
 
-def in_family(system: Column | str, code: Column | str, family: CodePrefixes) -> Column:
-    """Whether a diagnosis starts with one of the prefixes that the family lists for its coding system."""
-    system, code = as_column(system), as_column(code)
-    return any_of(
-        system.endswith(ending) & any_of(code.startswith(prefix) for prefix in prefixes)
+def family_flag(family: CodePrefixes, system: str = "icd_system", code: str = "icd_code") -> Column:
+    """1 if a diagnosis starts with one of the prefixes that the family lists for its coding system, else 0."""
+    matches = (
+        f"endswith({system}, {literal(ending)}) AND "
+        + any_of(f"startswith({code}, {literal(prefix)})" for prefix in prefixes)
         for ending, prefixes in family.items()
     )
+    return F.expr(f"IF({any_of(matches)}, 1, 0)")
 
 
-def family_flags(
-    families: Mapping[str, CodePrefixes], system: Column | str = "icd_system", code: Column | str = "icd_code"
-) -> list[Column]:
+def family_flags(families: Mapping[str, CodePrefixes]) -> list[Column]:
     """One aggregate per family, under its name: 1 if any diagnosis of the group belongs to it, else 0."""
-    return [
-        F.max(is_true(in_family(system, code, family)).cast("int")).alias(name)
-        for name, family in families.items()
-    ]
+    return [F.max(family_flag(family)).alias(name) for name, family in families.items()]

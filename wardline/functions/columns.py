@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,9 +18,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The conditions joined by OR; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+def literal(text: str) -> str:
+    """Text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """SQL conditions joined by OR; false if there are none."""
+    return "(" + (" OR ".join(conditions) or "false") + ")"
 
 
 def is_true(condition: Column | str) -> Column:
@@ -47,4 +50,4 @@ def computed_once(**columns: Column) -> Column:
     run each regular expression two or three times. It leaves the output of a generator alone. Unused
     fields are not pruned either, so name only those that are needed.
     """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    return F.inline(F.array(F.struct(*columns.values()))).alias(*columns)

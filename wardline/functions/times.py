@@ -1,7 +1,7 @@
 """Reading times and calculating with them.
 
 All times are `timestamp_ntz` values that hold UTC. Nothing here depends on the session's time zone, unlike
-`timestampdiff` and `date_trunc`, which pass through it.
+`timestampdiff` and `date_trunc`, which pass through it. Arguments are column names or SQL expressions.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardline.functions.columns import as_column, quoted
+from wardline.functions.columns import quoted
 
+NO_SPAN = timedelta(0)
 MICROSECOND = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -45,51 +46,62 @@ def read_time(name: str) -> Column:
     )
 
 
-def without_zone(instant: Column | str) -> Column:
+def without_zone(instant: str) -> Column:
     """The UTC wall-clock time of a zoned instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})")
 
 
-def with_zone(time: Column | str) -> Column:
+def with_zone(time: str) -> Column:
     """The zoned instant that a UTC wall-clock time stands for."""
-    return F.timestamp_micros(whole_spans(F.expr(_EPOCH), time, MICROSECOND))
+    return F.timestamp_micros(whole_spans(_EPOCH, time, MICROSECOND))
 
 
-def whole_spans(start: Column | str, end: Column | str, span: timedelta) -> Column:
+def interval(span: timedelta) -> str:
+    """A span as a SQL literal."""
+    return f"INTERVAL {span // MICROSECOND} MICROSECONDS"
+
+
+def whole_spans(start: str, end: str, span: timedelta) -> Column:
     """How many whole spans lie between two times, cut towards zero."""
-    return F.call_function("div", as_column(end) - as_column(start), F.lit(span))
+    return F.expr(f"(({end}) - ({start})) div {interval(span)}")
 
 
-def started_spans(start: Column | str, end: Column | str, span: timedelta) -> Column:
-    """How many spans it takes to reach `end` from `start`, the last one perhaps in part."""
-    return whole_spans(start, as_column(end) + (span - MICROSECOND), span)
+def started_spans(start: str, end: str, span: timedelta) -> Column:
+    """How many spans it takes to reach `end` from an earlier `start`, the last one perhaps in part."""
+    return whole_spans(start, f"({end}) + {interval(span - MICROSECOND)}", span)
 
 
-def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
+def elapsed(start: str, end: str, unit: timedelta) -> Column:
     """The time from `start` to `end` as a fractional number of units."""
     return whole_spans(start, end, MICROSECOND) / (unit / MICROSECOND)
 
 
-def block_of(time: Column | str, width: timedelta) -> Column:
+def block_of(time: str, width: timedelta) -> Column:
     """The number of the block that holds a time, when the calendar is cut into blocks of equal width."""
-    return whole_spans(F.expr(_BLOCK_ORIGIN), time, width)
+    return whole_spans(_BLOCK_ORIGIN, time, width)
+
+
+def blocks_around(time: str, width: timedelta, before: timedelta, after: timedelta) -> Column:
+    """The numbers of all blocks that have an instant from `before` a time to `after` it."""
+    first, last = f"({time}) - {interval(before)}", f"({time}) + {interval(after)}"
+    return F.sequence(block_of(first, width), block_of(last, width))
 
 
-def block_start(block: Column | str, width: timedelta) -> Column:
+def block_start(block: str, width: timedelta) -> Column:
     """The first instant of a block numbered by `block_of`."""
-    return shifted(F.expr(_BLOCK_ORIGIN), block, width)
+    return shifted(_BLOCK_ORIGIN, block, width)
 
 
-def shifted(time: Column | str, steps: Column | str, span: timedelta) -> Column:
+def shifted(time: str, steps: str, span: timedelta) -> Column:
     """A time moved later by a number of spans."""
-    return as_column(time) + F.lit(span) * as_column(steps)
+    return F.expr(f"({time}) + ({steps}) * {interval(span)}")
 
 
-def day_of(time: Column | str) -> Column:
+def day_of(time: str) -> Column:
     """The UTC day of a time."""
-    return as_column(time).cast("date")
+    return F.expr(f"CAST({time} AS DATE)")
 
 
-def month_of(time: Column | str) -> Column:
+def month_of(time: str) -> Column:
     """The first day of the UTC month of a time."""
     return F.trunc(day_of(time), "month")

@@ -10,7 +10,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.features.admission import all_measurements
 from wardline.features.course import BEDSIDE_TERMS, PATIENT_TERMS, PLAUSIBLE, completed_steps, with_course
 from wardline.functions.columns import clamped
 from wardline.functions.times import DAY, HOUR, MICROSECOND, elapsed, whole_spans
@@ -61,8 +60,8 @@ def next_creatinine_forecast(
     """Forecast each stay's next creatinine result from its course so far.
 
     A regression, fitted on the stays admitted before the cut-off, predicts the change on the log scale. The
-    tables `forecasts` and `evaluation` are stored under `destination`; the second sets the mean squared log
-    error beside that of simply repeating the current value.
+    tables `forecast_scores` and `forecast_evaluation` are stored under `destination`; the second sets the mean
+    squared log error beside that of simply repeating the current value.
     """
     layers, store = Layers.open(spark, data_dir).hold("stays", "creatinine"), TableStore(spark, destination)
     moments = attach(consecutive_results(layers.creatinine), layers.stays, ["stay_id"], "charttime").withColumns(
@@ -72,20 +71,20 @@ def next_creatinine_forecast(
             "held_out": is_held_out(hold_out_from),
         }
     )
-    inputs = materialize(with_course(materialize(moments), all_measurements(layers), layers.stays))
+    inputs = with_course(moments, layers)
 
     change = F.expr("ln(next_value / current_value)")
     model = fit_regression(inputs.where("NOT held_out"), _FORECAST_TERMS, change, expected=0.0)
     forecast = clamped(F.expr("current_value * exp(prediction)"), *PLAUSIBLE["creatinine"])
     columns = ["stay_id", "charttime", "current_value", "next_time", "next_value", "held_out"]
-    forecasts = store.replace("forecasts", with_prediction(model, inputs).select(*columns, forecast.alias("forecast")))
+    forecasts = store.replace("forecast_scores", with_prediction(model, inputs).select(*columns, forecast.alias("forecast")))
 
     errors = forecasts.groupBy("held_out").agg(
         F.count("*").alias("results"),
         F.expr("avg(pow(ln(forecast / next_value), 2)) AS forecast_error"),
         F.avg(change**2).alias("no_change_error"),
     )
-    for line in store.replace("evaluation", errors).where("held_out").collect():
+    for line in store.replace("forecast_evaluation", errors).where("held_out").collect():
         logger.info("Forecasting creatinine for held-out rows: %s", line.asDict())
     return forecasts
 

@@ -6,10 +6,8 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +23,11 @@ def is_held_out(hold_out_from: datetime) -> Column:
 
 
 def fit_classifier(rows: DataFrame, terms: Mapping[str, str], outcome: str) -> PipelineModel:
-    """A ridge logistic regression of a boolean outcome.
+    """A ridge logistic regression of a boolean outcome, by reweighted least squares in under ten passes.
 
     The Jeffreys prior, half a row of each outcome, keeps the fit defined when the rows are none or all alike.
     """
-    estimator = LogisticRegression(weightCol="_weight", regParam=RIDGE_PENALTY, tol=1e-5)
+    estimator = GeneralizedLinearRegression(family="binomial", weightCol="_weight", regParam=RIDGE_PENALTY, tol=1e-3)
     return _fit(rows, terms, F.col(outcome), estimator, prior={0.0: 0.5, 1.0: 0.5})
 
 
@@ -41,12 +39,12 @@ def fit_regression(rows: DataFrame, terms: Mapping[str, str], target: Column, ex
 
 def with_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add `risk`, the probability of the outcome by a model of `fit_classifier`, fresh or loaded."""
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+    return with_prediction(model, rows).withColumnRenamed("prediction", "risk")
 
 
 def with_prediction(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the `prediction` of a model of `fit_regression`."""
-    return model.transform(rows).select(*rows.columns, "prediction")
+    return model.transform(rows).selectExpr(*rows.columns, "prediction")
 
 
 def _fit(

@@ -1,19 +1,21 @@
 """Predicting kidney injury: once after the first day, and every six hours.
 
-Both models are fitted only on stays admitted before a cut-off and judged on the later ones. Under
-`destination` they store `model`, which `PipelineModel.load` reads and `fitting.with_risk` applies, and the
-tables `scores`, `evaluation` and `calibration`.
+Both models are fitted only on stays admitted before a cut-off and judged on the later ones. Each stores the
+MLlib model `<name>_fitted` and the tables `<name>_scores`, `<name>_evaluation` and `<name>_calibration`.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.features.admission import all_measurements, with_known_history
+from wardline.features.admission import with_known_history
 from wardline.features.course import BEDSIDE_TERMS, LAB_TERMS, PATIENT_TERMS, STEP, with_course
 from wardline.functions.columns import is_true
 from wardline.functions.times import DAY, HOUR, shifted, started_spans
@@ -43,25 +45,21 @@ def first_day_inputs(layers: Layers) -> DataFrame:
     """The stays at risk after 24 hours, with `later_aki` and the columns that `risk_terms` read."""
     at_risk = stays_at_risk(layers.hold("stays", "creatinine", "urine").findings, *_PATIENT_COLUMNS)
     known = with_known_history(materialize(at_risk), layers.raw["conditions"], layers.definitions)
-    return _with_course(known.withColumn("step", F.lit(DAY // STEP)), layers)
+    return with_course(known.withColumn("step", F.lit(DAY // STEP)), layers)
 
 
 def six_hourly_inputs(layers: Layers) -> DataFrame:
     """Each labelled stay at every `score_time` before discharge and onset, with `aki_in_12h` and the inputs."""
     stays = labelled_stays(layers.hold("stays", "creatinine", "urine").findings, "intime", "outtime", *_PATIENT_COLUMNS)
     known = with_known_history(materialize(stays), layers.raw["conditions"], layers.definitions)
-    last_step = started_spans("intime", F.least("outtime", "onset_time"), STEP) - 1
+    last_step = started_spans("intime", "least(outtime, onset_time)", STEP) - 1
     moments = (
         number_range(known, "step", F.lit(1), last_step)
         .withColumn("score_time", shifted("intime", "step", STEP))
         .withColumn("aki_in_12h", is_true(F.col("onset_time") <= F.col("score_time") + WARNING_HORIZON))
         .drop("outtime", "onset_time")
     )
-    return _with_course(moments, layers)
-
-
-def _with_course(moments: DataFrame, layers: Layers) -> DataFrame:
-    return materialize(with_course(materialize(moments), all_measurements(layers), layers.stays))
+    return with_course(moments, layers)
 
 
 def evaluation(scores: DataFrame, outcome: str) -> DataFrame:
@@ -85,37 +83,50 @@ def calibration(scores: DataFrame, outcome: str) -> DataFrame:
     )
 
 
-def _train_and_score(
-    inputs: DataFrame, layers: Layers, keys: list[str], outcome: str, store: TableStore, hold_out_from: datetime
-) -> DataFrame:
-    split = inputs.withColumn("held_out", is_held_out(hold_out_from))
-    model = fit_classifier(split.where("NOT held_out"), risk_terms(layers), outcome)
-    scores = store.replace("scores", with_risk(model, split).select(*keys, "held_out", outcome, "risk"))
+@dataclass(frozen=True)
+class RiskTask:
+    """What a risk model predicts, for which rows, and under which name its outputs are stored."""
+
+    name: str
+    inputs: Callable[[Layers], DataFrame]
+    keys: tuple[str, ...]
+    outcome: str
+
+    def train(self, layers: Layers, store: TableStore, hold_out_from: datetime = HOLD_OUT_FROM) -> DataFrame:
+        """Fit on the earlier stays, score all, and store the model, the scores and how good they are."""
+        split = self.inputs(layers).withColumn("held_out", is_held_out(hold_out_from))
+        model = fit_classifier(split.where("NOT held_out"), risk_terms(layers), self.outcome)
+        scored = with_risk(model, split).select(*self.keys, "held_out", self.outcome, "risk")
+        scores = store.replace(f"{self.name}_scores", scored)
+
+        def evaluate() -> None:
+            stored = store.replace(f"{self.name}_evaluation", evaluation(scores, self.outcome))
+            for line in stored.where("held_out").collect():
+                logger.info("Predicting %s for held-out rows: %s", self.outcome, line.asDict())
+
+        outputs = [
+            evaluate,
+            lambda: store.replace(f"{self.name}_calibration", calibration(scores, self.outcome)),
+            lambda: model.write().overwrite().save(store.path(f"{self.name}_fitted")),
+        ]
+        side_by_side(store.spark, lambda write: write(), outputs)
+        return scores
+
+    def score(self, layers: Layers, store: TableStore) -> DataFrame:
+        """Score other data with the model that `train` stored."""
+        model = PipelineModel.load(store.path(f"{self.name}_fitted"))
+        return with_risk(model, self.inputs(layers)).select(*self.keys, "risk")
 
-    def report() -> None:
-        for line in store.replace("evaluation", evaluation(scores, outcome)).where("held_out").collect():
-            logger.info("Predicting %s for held-out rows: %s", outcome, line.asDict())
 
-    outputs = [
-        report,
-        lambda: store.replace("calibration", calibration(scores, outcome)),
-        lambda: model.write().overwrite().save(store.path("model")),
-    ]
-    side_by_side(store.spark, lambda write: write(), outputs)
-    return scores
+FIRST_DAY_RISK = RiskTask("first_day_risk", first_day_inputs, ("stay_id",), "later_aki")
+EARLY_WARNING = RiskTask("early_warning", six_hourly_inputs, ("stay_id", "score_time"), "aki_in_12h")
 
 
-def aki_risk_model(
-    spark: SparkSession, data_dir: str, destination: str | None = None, hold_out_from: datetime = HOLD_OUT_FROM
-) -> DataFrame:
+def aki_risk_model(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Learn from earlier stays to predict, 24 hours after admission, who will develop kidney injury."""
-    layers, store = Layers.open(spark, data_dir), TableStore(spark, destination)
-    return _train_and_score(first_day_inputs(layers), layers, ["stay_id"], "later_aki", store, hold_out_from)
+    return FIRST_DAY_RISK.train(Layers.open(spark, data_dir), TableStore(spark, destination))
 
 
-def aki_early_warning(
-    spark: SparkSession, data_dir: str, destination: str | None = None, hold_out_from: datetime = HOLD_OUT_FROM
-) -> DataFrame:
+def aki_early_warning(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Score every stay every six hours for kidney injury beginning within the next twelve."""
-    layers, store = Layers.open(spark, data_dir), TableStore(spark, destination)
-    return _train_and_score(six_hourly_inputs(layers), layers, ["stay_id", "score_time"], "aki_in_12h", store, hold_out_from)
+    return EARLY_WARNING.train(Layers.open(spark, data_dir), TableStore(spark, destination))

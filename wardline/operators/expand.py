@@ -45,8 +45,8 @@ def split_by_day(periods: DataFrame, start: str, end: str) -> DataFrame:
 
     Inverted periods and those that lack a bound give no rows.
     """
-    ordered = periods.where(F.col(start) <= F.col(end))
-    midnight = block_start("_day", DAY)
-    hours = elapsed(F.greatest(start, midnight), F.least(end, midnight + DAY), HOUR)
-    days = number_range(ordered, "_day", block_of(start, DAY), block_of(end, DAY))
-    return days.withColumns({"day": day_of(midnight), "hours": hours}).drop("_day")
+    days = number_range(periods.where(f"{start} <= {end}"), "_day", block_of(start, DAY), block_of(end, DAY))
+    hours = elapsed(f"greatest({start}, _midnight)", f"least({end}, _midnight + INTERVAL 1 DAY)", HOUR)
+    return days.withColumn("_midnight", block_start("_day", DAY)).select(
+        *periods.columns, day_of("_midnight").alias("day"), hours.alias("hours")
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -13,34 +13,38 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate of one column. Build it with `total`, `lowest` or `highest`.
+    """An aggregate of one column that skips nulls. Build it with `total`, `lowest` or `highest`.
 
     Attributes:
-        aggregate: Reduces rows, and equally partial results, skipping nulls.
-        combine: Does the same for partial results that stand side by side in one row.
+        function: The SQL aggregate that reduces rows, and equally partial results.
+        pairwise: SQL that does the same for two partial results, `{0}` and `{1}`, of one row.
         span: How far back it looks, where it is used in a trailing window.
     """
 
     column: str
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[..., Column]
+    function: str
+    pairwise: str
     span: timedelta | None = None
 
+    def aggregate(self, value: str) -> Column:
+        """The aggregate of a column or SQL expression."""
+        return F.expr(f"{self.function}({value})")
 
-def _add_present(*parts: Column) -> Column:
-    return reduce(lambda left, right: F.coalesce(left + right, left, right), parts)
+    def combine(self, parts: Sequence[str]) -> Column:
+        """The result from partial results that stand side by side."""
+        return F.expr(reduce(self.pairwise.format, parts))
 
 
 def total(column: str, span: timedelta | None = None) -> Measure:
     """The sum of a column."""
-    return Measure(column, F.sum, _add_present, span)
+    return Measure(column, "sum", "coalesce({0} + {1}, {0}, {1})", span)
 
 
 def lowest(column: str, span: timedelta | None = None) -> Measure:
     """The minimum of a column."""
-    return Measure(column, F.min, F.least, span)
+    return Measure(column, "min", "least({0}, {1})", span)
 
 
 def highest(column: str, span: timedelta | None = None) -> Measure:
     """The maximum of a column."""
-    return Measure(column, F.max, F.greatest, span)
+    return Measure(column, "max", "greatest({0}, {1})", span)

@@ -12,11 +12,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.times import DAY, block_of
+from wardline.functions.times import DAY, NO_SPAN, block_of, blocks_around
 from wardline.operators.frames import stack
 
-_NO_TIME = timedelta(0)
-
 
 def _block_width(limit: timedelta) -> timedelta:
     """Wide enough that at most half of the readings are copied in each direction."""
@@ -25,8 +23,7 @@ def _block_width(limit: timedelta) -> timedelta:
 
 def _serving(readings: DataFrame, time: str, width: timedelta, before: timedelta, after: timedelta) -> DataFrame:
     """Each reading once per `_block` that has an instant from `before` its time to `after` it."""
-    blocks = F.sequence(block_of(F.col(time) - before, width), block_of(F.col(time) + after, width))
-    return readings.withColumn("_block", F.explode(blocks))
+    return readings.withColumn("_block", F.explode(blocks_around(time, width, before, after)))
 
 
 def _merged(
@@ -56,7 +53,7 @@ def latest_within(
 
     `readings` has one row per key and time. The new columns are `<value>` and `<value>_time`.
     """
-    found = _merged(probes, readings, time, limit, _NO_TIME).withColumns(
+    found = _merged(probes, readings, time, limit, NO_SPAN).withColumns(
         {value: _last_met(key, time, value, F.asc(time)) for value in values}
     )
     added = [column for value in values for column in _if_within(F.col(value), time, value, limit)]
@@ -87,7 +84,7 @@ def next_within(readings: DataFrame, key: str, time: str, value: str, limit: tim
     next_time, next_value = F.lead(time).over(in_order), F.lead(value).over(in_order)
     close = next_time <= F.col(time) + limit
     return (
-        _serving(readings, time, width, before=limit, after=_NO_TIME)
+        _serving(readings, time, width, before=limit, after=NO_SPAN)
         .withColumns({"next_time": F.when(close, next_time), "next_value": F.when(close, next_value)})
         .where(F.col("_block") == block_of(time, width))
         .drop("_block")

@@ -42,7 +42,7 @@ def values_at_ranks(counted: DataFrame, keys: Sequence[str], value: str, ranks:
         .agg(F.sum("copies").alias("_size"))
         .withColumn("n", F.sum("_size").over(group))
         .withColumn("_below", F.sum("_size").over(group.orderBy("_band")) - F.col("_size"))
-        .where(any_of(F.expr(f"({rank}) - _below BETWEEN 1 AND _size") for rank in ranks.values()))
+        .where(any_of(f"({rank}) - _below BETWEEN 1 AND _size" for rank in ranks.values()))
     )
     reached = F.col("_below") + F.sum("copies").over(Window.partitionBy("_group", "_band").orderBy(value))
     return (

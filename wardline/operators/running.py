@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -74,6 +75,6 @@ def totals_as_of(
         .groupBy(key, time)
         .agg(F.max("_asked").alias("_asked"), *(m.aggregate(m.column).alias(name) for name, m in measures.items()))
     )
-    accumulated = {name: Measure(name, m.aggregate, m.combine) for name, m in measures.items()}
+    accumulated = {name: replace(m, column=name) for name, m in measures.items()}
     answers = running(materialize(timeline), [key], [time], block_of(time, block), accumulated)
     return attach(probes, answers.where("_asked").drop("_asked"), [key, time], spread_by)

@@ -19,12 +19,14 @@ import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.times import MICROSECOND, block_of, shifted
 from wardline.operators.measures import Measure
 
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def trailing(
     points: DataFrame,
@@ -48,24 +50,24 @@ def trailing(
     if any(span % block for span in spans):
         raise ValueError(f"A block of {block} does not divide every span.")
 
-    within_block = Window.partitionBy(*keys, "_block")
-    up_to_here, from_here_on = within_block.orderBy("_at"), within_block.orderBy(F.desc("_at"))
-    hop = F.col("_hop")
-    pieces, results = {}, []
+    within_block = f"PARTITION BY {', '.join(keys)}, _block"
+    pieces, results = [], []
     for name, measure in measures.items():
-        reach, value = measure.span // block, F.col(measure.column)
+        reach = measure.span // block
         parts = {
-            f"_head_{name}": measure.aggregate(F.when(hop == 0, value)).over(up_to_here),
-            f"_tail_{name}": measure.aggregate(F.when(hop == reach, value)).over(from_here_on),
+            f"_head_{name}": ("_hop = 0", measure.column, "ORDER BY _at"),
+            f"_tail_{name}": (f"_hop = {reach}", measure.column, "ORDER BY _at DESC"),
         }
         if reach > 1:
-            passing = F.when(hop.between(1, reach - 1), F.col(f"_whole.{name}"))
-            parts[f"_middle_{name}"] = measure.aggregate(passing).over(within_block)
-        pieces.update(parts)
-        results.append(measure.combine(*map(F.col, parts)).alias(name))
+            parts[f"_middle_{name}"] = (f"_hop > 0 AND _hop < {reach}", f"_whole.{name}", f"ORDER BY _at {_ALL_ROWS}")
+        pieces += [
+            f"{measure.function}(IF({wanted}, {value}, NULL)) OVER ({within_block} {frame}) AS {part}"
+            for part, (wanted, value, frame) in parts.items()
+        ]
+        results.append(measure.combine(list(parts)).alias(name))
 
     echoed = _echo(points, keys, time, measures, block)
-    return echoed.withColumns(pieces).where("_hop = 0").select(*points.columns, *results)
+    return echoed.selectExpr("*", *pieces).where("_hop = 0").select(*points.columns, *results)
 
 
 def _echo(
@@ -77,12 +79,11 @@ def _echo(
     blocks in between.
     """
     hops = sorted({0, *(measure.span // block for measure in measures.values())})
-    placed, targets = points.withColumn("_home", block_of(time, block)), F.lit(hops)
+    placed, targets = points.withColumn("_home", block_of(time, block)), f"array({', '.join(map(str, hops))})"
     if hops[-1] > 1:
-        ordered = Window.partitionBy(*keys, "_home").orderBy(time)
-        entire = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        whole = F.struct(*(m.aggregate(m.column).over(entire).alias(name) for name, m in measures.items()))
-        placed = placed.withColumn("_whole", F.when(F.row_number().over(ordered) == 1, whole))
-        targets = F.when(F.isnull("_whole"), targets).otherwise(F.expr(f"sequence(0, {hops[-1]})"))
-    echoed = placed.withColumn("_hop", F.explode(F.when(F.isnull(time), F.lit([0])).otherwise(targets)))
+        home = f"PARTITION BY {', '.join(keys)}, _home ORDER BY {time}"
+        whole = ", ".join(f"{m.function}({m.column}) OVER ({home} {_ALL_ROWS}) AS {name}" for name, m in measures.items())
+        placed = placed.selectExpr("*", f"IF(row_number() OVER ({home}) = 1, struct({whole}), NULL) AS _whole")
+        targets = f"IF(_whole IS NULL, {targets}, sequence(0, {hops[-1]}))"
+    echoed = placed.selectExpr("*", f"explode(IF({time} IS NULL, array(0), {targets})) AS _hop")
     return echoed.withColumns({"_block": F.expr("_home + _hop"), "_at": shifted(time, "_hop", block)})

@@ -81,7 +81,9 @@ def ingest_extracts(
 
 def with_zoned_times(raw: DataFrame) -> DataFrame:
     """Type the plain time columns of a raw table as instants; unreadable text becomes null."""
-    return raw.withColumns({name: with_zone(read_time(name)) for name in raw.columns if name.lower() in TIME_COLUMNS})
+    times = [name for name in raw.columns if name.lower() in TIME_COLUMNS]
+    in_utc = raw.withColumns({name: read_time(name) for name in times})
+    return in_utc.withColumns({name: with_zone(name) for name in times})
 
 
 def export_tables(spark: SparkSession, store_dir: str, export_dir: str, prefix: str = BRONZE_PREFIX) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardline.definitions import STANDARD, Definitions
 from wardline.functions.codes import family_flags, has_item, item_name
 from wardline.functions.columns import is_filled
+from wardline.operators.frames import stack
 from wardline.operators.joins import attach, interval_join
 from wardline.plans.flatten import parse_conditions, parse_patients, parse_readings
 
@@ -117,6 +118,16 @@ def vital_series(readings: DataFrame, periods: DataFrame, definitions: Definitio
     )
 
 
+def unrepeated_vitals(readings: DataFrame, periods: DataFrame, definitions: Definitions = STANDARD) -> DataFrame:
+    """The rows of `vital_series`, except that a reading with its own stay id appears only once.
+
+    Only the few readings without an encounter are joined, so nearly all rows are spared a shuffle.
+    """
+    named = vital_readings(readings.where("encounter IS NOT NULL"), definitions, "stay_id", "charttime")
+    by_time = vital_series(readings.where("encounter IS NULL"), periods, definitions)
+    return stack([by_time, named.where("stay_id != ''")])
+
+
 def comorbidity_flags(conditions: DataFrame, definitions: Definitions = STANDARD) -> DataFrame:
     """One 0/1 flag per diagnosis family for every patient id that has a diagnosis, null and empty included.
 

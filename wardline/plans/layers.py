@@ -111,6 +111,13 @@ class Layers:
         """The raw chart and lab rows, one below the other."""
         return stack_observations(self.raw, ("chartevents", "labevents"))
 
+    @cached_property
+    def vital_values(self) -> DataFrame:
+        """The vital signs, for jobs to which repeats make no difference; see `derive.unrepeated_vitals`."""
+        if self._is_stored("vitals"):
+            return self.vitals
+        return derive.unrepeated_vitals(self.chart_and_labs, self.periods, self.definitions)
+
     @cached_property
     def counted_labels(self) -> DataFrame:
         """The labels with their number of `copies` and their stay's columns, for jobs that count label rows."""

@@ -18,7 +18,7 @@ from wardline.plans.layers import SILVER_TABLES, Layers
 from wardline.plans.table_measures import filled_cells, row_count
 from wardline.session import side_by_side
 from wardline.sources.raw import RawTables
-from wardline.sources.store import TableStore
+from wardline.sources.store import MissingInputError, TableStore
 
 logger = logging.getLogger(__name__)
 
@@ -46,10 +46,6 @@ _CHECK_VALUES = {
 }
 
 
-class MissingInputError(RuntimeError):
-    """A raw table or column that the derived layer needs is absent."""
-
-
 def check_raw_tables(raw: RawTables) -> None:
     """Raise `MissingInputError`, naming all that is absent, unless the whole layer can be derived."""
 

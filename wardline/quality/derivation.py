@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.definitions import COMORBIDITIES, NARROW_COMORBIDITIES, STANDARD
 from wardline.functions.cells import all_codes
-from wardline.functions.codes import has_item, in_family
+from wardline.functions.codes import family_flag, has_item
 from wardline.functions.columns import computed_once, is_filled
 from wardline.functions.times import HOUR, block_of, elapsed
 from wardline.operators.expand import count_copies
@@ -73,7 +73,7 @@ def comorbidity_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     patients = diagnoses.groupBy("patient_id").agg(
         *(
-            F.bool_or(in_family(system, code, family)).alias(f"{variant}_{flag}")
+            F.max(family_flag(family, system, code)).alias(f"{variant}_{flag}")
             for variant, (families, system, code) in variants.items()
             for flag, family in families.items()
         )
@@ -81,7 +81,7 @@ def comorbidity_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [
         F.struct(
             F.lit(flag).alias("flag"),
-            *(F.count_if(f"{variant}_{flag}").alias(f"{variant}_patients") for variant in variants),
+            *(F.expr(f"count_if({variant}_{flag} = 1) AS {variant}_patients") for variant in variants),
         )
         for flag in COMORBIDITIES
     ]

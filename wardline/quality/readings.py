@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.functions.columns import any_of
 from wardline.functions.times import DAY, MINUTE, elapsed, month_of
 from wardline.operators.expand import count_copies
+from wardline.operators.joins import attach
 from wardline.operators.ranks import values_at_ranks
 from wardline.plans.flatten import parse_readings, stack_observations
 from wardline.plans.rules import with_item_rule
-from wardline.session import side_by_side
 from wardline.sources.raw import RawTables
 from wardline.sources.scratch import materialize
 from wardline.sources.store import TableStore
 
-ACCEPTED_TABLE = "accepted_observations"
-QUARANTINE_TABLE = "quarantined_observations"
-
 # Output records name no patient, so only they must name a stay. A reading without any quantity is sound.
 FAULTS = {
     "bad_time": "charttime IS NULL",
@@ -46,15 +44,14 @@ def with_faults(observations: DataFrame) -> DataFrame:
 def observation_quarantine(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Set aside the readings with unreadable cells, with the reasons, instead of failing on them.
 
-    Every raw reading is stored in either `accepted_observations` or `quarantined_observations`. Returns the
-    source, id and faults of the quarantined ones.
+    Every raw reading is stored in exactly one of the tables `observations/verdict=accepted` and
+    `observations/verdict=quarantined`. One write replaces both, so the readings are parsed once and the two
+    always come from the same run. Returns the source, id and faults of the quarantined readings.
     """
     checked = with_faults(stack_observations(RawTables(spark, data_dir)))
-    faulty = F.expr(" OR ".join(FAULTS))
-    tables = {QUARANTINE_TABLE: checked.where(faulty), ACCEPTED_TABLE: checked.where(~faulty).drop(*FAULTS)}
-    store = TableStore(spark, destination)
-    quarantined, _ = side_by_side(spark, lambda table: store.replace(table, tables[table]), tables)
-    return quarantined.select("source", "id", *FAULTS)
+    judged = checked.withColumn("verdict", F.expr(f"IF({any_of(FAULTS)}, 'quarantined', 'accepted')"))
+    stored = TableStore(spark, destination).replace("observations", judged, partition_by=["verdict"])
+    return stored.where("verdict = 'quarantined'").select("source", "id", *FAULTS)
 
 
 def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +59,16 @@ def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per source, patient, stay, item and time with several readings. One id and one value point to a
     re-sent record; several values are a conflict.
+
+    Nearly all readings are alone at their instant. Counting by an 8-byte hash rules those out, so only the
+    rest pay for two distinct counts. Readings whose hashes merely collide are told apart again there.
     """
     instant = ["source", "patient_id", "stay_id", "item_code", "charttime"]
     readings = parse_readings(stack_observations(RawTables(spark, data_dir)), *instant, "id", "valuenum")
+    hashed = materialize(readings.dropna(subset=["item_code", "charttime"]).withColumn("hash", F.xxhash64(*instant)))
+    shared = count_copies(hashed, "hash").where("copies > 1")
     return (
-        readings.dropna(subset=["item_code", "charttime"])
+        attach(hashed, shared, ["hash"], spread_by="id", how="left_semi")
         .groupBy(*instant)
         .agg(
             F.count("*").alias("row_count"),

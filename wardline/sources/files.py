@@ -11,7 +11,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:

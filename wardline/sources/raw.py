@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.sources.store import TableStore
+from wardline.sources.store import MissingInputError, TableStore
 
 BRONZE_PREFIX = "bronze_"
 
@@ -64,5 +64,5 @@ class RawTables:
     def _require(self, table: str) -> str:
         path = self.locate(table)
         if path is None:
-            raise FileNotFoundError(f"{self.store.root} holds neither {BRONZE_PREFIX}{table} nor {table}.parquet.")
+            raise MissingInputError(f"{self.store.root} holds neither {BRONZE_PREFIX}{table} nor {table}.parquet.")
         return path

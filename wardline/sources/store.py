@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,12 @@ from wardline.sources.scratch import scratch_folder
 
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _COMPLETE_MARKER = "_SUCCESS"
+# Whatever the session says, a write must replace all partitions and leave the marker.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
+
+class MissingInputError(LookupError):
+    """A table or column that a job needs is absent."""
 
 
 def checked_name(table: str) -> str:
@@ -46,11 +53,11 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         """A stored table."""
         if self.written_at(table) is None:
-            raise FileNotFoundError(f"There is no complete table {table} in {self.root}.")
+            raise MissingInputError(f"There is no complete table {table} in {self.root}.")
         return self.spark.read.parquet(self.path(table))
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create or fully replace a table, and return what is now stored."""
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self.path(table))
+        writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
+        writer.partitionBy(*partition_by).parquet(self.path(table))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))

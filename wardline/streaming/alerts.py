@@ -12,15 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.definitions import STANDARD, Definitions
-from wardline.functions.times import DAY, block_of
+from wardline.functions.times import DAY, NO_SPAN, block_of, blocks_around
 from wardline.operators.frames import stack
 from wardline.plans.derive import creatinine_series, urine_series
 from wardline.plans.labels import by_creatinine, by_urine, creatinine_course, judge_urine, urine_course
 from wardline.sources.partitioned import BatchLog, RevisableTable
 from wardline.streaming.base import StreamJob, StreamSettings
 
-_NO_TIME = timedelta(0)
-
 
 class _TrailingAlerts(StreamJob):
     """Alerts that depend on a stay's readings of the trailing `span`.
@@ -29,6 +27,7 @@ class _TrailingAlerts(StreamJob):
     and only for its stay, the alerts are judged anew from the stored readings and replace the stored ones.
     """
 
+    needs_stays = True
     reading_schema: str
     alert_schema: str
 
@@ -57,21 +56,21 @@ class _TrailingAlerts(StreamJob):
         new = self._readings.read(reached).where(F.col("batch") == batch)
         nearby = self._readings.read(self._days.around(reached, span, span))
 
-        affected = _days_around(new, _NO_TIME, span)
-        alerts = self.judge(_on_days(nearby, _days_around(new, span, span), "left_semi"))
+        affected = _days_around(new, NO_SPAN, span)
+        # Whole days are judged, so the readings must reach back one span from the first one's midnight.
+        alerts = self.judge(_on_days(nearby, _days_around(new, span + DAY, span), "left_semi"))
 
         def revised(stored: DataFrame) -> DataFrame:
             return stack([_on_days(stored, affected, "left_anti"), _on_days(alerts, affected, "left_semi")])
 
-        self._alerts.revise(self._days.around(reached, _NO_TIME, span), revised, change_id=batch)
+        self._alerts.revise(self._days.around(reached, NO_SPAN, span), revised, change_id=batch)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
 
 def _days_around(readings: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
-    time = F.col("charttime")
-    days = F.sequence(block_of(time - before, DAY), block_of(time + after, DAY))
+    days = blocks_around("charttime", DAY, before, after)
     return readings.select("stay_id", F.explode(days).alias("day")).distinct()
 
 

@@ -47,6 +47,8 @@ class StreamJob(ABC):
     """
 
     name: str
+    # Whether the constructor also takes the cohort of stays, as a fixed table.
+    needs_stays = False
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         self.spark = spark

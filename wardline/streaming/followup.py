@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.definitions import STANDARD, Definitions
-from wardline.functions.times import HOUR, MICROSECOND
+from wardline.functions.times import HOUR, MICROSECOND, NO_SPAN
 from wardline.operators.frames import stack
 from wardline.operators.joins import interval_join
 from wardline.plans.derive import item_readings
@@ -53,9 +51,9 @@ class DoseFollowUp(StreamJob):
             return log.append(rows.where(F.isnotnull(log.partitioning.time)), batch)
 
         dose_days, result_days = side_by_side(self.spark, store, [self._doses, self._results])
-        affected = dose_days | self._days.around(result_days, self.span, timedelta(0))
+        affected = dose_days | self._days.around(result_days, self.span, NO_SPAN)
         doses = self._doses.read(affected)
-        results = self._results.read(self._days.around(affected, timedelta(0), self.span))
+        results = self._results.read(self._days.around(affected, NO_SPAN, self.span))
 
         is_new = F.col("batch") == batch
         new_results = results.where(is_new)

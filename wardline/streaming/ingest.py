@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.times import day_of, read_time
+from wardline.operators.ranks import first_per_key
 from wardline.plans.flatten import parse_readings
 from wardline.sources.partitioned import BatchLog
 from wardline.sources.raw import RAW_COLUMNS, SCHEMAS
@@ -33,7 +34,7 @@ class ChartIngest(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         known = self._records.read(self._records.partitions_of(rows)).where(F.col("batch") < batch)
         fingerprint = F.unhex(F.sha2(F.to_json(F.array(*RAW_COLUMNS["chartevents"])), 256))
-        distinct = rows.distinct().withColumn("fingerprint", fingerprint)
+        distinct = first_per_key(rows.withColumn("fingerprint", fingerprint), ["fingerprint"], order=["id"])
         self._records.append(distinct.join(known, "fingerprint", "left_anti"), batch)
 
     def result(self) -> DataFrame:

@@ -101,6 +101,7 @@ class LatestVitals(StreamJob):
     """
 
     name = "latest_vitals"
+    needs_stays = True
     _KEYS = ("stay_id", "vital_type")
 
     def __init__(

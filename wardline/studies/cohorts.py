@@ -89,7 +89,7 @@ def aki_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     layers = Layers.open(spark, data_dir)
     stays = labelled_stays(layers.findings, "patient_id", "intime", "outtime")
-    stay_hour = started_spans("intime", F.coalesce("onset_time", "outtime"), HOUR)
+    stay_hour = started_spans("intime", "coalesce(onset_time, outtime)", HOUR)
     group = Window.partitionBy("history_ckd")
     return (
         with_comorbidities(stays, layers.comorbidities)
@@ -172,9 +172,10 @@ def marker_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     `auc` is exact and is not mirrored, so a marker that falls before an injury scores below 0.5.
     """
     layers = Layers.open(spark, data_dir).hold("stays", "creatinine", "urine")
+    measurements = all_measurements(layers.vital_values, layers.creatinine, layers.urine)
     values = (
         stays_at_risk(layers.findings, "age", "admission_weight")
-        .join(first_day_measures(all_measurements(layers), layers.stays), "stay_id", "left")
+        .join(first_day_measures(measurements, layers.stays), "stay_id", "left")
         .unpivot("later_aki", list(MARKERS), "marker", "value")
     )
     markers = literal_rows(spark, ({"marker": marker} for marker in MARKERS), "marker string")

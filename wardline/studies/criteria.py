@@ -17,7 +17,7 @@ from wardline.plans.derive import may_be_baseline
 from wardline.plans.labels import CRITERIA, creatinine_course, has_lasted, judge_urine, rounded, urine_course
 from wardline.plans.layers import Layers
 from wardline.sources.scratch import materialize
-from wardline.studies.onset import IN_STAY, first_time_of
+from wardline.studies.onset import IN_STAY
 
 SWEEP_THRESHOLDS = {
     "spike": (0.2, 0.3, 0.4, 0.5),
@@ -40,7 +40,7 @@ def criteria_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("stay_id", "intime")
         .agg(
             *(F.bool_or(is_true(criterion)).alias(name) for name, criterion in ever.items()),
-            elapsed("intime", first_time_of(F.col("is_aki")), HOUR).alias("hours_to_onset"),
+            elapsed("intime", "min(charttime) FILTER (WHERE is_aki)", HOUR).alias("hours_to_onset"),
         )
     )
     counts = stays.groupBy(*ever).agg(F.count("*").alias("stays"))

@@ -107,7 +107,7 @@ def with_readmission(stays: DataFrame, periods: DataFrame, within: timedelta = F
     outtime = F.col("outtime")
     readmitted = (F.col("last_in_block") > outtime) | (F.col("first_in_next") <= outtime + within)
     return (
-        attach(stays.withColumn("block", block_of(outtime, within)), admissions, ["patient_id", "block"], "stay_id")
+        attach(stays.withColumn("block", block_of("outtime", within)), admissions, ["patient_id", "block"], "stay_id")
         .select(*stays.columns, is_true(readmitted).alias("readmitted"))
     )
 
