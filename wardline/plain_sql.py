@@ -39,7 +39,7 @@ class Statements:
     def standalone(self, name: str) -> str:
         """One query that needs only the raw tables, as views under their plain names."""
         tables = ",\n".join(f"{used} AS MATERIALIZED (\n{self._texts[used]})" for used in self._in_order(name))
-        return re.sub(r"@(\w+)\(([^()]*)\)", _cell_reader, f"WITH {tables}\nSELECT * FROM {name}")
+        return expand_cell_readers(f"WITH {tables}\nSELECT * FROM {name}")
 
     def _in_order(self, name: str) -> list[str]:
         header = re.match(r"-- uses: (.*)", self._texts[name])
@@ -47,6 +47,11 @@ class Statements:
         return list(dict.fromkeys([*earlier, name]))
 
 
+def expand_cell_readers(sql: str) -> str:
+    """The SQL with each `@reader(column)` written out."""
+    return re.sub(r"@(\w+)\(([^()]*)\)", _cell_reader, sql)
+
+
 def _cell_reader(call: re.Match) -> str:
     arguments = call[2].split(", ")
     return re.sub(r"\$(\d)", lambda place: arguments[int(place[1]) - 1], CELL_READERS[call[1]])
