@@ -6,14 +6,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, connect, data_folder
-from tests.records import CREATININE, HEART_RATE, URINE, WEIGHT, at, condition, encounter, reading
+from tests.records import CREATININE, HEART_RATE, URINE, WEIGHT, at, condition, encounter, link, reading
 from wardline.models.creatinine import TRAJECTORY_DAYS, creatinine_trajectory_clusters, next_creatinine_forecast
-from wardline.models.effects import adjusted_aki_odds, matched_differences, matched_drug_effect
+from wardline.models.effects import (
+    adjusted_aki_odds,
+    matched_differences,
+    matched_drug_effect,
+    unit_standardized_incidence,
+)
 from wardline.models.risk import FIRST_DAY_RISK, aki_early_warning, aki_risk_model
-from wardline.models.weight import weight_imputation
+from wardline.models.weight import onsets_with_imputed_weight, weight_imputation
 from wardline.operators.matching import nearest_untreated
 from wardline.plain_sql import Statements
 from wardline.plans.layers import Layers
@@ -56,6 +60,7 @@ def test_risk_models_discriminate_and_are_calibrated_on_later_stays(spark, tmp_p
         (next_creatinine_forecast, "consecutive_results", "forecast BETWEEN 0.1 AND 25"),
         (creatinine_trajectory_clusters, "creatinine_trajectories", "cluster_no BETWEEN 0 AND 3"),
         (weight_imputation, "weights_to_impute", "predicted_weight BETWEEN 20 AND 350 AND weight_used BETWEEN 20 AND 350"),
+        (unit_standardized_incidence, "unit_incidence", "expected_stays BETWEEN 0 AND stays AND abs(z_score) < 3"),
         (matched_drug_effect, "exposed_stays", "pairs BETWEEN distinct_partners AND exposed_stays"),
     ],
 )
@@ -132,6 +137,31 @@ def test_one_usable_weight_serves_all_stays_and_none_serves_none(spark, folder_o
     assert_rows(result.select("predicted_weight", "weight_used"), [(predicted, predicted)] * 2)
 
 
+def test_an_imputed_weight_reveals_low_urine_output_and_clears_a_slipped_decimal_point(spark, folder_of):
+    volumes = {"weighed": 10, "unweighed": 10, "slipped": 600}
+    folder = folder_of(
+        encounters=[encounter(stay, None, at(0), at(48)) for stay in volumes],
+        chartevents=[reading(WEIGHT, None, 80, "weighed"), reading(WEIGHT, None, 800, "slipped")],
+        outputevents=[reading(URINE, at(8), volume, stay) for stay, volume in volumes.items()],
+    )
+    expected = [("unweighed", None, 80.0, None, at(8), "gained"), ("slipped", 800.0, 80.0, at(8), None, "lost")]
+    assert_rows(onsets_with_imputed_weight(spark, folder), expected)
+
+
+def test_a_unit_is_not_blamed_for_admitting_sicker_patients(spark, folder_of):
+    """In both units, 80% of the patients with kidney disease are injured and 20% of the others."""
+    sizes = {("renal", True): 40, ("renal", False): 10, ("general", True): 10, ("general", False): 40}
+    stays = {f"{unit}{ill}{number}": (unit, ill, (number % 5 > 0) == ill) for (unit, ill), size in sizes.items() for number in range(size)}
+    folder = folder_of(
+        encounters=[encounter(stay, stay, at(0), at(48), location=link("Location", facts[0])) for stay, facts in stays.items()],
+        conditions=[condition(stay, "icd9", "585", at(0)) for stay, (_, ill, _) in stays.items() if ill],
+        labevents=[reading(CREATININE, at(hour), 1 + hour * facts[2], who=stay) for stay, facts in stays.items() for hour in (0, 1)],
+    )
+    units = {row.care_unit: row for row in unit_standardized_incidence(spark, folder).collect()}
+    assert (units["renal"].aki_stays, units["general"].aki_stays) == (34, 16)
+    assert [row.standardized_ratio for row in units.values()] == pytest.approx([1, 1], abs=0.02)
+
+
 def test_adjusted_odds_minimise_the_penalised_loss(spark, awkward_folder):
     for folder in (awkward_folder, data_folder("sf0.01")):
         stays = stated("labelled_stays", folder).dropna(subset=["age"])

@@ -30,6 +30,16 @@ NARROW_COMORBIDITIES: Mapping[str, CodePrefixes] = {
     for flag, systems in COMORBIDITIES.items()
 }
 
+# Values outside these bounds are slips or in other units. Models leave them out; the derived tables do not.
+PLAUSIBLE = {
+    "heart_rate": (20, 250),
+    "map": (20, 200),
+    "bun": (1, 250),
+    "creatinine": (0.1, 25),
+    "urine": (0, 2500),
+    "weight": (20, 350),
+}
+
 
 @dataclass(frozen=True)
 class Definitions:

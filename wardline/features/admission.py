@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.definitions import STANDARD, Definitions
+from wardline.definitions import PLAUSIBLE, STANDARD, Definitions
 from wardline.functions.codes import family_flag
-from wardline.functions.columns import is_filled
+from wardline.functions.columns import is_filled, is_true
 from wardline.functions.times import DAY
 from wardline.operators.frames import stack
 from wardline.operators.joins import attach, interval_join
@@ -27,6 +27,11 @@ FIRST_DAY_MEASURES = {
     "urine_total": ("sum", "urine"),
 }
 
+# The CKD-EPI 2021 equation (Inker et al.), by gender: its knot in mg/dL, the exponent below it, and a factor.
+_FILTRATION_CONSTANTS = {"F": (0.7, -0.241, 1.012), "M": (0.9, -0.302, 1.0)}
+# The lowest filtration rate of each KDIGO category, in mL/min/1.73 m².
+FILTRATION_CATEGORIES = {"G1": 90, "G2": 60, "G3a": 45, "G3b": 30, "G4": 15, "G5": 0}
+
 
 def with_comorbidities(stays: DataFrame, comorbidities: DataFrame) -> DataFrame:
     """Add each stay's patient's flags, whenever diagnosed. They are 0 for a patient without a row."""
@@ -59,6 +64,36 @@ def comorbidities_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_known_history(admissions, layers.raw["conditions"]).drop("patient_id", "intime")
 
 
+def filtration_rate(creatinine: str) -> Column:
+    """The estimated glomerular filtration rate; null unless `gender` is F or M and `age` is an adult's."""
+    value, age = F.col(creatinine), F.col("age")
+    by_gender = [
+        F.when(F.col("gender") == gender, factor * (value / knot) ** F.when(value < knot, below).otherwise(-1.2))
+        for gender, (knot, below, factor) in _FILTRATION_CONSTANTS.items()
+    ]
+    applies = age.between(18, 120) & value.between(*PLAUSIBLE["creatinine"])
+    return F.when(applies, 142 * F.coalesce(*by_gender) * 0.9938**age)
+
+
+def baseline_kidney_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade each stay's kidney function at baseline, and find poor function that no diagnosis accounts for.
+
+    `uncoded_impairment` marks a rate below 60 without chronic kidney disease known at admission. Either that
+    disease was never coded, or the injury had begun before the baseline and the labels will understate it.
+    """
+    layers = Layers.open(spark, data_dir)
+    rate = F.col("filtration_rate")
+    category = F.coalesce(*(F.when(rate >= least, name) for name, least in FILTRATION_CATEGORIES.items()))
+    history = with_known_history(layers.periods, layers.raw["conditions"]).select("stay_id", "history_ckd")
+    return (
+        layers.stays.join(layers.baselines, "stay_id")
+        .select("stay_id", "baseline_creatinine", filtration_rate("baseline_creatinine").alias("filtration_rate"))
+        .withColumn("category", category)
+        .join(history, "stay_id")
+        .withColumn("uncoded_impairment", is_true(rate < FILTRATION_CATEGORIES["G2"]) & (F.col("history_ckd") == 0))
+    )
+
+
 def all_measurements(vitals: DataFrame, creatinine: DataFrame, urine: DataFrame) -> DataFrame:
     """Vitals, creatinine and urine as one series: `stay_id`, `charttime`, `kind` and `value`."""
     return stack(

@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.definitions import PLAUSIBLE
 from wardline.features.admission import all_measurements
 from wardline.functions.columns import any_of
 from wardline.functions.times import DAY, HOUR, interval, started_spans, whole_spans
@@ -24,16 +25,6 @@ from wardline.sources.scratch import materialize
 STEP = 6 * HOUR
 HISTORY = 7 * DAY
 
-# Values outside these bounds are slips or in other units, and would dominate a linear model.
-PLAUSIBLE = {
-    "heart_rate": (20, 250),
-    "map": (20, 200),
-    "bun": (1, 250),
-    "creatinine": (0.1, 25),
-    "urine": (0, 2500),
-    "weight": (20, 350),
-}
-
 _OPENING = f"intime - {interval(HISTORY)}"
 _BEDSIDE_KINDS = ("heart_rate", "map", "urine")
 _BEDSIDE_HOURS = (6, 12, 24)

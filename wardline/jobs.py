@@ -30,6 +30,7 @@ BATCH_JOBS = {
         silver.silver_vitals,
         silver.silver_comorbidities,
         silver.silver_layer_build,
+        cleaning.onsets_after_cleaning,
         derivation.item_match_audit,
         derivation.comorbidity_rule_audit,
         derivation.silver_reconciliation,
@@ -41,12 +42,15 @@ BATCH_JOBS = {
         profile.approx_item_quantiles,
         profile.approx_patients_per_item,
         profile.approx_frequent_diagnoses,
+        profile.nested_key_profile,
+        profile.item_monthly_drift,
         readings.observation_quarantine,
         readings.repeated_readings,
         readings.reading_plausibility,
         readings.charting_delay,
         admission.first_day_summary,
         admission.comorbidities_at_admission,
+        admission.baseline_kidney_function,
         kidney.creatinine_sequence,
         kidney.bun_creatinine_ratio,
         kidney.daily_fluid_balance,
@@ -76,9 +80,11 @@ BATCH_JOBS = {
         creatinine.creatinine_trajectory_clusters,
         effects.matched_drug_effect,
         effects.adjusted_aki_odds,
+        effects.unit_standardized_incidence,
         risk.aki_risk_model,
         risk.aki_early_warning,
         weight.weight_imputation,
+        weight.onsets_with_imputed_weight,
     )
 }
 

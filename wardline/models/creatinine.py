@@ -10,7 +10,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.features.course import BEDSIDE_TERMS, PATIENT_TERMS, PLAUSIBLE, completed_steps, with_course
+from wardline.definitions import PLAUSIBLE
+from wardline.features.course import BEDSIDE_TERMS, PATIENT_TERMS, completed_steps, with_course
 from wardline.functions.columns import clamped
 from wardline.functions.times import DAY, HOUR, MICROSECOND, elapsed, whole_spans
 from wardline.models.fitting import HOLD_OUT_FROM, fit_regression, is_held_out, with_prediction

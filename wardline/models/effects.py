@@ -7,9 +7,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.features.admission import with_comorbidities
+from wardline.features.admission import with_comorbidities, with_known_history
 from wardline.models.fitting import fit_classifier, with_risk
-from wardline.models.risk import first_day_inputs, risk_terms
+from wardline.models.risk import PATIENT_COLUMNS, admission_terms, first_day_inputs, risk_terms
 from wardline.operators.frames import literal_rows
 from wardline.operators.logistic import ridge_logistic
 from wardline.operators.matching import nearest_untreated
@@ -47,6 +47,28 @@ def adjusted_aki_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, rows, "term string, odds_ratio double, stays bigint")
 
 
+def unit_standardized_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each care unit's kidney injuries with the number expected from the patients that it admits.
+
+    The expectation comes from a model of all labelled stays that sees only demographics, weight and the
+    diagnoses known at admission, so nothing a unit does can excuse it. A `z_score` beyond ±3 is hardly chance.
+    """
+    layers = Layers.open(spark, data_dir)
+    stays = materialize(labelled_stays(layers.findings, "intime", *PATIENT_COLUMNS))
+    known = with_known_history(stays, layers.raw["conditions"], layers.definitions)
+    inputs = materialize(
+        known.join(layers.periods.select("stay_id", "care_unit"), "stay_id").withColumn("aki", F.isnotnull("onset_time"))
+    )
+    scored = with_risk(fit_classifier(inputs, admission_terms(layers), "aki"), inputs)
+    return scored.groupBy("care_unit").agg(
+        F.expr("count(*) AS stays"),
+        F.expr("count_if(aki) AS aki_stays"),
+        F.expr("sum(risk) AS expected_stays"),
+        F.expr("count_if(aki) / sum(risk) AS standardized_ratio"),
+        F.expr("(count_if(aki) - sum(risk)) / sqrt(sum(risk * (1 - risk))) AS z_score"),
+    )
+
+
 def matched_differences(pairs: DataFrame, caliper: float = CALIPER) -> DataFrame:
     """Per drug, the difference in later injury between exposed stays and their partners, with a 95% interval.
 

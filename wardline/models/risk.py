@@ -33,24 +33,29 @@ logger = logging.getLogger(__name__)
 WARNING_HORIZON = 12 * HOUR
 CALIBRATION_BANDS = 10
 
-_PATIENT_COLUMNS = ("patient_id", "gender", "age", "admission_weight")
+PATIENT_COLUMNS = ("patient_id", "gender", "age", "admission_weight")
+
+
+def admission_terms(layers: Layers) -> dict[str, str]:
+    """What is known at admission: the patient, and the diagnoses recorded by then."""
+    return {**PATIENT_TERMS, **{flag: flag for flag in layers.definitions.comorbidities}}
 
 
 def risk_terms(layers: Layers) -> dict[str, str]:
-    """What the risk models see: the patient, the diagnoses known at admission, and the course so far."""
-    return {**PATIENT_TERMS, **{flag: flag for flag in layers.definitions.comorbidities}, **BEDSIDE_TERMS, **LAB_TERMS}
+    """What the risk models see: what was known at admission, and the course since."""
+    return {**admission_terms(layers), **BEDSIDE_TERMS, **LAB_TERMS}
 
 
 def first_day_inputs(layers: Layers) -> DataFrame:
     """The stays at risk after 24 hours, with `later_aki` and the columns that `risk_terms` read."""
-    at_risk = stays_at_risk(layers.hold("stays", "creatinine", "urine").findings, *_PATIENT_COLUMNS)
+    at_risk = stays_at_risk(layers.hold("stays", "creatinine", "urine").findings, *PATIENT_COLUMNS)
     known = with_known_history(materialize(at_risk), layers.raw["conditions"], layers.definitions)
     return with_course(known.withColumn("step", F.lit(DAY // STEP)), layers)
 
 
 def six_hourly_inputs(layers: Layers) -> DataFrame:
     """Each labelled stay at every `score_time` before discharge and onset, with `aki_in_12h` and the inputs."""
-    stays = labelled_stays(layers.hold("stays", "creatinine", "urine").findings, "intime", "outtime", *_PATIENT_COLUMNS)
+    stays = labelled_stays(layers.hold("stays", "creatinine", "urine").findings, "intime", "outtime", *PATIENT_COLUMNS)
     known = with_known_history(materialize(stays), layers.raw["conditions"], layers.definitions)
     last_step = started_spans("intime", "least(outtime, onset_time)", STEP) - 1
     moments = (

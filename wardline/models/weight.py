@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.features.course import PATIENT_TERMS, PLAUSIBLE
+from wardline.definitions import PLAUSIBLE
+from wardline.features.course import PATIENT_TERMS
 from wardline.functions.columns import clamped, is_true
 from wardline.models.fitting import fit_regression, with_prediction
+from wardline.plans.labels import judged_readings
 from wardline.plans.layers import Layers
+from wardline.sources.scratch import materialize
+from wardline.studies.onset import compare_onsets
 
 _AGE, _MALE = PATIENT_TERMS["age"], PATIENT_TERMS["male"]
 _WEIGHT_TERMS = {"age": _AGE, "age_squared": f"pow({_AGE}, 2)", "male": _MALE, "male_age": f"({_MALE}) * {_AGE}"}
@@ -38,3 +42,16 @@ def weight_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate missing or impossible admission weights, without which the urine criterion cannot be judged."""
     stays = with_usable_weight(Layers.open(spark, data_dir).hold("stays").stays)
     return stays.select("stay_id", "admission_weight", "imputed", "predicted_weight", "weight_used")
+
+
+def onsets_with_imputed_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the kidney injury that goes unseen, or is seen late, in stays without a usable weight."""
+    everyone = Layers.open(spark, data_dir).hold("stays")
+    unweighed = materialize(with_usable_weight(everyone.stays).where("imputed"))
+    layers = everyone.only(unweighed).hold("creatinine", "urine")
+    as_charted, as_imputed = (
+        judged_readings(layers.creatinine, layers.urine, stays, layers.definitions)
+        for stays in (unweighed, unweighed.withColumn("admission_weight", F.col("weight_used")))
+    )
+    weights = unweighed.select("stay_id", "admission_weight", "weight_used")
+    return weights.join(compare_onsets(as_charted, as_imputed), "stay_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.frames import stack
@@ -46,7 +46,12 @@ class CurrentLabResults:
 
     def read(self) -> DataFrame:
         """One row per result that has not been withdrawn."""
-        return self._table.read().where(~F.col("status").eqNullSafe(WITHDRAWN_STATUS))
+        return self._table.read().where(is_standing())
+
+
+def is_standing() -> Column:
+    """Whether a version of a result is anything but a withdrawal."""
+    return ~F.col("status").eqNullSafe(WITHDRAWN_STATUS)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -73,10 +78,7 @@ class StoredLabels:
             arrivals: The new rows of `chartevents`, `labevents` and `outputevents`.
         """
         touched = materialize(touched_stays(layers, arrivals))
-        redone = Layers(layers.raw, layers.definitions)
-        redone.periods = layers.periods.join(touched, "stay_id", "left_semi")
-        redone.urine = attach(redone.urine, touched, ["stay_id"], spread_by="charttime", how="left_semi")
-        labels = materialize(redone.hold("stays", "creatinine").labels)
+        labels = materialize(layers.only(touched).hold("stays", "creatinine").labels)
 
         def replaced(stored: DataFrame) -> DataFrame:
             return stack([attach(stored, touched, ["stay_id"], spread_by="charttime", how="left_anti"), labels])

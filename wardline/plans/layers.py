@@ -62,6 +62,13 @@ class Layers:
             setattr(self, table, rows)
         return self
 
+    def only(self, stays: DataFrame) -> Layers:
+        """Layers whose cohort, creatinine, urine and labels are derived anew, for these `stay_id` values alone."""
+        ids, narrowed = stays.select("stay_id"), Layers(self.raw, self.definitions)
+        narrowed.periods = self.periods.join(ids, "stay_id", "left_semi")
+        narrowed.urine = attach(narrowed.urine, ids, ["stay_id"], spread_by="charttime", how="left_semi")
+        return narrowed
+
     @cached_property
     def periods(self) -> DataFrame:
         """Every stay's patient, period and care unit. Unlike `stays`, it needs no scan of the chart."""

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import quoted
 from wardline.functions.times import month_of
 from wardline.operators.expand import count_copies
 from wardline.operators.frames import literal_rows, stack
+from wardline.operators.ranks import value_band
 from wardline.plans.flatten import parse_conditions, parse_readings, stack_observations
 from wardline.plans.rules import with_family
 from wardline.session import side_by_side
@@ -23,6 +24,17 @@ QUANTILE_ACCURACY = 5_000
 # A sketch has 2^14 registers, for a standard error of about 0.8%.
 SKETCH_BITS = 14
 FREQUENT_ONE_IN = 200
+DRIFT_BINS = 10
+
+_KEY_AND_OPENING = r"'\w+':\s*(?:None|True|False|[^\s,}])?"
+_VALUE_KIND = """CASE
+    WHEN opening IN ('\\'', '"') THEN 'text'
+    WHEN opening IN ('{', '[') THEN 'nested'
+    WHEN opening IN ('True', 'False') THEN 'boolean'
+    WHEN opening = 'None' THEN 'null'
+    WHEN opening RLIKE '[-+.0-9]' THEN 'number'
+    ELSE 'other'
+END"""
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -64,6 +76,49 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(dict(zip(RAW_TABLES, side_by_side(spark, raw.as_stored, RAW_TABLES))))
 
 
+def nested_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys inside the nested cells of the raw tables, with the kinds of value that they hold.
+
+    The cells have no declared schema. This shows the keys that no job reads, such as a comparator beside a
+    value, and keys whose kind varies, such as a number given as text.
+    """
+    raw = RawTables(spark, data_dir)
+    cells = stack(map(_cells, RAW_TABLES, side_by_side(spark, raw.as_stored, RAW_TABLES)))
+    nested = count_copies(cells.where("left(value, 1) IN ('{', '[')"), "table_name", "column_name", "value")
+    return (
+        nested.withColumn("entry", F.explode(F.regexp_extract_all("value", F.lit(_KEY_AND_OPENING), 0)))
+        .withColumns({"key": F.regexp_extract("entry", r"\w+", 0), "opening": F.regexp_extract("entry", r":\s*(.*)", 1)})
+        .groupBy("table_name", "column_name", "key", F.expr(_VALUE_KIND).alias("value_kind"))
+        .agg(F.sum("copies").alias("occurrences"))
+    )
+
+
+def item_monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each item's values in one month depart from all its values, as after a change of assay.
+
+    An item's values are cut into tenths. `drift` is the share of the month's readings that would have to move
+    to another tenth to match the whole, from 0 to 1. It is high by chance in a month with few `readings`.
+    """
+    item = ["source", "item_code"]
+    readings = parse_readings(stack_observations(RawTables(spark, data_dir)), *item, "charttime", "valuenum")
+    banded = readings.dropna().withColumns({"chart_month": month_of("charttime"), "band": value_band("valuenum")})
+
+    def rows_of(*group: str) -> Column:
+        return F.sum("copies").over(Window.partitionBy(*item, *group))
+
+    lower_bands = Window.partitionBy(*item).orderBy("band").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        count_copies(banded, *item, "chart_month", "band")
+        .withColumn("total", rows_of())
+        .withColumn("bin", F.floor(DRIFT_BINS * F.zeroifnull(F.sum("copies").over(lower_bands)) / F.col("total")))
+        .groupBy(*item, "chart_month", "bin", "total")
+        .agg(F.sum("copies").alias("copies"))
+        .withColumn("excess", F.col("copies") / rows_of("chart_month") - rows_of("bin") / F.col("total"))
+        .groupBy(*item, "chart_month")
+        .agg(F.sum("copies").alias("readings"), F.expr("sum(greatest(excess, 0)) AS drift"))
+    )
+
+
 def approx_item_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quantiles of every item and unit, to set plausible ranges and spot mixed units."""
     readings = parse_readings(stack_observations(RawTables(spark, data_dir)), "source", "item_code", "unit", "valuenum")

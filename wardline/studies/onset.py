@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.times import DAY, HOUR, MICROSECOND, elapsed
-from wardline.operators.frames import stack
 from wardline.operators.joins import attach, interval_join
 from wardline.operators.measures import highest, total
 from wardline.operators.sessions import sessionize
@@ -29,6 +28,14 @@ _ONSET_CAUSE = """CASE
     WHEN urine_onset = onset_time THEN 'urine'
 END"""
 
+_ONSET_CHANGE = """CASE
+    WHEN onset_time <=> revised_onset_time THEN 'same'
+    WHEN revised_onset_time IS NULL THEN 'lost'
+    WHEN onset_time IS NULL THEN 'gained'
+    WHEN revised_onset_time < onset_time THEN 'earlier'
+    ELSE 'later'
+END"""
+
 
 def first_time_of(condition: Column) -> Column:
     """The earliest `charttime` of a group at which the condition is true."""
@@ -54,6 +61,12 @@ def stays_at_risk(findings: DataFrame, *stay_columns: str, landmark: timedelta =
     )
 
 
+def compare_onsets(findings: DataFrame, revised_findings: DataFrame) -> DataFrame:
+    """Each stay labelled in either: its `onset_time`, its `revised_onset_time` and the `change` between them."""
+    revised = labelled_stays(revised_findings).withColumnRenamed("onset_time", "revised_onset_time")
+    return labelled_stays(findings).join(revised, "stay_id", "full").withColumn("change", F.expr(_ONSET_CHANGE))
+
+
 def describe_onsets(counted_labels: DataFrame, periods: DataFrame) -> DataFrame:
     """One row per stay with its in-stay labels counted, and the time and cause of its onset."""
     in_stay = F.expr(IN_STAY)
