@@ -61,7 +61,8 @@ def reading(
 
 
 def condition(patient_id: str | None, system: str, code: str, recorded: datetime | None = None) -> dict:
-    return {"id": "d", "subject": link("Patient", patient_id), "code": concept(code, system), "recordeddate": stamp(recorded)}
+    subject = link("Patient", patient_id)
+    return {"id": "d", "subject": subject, "code": concept(code, system), "recordeddate": stamp(recorded)}
 
 
 def write_table(path: Path, table: str, records: Sequence[dict]) -> None:
@@ -114,11 +115,13 @@ class _AwkwardWard(random.Random):
         UREA: [10, 20, 45],
     }
     _DIAGNOSES = "5859 25000 4280 4019 0389 5715 995.91 99591 N183 n183 E119 E129 I509 I10 I16 A419 K746 R65.2".split()
-    _FIELDS = ["", "7", "-12", "007", "1.5e3", "TRUE", " 1", "2150-02-28", "2150-02-30", '"a,""b"""', 'a"b\\', '"open', '"x"y', '""']
+    _FIELDS = ["", "7", "-12", "007", "1.5e3", "TRUE", " 1", "2150-02-28", "2150-02-30"]
+    _FIELDS += ['"a,""b"""', 'a"b\\', '"open', '"x"y', '""']
 
     def tables(self) -> dict[str, list[dict]]:
         self.people = [f"p{number}" for number in range(24)] + ["007", "7", "é"]
-        self.stays = [(f"s{number}", self.person(), self.moment(0, 900, 6), self.choice([0, 6, 24, 30, 72, 72, 120, 240, -12])) for number in range(48)]
+        lengths = [0, 6, 24, 30, 72, 72, 120, 240, -12]
+        self.stays = [(f"s{n}", self.person(), self.moment(0, 900, 6), self.choice(lengths)) for n in range(48)]
         return {
             "patients": [self.patient(patient_id) for patient_id in self.people],
             "encounters": [self.encounter(*stay) for stay in self.stays],
@@ -129,10 +132,10 @@ class _AwkwardWard(random.Random):
             "medications": self.repeated(self.medication, 250),
             "extract_lines": [line for number in range(24) for line in self.extract(f"site{number}.csv")],
             "item_rules": [
-                {"rule_id": 5, "item_code": HEART_RATE, "measure": "pulse", "unit": "a", "min_value": 60, "max_value": 120},
-                {"rule_id": 6, "item_code": HEART_RATE, "measure": "shadowed"},
-                {"rule_id": 1, "item_code": "L7", "measure": "local", "max_value": 1},
-                {"rule_id": 9, "item_code": CREATININE, "measure": "creatinine", "min_value": 0},
+                dict(rule_id=5, item_code=HEART_RATE, measure="pulse", unit="a", min_value=60, max_value=120),
+                dict(rule_id=6, item_code=HEART_RATE, measure="shadowed"),
+                dict(rule_id=1, item_code="L7", measure="local", max_value=1),
+                dict(rule_id=9, item_code=CREATININE, measure="creatinine", min_value=0),
             ],
             "diagnosis_rules": [
                 {"rule_id": number, "family": family, "system_suffix": suffix, "code_prefix": prefix}
@@ -166,14 +169,17 @@ class _AwkwardWard(random.Random):
         return self.sometimes(text, None, "unknown", "2150-02-30", str(time.date()))
 
     def patient(self, patient_id: str) -> dict:
-        links = [{"other": {"reference": f"Patient/{self.choice([*self.people, 'ghost'])}"}} for _ in range(self.choice([0, 0, 1, 2]))]
+        others = [self.choice([*self.people, "ghost"]) for _ in range(self.choice([0, 0, 1, 2]))]
+        links = [{"other": {"reference": f"Patient/{other}"}} for other in others]
         born = self.sometimes(f"{self.randrange(2060, 2156)}-06-01", share=0.1)
         died = self.sometimes(None, stamp(self.moment(0, 1500, 6)), share=0.4)
-        return patient(patient_id, self.choice(["F", "F", "M", "M", "f ", None]), born, link=str(links), deceaseddatetime=died)
+        gender = self.choice(["F", "F", "M", "M", "f ", None])
+        return patient(patient_id, gender, born, link=str(links), deceaseddatetime=died)
 
     def encounter(self, stay_id: str, who: str | None, start: datetime, hours: int) -> dict:
         unit = link("Location", self.choice(["a", "b", None]))
-        return encounter(stay_id, who, self.sometimes(start), self.sometimes(start + timedelta(hours=hours)), location=unit)
+        end = start + timedelta(hours=hours)
+        return encounter(stay_id, who, self.sometimes(start), self.sometimes(end), location=unit)
 
     def condition(self) -> dict:
         code = self.choice(self._DIAGNOSES)
@@ -201,7 +207,10 @@ class _AwkwardWard(random.Random):
     def medication(self) -> dict:
         stay_id, who, start, hours = self.choice(self.stays)
         time = self.during(start, min(hours, 30))
-        period = {"start": self.written(time), "end": self.written(time + timedelta(hours=self.choice([0, 6, 18, 60, -2])))}
+        period = {
+            "start": self.written(time),
+            "end": self.written(time + timedelta(hours=self.choice([0, 6, 18, 60, -2]))),
+        }
         return {
             "id": f"m{self.randrange(200)}",
             "subject": link("Patient", who),
@@ -209,12 +218,14 @@ class _AwkwardWard(random.Random):
             "effectivedatetime": self.written(time),
             "effectiveperiod": self.choice([None, str(period)]),
             "medicationcodeableconcept": self.sometimes(concept(self.choice("ABC"))),
-            "dosage": self.sometimes(str({"dose": {"value": self.choice([0, 100, 750]), "unit": self.choice(["mL", "ml", "mg"])}})),
+            "dosage": self.sometimes(
+                str({"dose": {"value": self.choice([0, 100, 750]), "unit": self.choice(["mL", "ml", "mg"])}})
+            ),
         }
 
     def extract(self, file_name: str) -> list[dict]:
         names = self.sample(["id", "ID", '"Subject"', "code", "extra", "valueQuantity"], k=3)
-        header = self.sometimes("", "﻿", share=0.3) + ",".join(names) + self.sometimes("", ',"open', share=0.1)
+        header = self.sometimes("", "\ufeff", share=0.3) + ",".join(names) + self.sometimes("", ',"open', share=0.1)
         choices = [self.sample(self._FIELDS, k=2) for _ in names]
         records = [",".join(map(self.choice, choices)) for _ in range(self.randrange(8))]
         lines = [header, *(self.sometimes(record, "", header, f"{record},", "1", share=0.2) for record in records)]

@@ -18,7 +18,8 @@ def folder(request, awkward_folder):
 
 def exact(name: str, folder: str, key_columns: int) -> dict[tuple, tuple]:
     with connect(folder) as connection:
-        return {row[:key_columns]: row[key_columns:] for row in connection.execute(Statements().standalone(name)).fetchall()}
+        rows = connection.execute(Statements().standalone(name)).fetchall()
+        return {row[:key_columns]: row[key_columns:] for row in rows}
 
 
 def test_each_quantile_is_a_value_near_the_right_rank(spark, folder):

@@ -19,7 +19,12 @@ def version(result_id: str, value: float, issued: int | None, status: str | None
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0)])
 def test_the_latest_version_wins_in_any_order_of_deliveries(spark, tmp_path, folder_of, order):
     deliveries = [
-        [version("moved", 1.0, 1), version("withdrawn", 1.0, 1), version("tied", 2.0, 1), version("dated", 1.0, 1, None)],
+        [
+            version("moved", 1.0, 1),
+            version("withdrawn", 1.0, 1),
+            version("tied", 2.0, 1),
+            version("dated", 1.0, 1, None),
+        ],
         [
             version("moved", 1.5, 2, "corrected", hour=100),
             version("withdrawn", 1.0, 2, "entered-in-error"),
@@ -38,7 +43,10 @@ def test_late_weights_results_and_volumes_redo_only_their_stays(spark, tmp_path,
     stays = [encounter(name, name, at(0), at(900)) for name in ("weight", "result", "volume", "untouched")]
     punctual = {
         "chartevents": [reading(WEIGHT, at(0), 80, "volume")],
-        "labevents": [reading(CREATININE, at(30), 2.0, who="result"), reading(CREATININE, at(800), 1.0, who="untouched")],
+        "labevents": [
+            reading(CREATININE, at(30), 2.0, who="result"),
+            reading(CREATININE, at(800), 1.0, who="untouched"),
+        ],
         "outputevents": [reading(URINE, at(10), 10, "weight"), reading(URINE, at(10), 10, "volume")],
     }
     late = {

@@ -59,7 +59,11 @@ def test_risk_models_discriminate_and_are_calibrated_on_later_stays(spark, tmp_p
         (aki_early_warning, "six_hourly_outcomes", "risk BETWEEN 0 AND 1"),
         (next_creatinine_forecast, "consecutive_results", "forecast BETWEEN 0.1 AND 25"),
         (creatinine_trajectory_clusters, "creatinine_trajectories", "cluster_no BETWEEN 0 AND 3"),
-        (weight_imputation, "weights_to_impute", "predicted_weight BETWEEN 20 AND 350 AND weight_used BETWEEN 20 AND 350"),
+        (
+            weight_imputation,
+            "weights_to_impute",
+            "predicted_weight BETWEEN 20 AND 350 AND weight_used BETWEEN 20 AND 350",
+        ),
         (unit_standardized_incidence, "unit_incidence", "expected_stays BETWEEN 0 AND stays AND abs(z_score) < 3"),
         (matched_drug_effect, "exposed_stays", "pairs BETWEEN distinct_partners AND exposed_stays"),
     ],
@@ -70,17 +74,22 @@ def test_models_cover_the_right_rows_of_awkward_tables(spark, awkward_folder, jo
     assert 0 < result.count() == result.where(valid).count()
 
 
-def test_nothing_after_the_first_day_affects_a_risk_and_a_stored_model_scores_alike(spark, tmp_path, awkward_folder, folder_of):
+def test_a_stored_model_scores_alike_and_sees_nothing_after_the_first_day(spark, tmp_path, awkward_folder, folder_of):
     store = TableStore(spark, str(tmp_path))
     trained = FIRST_DAY_RISK.train(Layers.open(spark, awkward_folder), store)
     assert_rows(FIRST_DAY_RISK.score(Layers.open(spark, awkward_folder), store), trained.select("stay_id", "risk"))
 
     twins = ("calm", "stormy")
     folder = folder_of(
-        encounters=[encounter("calm", "calm", at(0), at(30)), encounter("stormy", "stormy", at(0), at(90)), encounter("back", "stormy", at(170), at(171))],
+        encounters=[
+            encounter("calm", "calm", at(0), at(30)),
+            encounter("stormy", "stormy", at(0), at(90)),
+            encounter("back", "stormy", at(170), at(171)),
+        ],
         chartevents=[reading(HEART_RATE, at(hour), 60 + 2 * hour, twin, twin) for twin in twins for hour in (1, 24)]
         + [reading(HEART_RATE, at(24, 1), 200, "stormy", "stormy")],
-        labevents=[reading(CREATININE, at(5), 1.0, who=twin) for twin in twins] + [reading(CREATININE, at(24, 1), 9.0, who="stormy")],
+        labevents=[reading(CREATININE, at(5), 1.0, who=twin) for twin in twins]
+        + [reading(CREATININE, at(24, 1), 9.0, who="stormy")],
         outputevents=[reading(URINE, at(25), 0, "stormy")],
         conditions=[condition("stormy", "icd9", "585", at(0, 1))],
     )
@@ -106,12 +115,13 @@ def test_held_out_outcomes_never_reach_a_model_that_sees_only_one_outcome(spark,
 
 def test_the_forecast_beats_repeating_the_current_value(spark):
     held_out = next_creatinine_forecast(spark, data_folder("sf0.1")).where("held_out").toPandas()
-    forecast, repeated = ((np.log(held_out[name] / held_out.next_value) ** 2).mean() for name in ("forecast", "current_value"))
-    assert forecast <= 0.92 * repeated
+    errors = (np.log(held_out[["forecast", "current_value"]].div(held_out.next_value, axis=0)) ** 2).mean()
+    assert errors.forecast <= 0.92 * errors.current_value
 
 
 def test_clusters_are_tight_stable_and_numbered_by_their_third_day(spark):
-    stays = creatinine_trajectory_clusters(spark, data_folder("sf0.1")).toPandas().sort_values(["ratio_day3", "stay_id"])
+    stays = creatinine_trajectory_clusters(spark, data_folder("sf0.1")).toPandas()
+    stays = stays.sort_values(["ratio_day3", "stay_id"])
     points = stays[list(TRAJECTORY_DAYS)]
     means = points.groupby(stays.cluster_no).mean()
     assert list(means.index) == [0, 1, 2, 3] and means.ratio_day3.is_monotonic_increasing
@@ -151,11 +161,19 @@ def test_an_imputed_weight_reveals_low_urine_output_and_clears_a_slipped_decimal
 def test_a_unit_is_not_blamed_for_admitting_sicker_patients(spark, folder_of):
     """In both units, 80% of the patients with kidney disease are injured and 20% of the others."""
     sizes = {("renal", True): 40, ("renal", False): 10, ("general", True): 10, ("general", False): 40}
-    stays = {f"{unit}{ill}{number}": (unit, ill, (number % 5 > 0) == ill) for (unit, ill), size in sizes.items() for number in range(size)}
+    stays = [
+        (f"{unit}{ill}{number}", link("Location", unit), ill, (number % 5 > 0) == ill)
+        for (unit, ill), size in sizes.items()
+        for number in range(size)
+    ]
     folder = folder_of(
-        encounters=[encounter(stay, stay, at(0), at(48), location=link("Location", facts[0])) for stay, facts in stays.items()],
-        conditions=[condition(stay, "icd9", "585", at(0)) for stay, (_, ill, _) in stays.items() if ill],
-        labevents=[reading(CREATININE, at(hour), 1 + hour * facts[2], who=stay) for stay, facts in stays.items() for hour in (0, 1)],
+        encounters=[encounter(stay, stay, at(0), at(48), location=unit) for stay, unit, _, _ in stays],
+        conditions=[condition(stay, "icd9", "585", at(0)) for stay, _, ill, _ in stays if ill],
+        labevents=[
+            reading(CREATININE, at(hour), 1 + hour * injured, who=stay)
+            for stay, _, _, injured in stays
+            for hour in (0, 1)
+        ],
     )
     units = {row.care_unit: row for row in unit_standardized_incidence(spark, folder).collect()}
     assert (units["renal"].aki_stays, units["general"].aki_stays) == (34, 16)
@@ -188,7 +206,8 @@ def test_matching_finds_a_planted_effect_and_clears_a_drug_that_merely_goes_to_t
         spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
         for rows in (stays, exposures[["stay_id", "drug_code"]])
     )
-    effects = matched_differences(nearest_untreated(units, treated, "stay_id", "drug_code", "risk", ["ward"])).toPandas()
+    pairs = nearest_untreated(units, treated, "stay_id", "drug_code", "risk", ["ward"])
+    effects = matched_differences(pairs).toPandas()
     for drug, planted in {"bystander": 0, "harmful": 0.2}.items():
         found = effects[effects.drug_code.str.startswith(drug)]
         assert len(found) == wards

@@ -9,11 +9,10 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.records import at
-from wardline.functions.times import DAY, HOUR, block_of
+from wardline.functions.times import DAY, HOUR, MICROSECOND, block_of
 from wardline.operators.components import connected_components
 from wardline.operators.expand import CHUNK_ROWS, count_copies, number_range, restore_copies
 from wardline.operators.joins import attach, attach_rules, interval_join
@@ -34,7 +33,11 @@ def series(seed: int, count: int = 400, hours: int = 500) -> list[tuple]:
     pick = random.Random(seed)
     keys = ["hot", "hot", "hot", "a", "b", "c"]
     return [
-        (pick.choice(keys), at(pick.randrange(0, hours, 2), pick.choice([0, 0, 0, 1, -1])), float(pick.randrange(-5, 50)))
+        (
+            pick.choice(keys),
+            at(pick.randrange(0, hours, 2), pick.choice([0, 0, 0, 1, -1])),
+            float(pick.randrange(-5, 50)),
+        )
         for _ in range(count)
     ]
 
@@ -104,8 +107,14 @@ def test_interval_join(spark, how):
 
     def joined(point):
         key, time, _ = point
-        holding = [span[1:] for span in spans if None not in (*span, time) and span[0] == key and span[1] <= time <= span[2]]
-        added = {"inner": holding, "left": holding or [(None, None)], "left_semi": [()] * bool(holding), "left_anti": [()] * (not holding)}
+        own = [span[1:] for span in spans if None not in (*span, time) and span[0] == key]
+        holding = [(opens, closes) for opens, closes in own if opens <= time <= closes]
+        added = {
+            "inner": holding,
+            "left": holding or [(None, None)],
+            "left_semi": [()] if holding else [],
+            "left_anti": [] if holding else [()],
+        }
         return [(*point, *bounds) for bounds in added[how]]
 
     intervals = spark.createDataFrame(spans, "key string, opens timestamp_ntz, closes timestamp_ntz")
@@ -123,11 +132,12 @@ def test_salted_and_size_checked_joins_equal_a_plain_one(spark):
 
 def test_neighbours(spark):
     readings, probes, limit = one_per_instant(series(8, 250)), [row[:2] for row in series(9)], 6 * HOUR
-    frame, asking = spark.createDataFrame(readings, SERIES), spark.createDataFrame(probes, "key string, time timestamp_ntz")
+    frame = spark.createDataFrame(readings, SERIES)
+    asking = spark.createDataFrame(probes, "key string, time timestamp_ntz")
 
     def closest(key, moment, first, last):
-        found = [(abs(time - moment), time, value) for own, time, value in readings if own == key and first <= time <= last]
-        return min(found)[1:] if found else (None, None)
+        found = [(time, value) for own, time, value in readings if own == key and first <= time <= last]
+        return min(found, key=lambda row: (abs(row[0] - moment), row), default=(None, None))
 
     assert_rows(
         latest_within(asking, frame, "key", "time", ["value"], limit).select("key", "time", "value_time", "value"),
@@ -139,7 +149,7 @@ def test_neighbours(spark):
     )
     assert_rows(
         next_within(frame, "key", "time", "value", limit),
-        [(key, time, value, *closest(key, time, time + timedelta.resolution, time + limit)) for key, time, value in readings],
+        [(key, time, value, *closest(key, time, time + MICROSECOND, time + limit)) for key, time, value in readings],
     )
 
 
@@ -207,7 +217,8 @@ def test_area_under_curve(spark):
 def test_components_of_a_chain_a_star_and_a_ring(spark):
     edges = [(f"c{number:03}", f"c{number + 1:03}") for number in range(299)]
     edges += [("s", f"s{number}") for number in range(50)] * 2 + [("r1", "r2"), ("r3", "r2"), ("r3", "r1"), ("x", "x")]
-    found = dict(connected_components(spark.createDataFrame(edges, "one string, other string"), "one", "other").collect())
+    graph = spark.createDataFrame(edges, "one string, other string")
+    found = dict(connected_components(graph, "one", "other").collect())
     assert sorted(Counter(found.values()).values()) == [3, 51, 300]
     assert all(node[0] == component[0] for node, component in found.items())
 
@@ -224,9 +235,11 @@ def test_ridge_logistic_reaches_a_zero_gradient_despite_an_outlier_and_separatio
 def test_nearest_untreated(spark):
     pick = random.Random(15)
     units = {f"u{number}": (number % 2, score / 1000) for number, score in enumerate(pick.sample(range(1001), 120))}
-    treated = {(unit, drug) for unit in units for drug, share in (("rare", 0.1), ("common", 0.8), ("all", 1)) if pick.random() < share}
+    shares = {"rare": 0.1, "common": 0.8, "all": 1}
+    treated = {(unit, drug) for unit in units for drug, share in shares.items() if pick.random() < share}
+    rows = [(unit, *facts) for unit, facts in units.items()]
     result = nearest_untreated(
-        spark.createDataFrame([(unit, *facts) for unit, facts in units.items()], "unit string, stratum int, score double"),
+        spark.createDataFrame(rows, "unit string, stratum int, score double"),
         spark.createDataFrame(sorted(treated), "unit string, drug string"),
         unit="unit",
         treatment="drug",

@@ -8,6 +8,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.comparison import assert_rows
 from tests.records import write_csv, write_extracts
@@ -22,10 +23,14 @@ from wardline.sources.store import MissingInputError, TableStore
 # Made-up cells that CSV readers are known to change.
 TRICKY_CELLS = [
     "007", " padded ", "  ", "\ttab\t", "NULL", "null", "NaN", 'say "hi"', '"', '""', "a,b", "back\\slash\\", '\\"',
-    "line\nbreak", "\n", "two\r\nmarks", "lone\rreturn", "#comment", "µmol 🩺", "\x00nul", "﻿mark", "id",
+    "line\nbreak", "\n", "two\r\nmarks", "lone\rreturn", "#comment", "µmol 🩺", "\x00nul", "\ufeffmark", "id",
 ]
 
 
+def example_without(absent: str) -> dict:
+    return {table: rows for table, rows in EXAMPLE.items() if table != absent}
+
+
 def test_ingest_keeps_every_cell_and_reports_what_is_stored(spark, tmp_path):
     rows = [(cell, cell) for cell in TRICKY_CELLS] * 2 + [("id", "an extra.column"), ("x", None), (None, None)]
     write_csv(tmp_path / "in" / "notes.csv", [("id", "an extra.column"), *rows])
@@ -48,12 +53,22 @@ def test_extracts_round_trip(spark, tmp_path):
 
 
 def test_an_extract_may_have_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes('﻿id,note\r\n1,"two\nlines"\r\n2,plain\r\n'.encode())
+    (tmp_path / "a.csv").write_bytes('\ufeffid,note\r\n1,"two\nlines"\r\n2,plain\r\n'.encode())
     extract = read_extract(spark, str(tmp_path / "a.csv"))
     assert extract.columns == ["id", "note"]
     assert_rows(extract, [("1", "two\nlines"), ("2", "plain")])
 
 
+def test_an_unnamed_column_is_kept_but_parts_with_differing_headers_are_refused(spark, tmp_path):
+    write_csv(tmp_path / "indexed.csv", [("", "id"), ("0", "x")])
+    assert_rows(read_extract(spark, str(tmp_path / "indexed.csv")), [("0", "x")])
+
+    write_csv(tmp_path / "parts" / "1.csv", [("a", "b"), ("1", "2")])
+    write_csv(tmp_path / "parts" / "2.csv", [("b", "a"), ("2", "1")])
+    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
+        read_extract(spark, str(tmp_path / "parts")).collect()
+
+
 def test_a_table_name_cannot_point_outside_its_folder(spark, tmp_path):
     for name in ("", "..", "a/b"):
         with pytest.raises(ValueError, match="no table name"):
@@ -71,7 +86,7 @@ def test_refresh_goes_on_without_medications_and_stores_what_the_layers_derive(s
 
 
 def test_refresh_fails_before_deriving_if_a_table_or_column_is_absent(spark, tmp_path):
-    extracts = write_extracts(tmp_path / "in", {table: rows for table, rows in EXAMPLE.items() if table != "conditions"})
+    extracts = write_extracts(tmp_path / "in", example_without("conditions"))
     write_csv(tmp_path / "in" / "patients.csv", [("id", "birthDate")])
     with pytest.raises(MissingInputError, match="patients.gender, conditions"):
         refresh(spark, extracts, str(tmp_path / "store"))
@@ -81,7 +96,7 @@ def test_refresh_fails_before_deriving_if_a_table_or_column_is_absent(spark, tmp
 def test_a_stopped_refresh_misleads_no_reader_and_is_simply_started_again(spark, tmp_path, folder_of):
     store = str(tmp_path / "store")
     older = EXAMPLE | {"labevents": [], "outputevents": EXAMPLE["outputevents"][:2]}
-    newer = write_extracts(tmp_path / "newer", {table: rows for table, rows in EXAMPLE.items() if table != "outputevents"})
+    newer = write_extracts(tmp_path / "newer", example_without("outputevents"))
     expected = Layers.open(spark, folder_of(**EXAMPLE | {"outputevents": older["outputevents"]})).labels.collect()
 
     def stop(table: str) -> None:
@@ -103,7 +118,8 @@ def test_a_stopped_refresh_misleads_no_reader_and_is_simply_started_again(spark,
 
 def test_export_strips_zones_and_takes_only_raw_tables(spark, tmp_path):
     store, export = TableStore(spark, str(tmp_path / "store")), tmp_path / "export"
-    rows = spark.createDataFrame([(" a ", "2150-03-01T10:00:00.000001-05:00"), ("", "unknown")], "id string, issued string")
+    notes = [(" a ", "2150-03-01T10:00:00.000001-05:00"), ("", "unknown")]
+    rows = spark.createDataFrame(notes, "id string, issued string")
     store.replace("bronze_notes", with_zoned_times(rows).coalesce(1))
     store.replace("bronze_plain", rows.select("id", "id").toDF("id", "again"))
     store.replace("silver_notes", rows)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.times import DAY, HOUR, block_of
 from wardline.operators.expand import restore_copies
-from wardline.operators.joins import attach, attach_rules, interval_join
+from wardline.operators.joins import attach, interval_join
 from wardline.operators.measures import lowest, total
 from wardline.operators.neighbours import latest_within, next_within
 from wardline.operators.running import running
@@ -58,7 +58,9 @@ def periods(rows: DataFrame) -> DataFrame:
 
 
 SPREADING = {
-    "trailing": lambda rows: trailing(rows, ["key"], "time", {"a": lowest("value", 7 * DAY), "b": total("value", 2 * DAY)}),
+    "trailing": lambda rows: trailing(
+        rows, ["key"], "time", {"a": lowest("value", 7 * DAY), "b": total("value", 2 * DAY)}
+    ),
     "running": lambda rows: running(rows, ["key"], ["time"], block_of("time", DAY), {"a": total("value")}),
     "latest_within": lambda rows: latest_within(rows.drop("value"), rows, "key", "time", ["value"], DAY),
     "next_within": lambda rows: next_within(rows, "key", "time", "value", HOUR),

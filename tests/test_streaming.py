@@ -59,7 +59,8 @@ def test_chart_ingest_keeps_copies_once_and_rows_that_share_only_an_id(deliver):
     first, untimed = reading(HEART_RATE, at(0), 80), reading(HEART_RATE, None, 80)
     deliver(ChartIngest, chartevents=[first, first, untimed])
     stored = deliver(ChartIngest, chartevents=[first, untimed, first | {"valuestring": ""}])
-    assert_rows(stored.select("effectivedatetime", "valuestring"), [(stamp(at(0)), None), (stamp(at(0)), ""), (None, None)])
+    expected = [(stamp(at(0)), None), (stamp(at(0)), ""), (None, None)]
+    assert_rows(stored.select("effectivedatetime", "valuestring"), expected)
 
 
 def test_a_late_creatinine_raises_revises_and_withdraws_later_alerts(deliver):
@@ -78,9 +79,10 @@ def test_a_late_volume_withdraws_an_alert_and_a_reading_later_that_day_does_not_
 
 
 @pytest.mark.parametrize(
-    ("kind", "table", "positive"), [(CreatinineAlerts, "labevents", by_creatinine), (UrineAlerts, "outputevents", by_urine)]
+    ("kind", "table", "positive"),
+    [(CreatinineAlerts, "labevents", by_creatinine), (UrineAlerts, "outputevents", by_urine)],
 )
-def test_alerts_from_shuffled_deliveries_are_the_positive_batch_labels(spark, deliver, awkward_folder, kind, table, positive):
+def test_alerts_in_any_order_equal_the_positive_batch_labels(spark, deliver, awkward_folder, kind, table, positive):
     layers, records = Layers.open(spark, awkward_folder).hold("stays"), awkward_ward(seed=1)[table]
     random.Random(2).shuffle(records)
     for delivery in (records[60:], records[10:60], records[:10]):
@@ -92,7 +94,7 @@ def test_alerts_from_shuffled_deliveries_are_the_positive_batch_labels(spark, de
 def test_a_reading_lies_in_three_windows_however_late_it_is(deliver):
     deliver(VitalWindows, chartevents=[reading(HEART_RATE, at(26), 90, "s1")])
     windows = deliver(VitalWindows, chartevents=[reading(HEART_RATE, at(26, -1), 60, "s1")] * 2)
-    expected = [(20, 2, 60.0, 60.0, 60.0), (22, 3, 70.0, 60.0, 90.0), (24, 3, 70.0, 60.0, 90.0), (26, 1, 90.0, 90.0, 90.0)]
+    expected = [(20, 2, 60, 60, 60), (22, 3, 70, 60, 90), (24, 3, 70, 60, 90), (26, 1, 90, 90, 90)]
     assert_rows(windows, [("s1", "heart_rate", at(hour), *figures) for hour, *figures in expected])
 
 
@@ -116,7 +118,8 @@ def test_a_dose_waits_for_its_results_whichever_arrives_first(deliver):
 
     pairs = deliver(DoseFollowUp, medications=[dose("a", 0)] * 2, labevents=[reading(CREATININE, at(0), 1.0)])
     assert_rows(pairs.select("dose_id", "creatinine"), [("a", None)] * 2)
-    pairs = deliver(DoseFollowUp, medications=[dose("b", -1), dose("c", 48)], labevents=[reading(CREATININE, at(48), 2.0)])
+    later_doses = [dose("b", -1), dose("c", 48)]
+    pairs = deliver(DoseFollowUp, medications=later_doses, labevents=[reading(CREATININE, at(48), 2.0)])
     assert_rows(pairs.select("dose_id", "creatinine"), [("a", 2.0), ("a", 2.0), ("b", 1.0), ("c", None)])
 
 
@@ -138,8 +141,9 @@ def test_a_batch_without_a_relevant_row_changes_nothing(deliver):
 
 
 def test_csv_files_stream_from_the_command_line(spark, tmp_path):
+    lines = csv_lines("conditions", [condition("p1", "icd9", "585")])
     for number in range(2):
-        write_csv(tmp_path / "inbox" / "conditions" / f"{number}.csv", csv_lines("conditions", [condition("p1", "icd9", "585")]))
+        write_csv(tmp_path / "inbox" / "conditions" / f"{number}.csv", lines)
     folders = [str(tmp_path / "inbox"), str(tmp_path / "tables")]
     assert main(["stream", "comorbidity_flags", *folders, "--format", "csv", "--files-per-batch", "1"]) == 0
     flags = spark.read.parquet(str(tmp_path / "tables" / "comorbidity_flags" / "flags"))

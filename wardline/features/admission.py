@@ -120,10 +120,11 @@ def first_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the derived tables into one wide row per stay that describes its first 24 hours."""
     layers = Layers.open(spark, data_dir).hold("creatinine")
     measurements = all_measurements(layers.vitals, layers.creatinine, layers.urine)
+    background = ["gender", "age", "admission_weight", "baseline_creatinine", "comorbidity_count"]
     return (
         with_comorbidities(layers.stays, layers.comorbidities)
         .join(layers.baselines, "stay_id", "left")
         .join(first_day_measures(measurements, layers.periods), "stay_id", "left")
         .withColumn("comorbidity_count", F.expr(" + ".join(layers.definitions.comorbidities)))
-        .select("stay_id", "gender", "age", "admission_weight", "baseline_creatinine", "comorbidity_count", *FIRST_DAY_MEASURES)
+        .select("stay_id", *background, *FIRST_DAY_MEASURES)
     )

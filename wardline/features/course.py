@@ -26,6 +26,7 @@ STEP = 6 * HOUR
 HISTORY = 7 * DAY
 
 _OPENING = f"intime - {interval(HISTORY)}"
+_STAY_HOURS = f"greatest(step, 1) * {STEP // HOUR}"
 _BEDSIDE_KINDS = ("heart_rate", "map", "urine")
 _BEDSIDE_HOURS = (6, 12, 24)
 _WEIGHT = "IF(admission_weight BETWEEN {} AND {}, admission_weight, NULL)".format(*PLAUSIBLE["weight"])
@@ -41,14 +42,14 @@ BEDSIDE_TERMS = {
     **{f"heart_rate_{hours}h": f"(heart_rate_mean_{hours}h - 85) / 15" for hours in _BEDSIDE_HOURS},
     **{f"pressure_{hours}h": f"(map_mean_{hours}h - 80) / 12" for hours in _BEDSIDE_HOURS},
     **{
-        f"urine_rate_{hours}h": f"ln(0.1 + urine_sum_{hours}h / coalesce({_WEIGHT}, 80) / least({hours}, 6 * greatest(step, 1)))"
+        f"urine_rate_{hours}h": f"ln(0.1 + urine_sum_{hours}h / nvl({_WEIGHT}, 80) / least({hours}, {_STAY_HOURS}))"
         for hours in _BEDSIDE_HOURS
     },
     "heart_rate_trend": "(heart_rate_mean_6h - heart_rate_mean_24h) / 5",
     "pressure_trend": "(map_mean_6h - map_mean_24h) / 5",
     "urine_trend": "ln((10 + urine_mean_6h) / (10 + urine_mean_24h))",
     "no_urine": "int(urine_sum_12h IS NULL)",
-    "time_in_stay": "ln(greatest(step, 1) / 4)",
+    "time_in_stay": f"ln({_STAY_HOURS} / 24)",
 }
 LAB_TERMS = {
     "creatinine": "ln(creatinine_last)",
@@ -102,8 +103,8 @@ def _plausible_by_step(layers: Layers, moments: DataFrame) -> DataFrame:
     """The plausible readings up to each stay's last moment, with the `step` in which they were taken."""
     # The stored vitals repeat a reading if the patient returns within a week, which would betray the future.
     vitals = unrepeated_vitals(layers.chart_and_labs, layers.stays, layers.definitions)
-    plausible = any_of(f"kind = '{kind}' AND value BETWEEN {low}D AND {high}D" for kind, (low, high) in PLAUSIBLE.items())
-    readings = all_measurements(vitals, layers.creatinine, layers.urine).where(plausible)
+    bounds = (f"kind = '{kind}' AND value BETWEEN {low}D AND {high}D" for kind, (low, high) in PLAUSIBLE.items())
+    readings = all_measurements(vitals, layers.creatinine, layers.urine).where(any_of(bounds))
     stays = moments.groupBy("stay_id", "intime").agg(F.max("step").alias("last_step"))
     return (
         attach(readings, stays, ["stay_id"], spread_by="charttime", how="inner")

@@ -52,9 +52,8 @@ def with_nearest_urea(creatinine: DataFrame, vitals: DataFrame, limit: timedelta
     results = count_copies(creatinine, "stay_id", "charttime", "valuenum")
     urea = vitals.where("vital_type = 'bun'").groupBy("stay_id", "charttime").agg(F.min("valuenum").alias("bun"))
     paired = nearest_within(results, urea, "stay_id", "charttime", "bun", limit)
-    return restore_copies(paired).selectExpr(
-        "stay_id", "charttime", "valuenum AS creatinine", "bun_time", "bun", "IF(valuenum > 0, bun / valuenum, NULL) AS ratio"
-    )
+    ratio = "IF(valuenum > 0, bun / valuenum, NULL) AS ratio"
+    return restore_copies(paired).selectExpr("stay_id", "charttime", "valuenum AS creatinine", "bun_time", "bun", ratio)
 
 
 def bun_creatinine_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ def next_creatinine_forecast(
     model = fit_regression(inputs.where("NOT held_out"), _FORECAST_TERMS, change, expected=0.0)
     forecast = clamped(F.expr("current_value * exp(prediction)"), *PLAUSIBLE["creatinine"])
     columns = ["stay_id", "charttime", "current_value", "next_time", "next_value", "held_out"]
-    forecasts = store.replace("forecast_scores", with_prediction(model, inputs).select(*columns, forecast.alias("forecast")))
+    predicted = with_prediction(model, inputs).select(*columns, forecast.alias("forecast"))
+    forecasts = store.replace("forecast_scores", predicted)
 
     errors = forecasts.groupBy("held_out").agg(
         F.count("*").alias("results"),
@@ -97,7 +98,8 @@ def trajectories(creatinine: DataFrame, baselines: DataFrame, periods: DataFrame
     """
     stays = periods.select("stay_id", "intime").join(baselines.where("baseline_creatinine > 0"), "stay_id")
     end = F.col("intime") + (len(TRAJECTORY_DAYS) * DAY - MICROSECOND)
-    day, ratio = whole_spans("intime", "charttime", DAY), clamped(F.expr("valuenum / baseline_creatinine"), 0.0, MAX_RATIO)
+    day = whole_spans("intime", "charttime", DAY)
+    ratio = clamped(F.expr("valuenum / baseline_creatinine"), 0.0, MAX_RATIO)
     return (
         interval_join(creatinine, stays, "stay_id", "charttime", "intime", end)
         .groupBy("stay_id")

@@ -56,9 +56,8 @@ def unit_standardized_incidence(spark: SparkSession, data_dir: str) -> DataFrame
     layers = Layers.open(spark, data_dir)
     stays = materialize(labelled_stays(layers.findings, "intime", *PATIENT_COLUMNS))
     known = with_known_history(stays, layers.raw["conditions"], layers.definitions)
-    inputs = materialize(
-        known.join(layers.periods.select("stay_id", "care_unit"), "stay_id").withColumn("aki", F.isnotnull("onset_time"))
-    )
+    units = layers.periods.select("stay_id", "care_unit")
+    inputs = materialize(known.join(units, "stay_id").withColumn("aki", F.isnotnull("onset_time")))
     scored = with_risk(fit_classifier(inputs, admission_terms(layers), "aki"), inputs)
     return scored.groupBy("care_unit").agg(
         F.expr("count(*) AS stays"),
@@ -116,4 +115,5 @@ def matched_drug_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = with_risk(fit_classifier(inputs, risk_terms(layers), "later_aki"), inputs)
     stays = materialize(scored.selectExpr("stay_id", "gender <=> 'M' AS male", "history_ckd", "risk", "later_aki"))
     exposures = first_day_exposures(layers.raw["medications"], inputs.select("stay_id", "intime")).drop("intime")
-    return matched_differences(nearest_untreated(stays, exposures, "stay_id", "drug_code", "risk", ["male", "history_ckd"]))
+    pairs = nearest_untreated(stays, exposures, "stay_id", "drug_code", "risk", strata=["male", "history_ckd"])
+    return matched_differences(pairs)

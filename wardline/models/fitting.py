@@ -59,4 +59,8 @@ def _fit(
     observed = rows.withColumns({"label": label.cast("double"), "_weight": F.lit(1.0)})
     beliefs = ({"label": value, "_weight": weight} for value, weight in prior.items())
     training = stack([observed, literal_rows(rows.sparkSession, beliefs, "label double, _weight double")])
-    return PipelineModel([*stages, estimator.fit(PipelineModel(stages).transform(training))])
+    vectors = PipelineModel(stages).transform(training).select("features", "label", "_weight").persist()
+    try:
+        return PipelineModel([*stages, estimator.fit(vectors)])
+    finally:
+        vectors.unpersist()

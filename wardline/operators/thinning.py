@@ -63,10 +63,7 @@ def _picks(steps: DataFrame, quiet: int, width: int, max_steps: int) -> DataFram
     of_small_keys = attach(steps, large, ["key"], spread_by="at", how="left_anti")
     of_large_keys = attach(steps, large, ["key"], spread_by="at", how="left_semi").withColumn("segment", segment)
 
-    crossings = of_large_keys.groupBy("key", "segment").applyInPandas(
-        lambda rows: _crossings(rows, quiet), steps.schema.simpleString()
-    )
-    entered = _picks(materialize(crossings), quiet, width * SEGMENT_GROWTH, max_steps)
+    entered = _picks(materialize(_crossings(of_large_keys, quiet)), quiet, width * SEGMENT_GROWTH, max_steps)
     entries = entered.select("key", segment.alias("segment"), F.col("at").alias("entry"))
     reachable = of_large_keys.join(entries, ["key", "segment"]).where("at >= entry")
     return stack([_walk(of_small_keys, "key"), _walk(reachable, "key", "segment")])
@@ -76,13 +73,17 @@ def _walk(steps: DataFrame, *group: str) -> DataFrame:
     return steps.groupBy(*group).agg(F.expr(_WALK).alias("picks")).select("key", F.explode("picks").alias("at"))
 
 
-def _crossings(segment: pd.DataFrame, quiet: int) -> pd.DataFrame:
-    """The steps at which a walk may enter one segment, each with the `resume` of its last pick there."""
-    segment = segment.sort_values("at")
-    at, resume = segment["at"].to_numpy(), segment["resume"].to_numpy()
-    following = np.searchsorted(at, resume)
-    last_pick = np.where(following < len(at), following, np.arange(len(at)))
-    while not np.array_equal(further := last_pick[last_pick], last_pick):
-        last_pick = further
-    entries = np.searchsorted(at, segment["segment"].iat[0] + quiet) + 1
-    return segment.assign(resume=resume[last_pick]).iloc[:entries][["key", "at", "resume"]]
+def _crossings(steps: DataFrame, quiet: int) -> DataFrame:
+    """The steps at which a walk may enter each segment, with the `resume` of its last pick there."""
+
+    def cross(segment: pd.DataFrame) -> pd.DataFrame:
+        segment = segment.sort_values("at")
+        at, resume = segment["at"].to_numpy(), segment["resume"].to_numpy()
+        following = np.searchsorted(at, resume)
+        last_pick = np.where(following < len(at), following, np.arange(len(at)))
+        while not np.array_equal(further := last_pick[last_pick], last_pick):
+            last_pick = further
+        entries = np.searchsorted(at, segment["segment"].iat[0] + quiet) + 1
+        return segment.assign(resume=resume[last_pick]).iloc[:entries]
+
+    return steps.groupBy("key", "segment").applyInPandas(cross, steps.schema).drop("segment")

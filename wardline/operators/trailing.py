@@ -50,24 +50,22 @@ def trailing(
     if any(span % block for span in spans):
         raise ValueError(f"A block of {block} does not divide every span.")
 
-    within_block = f"PARTITION BY {', '.join(keys)}, _block"
-    pieces, results = [], []
+    within_block = f"PARTITION BY _block, {', '.join(keys)}"
+    from_echoes, heads, results = [], [], []
     for name, measure in measures.items():
         reach = measure.span // block
-        parts = {
-            f"_head_{name}": ("_hop = 0", measure.column, "ORDER BY _at"),
-            f"_tail_{name}": (f"_hop = {reach}", measure.column, "ORDER BY _at DESC"),
-        }
+        earlier = {f"_tail_{name}": (f"IF(_hop = {reach}, {measure.column}, NULL)", "")}
         if reach > 1:
-            parts[f"_middle_{name}"] = (f"_hop > 0 AND _hop < {reach}", f"_whole.{name}", f"ORDER BY _at {_ALL_ROWS}")
-        pieces += [
-            f"{measure.function}(IF({wanted}, {value}, NULL)) OVER ({within_block} {frame}) AS {part}"
-            for part, (wanted, value, frame) in parts.items()
+            earlier[f"_middle_{name}"] = (f"IF(_hop > 0 AND _hop < {reach}, _whole.{name}, NULL)", _ALL_ROWS)
+        from_echoes += [
+            f"{measure.function}({value}) OVER ({within_block} ORDER BY _at DESC {frame}) AS {part}"
+            for part, (value, frame) in earlier.items()
         ]
-        results.append(measure.combine(list(parts)).alias(name))
+        heads.append(f"{measure.function}({measure.column}) OVER ({within_block} ORDER BY {time}) AS _head_{name}")
+        results.append(measure.combine([*earlier, f"_head_{name}"]).alias(name))
 
-    echoed = _echo(points, keys, time, measures, block)
-    return echoed.selectExpr("*", *pieces).where("_hop = 0").select(*points.columns, *results)
+    own_rows = _echo(points, keys, time, measures, block).selectExpr("*", *from_echoes).where("_hop = 0")
+    return own_rows.selectExpr("*", *heads).select(*points.columns, *results)
 
 
 def _echo(
@@ -81,8 +79,11 @@ def _echo(
     hops = sorted({0, *(measure.span // block for measure in measures.values())})
     placed, targets = points.withColumn("_home", block_of(time, block)), f"array({', '.join(map(str, hops))})"
     if hops[-1] > 1:
-        home = f"PARTITION BY {', '.join(keys)}, _home ORDER BY {time}"
-        whole = ", ".join(f"{m.function}({m.column}) OVER ({home} {_ALL_ROWS}) AS {name}" for name, m in measures.items())
+        home = f"PARTITION BY _home, {', '.join(keys)} ORDER BY {time}"
+        whole = ", ".join(
+            f"{measure.function}({measure.column}) OVER ({home} {_ALL_ROWS}) AS {name}"
+            for name, measure in measures.items()
+        )
         placed = placed.selectExpr("*", f"IF(row_number() OVER ({home}) = 1, struct({whole}), NULL) AS _whole")
         targets = f"IF(_whole IS NULL, {targets}, sequence(0, {hops[-1]}))"
     echoed = placed.selectExpr("*", f"explode(IF({time} IS NULL, array(0), {targets})) AS _hop")

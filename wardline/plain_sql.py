@@ -19,9 +19,11 @@ CELL_READERS = {
         IF regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(text AS DOUBLE))
     ][1]""",
     "time": r"""CASE
-        WHEN regexp_full_match($1, ' *\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)? *')
+        WHEN regexp_full_match(
+            $1, ' *\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)? *')
         THEN try_cast(regexp_extract($1, '\d{4}-\d\d-\d\d(.\d\d:\d\d:\d\d(\.\d{1,6})?)?') AS TIMESTAMP)
-            - coalesce((nullif(regexp_extract($1, ':\d\d[.\d]*\+?(-?\d\d:\d\d) *$', 1), '') || ':00')::INTERVAL, INTERVAL 0 HOUR)
+            - coalesce((nullif(regexp_extract($1, ':\d\d[.\d]*\+?(-?\d\d:\d\d) *$', 1), '') || ':00')::INTERVAL,
+                       INTERVAL 0 HOUR)
     END""",
 }
 

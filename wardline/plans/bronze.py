@@ -24,7 +24,9 @@ logger = logging.getLogger(__name__)
 DEFAULT_MANIFEST = {BRONZE_PREFIX + table: f"{table}.csv" for table in RAW_TABLES}
 TIME_COLUMNS = ("effectivedatetime", "issued", "recordeddate", "deceaseddatetime")
 
-_INGEST_REPORT = "table_name string, status string, row_count bigint, column_count int, filled_cells bigint, total_chars bigint"
+_INGEST_REPORT = (
+    "table_name string, status string, row_count bigint, column_count int, filled_cells bigint, total_chars bigint"
+)
 _EXPORT_REPORT = (
     "table_name string, row_count bigint, column_count int, filled_cells bigint, "
     "first_time timestamp_ntz, last_time timestamp_ntz"

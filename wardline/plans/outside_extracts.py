@@ -23,7 +23,12 @@ LAB_COLUMNS = ("id", "subject", "encounter", "effectivedatetime", "valuequantity
 RECORDS_TABLE = "outside_records"
 QUARANTINE_TABLE = "outside_quarantine"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
+_LINE_STATUS = """CASE
+    WHEN line = header_line THEN 'header'
+    WHEN array_size(fields) = array_size(names) THEN 'ok'
+    ELSE 'malformed'
+END"""
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -41,12 +46,11 @@ def judged_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     The status is 'header' for a repeat of the header, 'malformed' if the quoting of the line or its header is
     broken or their numbers of fields differ, and otherwise 'ok'.
     """
-    status = F.expr("CASE WHEN line = header_line THEN 'header' WHEN array_size(fields) = array_size(names) THEN 'ok' ELSE 'malformed' END")
     return (
         attach(lines.where("line != ''"), headers, ["file_name"], spread_by="line_no", how="inner")
         .where("line_no > header_no")
         .select("*", computed_once(fields=split_record(F.col("line"))))
-        .withColumn("status", status)
+        .withColumn("status", F.expr(_LINE_STATUS))
     )
 
 

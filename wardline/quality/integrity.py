@@ -89,8 +89,9 @@ def _id(cell: str | None) -> Column:
 def _counted_references(table: str, rows: DataFrame) -> DataFrame:
     """One row per referring column and distinct pair of patient and stay, so the readings are never joined."""
     patient, stay = REFERRING_COLUMNS[table]
-    pairs = count_copies(rows.select(_id(patient).alias("own_patient"), _id(stay).alias("own_stay")), "own_patient", "own_stay")
-    cells = ", ".join(f"'{column}', {ids}" for column, ids in ((patient, "own_patient"), (stay, "own_stay")) if column)
+    named = {"own_patient": patient, "own_stay": stay}
+    pairs = count_copies(rows.withColumns({own: _id(column) for own, column in named.items()}), *named)
+    cells = ", ".join(f"'{column}', {own}" for own, column in named.items() if column)
     return pairs.selectExpr(
         f"'{table}' AS table_name",
         f"explode(map({cells})) AS (column_name, id)",
@@ -118,17 +119,15 @@ def audit_periods(periods: DataFrame, lookback: timedelta = STANDARD.lookback) -
         ]
     )
     edges = [
-        F.struct(F.lit(name).alias("count"), F.lit(is_end).alias("is_end"), at.alias("at"))
+        F.struct(F.lit(name).alias("margin"), F.lit(is_end).alias("is_end"), at.alias("at"))
         for name, margin in margins.items()
         for is_end, at in ((False, intime - margin), (True, outtime + margin))
     ]
     probes = sound.select("stay_id", "patient_id", F.inline(F.array(*edges)))
     so_far = {"begun": total("begun"), "ended": total("ended")}
-    counts = (
-        totals_as_of(probes, events, "patient_id", "at", so_far, spread_by="stay_id")
-        .groupBy("stay_id")
-        .agg(*(F.expr(f"sum(IF(is_end, begun, -ended)) FILTER (WHERE count = '{name}') - 1").alias(name) for name in margins))
-    )
+    answered = totals_as_of(probes, events, "patient_id", "at", so_far, spread_by="stay_id")
+    others = (f"sum(IF(is_end, begun, -ended)) FILTER (WHERE margin = '{name}') - 1 AS {name}" for name in margins)
+    counts = answered.groupBy("stay_id").agg(*map(F.expr, others))
     return audited.join(counts, "stay_id", "left").selectExpr(
         "stay_id",
         "patient_id",

@@ -46,11 +46,12 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     names = ["table_name", "column_name"]
     values = count_copies(stack(_cells(table, rows) for table, rows in tables.items()), *names, "value")
     # A null cell with no copies gives the columns of an empty table a row too.
-    columns = literal_rows(
-        values.sparkSession,
-        ({"table_name": table, "column_name": name.lower(), "copies": 0} for table, rows in tables.items() for name in rows.columns),
-        "table_name string, column_name string, copies bigint",
-    )
+    placeholders = [
+        {"table_name": table, "column_name": name.lower(), "copies": 0}
+        for table, rows in tables.items()
+        for name in rows.columns
+    ]
+    columns = literal_rows(values.sparkSession, placeholders, "table_name string, column_name string, copies bigint")
     return (
         stack([values, columns])
         .groupBy(*names)
@@ -87,7 +88,8 @@ def nested_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     nested = count_copies(cells.where("left(value, 1) IN ('{', '[')"), "table_name", "column_name", "value")
     return (
         nested.withColumn("entry", F.explode(F.regexp_extract_all("value", F.lit(_KEY_AND_OPENING), 0)))
-        .withColumns({"key": F.regexp_extract("entry", r"\w+", 0), "opening": F.regexp_extract("entry", r":\s*(.*)", 1)})
+        .withColumn("key", F.regexp_extract("entry", r"\w+", 0))
+        .withColumn("opening", F.regexp_extract("entry", r":\s*(.*)", 1))
         .groupBy("table_name", "column_name", "key", F.expr(_VALUE_KIND).alias("value_kind"))
         .agg(F.sum("copies").alias("occurrences"))
     )

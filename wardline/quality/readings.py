@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.columns import any_of
-from wardline.functions.times import DAY, MINUTE, elapsed, month_of
+from wardline.functions.cells import first_code, quantity_value, referenced_id
+from wardline.functions.columns import any_of, computed_once, is_filled
+from wardline.functions.times import DAY, MINUTE, elapsed, month_of, read_time
 from wardline.operators.expand import count_copies
 from wardline.operators.joins import attach
 from wardline.operators.ranks import values_at_ranks
@@ -16,14 +17,8 @@ from wardline.sources.raw import RawTables
 from wardline.sources.scratch import materialize
 from wardline.sources.store import TableStore
 
-# Output records name no patient, so only they must name a stay. A reading without any quantity is sound.
-FAULTS = {
-    "bad_time": "charttime IS NULL",
-    "bad_value": "valuequantity IS NOT NULL AND valuenum IS NULL",
-    "bad_code": "item_code IS NULL",
-    "bad_subject": "source != 'outputevents' AND coalesce(patient_id, '') = ''",
-    "bad_encounter": "coalesce(stay_id = '', source = 'outputevents')",
-}
+ACCEPTED_TABLE = "accepted_observations"
+QUARANTINE_TABLE = "quarantined_observations"
 
 _VERDICT = """CASE
     WHEN valuenum IS NULL THEN 'no_value'
@@ -34,24 +29,35 @@ _VERDICT = """CASE
 END"""
 
 
-def with_faults(observations: DataFrame) -> DataFrame:
-    """Stacked raw readings with one boolean per entry of `FAULTS`."""
-    fields = ("patient_id", "stay_id", "charttime", "valuenum", "item_code")
-    parsed = parse_readings(observations, *observations.columns, *fields)
-    return parsed.withColumns({fault: F.expr(test) for fault, test in FAULTS.items()}).drop(*fields)
+def faults() -> dict[str, Column]:
+    """The tests of a stacked raw reading, each true or false.
+
+    A reading without any quantity is sound. Output records name no patient, so only they must name a stay.
+    """
+    is_output = F.col("source") == "outputevents"
+    return {
+        "bad_time": read_time("effectivedatetime").isNull(),
+        "bad_value": F.isnotnull("valuequantity") & quantity_value("valuequantity").isNull(),
+        "bad_code": first_code("code").isNull(),
+        "bad_subject": ~is_output & ~is_filled(referenced_id("subject")),
+        "bad_encounter": F.coalesce(referenced_id("encounter") == "", is_output),
+    }
 
 
 def observation_quarantine(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Set aside the readings with unreadable cells, with the reasons, instead of failing on them.
 
-    Every raw reading is stored in exactly one of the tables `observations/verdict=accepted` and
-    `observations/verdict=quarantined`. One write replaces both, so the readings are parsed once and the two
-    always come from the same run. Returns the source, id and faults of the quarantined readings.
+    Every raw reading is stored in either `accepted_observations` or `quarantined_observations`. Testing the
+    rows for each costs less than the sort that one partitioned write would need. Returns the source, id and
+    faults of the quarantined readings.
     """
-    checked = with_faults(stack_observations(RawTables(spark, data_dir)))
-    judged = checked.withColumn("verdict", F.expr(f"IF({any_of(FAULTS)}, 'quarantined', 'accepted')"))
-    stored = TableStore(spark, destination).replace("observations", judged, partition_by=["verdict"])
-    return stored.where("verdict = 'quarantined'").select("source", "id", *FAULTS)
+    tests = faults()
+    checked = stack_observations(RawTables(spark, data_dir)).select("*", computed_once(**tests))
+    faulty = F.expr(any_of(tests))
+    tables = {QUARANTINE_TABLE: checked.where(faulty), ACCEPTED_TABLE: checked.where(~faulty).drop(*tests)}
+    store = TableStore(spark, destination)
+    quarantined, _ = side_by_side(spark, lambda table: store.replace(table, tables[table]), tables)
+    return quarantined.select("source", "id", *tests)
 
 
 def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:

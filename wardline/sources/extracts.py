@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.sources.files import SharedPath
+
 # Spark's defaults would treat backslashes as escapes and trim what is written.
 CSV_DIALECT = {
     "header": True,
@@ -11,8 +13,9 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A part whose header differs from that of the others fails the read instead of filling the wrong columns.
-CSV_READ_OPTIONS = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}
+CSV_READ_OPTIONS = {**CSV_DIALECT, "multiLine": True}
+# A part whose header differs from the expected one fails the read instead of filling the wrong columns.
+CHECK_HEADERS = {"enforceSchema": False}
 
 
 def read_extract(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
@@ -24,7 +27,8 @@ def read_extract(spark: SparkSession, path: str, **options: str | bool) -> DataF
     Values may hold line breaks, so one file is read by one task. Deliver a large extract as a folder of
     parts, or pass `multiLine=False` for one without line breaks, which lets Spark split it.
     """
-    return spark.read.options(**{**CSV_READ_OPTIONS, **options}).csv(path)
+    checks = CHECK_HEADERS if SharedPath(spark, path).is_folder() else {}
+    return spark.read.options(**{**CSV_READ_OPTIONS, **checks, **options}).csv(path)
 
 
 def write_extract(rows: DataFrame, path: str) -> None:

@@ -24,6 +24,10 @@ class SharedPath:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder here."""
+        return self.exists() and self._system.getFileStatus(self._path).isDirectory()
+
     def is_same(self, other: SharedPath) -> bool:
         """Whether both name one place, however they are spelled."""
         return self._system.makeQualified(self._path).equals(other._system.makeQualified(other._path))

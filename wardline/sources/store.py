@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +11,8 @@ from wardline.sources.scratch import scratch_folder
 
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _COMPLETE_MARKER = "_SUCCESS"
-# Whatever the session says, a write must replace all partitions and leave the marker.
-_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+# A write must leave the marker even on a cluster that has turned markers off.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 class MissingInputError(LookupError):
@@ -56,8 +55,8 @@ class TableStore:
             raise MissingInputError(f"There is no complete table {table} in {self.root}.")
         return self.spark.read.parquet(self.path(table))
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Create or fully replace a table, and return what is now stored."""
         writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
-        writer.partitionBy(*partition_by).parquet(self.path(table))
+        writer.parquet(self.path(table))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))

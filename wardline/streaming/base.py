@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardline.sources.extracts import CSV_READ_OPTIONS
+from wardline.sources.extracts import CHECK_HEADERS, CSV_READ_OPTIONS
 from wardline.sources.partitioned import ByTime
 from wardline.sources.raw import SCHEMAS
 
@@ -81,7 +81,7 @@ class StreamJob(ABC):
         settings = self.settings
         reader = self.spark.readStream.format(settings.file_format).schema(SCHEMAS[table])
         if settings.file_format == "csv":
-            reader = reader.options(**CSV_READ_OPTIONS)
+            reader = reader.options(**CSV_READ_OPTIONS, **CHECK_HEADERS)
         if settings.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", settings.files_per_batch)
         return reader.load(f"{settings.inbox}/{table}")

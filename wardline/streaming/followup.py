@@ -35,16 +35,17 @@ class DoseFollowUp(StreamJob):
         self.definitions = definitions
         self._days = self.by_time("start_time")
         self._doses = BatchLog(spark, self.folder("doses"), _DOSE, self._days)
-        self._results = BatchLog(spark, self.folder("results"), f"patient_id string, {_RESULT}", self.by_time("charttime"))
+        self._results = BatchLog(
+            spark, self.folder("results"), f"patient_id string, {_RESULT}", self.by_time("charttime")
+        )
         self._pairs = RevisableTable(spark, self.folder("pairs"), f"{_DOSE}, {_RESULT}", self._days)
 
     def source(self) -> DataFrame:
         doses = parse_medications(self.arriving("medications"), "id", "patient_id", "drug_code", "start_time")
         items = self.definitions.creatinine_items
         results = item_readings(self.arriving("labevents"), items, self.definitions, "id", "patient_id", "charttime")
-        return stack(
-            [doses.withColumnRenamed("id", "dose_id"), results.withColumnsRenamed({"id": "lab_id", "valuenum": "creatinine"})]
-        ).where("patient_id != ''")
+        results = results.withColumnsRenamed({"id": "lab_id", "valuenum": "creatinine"})
+        return stack([doses.withColumnRenamed("id", "dose_id"), results]).where("patient_id != ''")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         def store(log: BatchLog) -> set[int]:

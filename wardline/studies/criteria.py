@@ -69,7 +69,7 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("stay_id")
         .agg(
             F.count_if("eligible").alias("eligible_rows"),
-            *(F.expr(f"min(IF(eligible, struct({order}), NULL)).valuenum AS {name}") for name, order in preference.items()),
+            *(F.expr(f"min(IF(eligible, struct({by}), NULL)).valuenum AS {name}") for name, by in preference.items()),
             F.expr("max(valuenum) FILTER (WHERE charttime >= intime) AS peak_in_stay"),
         )
         .where("eligible_rows > 0")

@@ -33,5 +33,5 @@ def drug_exposure_before_aki(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("drug_code")
         .agg(F.count("*").alias("exposed_stays"), F.count_if("later_aki").alias("exposed_aki"))
         .withColumns({"other_stays": stays - F.col("exposed_stays"), "other_aki": injured - F.col("exposed_aki")})
-        .withColumn("risk_ratio", F.expr("IF(other_aki > 0, (exposed_aki / exposed_stays) / (other_aki / other_stays), NULL)"))
+        .selectExpr("*", "(exposed_aki / exposed_stays) / try_divide(nullif(other_aki, 0), other_stays) AS risk_ratio")
     )

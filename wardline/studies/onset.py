@@ -82,7 +82,9 @@ def describe_onsets(counted_labels: DataFrame, periods: DataFrame) -> DataFrame:
         .withColumn("onset_time", F.least("creatinine_onset", "urine_onset"))
         .withColumns({"hours_to_onset": elapsed("intime", "onset_time", HOUR), "onset_cause": F.expr(_ONSET_CAUSE)})
         .fillna({"label_rows": 0, "aki_rows": 0, "aki_before_admission": False})
-        .select("stay_id", "label_rows", "aki_rows", "onset_time", "hours_to_onset", "onset_cause", "aki_before_admission")
+        .select(
+            "stay_id", "label_rows", "aki_rows", "onset_time", "hours_to_onset", "onset_cause", "aki_before_admission"
+        )
     )
 
 
@@ -97,10 +99,12 @@ def injury_episodes(findings: DataFrame, gap: timedelta = 48 * HOUR) -> DataFram
     positive_times = (
         findings.where("is_aki")
         .groupBy("stay_id", "charttime")
-        .agg(F.lit(1).alias("times"), F.bool_or(by_creatinine()).alias("creatinine"), F.bool_or(by_urine()).alias("urine"))
+        .agg(F.bool_or(by_creatinine()).alias("creatinine"), F.bool_or(by_urine()).alias("urine"))
+        .withColumn("times", F.lit(1))
     )
     measures = {"positive_times": total("times"), "by_creatinine": highest("creatinine"), "by_urine": highest("urine")}
-    return sessionize(positive_times, "stay_id", "charttime", gap, measures).withColumnRenamed("session_no", "episode_no")
+    episodes = sessionize(positive_times, "stay_id", "charttime", gap, measures)
+    return episodes.withColumnRenamed("session_no", "episode_no")
 
 
 def aki_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,4 +136,5 @@ def outcomes_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     medians = exact_median(stays, ["worst_stage"], "hours", "median_stay_hours")
-    return counts.join(medians, "worst_stage").select("worst_stage", "stays", "median_stay_hours", "deaths_30d", "readmissions_30d")
+    columns = ["worst_stage", "stays", "median_stay_hours", "deaths_30d", "readmissions_30d"]
+    return counts.join(medians, "worst_stage").select(*columns)
