@@ -22,6 +22,22 @@ def spark():
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    changed = {}
+
+    def change(**settings: object) -> None:
+        for name, value in settings.items():
+            key = f"spark.sql.{name.replace('_', '.')}"
+            changed.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture
 def folder_of(tmp_path_factory):
     """Writes raw tables, given as lists of records, into a new data folder. The others are empty."""

@@ -21,7 +21,8 @@ def test_each_kind_of_dirt_changes_its_stay(spark, folder_of):
         "micromoles": "lost",
         "withdrawn": "lost",
         "other_item": "later",
-        "corrected": "earlier",
+        "corrected": "later",
+        "masked": "earlier",
         "resent": "gained",
         "pounds": "lost",
         "litres": "lost",
@@ -34,12 +35,13 @@ def test_each_kind_of_dirt_changes_its_stay(spark, folder_of):
         in_unit(result("micromoles", 5, 0), 90, "µmol/L"),
         *(result("withdrawn", 5, 2.0), result("withdrawn", 5, 2.0, issued=again, status="entered-in-error")),
         *(result("other_item", 5, 2.0, f"1{CREATININE}"), result("other_item", 9, 2.0)),
-        *(result("corrected", 5, 1.0), result("corrected", 5, 2.0, issued=again), result("corrected", 9, 2.0)),
+        *(result("corrected", 5, 2.0), result("corrected", 5, 1.0, issued=again), result("corrected", 9, 2.0)),
         reading(CREATININE, None, None, who=None),
     ]
-    weights = [reading(WEIGHT, at(0), 80, stay) for stay in ("resent", "litres", "negative")]
+    weights = [reading(WEIGHT, at(0), 80, stay) for stay in ("resent", "masked", "litres", "negative")]
     outputs = [
-        *[reading(URINE, at(8), 200, "resent")] * 2,
+        *[reading(URINE, at(8), 200, "resent"), reading(URINE, at(8), 200, "masked")] * 2,
+        reading(URINE, at(20), 10, "masked"),
         reading(URINE, at(8), 300, "pounds"),
         in_unit(reading(URINE, at(8), 0, "litres"), 0.6, "L"),
         reading(URINE, at(8), -600, "negative"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -14,11 +14,15 @@ from tests.comparison import assert_rows
 from tests.records import write_csv, write_extracts
 from tests.test_silver import EXAMPLE
 from wardline.cli import main
+from wardline.definitions import NARROW_COMORBIDITIES, Definitions
 from wardline.plans.bronze import export_tables, ingest_extracts, with_zoned_times
 from wardline.plans.layers import SILVER_TABLES, Layers
 from wardline.plans.refresh import refresh
+from wardline.plans.rules import diagnosis_families
 from wardline.sources.extracts import read_extract, write_extract
+from wardline.sources.raw import RawTables
 from wardline.sources.store import MissingInputError, TableStore
+from wardline.studies.severity import kdigo_stages
 
 # Made-up cells that CSV readers are known to change.
 TRICKY_CELLS = [
@@ -144,6 +148,42 @@ def test_export_refuses_to_overwrite_the_store(spark, tmp_path):
         export_tables(spark, str(tmp_path), f"file:{tmp_path}/")
 
 
+def test_definitions_survive_json():
+    changed = Definitions(urine_items=("1",), urine_span=timedelta(minutes=90), comorbidities=NARROW_COMORBIDITIES)
+    assert Definitions.from_json(changed.to_json()) == changed
+
+
+def test_jobs_follow_the_definitions_by_which_their_store_was_built(spark, tmp_path):
+    store, definitions = str(tmp_path / "store"), tmp_path / "definitions.json"
+    extracts = write_extracts(tmp_path / "in", EXAMPLE)
+    definitions.write_text(json.dumps({"spike_span": 24, "ratio_threshold": 1.9}))
+
+    assert main(["refresh", extracts, store, "--definitions", str(definitions)]) == 0
+    assert kdigo_stages(spark, store).where("creatinine_stage > 0").isEmpty()
+    assert main(["derive", store]) == 0
+    assert kdigo_stages(spark, store).where("creatinine_stage > 0").count() == 2
+
+
+def test_rule_tables_may_be_loaded_from_csv(spark, tmp_path):
+    extracts = write_extracts(tmp_path / "in", EXAMPLE)
+    rules = [("rule_id", "family", "system_suffix", "code_prefix"), ("1", "sepsis", "icd9", "038")]
+    write_csv(tmp_path / "in" / "rules.csv", rules)
+    manifest = {"bronze_conditions": "conditions.csv", "bronze_diagnosis_rules": "rules.csv"}
+    ingest_extracts(spark, extracts, str(tmp_path / "store"), manifest)
+    assert_rows(diagnosis_families(spark, str(tmp_path / "store")), [("p2", "sepsis", 1, None)])
+
+
+def test_lines_of_outside_files_are_numbered_across_splits(spark, tmp_path, configure):
+    configure(files_maxPartitionBytes=500)
+    files = {"long.csv": ["id", *map(str, range(1000)), "", "last"], "short.csv": ["code"]}
+    (tmp_path / "in").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+    assert main(["ingest-lines", str(tmp_path / "in"), str(tmp_path / "store")]) == 0
+    expected = [(name, *numbered) for name, lines in files.items() for numbered in enumerate(lines, 1)]
+    assert_rows(RawTables(spark, str(tmp_path / "store"))["extract_lines"], expected)
+
+
 def test_command_line(spark, tmp_path, capsys):
     extracts, store, output = write_extracts(tmp_path / "in", EXAMPLE), str(tmp_path / "store"), tmp_path / "output"
     manifest = tmp_path / "manifest.json"

@@ -18,7 +18,8 @@ from wardline.operators.neighbours import latest_within, next_within
 from wardline.operators.running import running
 from wardline.operators.trailing import trailing
 from wardline.plans.layers import SILVER_TABLES, Layers
-from wardline.sources.scratch import CHECKPOINT_SETTING, materialize
+from wardline.sources.files import SharedPath
+from wardline.sources.scratch import CHECKPOINT_SETTING, materialize, materialize_all, scratch_scope
 
 HOT_ROWS = 300_000
 
@@ -29,22 +30,6 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
-@pytest.fixture
-def configure(spark):
-    """Changes session settings for one test."""
-    changed = {}
-
-    def change(**settings: object) -> None:
-        for name, value in settings.items():
-            key = f"spark.sql.{name.replace('_', '.')}"
-            changed.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-
-
 @pytest.fixture
 def hot(spark, configure):
     """One key with a reading per minute, in a session that neither broadcasts nor merges small partitions."""
@@ -108,3 +93,12 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in path for path in files)
+
+
+def test_a_scope_frees_only_the_scratch_space_taken_inside_it(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope(spark):
+        (inside,) = materialize_all([spark.range(1)])
+    after = materialize(spark.range(1))
+    kept = [SharedPath(spark, frame.inputFiles()[0]).exists() for frame in (before, inside, after)]
+    assert kept == [True, False, True]

@@ -7,14 +7,17 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.definitions import COMORBIDITIES, NARROW_COMORBIDITIES, Definitions
+from wardline.definitions import NARROW_COMORBIDITIES, STANDARD, Definitions
 from wardline.jobs import BATCH_JOBS, STREAM_JOBS
 from wardline.plans.bronze import DEFAULT_MANIFEST, export_tables, ingest_extracts
 from wardline.plans.layers import SILVER_TABLES, Layers
+from wardline.plans.outside_extracts import numbered_lines
 from wardline.plans.refresh import refresh
 from wardline.plans.silver import silver_layer_build
 from wardline.session import build_session
@@ -53,6 +56,12 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return ingest_extracts(spark, options.extracts, options.store, options.manifest, dict(options.csv_option))
 
 
+def _ingest_lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load the CSV files of outside sites unparsed, for scan_csv_extracts and infer_csv_schema."""
+    lines = numbered_lines(spark, options.extracts)
+    return TableStore(spark, options.store).replace(f"{BRONZE_PREFIX}extract_lines", lines).groupBy("file_name").count()
+
+
 def _derive(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild the derived tables of a store from its raw tables."""
     return silver_layer_build(spark, options.store, options.store, _definitions(options))
@@ -95,15 +104,18 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _definitions(options: argparse.Namespace) -> Definitions:
-    families = NARROW_COMORBIDITIES if options.narrow_comorbidities else COMORBIDITIES
-    return Definitions(whole_codes=options.whole_codes, decimals=options.decimals, comorbidities=families)
+    narrowed = {"comorbidities": NARROW_COMORBIDITIES} if options.narrow_comorbidities else {}
+    return replace(options.definitions, **narrowed)
 
 
-def _manifest(path: str) -> dict[str, str]:
-    try:
-        return json.loads(Path(path).read_text("utf-8"))
-    except (OSError, ValueError) as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
+def _json_file(parse: Callable[[str], object]) -> Callable[[str], object]:
+    def read(path: str) -> object:
+        try:
+            return parse(Path(path).read_text("utf-8"))
+        except (OSError, TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    return read
 
 
 def _name_and_value(text: str) -> tuple[str, str]:
@@ -119,33 +131,38 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the batch and streaming jobs.")
 
-    def command(name: str, action: Callable[[SparkSession, argparse.Namespace], DataFrame]) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *argument_groups: Callable) -> None:
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
-        return subparser
-
-    ingest, derive, both = command("ingest", _ingest), command("derive", _derive), command("refresh", _refresh)
-    export, run, stream = command("export", _export), command("run", _run), command("stream", _stream)
-
-    for subparser, jobs in ((run, BATCH_JOBS), (stream, STREAM_JOBS)):
-        subparser.add_argument("job", choices=jobs, metavar="job", help="a name from 'wardline list'")
-    for subparser in (ingest, both):
-        _add_extract_arguments(subparser)
-    for subparser in (ingest, derive, both, export, run):
-        subparser.add_argument("store", help="the folder of the raw and derived tables")
-    for subparser in (derive, both):
-        _add_definition_arguments(subparser)
-    _add_stream_arguments(stream)
-    for subparser in (export, run, stream):
-        subparser.add_argument("output", help="the folder to write to")
-    export.add_argument("--prefix", default=BRONZE_PREFIX, help="export the tables whose names start so")
+        for add_arguments in argument_groups:
+            add_arguments(subparser)
+
+    store = _argument("store", help="the folder of the raw and derived tables")
+    output = _argument("output", help="the folder to write to")
+    prefix = _argument("--prefix", default=BRONZE_PREFIX, help="export the tables whose names start so")
+    job = partial(_argument, "job", metavar="job", help="a name from 'wardline list'")
+
+    command("refresh", _refresh, _add_extract_arguments, store, _add_definition_arguments)
+    command("ingest", _ingest, _add_extract_arguments, store)
+    command("ingest-lines", _ingest_lines, _argument("extracts", help="the folder of the files"), store)
+    command("derive", _derive, store, _add_definition_arguments)
+    command("export", _export, store, output, prefix)
+    command("run", _run, job(choices=BATCH_JOBS), store, output)
+    command("stream", _stream, job(choices=STREAM_JOBS), _add_stream_arguments, output)
     return parser
 
 
+def _argument(name: str, **details: object) -> Callable[[argparse.ArgumentParser], object]:
+    return lambda parser: parser.add_argument(name, **details)
+
+
 def _add_extract_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("extracts", help="the folder of the CSV extracts")
     parser.add_argument(
-        "--manifest", type=_manifest, default=DEFAULT_MANIFEST, help="a JSON file that maps table names to file names"
+        "--manifest",
+        type=_json_file(json.loads),
+        default=DEFAULT_MANIFEST,
+        help="a JSON file that maps table names to file names",
     )
     parser.add_argument(
         "--csv-option", type=_name_and_value, action="append", default=[], help="NAME=VALUE for Spark's CSV reader"
@@ -153,8 +170,12 @@ def _add_extract_arguments(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_definition_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--whole-codes", action="store_true", help="match item ids as whole codes, not substrings")
-    parser.add_argument("--decimals", type=int, help="round rises, ratios and rates before comparing them")
+    parser.add_argument(
+        "--definitions",
+        type=_json_file(Definitions.from_json),
+        default=STANDARD,
+        help="a JSON file with other item ids, diagnosis prefixes, spans or thresholds",
+    )
     parser.add_argument("--narrow-comorbidities", action="store_true", help="use no lists or ranges of ICD prefixes")
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 
 CodePrefixes = Mapping[str, tuple[str, ...]]
@@ -73,5 +74,20 @@ class Definitions:
     urine_threshold: float = 0.5
     decimals: int | None = None
 
+    def to_json(self) -> str:
+        """All attributes as a JSON object, with spans in hours."""
+        return json.dumps(asdict(self), default=lambda span: span / timedelta(hours=1))
+
+    @classmethod
+    def from_json(cls, text: str) -> Definitions:
+        """Read what `to_json` writes. An attribute that is left out keeps its standard value."""
+
+        def typed(name: str, value: object) -> object:
+            if isinstance(getattr(cls, name, None), timedelta):
+                return timedelta(hours=value)
+            return tuple(value) if isinstance(value, list) else value
+
+        return cls(**json.loads(text, object_hook=lambda found: {name: typed(name, found[name]) for name in found}))
+
 
 STANDARD = Definitions()

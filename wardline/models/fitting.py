@@ -7,11 +7,12 @@ from datetime import datetime
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.frames import literal_rows, stack
+from wardline.operators.frames import literal_rows
 
 HOLD_OUT_FROM = datetime(2151, 7, 1)
 RIDGE_PENALTY = 0.003
@@ -23,44 +24,51 @@ def is_held_out(hold_out_from: datetime) -> Column:
 
 
 def fit_classifier(rows: DataFrame, terms: Mapping[str, str], outcome: str) -> PipelineModel:
-    """A ridge logistic regression of a boolean outcome, by reweighted least squares in under ten passes.
+    """A ridge logistic regression of a boolean outcome, by reweighted least squares in a few passes.
 
-    The Jeffreys prior, half a row of each outcome, keeps the fit defined when the rows are none or all alike.
+    Its prior is even odds around the ordinary patient, with the weight of one row. That keeps the fit defined
+    when the rows are none, share one outcome, or agree in a term.
     """
-    estimator = GeneralizedLinearRegression(family="binomial", weightCol="_weight", regParam=RIDGE_PENALTY, tol=1e-3)
-    return _fit(rows, terms, F.col(outcome), estimator, prior={0.0: 0.5, 1.0: 0.5})
+    estimator = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-3)
+    prior = [{"level": level, "label": label, "weight": 0.25} for level in (-0.1, 0.1) for label in (0.0, 1.0)]
+    return _fit(rows, terms, F.col(outcome), estimator, prior)
 
 
 def fit_regression(rows: DataFrame, terms: Mapping[str, str], target: Column, expected: float) -> PipelineModel:
     """A ridge regression, solved in one pass. A faint prior makes it predict `expected` if there are no rows."""
-    estimator = LinearRegression(weightCol="_weight", regParam=1e-4, solver="normal")
-    return _fit(rows, terms, target, estimator, prior={expected: 1e-6})
-
-
-def with_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add `risk`, the probability of the outcome by a model of `fit_classifier`, fresh or loaded."""
-    return with_prediction(model, rows).withColumnRenamed("prediction", "risk")
+    estimator = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal")
+    return _fit(rows, terms, target, estimator, prior=[{"level": 0.0, "label": expected, "weight": 1e-6}])
 
 
 def with_prediction(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the `prediction` of a model of `fit_regression`."""
+    """Add the `prediction` of a fitted or loaded model."""
     return model.transform(rows).selectExpr(*rows.columns, "prediction")
 
 
+def with_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add `risk`, the probability of the outcome by a model of `fit_classifier`."""
+    return with_prediction(model, rows).withColumnRenamed("prediction", "risk")
+
+
 def _fit(
-    rows: DataFrame, terms: Mapping[str, str], label: Column, estimator: Estimator, prior: Mapping[float, float]
+    rows: DataFrame, terms: Mapping[str, str], label: Column, estimator: Estimator, prior: list[dict[str, float]]
 ) -> PipelineModel:
-    """The terms are part of the returned model, so a stored one needs only the plain columns to score."""
+    """Fit to the rows and the prior, whose entries each weigh a `label` where all terms stand at one `level`.
+
+    The terms are part of the returned model, so a stored one needs only the plain columns to score.
+    """
     columns = ", ".join(f"coalesce(double({sql}), 0D) AS _term_{name}" for name, sql in terms.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
         VectorAssembler(inputCols=[f"_term_{name}" for name in terms], outputCol="features"),
     ]
-    observed = rows.withColumns({"label": label.cast("double"), "_weight": F.lit(1.0)})
-    beliefs = ({"label": value, "_weight": weight} for value, weight in prior.items())
-    training = stack([observed, literal_rows(rows.sparkSession, beliefs, "label double, _weight double")])
-    vectors = PipelineModel(stages).transform(training).select("features", "label", "_weight").persist()
+    assembled = PipelineModel(stages).transform(rows)
+    observed = assembled.select("features", label.cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    believed = literal_rows(rows.sparkSession, prior, "level double, label double, weight double").select(
+        array_to_vector(F.array_repeat("level", len(terms))).alias("features"), "label", "weight"
+    )
+    training = observed.union(believed).persist()
     try:
-        return PipelineModel([*stages, estimator.fit(vectors)])
+        return PipelineModel([*stages, estimator.fit(training)])
     finally:
-        vectors.unpersist()
+        training.unpersist()

@@ -14,7 +14,7 @@ from wardline.plans.derive import creatinine_series, urine_series, weight_readin
 from wardline.plans.flatten import parse_readings
 from wardline.plans.layers import Layers
 from wardline.sources.partitioned import ByTime, RevisableTable
-from wardline.sources.scratch import materialize
+from wardline.sources.scratch import materialize, scratch_scope
 
 WITHDRAWN_STATUS = "entered-in-error"
 
@@ -68,7 +68,8 @@ class StoredLabels:
 
     def rebuild(self, layers: Layers) -> None:
         """Store the labels of all stays."""
-        self._table.replace(layers.hold("stays", "creatinine").labels)
+        with scratch_scope(self._table.spark):
+            self._table.replace(Layers(layers.raw, layers.definitions).hold("stays", "creatinine").labels)
 
     def update(self, layers: Layers, arrivals: Mapping[str, DataFrame]) -> None:
         """Replace the labels of the stays that new rows touch. Doing so again changes nothing.
@@ -77,14 +78,15 @@ class StoredLabels:
             layers: All raw tables, the new rows included.
             arrivals: The new rows of `chartevents`, `labevents` and `outputevents`.
         """
-        touched = materialize(touched_stays(layers, arrivals))
-        labels = materialize(layers.only(touched).hold("stays", "creatinine").labels)
+        with scratch_scope(self._table.spark):
+            touched = materialize(touched_stays(layers, arrivals))
+            labels = materialize(layers.only(touched).hold("stays", "creatinine").labels)
 
-        def replaced(stored: DataFrame) -> DataFrame:
-            return stack([attach(stored, touched, ["stay_id"], spread_by="charttime", how="left_anti"), labels])
+            def replaced(stored: DataFrame) -> DataFrame:
+                return stack([attach(stored, touched, ["stay_id"], spread_by="charttime", how="left_anti"), labels])
 
-        # New readings never take a labelled time away, so the old labels lie in the partitions of the new.
-        self._table.revise(self._table.partitions_of(labels), replaced)
+            # New readings never take a labelled time away, so the old labels lie in the partitions of the new.
+            self._table.revise(self._table.partitions_of(labels), replaced)
 
     def read(self) -> DataFrame:
         """The stored labels."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.definitions import STANDARD, Definitions
+from wardline.operators.frames import literal_rows
 from wardline.operators.joins import attach
 from wardline.plans import derive, labels
 from wardline.plans.flatten import parse_encounters, stack_observations
@@ -26,6 +27,20 @@ SILVER_TABLES = {
     "vitals": "silver_vitals",
     "comorbidities": "silver_comorbidities",
 }
+DEFINITIONS_TABLE = "definitions"
+
+
+def stored_definitions(store: TableStore) -> Definitions:
+    """The definitions by which a store's tables are derived: the standard ones unless it records others."""
+    if store.written_at(DEFINITIONS_TABLE) is None:
+        return STANDARD
+    return Definitions.from_json(store.read(DEFINITIONS_TABLE).first().json)
+
+
+def store_definitions(store: TableStore, definitions: Definitions) -> None:
+    """Record a change of definitions, which makes all that was derived before it stale."""
+    if definitions != stored_definitions(store):
+        store.replace(DEFINITIONS_TABLE, literal_rows(store.spark, [{"json": definitions.to_json()}], "json string"))
 
 
 class Layers:
@@ -35,8 +50,8 @@ class Layers:
 
     Args:
         raw: The raw tables by name.
-        store: Where derived tables may already be stored. One that is there, and is not older than any raw
-            table of the store, is read instead of derived.
+        store: Where derived tables may already be stored. One that is there, and is not older than the store's
+            raw tables and definitions, is read instead of derived.
     """
 
     def __init__(
@@ -53,7 +68,7 @@ class Layers:
     def open(cls, spark: SparkSession, data_dir: str) -> Layers:
         """The tables of a data folder, which may be the destination of a refresh."""
         raw = RawTables(spark, data_dir)
-        return cls(raw, store=raw.store)
+        return cls(raw, stored_definitions(raw.store), raw.store)
 
     def hold(self, *tables: str) -> Layers:
         """Compute the named tables now, for a job that reads them more than once."""
@@ -148,8 +163,9 @@ class Layers:
 
     def _is_stored(self, table: str) -> bool:
         written = self._store.written_at(SILVER_TABLES[table]) if self._store else None
-        return written is not None and written >= self._last_load
+        return written is not None and written >= self._last_change
 
     @cached_property
-    def _last_load(self) -> int:
-        return max(map(self._store.written_at, self._store.names(BRONZE_PREFIX)), default=0)
+    def _last_change(self) -> int:
+        inputs = [*self._store.names(BRONZE_PREFIX), DEFINITIONS_TABLE]
+        return max(self._store.written_at(table) or 0 for table in inputs)

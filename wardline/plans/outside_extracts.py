@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from wardline.functions.columns import computed_once
 from wardline.functions.csv_fields import fitting_types, preferred_type, split_record, unquote
 from wardline.operators.joins import attach
+from wardline.operators.measures import total
+from wardline.operators.running import running
 from wardline.session import side_by_side
 from wardline.sources.raw import RawTables
 from wardline.sources.scratch import materialize
@@ -31,6 +33,20 @@ _LINE_STATUS = """CASE
 END"""
 
 
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in a folder, numbered from 1 per file. A long file is read by many tasks."""
+    lines = spark.read.text(folder).selectExpr(
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS position",
+        "value AS line",
+        "1 AS one",
+    )
+    counted = {"line_no": total("one")}
+    numbered = running(materialize(lines), ["file_name"], ["position"], F.col("file_block_start"), counted)
+    return numbered.select("file_name", "line_no", "line")
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file: `header_no`, `header_line` and its column `names`, which are null if it is badly quoted."""
     first = lines.groupBy("file_name").agg(

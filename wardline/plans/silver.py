@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from wardline.definitions import STANDARD, Definitions
 from wardline.operators.frames import stack
-from wardline.plans.layers import SILVER_TABLES, Layers
+from wardline.plans.layers import SILVER_TABLES, Layers, store_definitions, stored_definitions
 from wardline.plans.table_measures import filled_cells, row_count
 from wardline.session import side_by_side
 from wardline.sources.raw import RawTables
+from wardline.sources.scratch import scratch_scope
 from wardline.sources.store import MissingInputError, TableStore
 
 logger = logging.getLogger(__name__)
@@ -71,6 +72,7 @@ def build_layer(
     `on_stored` is told the name of each table as soon as it is complete. If it raises, no further step runs.
     """
     check_raw_tables(raw)
+    store_definitions(store, definitions)
     layers = Layers(raw, definitions)
 
     def write(planned: tuple[str, DataFrame]) -> None:
@@ -107,8 +109,10 @@ def _measure(name: str, table: DataFrame) -> DataFrame:
 
 
 def _store_table(spark: SparkSession, data_dir: str, destination: str | None, table: str, *reused: str) -> DataFrame:
-    layers = Layers(RawTables(spark, data_dir)).hold(*reused)
-    return TableStore(spark, destination).replace(SILVER_TABLES[table], getattr(layers, table))
+    raw, store = RawTables(spark, data_dir), TableStore(spark, destination)
+    with scratch_scope(spark):
+        layers = Layers(raw, stored_definitions(raw.store)).hold(*reused)
+        return store.replace(SILVER_TABLES[table], getattr(layers, table))
 
 
 def silver_stays(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

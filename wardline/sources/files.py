@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -65,9 +67,15 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_temporary(self) -> None:
-        """Create a new folder that is removed again when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.location)
+
+class TemporaryFolder(SharedPath):
+    """A newly made folder of a random name, which is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/wardline-{uuid.uuid4().hex}")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove it now, with all that it holds."""
+        self._system.delete(self._path, True)

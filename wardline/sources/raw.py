@@ -54,8 +54,11 @@ class RawTables:
         return str(plain) if plain.exists() else None
 
     def __getitem__(self, table: str) -> DataFrame:
-        """The known columns of a table. One that was not delivered is null."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._require(table))
+        """The known columns of a table. One that an extract lacks is null, and rules loaded as text are typed."""
+        if table in RAW_COLUMNS:
+            return self.spark.read.schema(SCHEMAS[table]).parquet(self._require(table))
+        columns = map(str.split, SCHEMAS[table].split(", "))
+        return self.as_stored(table).selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns))
 
     def as_stored(self, table: str) -> DataFrame:
         """A table with exactly the columns that were delivered."""

@@ -3,33 +3,35 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.session import side_by_side
-from wardline.sources.files import SharedPath
+from wardline.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A local property belongs to one thread and to those that `side_by_side` starts from it.
+_SCOPE_PROPERTY = "wardline.scratch.scope"
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if named:
-        return named
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardline-"))
-    return context.getCheckpointDir()
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty shared folder. It lasts until the enclosing `scratch_scope` or the application ends."""
+    return str(TemporaryFolder(spark, _parent_folder(spark)))
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder, which lasts until the application ends."""
-    folder = SharedPath(spark, f"{_shared_folder(spark).rstrip('/')}/wardline-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return str(folder)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside the block when it ends. Frames that read it are then invalid."""
+    context = spark.sparkContext
+    outer, folder = context.getLocalProperty(_SCOPE_PROPERTY), TemporaryFolder(spark, _parent_folder(spark))
+    context.setLocalProperty(_SCOPE_PROPERTY, str(folder))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,3 +49,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_all(frames: Sequence[DataFrame]) -> list[DataFrame]:
     """`materialize` independent frames at the same time."""
     return side_by_side(frames[0].sparkSession, materialize, frames) if frames else []
+
+
+def _parent_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if named := context.getLocalProperty(_SCOPE_PROPERTY) or spark.conf.get(CHECKPOINT_SETTING, None):
+        return named
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardline-"))
+    return context.getCheckpointDir()
