@@ -168,7 +168,7 @@ def test_sessionize(spark):
     assert_rows(sessionize(spark.createDataFrame(rows, SERIES), "key", "time", gap, {"sum": total("value")}), expected)
 
 
-@pytest.mark.parametrize("max_steps", [10_000, 250, 30])
+@pytest.mark.parametrize("max_steps", [10_000, 250, 30, 1])
 def test_thin_gives_the_same_picks_however_far_keys_are_cut(spark, max_steps):
     steady = [("steady", at(hour * 0.7), 0.0) for hour in range(900)]
     rows, quiet, picks, last = one_per_instant(series(11, 900, 1500) + steady), 4 * HOUR, [], {}

@@ -1,29 +1,28 @@
 """Greedy thinning of a series: pick a key's first time, then always the first one a quiet period later.
 
 Each pick depends on the one before, so no window expresses it. Every time is a step `(at, resume)`: if `at`
-is picked, the next pick is the first step at or after `resume`. Keys of a checked size are walked in one
-fold. A larger key is cut into segments of time. A walk can enter a segment only during its first quiet
-period or at the first step after that, so each segment is reduced to those steps, with `resume` moved to
-where the walk leaves it. That is the same problem, many times smaller. Its solution tells each segment
-where it is entered, and the segments are then walked in parallel.
+is picked, the next pick is the first step at or after `resume`. A key of a checked size is walked in one fold.
+
+A larger key is halved until it is that small. Time is cut into segments, at first one quiet period wide, so a
+walk takes at most one step per segment. Two neighbouring segments are then merged. Each step of the first
+absorbs the step of the second that would follow it, and of the second's own steps only the earliest is kept,
+since a walk that skips the first segment can arrive at no other. That is the same problem with half the steps.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.times import MICROSECOND, block_of, block_start
+from wardline.operators.expand import count_copies
 from wardline.operators.frames import stack
 from wardline.operators.joins import attach
 from wardline.sources.scratch import materialize
 
-MAX_STEPS_PER_WALK = 500_000
-SEGMENT_GROWTH = 8
+MAX_STEPS_PER_WALK = 200_000
 
 _WALK = """
     aggregate(
@@ -37,53 +36,43 @@ _WALK = """
 """
 
 
-def thin(
-    points: DataFrame, key: str, time: str, quiet: timedelta, max_steps: int = MAX_STEPS_PER_WALK
-) -> DataFrame:
+def thin(points: DataFrame, key: str, time: str, quiet: timedelta, max_steps: int = MAX_STEPS_PER_WALK) -> DataFrame:
     """The picked (key, time) rows with their `pick_no`, from 1. A time exactly `quiet` after a pick is picked.
 
     `points` has one row per non-null key and time, and is read several times.
     """
-    quiet_micros = quiet // MICROSECOND
+    width = quiet // MICROSECOND
     at = block_of(time, MICROSECOND)
-    steps = points.select(F.col(key).alias("key"), at.alias("at"), (at + quiet_micros).alias("resume"))
-    picks = _picks(steps, quiet_micros, quiet_micros * SEGMENT_GROWTH, max_steps)
+    picks = _picks(points.select(key, at, at + width).toDF("key", "at", "resume"), width, max_steps)
     pick_no = F.row_number().over(Window.partitionBy("key").orderBy("at"))
     return picks.select("key", block_start("at", MICROSECOND), pick_no).toDF(key, time, "pick_no")
 
 
-def _picks(steps: DataFrame, quiet: int, width: int, max_steps: int) -> DataFrame:
-    """The (key, at) of the steps that each key's walk takes, using segments of `width` for large keys."""
-    sizes = steps.groupBy("key").agg(F.count("*").alias("steps"), F.expr("max(at) - min(at)").alias("extent"))
-    large = materialize(sizes.where(f"steps > {max_steps} AND extent > {width}").select("key"))
+def _picks(steps: DataFrame, width: int, max_steps: int) -> DataFrame:
+    """The (key, at) of the steps that the walks take, given that they take at most one per segment of `width`."""
+    large = materialize(count_copies(steps, "key").where(F.col("copies") > max_steps))
     if large.isEmpty():
-        return _walk(steps, "key")
-
-    segment = F.expr(f"at - at % {width}")
-    of_small_keys = attach(steps, large, ["key"], spread_by="at", how="left_anti")
-    of_large_keys = attach(steps, large, ["key"], spread_by="at", how="left_semi").withColumn("segment", segment)
-
-    entered = _picks(materialize(_crossings(of_large_keys, quiet)), quiet, width * SEGMENT_GROWTH, max_steps)
-    entries = entered.select("key", segment.alias("segment"), F.col("at").alias("entry"))
-    reachable = of_large_keys.join(entries, ["key", "segment"]).where("at >= entry")
-    return stack([_walk(of_small_keys, "key"), _walk(reachable, "key", "segment")])
-
-
-def _walk(steps: DataFrame, *group: str) -> DataFrame:
-    return steps.groupBy(*group).agg(F.expr(_WALK).alias("picks")).select("key", F.explode("picks").alias("at"))
-
-
-def _crossings(steps: DataFrame, quiet: int) -> DataFrame:
-    """The steps at which a walk may enter each segment, with the `resume` of its last pick there."""
-
-    def cross(segment: pd.DataFrame) -> pd.DataFrame:
-        segment = segment.sort_values("at")
-        at, resume = segment["at"].to_numpy(), segment["resume"].to_numpy()
-        following = np.searchsorted(at, resume)
-        last_pick = np.where(following < len(at), following, np.arange(len(at)))
-        while not np.array_equal(further := last_pick[last_pick], last_pick):
-            last_pick = further
-        entries = np.searchsorted(at, segment["segment"].iat[0] + quiet) + 1
-        return segment.assign(resume=resume[last_pick]).iloc[:entries]
-
-    return steps.groupBy("key", "segment").applyInPandas(cross, steps.schema).drop("segment")
+        return _walk(steps)
+
+    halved = materialize(_halve(attach(steps, large, ["key"], spread_by="at", how="left_semi"), width))
+    taken = halved.join(_picks(halved, 2 * width, max_steps), ["key", "at"], "left_semi")
+    with_absorbed = taken.selectExpr("key", "explode(array_compact(array(at, absorbed))) AS at")
+    return stack([_walk(attach(steps, large, ["key"], spread_by="at", how="left_anti")), with_absorbed])
+
+
+def _walk(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("key").agg(F.expr(_WALK).alias("picks")).select("key", F.explode("picks").alias("at"))
+
+
+def _halve(steps: DataFrame, width: int) -> DataFrame:
+    """Merge segments in pairs. A step of the first is sorted by its `resume`, just before the one it absorbs."""
+    pair = Window.partitionBy("key", F.expr(f"at div {2 * width}"))
+    backwards = pair.orderBy(F.expr("IF(in_second, at, resume)").desc())
+    second_step = F.expr("IF(in_second, struct(at, resume), NULL)")
+    return (
+        steps.withColumn("in_second", F.expr(f"at % {2 * width} >= {width}"))
+        .withColumn("earliest", F.min(second_step).over(pair))
+        .withColumn("following", F.when(~F.col("in_second"), F.min(second_step).over(backwards)))
+        .where("NOT in_second OR at = earliest.at")
+        .selectExpr("key", "at", "coalesce(following.resume, resume) AS resume", "following.at AS absorbed")
+    )
