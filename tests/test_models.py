@@ -9,7 +9,12 @@ import pytest
 
 from tests.comparison import assert_rows, connect, data_folder
 from tests.records import CREATININE, HEART_RATE, URINE, WEIGHT, at, condition, encounter, link, reading
-from wardline.models.creatinine import TRAJECTORY_DAYS, creatinine_trajectory_clusters, next_creatinine_forecast
+from wardline.models.creatinine import (
+    TRAJECTORY_DAYS,
+    creatinine_trajectory_clusters,
+    next_creatinine_forecast,
+    with_cluster,
+)
 from wardline.models.effects import (
     adjusted_aki_odds,
     matched_differences,
@@ -135,6 +140,12 @@ def test_clusters_are_tight_stable_and_numbered_by_their_third_day(spark):
     assert scatter(stays.cluster_no) <= 0.8 * scatter(np.arange(len(stays)) * 4 // len(stays))
 
 
+@pytest.mark.parametrize("expected", [[(1.0, 0)], [(3.0, 1), (1.0, 0), (3.0, 1)]])
+def test_fewer_distinct_points_than_clusters(spark, expected):
+    points = spark.createDataFrame([row[:1] for row in expected], "value double")
+    assert_rows(with_cluster(points, ("value",), clusters=4), expected)
+
+
 def test_predicted_weights_explain_part_of_the_variance(spark):
     usable = weight_imputation(spark, data_folder("sf0.1")).where("NOT imputed").toPandas()
     assert ((usable.predicted_weight - usable.admission_weight) ** 2).mean() <= 0.9 * usable.admission_weight.var()

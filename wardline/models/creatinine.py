@@ -115,7 +115,8 @@ def with_cluster(points: DataFrame, columns: tuple[str, ...], clusters: int) ->
     vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(points)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100).fit(vectors)
+        # The block solver fails if there are fewer distinct points than clusters.
+        return KMeans(k=clusters, seed=seed, maxIter=100, solver="row").fit(vectors)
 
     model = min(side_by_side(points.sparkSession, fit, CLUSTER_SEEDS), key=lambda fitted: fitted.summary.trainingCost)
     assigned = model.transform(vectors)

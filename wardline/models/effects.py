@@ -58,7 +58,8 @@ def unit_standardized_incidence(spark: SparkSession, data_dir: str) -> DataFrame
     known = with_known_history(stays, layers.raw["conditions"], layers.definitions)
     units = layers.periods.select("stay_id", "care_unit")
     inputs = materialize(known.join(units, "stay_id").withColumn("aki", F.isnotnull("onset_time")))
-    scored = with_risk(fit_classifier(inputs, admission_terms(layers), "aki"), inputs)
+    # Hardly any penalty, since shrunken coefficients would leave part of the case mix to be blamed on units.
+    scored = with_risk(fit_classifier(inputs, admission_terms(layers), "aki", penalty=0.3), inputs)
     return scored.groupBy("care_unit").agg(
         F.expr("count(*) AS stays"),
         F.expr("count_if(aki) AS aki_stays"),

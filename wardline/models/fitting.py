@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from wardline.operators.frames import literal_rows
 
 HOLD_OUT_FROM = datetime(2151, 7, 1)
-RIDGE_PENALTY = 0.003
 
 
 def is_held_out(hold_out_from: datetime) -> Column:
@@ -23,20 +22,20 @@ def is_held_out(hold_out_from: datetime) -> Column:
     return F.expr(f"intime >= TIMESTAMP_NTZ '{hold_out_from.isoformat()}'")
 
 
-def fit_classifier(rows: DataFrame, terms: Mapping[str, str], outcome: str) -> PipelineModel:
+def fit_classifier(rows: DataFrame, terms: Mapping[str, str], outcome: str, penalty: float = 10.0) -> PipelineModel:
     """A ridge logistic regression of a boolean outcome, by reweighted least squares in a few passes.
 
     Its prior is even odds around the ordinary patient, with the weight of one row. That keeps the fit defined
     when the rows are none, share one outcome, or agree in a term.
     """
-    estimator = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-3)
+    estimator = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty, tol=1e-3)
     prior = [{"level": level, "label": label, "weight": 0.25} for level in (-0.1, 0.1) for label in (0.0, 1.0)]
     return _fit(rows, terms, F.col(outcome), estimator, prior)
 
 
 def fit_regression(rows: DataFrame, terms: Mapping[str, str], target: Column, expected: float) -> PipelineModel:
     """A ridge regression, solved in one pass. A faint prior makes it predict `expected` if there are no rows."""
-    estimator = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal")
+    estimator = LinearRegression(weightCol="weight", regParam=5.0, solver="normal")
     return _fit(rows, terms, target, estimator, prior=[{"level": 0.0, "label": expected, "weight": 1e-6}])
 
 
@@ -55,7 +54,8 @@ def _fit(
 ) -> PipelineModel:
     """Fit to the rows and the prior, whose entries each weigh a `label` where all terms stand at one `level`.
 
-    The terms are part of the returned model, so a stored one needs only the plain columns to score.
+    The estimator's penalty is shared among the rows, so that it restrains a small sample and fades in a large
+    one. The terms are part of the returned model, so a stored one needs only the plain columns to score.
     """
     columns = ", ".join(f"coalesce(double({sql}), 0D) AS _term_{name}" for name, sql in terms.items())
     stages = [
@@ -69,6 +69,7 @@ def _fit(
     )
     training = observed.union(believed).persist()
     try:
-        return PipelineModel([*stages, estimator.fit(training)])
+        penalty_per_row = estimator.getRegParam() / training.count()
+        return PipelineModel([*stages, estimator.setRegParam(penalty_per_row).fit(training)])
     finally:
         training.unpersist()
