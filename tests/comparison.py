@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardline.sources.raw import SCHEMAS
+from wardline.sources.scratch import materialize
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -34,6 +36,12 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_all(jobs: Mapping[str, Callable], spark: SparkSession, folder: str) -> dict[str, Future[DataFrame]]:
+    """Run jobs side by side, since on small data each leaves most cores idle. `result()` raises a job's error."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(lambda job=job: materialize(job(spark, folder))) for name, job in jobs.items()}
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     return _sorted(zip(*(column.to_pylist() for column in frame.toArrow().columns)))

@@ -16,8 +16,6 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
-        # Generated code runs too briefly here to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

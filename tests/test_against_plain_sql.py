@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from tests.comparison import assert_matches_sql, data_folder
+from tests.comparison import assert_matches_sql, data_folder, run_all
 from wardline.jobs import BATCH_JOBS
 from wardline.plain_sql import Statements
 
 STATEMENTS = Statements()
-STATED_JOBS = [name for name in BATCH_JOBS if name in STATEMENTS]
+STATED_JOBS = {name: job for name, job in BATCH_JOBS.items() if name in STATEMENTS}
 
 # Reports that keep their rows when there is nothing to report.
 FIXED_ROWS = {
@@ -24,17 +24,26 @@ FIXED_ROWS = {
 }
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_rows(spark, awkward_folder, name):
-    assert_matches_sql(BATCH_JOBS[name](spark, awkward_folder), STATEMENTS.standalone(name), awkward_folder)
+@pytest.fixture(scope="module", params=["awkward", "sf0.01"])
+def folder(request, awkward_folder):
+    return awkward_folder if request.param == "awkward" else data_folder(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    return run_all(STATED_JOBS, spark, folder)
+
+
+@pytest.fixture(scope="module")
+def results_of_nothing(spark, empty_folder):
+    return run_all(BATCH_JOBS, spark, empty_folder)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_shared_data(spark, name):
-    folder = data_folder("sf0.01")
-    assert_matches_sql(BATCH_JOBS[name](spark, folder), STATEMENTS.standalone(name), folder)
+def test_job_matches_its_statement(results, folder, name):
+    assert_matches_sql(results[name].result(), STATEMENTS.standalone(name), folder)
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_on_empty_tables(spark, empty_folder, name):
-    assert len(BATCH_JOBS[name](spark, empty_folder).collect()) == FIXED_ROWS.get(name, 0)
+def test_job_on_empty_tables(results_of_nothing, name):
+    assert results_of_nothing[name].result().count() == FIXED_ROWS.get(name, 0)
