@@ -56,11 +56,16 @@ def test_extracts_round_trip(spark, tmp_path):
     assert_rows(read_extract(spark, str(tmp_path / "parts")), rows)
 
 
-def test_an_extract_may_have_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes('\ufeffid,note\r\n1,"two\nlines"\r\n2,plain\r\n'.encode())
+def test_an_extract_may_have_mixed_line_ends_and_a_byte_order_mark(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes('\ufeffid,note\r\n1,"two\nlines"\r\n2,plain\n3,last\r\n'.encode())
     extract = read_extract(spark, str(tmp_path / "a.csv"))
     assert extract.columns == ["id", "note"]
-    assert_rows(extract, [("1", "two\nlines"), ("2", "plain")])
+    assert_rows(extract, [("1", "two\nlines"), ("2", "plain"), ("3", "last")])
+
+
+def test_windows_line_ends_inside_values_are_kept_if_the_separator_is_named(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'id,note\r\n1,"a\r\nb"\r\n')
+    assert_rows(read_extract(spark, str(tmp_path / "a.csv"), lineSep="\r\n"), [("1", "a\r\nb")])
 
 
 def test_an_unnamed_column_is_kept_but_parts_with_differing_headers_are_refused(spark, tmp_path):

@@ -102,7 +102,7 @@ def _over_last(aggregate: str, span: timedelta) -> str:
 def _plausible_by_step(layers: Layers, moments: DataFrame) -> DataFrame:
     """The plausible readings up to each stay's last moment, with the `step` in which they were taken."""
     # The stored vitals repeat a reading if the patient returns within a week, which would betray the future.
-    vitals = unrepeated_vitals(layers.chart_and_labs, layers.stays, layers.definitions)
+    vitals = unrepeated_vitals(layers.chart_and_labs, layers.periods, layers.definitions)
     bounds = (f"kind = '{kind}' AND value BETWEEN {low}D AND {high}D" for kind, (low, high) in PLAUSIBLE.items())
     readings = all_measurements(vitals, layers.creatinine, layers.urine).where(any_of(bounds))
     stays = moments.groupBy("stay_id", "intime").agg(F.max("step").alias("last_step"))

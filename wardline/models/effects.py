@@ -7,12 +7,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.features.admission import with_comorbidities, with_known_history
+from wardline.features.admission import with_comorbidities
 from wardline.models.fitting import fit_classifier, with_risk
-from wardline.models.risk import PATIENT_COLUMNS, admission_terms, first_day_inputs, risk_terms
+from wardline.models.risk import admission_terms, first_day_inputs, risk_terms, with_admission_inputs
 from wardline.operators.frames import literal_rows
 from wardline.operators.logistic import ridge_logistic
 from wardline.operators.matching import nearest_untreated
+from wardline.plans.derive import with_demographics
 from wardline.plans.layers import Layers
 from wardline.sources.scratch import materialize
 from wardline.studies.cohorts import Z_95
@@ -31,7 +32,7 @@ def adjusted_aki_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     layers = Layers.open(spark, data_dir)
     terms = ["age_decades", "male", *layers.definitions.comorbidities]
-    stays = labelled_stays(layers.findings, "patient_id", "gender", "age").where("age IS NOT NULL")
+    stays = with_demographics(labelled_stays(layers.findings), layers.raw["patients"]).where("age IS NOT NULL")
     patterns = materialize(
         with_comorbidities(stays, layers.comorbidities)
         .withColumns({"age_decades": F.expr("(age - 60) / 10"), "male": F.expr("int(gender <=> 'M')")})
@@ -54,8 +55,7 @@ def unit_standardized_incidence(spark: SparkSession, data_dir: str) -> DataFrame
     diagnoses known at admission, so nothing a unit does can excuse it. A `z_score` beyond ±3 is hardly chance.
     """
     layers = Layers.open(spark, data_dir)
-    stays = materialize(labelled_stays(layers.findings, "intime", *PATIENT_COLUMNS))
-    known = with_known_history(stays, layers.raw["conditions"], layers.definitions)
+    known = with_admission_inputs(labelled_stays(layers.findings), layers)
     units = layers.periods.select("stay_id", "care_unit")
     inputs = materialize(known.join(units, "stay_id").withColumn("aki", F.isnotnull("onset_time")))
     # Hardly any penalty, since shrunken coefficients would leave part of the case mix to be blamed on units.

@@ -22,6 +22,7 @@ from wardline.functions.times import DAY, HOUR, shifted, started_spans
 from wardline.models.fitting import HOLD_OUT_FROM, fit_classifier, is_held_out, with_risk
 from wardline.operators.expand import number_range
 from wardline.operators.ranks import area_under_curve
+from wardline.plans.derive import with_demographics
 from wardline.plans.layers import Layers
 from wardline.session import side_by_side
 from wardline.sources.scratch import materialize
@@ -33,8 +34,6 @@ logger = logging.getLogger(__name__)
 WARNING_HORIZON = 12 * HOUR
 CALIBRATION_BANDS = 10
 
-PATIENT_COLUMNS = ("patient_id", "gender", "age", "admission_weight")
-
 
 def admission_terms(layers: Layers) -> dict[str, str]:
     """What is known at admission: the patient, and the diagnoses recorded by then."""
@@ -46,17 +45,21 @@ def risk_terms(layers: Layers) -> dict[str, str]:
     return {**admission_terms(layers), **BEDSIDE_TERMS, **LAB_TERMS}
 
 
+def with_admission_inputs(stays: DataFrame, layers: Layers) -> DataFrame:
+    """Add to stays with a weight the other columns that `admission_terms` read."""
+    described = materialize(with_demographics(stays, layers.raw["patients"]))
+    return with_known_history(described, layers.raw["conditions"], layers.definitions)
+
+
 def first_day_inputs(layers: Layers) -> DataFrame:
     """The stays at risk after 24 hours, with `later_aki` and the columns that `risk_terms` read."""
-    at_risk = stays_at_risk(layers.hold("stays", "creatinine", "urine").findings, *PATIENT_COLUMNS)
-    known = with_known_history(materialize(at_risk), layers.raw["conditions"], layers.definitions)
+    known = with_admission_inputs(stays_at_risk(layers.hold("creatinine", "urine").findings), layers)
     return with_course(known.withColumn("step", F.lit(DAY // STEP)), layers)
 
 
 def six_hourly_inputs(layers: Layers) -> DataFrame:
     """Each labelled stay at every `score_time` before discharge and onset, with `aki_in_12h` and the inputs."""
-    stays = labelled_stays(layers.hold("stays", "creatinine", "urine").findings, "intime", "outtime", *PATIENT_COLUMNS)
-    known = with_known_history(materialize(stays), layers.raw["conditions"], layers.definitions)
+    known = with_admission_inputs(labelled_stays(layers.hold("creatinine", "urine").findings), layers)
     last_step = started_spans("intime", "least(outtime, onset_time)", STEP) - 1
     moments = (
         number_range(known, "step", F.lit(1), last_step)

@@ -51,20 +51,27 @@ def weight_readings(chart: DataFrame, definitions: Definitions = STANDARD) -> Da
     return item_readings(chart, definitions.weight_items, definitions, "stay_id")
 
 
-def stay_cohort(
-    patients: DataFrame, periods: DataFrame, chart: DataFrame, definitions: Definitions = STANDARD
-) -> DataFrame:
-    """Every stay with its patient's gender and age, and the mean of its admission weights.
+def with_weight(stays: DataFrame, chart: DataFrame, definitions: Definitions = STANDARD) -> DataFrame:
+    """Add `admission_weight`, the mean of each stay's admission weights."""
+    mean = F.avg("valuenum").alias("admission_weight")
+    return stays.join(weight_readings(chart, definitions).groupBy("stay_id").agg(mean), "stay_id", "left")
+
+
+def with_demographics(stays: DataFrame, patients: DataFrame) -> DataFrame:
+    """Add the `gender` of each stay's patient, and the `age` at its `intime`.
 
     Age is a difference of calendar years, and so one too high before the birthday.
     """
-    weights = weight_readings(chart, definitions).groupBy("stay_id").agg(F.avg("valuenum").alias("admission_weight"))
-    age = (F.year("intime") - F.year("birth_date")).cast("long")
-    return (
-        attach(periods, parse_patients(patients), ["patient_id"], spread_by="stay_id")
-        .join(weights, "stay_id", "left")
-        .select("stay_id", "patient_id", "gender", age.alias("age"), "intime", "outtime", "admission_weight")
-    )
+    known = attach(stays, parse_patients(patients), ["patient_id"], spread_by="stay_id")
+    return known.selectExpr(*stays.columns, "gender", "bigint(year(intime) - year(birth_date)) AS age")
+
+
+def stay_cohort(
+    patients: DataFrame, periods: DataFrame, chart: DataFrame, definitions: Definitions = STANDARD
+) -> DataFrame:
+    """Every stay with its patient's gender and age, and the mean of its admission weights."""
+    stays = with_weight(with_demographics(periods, patients), chart, definitions)
+    return stays.select("stay_id", "patient_id", "gender", "age", "intime", "outtime", "admission_weight")
 
 
 def creatinine_series(labs: DataFrame, periods: DataFrame, definitions: Definitions = STANDARD) -> DataFrame:

@@ -23,7 +23,6 @@ _ENCOUNTER_FIELDS: Fields = {
     "patient_id": lambda: referenced_id("subject"),
     "intime": lambda: read_time("period_start"),
     "outtime": lambda: read_time("period_end"),
-    "care_unit": lambda: referenced_id("location"),
 }
 _READING_FIELDS: Fields = {
     "patient_id": lambda: referenced_id("subject"),
@@ -71,8 +70,9 @@ def parse_patients(patients: DataFrame) -> DataFrame:
 def parse_encounters(encounters: DataFrame) -> DataFrame:
     """Stay periods: `stay_id`, `patient_id`, `intime`, `outtime` and `care_unit`. Inverted ones stay so."""
     bounds = {f"period_{key}": entry("period", key) for key in ("start", "end")}
-    named = encounters.withColumns({"stay_id": F.col("id"), **bounds})
-    return _parsed(named, _ENCOUNTER_FIELDS, ["stay_id", *_ENCOUNTER_FIELDS])
+    # Few jobs use the care unit, so it is a plain column that Spark can prune.
+    named = encounters.withColumns({"stay_id": F.col("id"), "care_unit": referenced_id("location"), **bounds})
+    return _parsed(named, _ENCOUNTER_FIELDS, ["stay_id", *_ENCOUNTER_FIELDS, "care_unit"])
 
 
 def parse_readings(readings: DataFrame, *names: str) -> DataFrame:

@@ -69,7 +69,7 @@ class StoredLabels:
     def rebuild(self, layers: Layers) -> None:
         """Store the labels of all stays."""
         with scratch_scope(self._table.spark):
-            self._table.replace(Layers(layers.raw, layers.definitions).hold("stays", "creatinine").labels)
+            self._table.replace(Layers(layers.raw, layers.definitions).hold("creatinine").labels)
 
     def update(self, layers: Layers, arrivals: Mapping[str, DataFrame]) -> None:
         """Replace the labels of the stays that new rows touch. Doing so again changes nothing.
@@ -80,7 +80,7 @@ class StoredLabels:
         """
         with scratch_scope(self._table.spark):
             touched = materialize(touched_stays(layers, arrivals))
-            labels = materialize(layers.only(touched).hold("stays", "creatinine").labels)
+            labels = materialize(layers.only(touched).hold("creatinine").labels)
 
             def replaced(stored: DataFrame) -> DataFrame:
                 return stack([attach(stored, touched, ["stay_id"], spread_by="charttime", how="left_anti"), labels])

@@ -89,6 +89,13 @@ class Layers:
         """Every stay's patient, period and care unit. Unlike `stays`, it needs no scan of the chart."""
         return parse_encounters(self.raw["encounters"])
 
+    @cached_property
+    def weighed_stays(self) -> DataFrame:
+        """Every stay's patient, period and weight, which is all that the criteria need of `stays`."""
+        if self._is_stored("stays"):
+            return self.stays.drop("gender", "age")
+        return derive.with_weight(self.periods.drop("care_unit"), self.raw["chartevents"], self.definitions)
+
     @cached_property
     def stays(self) -> DataFrame:
         """The cohort; see `derive.stay_cohort`."""
@@ -115,7 +122,9 @@ class Layers:
     def labels(self) -> DataFrame:
         """The kidney-injury labels; see `labels.kidney_injury_labels`."""
         return self._table(
-            "labels", labels.kidney_injury_labels, lambda: (self.creatinine, self.baselines, self.urine, self.stays)
+            "labels",
+            labels.kidney_injury_labels,
+            lambda: (self.creatinine, self.baselines, self.urine, self.weighed_stays),
         )
 
     @cached_property
@@ -142,17 +151,17 @@ class Layers:
 
     @cached_property
     def counted_labels(self) -> DataFrame:
-        """The labels with their number of `copies` and their stay's columns, for jobs that count label rows."""
+        """The labels with their number of `copies` and the columns of `weighed_stays`, for counting rows."""
         if self._is_stored("labels"):
-            return attach(self.labels.withColumn("copies", F.lit(1)), self.stays, ["stay_id"], "charttime")
-        return labels.counted_labels(self.creatinine, self.urine, self.stays, self.definitions)
+            return attach(self.labels.withColumn("copies", F.lit(1)), self.weighed_stays, ["stay_id"], "charttime")
+        return labels.counted_labels(self.creatinine, self.urine, self.weighed_stays, self.definitions)
 
     @cached_property
     def findings(self) -> DataFrame:
-        """The criteria at every reading with its stay's columns, for jobs to which repeats make no difference."""
+        """The criteria at every reading with the columns of `weighed_stays`, where repeats do not matter."""
         if self._is_stored("labels"):
             return self.counted_labels
-        return labels.judged_readings(self.creatinine, self.urine, self.stays, self.definitions)
+        return labels.judged_readings(self.creatinine, self.urine, self.weighed_stays, self.definitions)
 
     def _table(
         self, table: str, derivation: Callable[..., DataFrame], inputs: Callable[[], tuple[DataFrame, ...]]

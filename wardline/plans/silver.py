@@ -84,7 +84,7 @@ def build_layer(
 
     for step in BUILD_STEPS:
         side_by_side(store.spark, write, [(table, getattr(layers, table)) for table in step])
-        layers.periods = layers.stays
+        layers.periods = layers.weighed_stays = layers.stays
     return {name: getattr(layers, table) for table, name in SILVER_TABLES.items()}
 
 
@@ -137,7 +137,7 @@ def silver_aki_baselines(spark: SparkSession, data_dir: str, destination: str |
 
 def silver_kdigo_labels(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Store every creatinine and urine reading with the three KDIGO criteria for acute kidney injury."""
-    return _store_table(spark, data_dir, destination, "labels", "stays", "creatinine")
+    return _store_table(spark, data_dir, destination, "labels", "creatinine")
 
 
 def silver_vitals(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

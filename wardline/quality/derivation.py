@@ -159,7 +159,7 @@ def urine_charting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     previous = F.lag("last_time").over(Window.partitionBy("stay_id").orderBy("charttime"))
     # After such a gap, the span holds nothing but the volume charted at its end.
     gaps = blocks.withColumn("gap_start", previous).where(F.col("charttime") > F.col("gap_start") + span)
-    return judge_urine(gaps, layers.stays, layers.definitions).select(
+    return judge_urine(gaps, layers.weighed_stays, layers.definitions).select(
         "stay_id",
         "gap_start",
         F.col("charttime").alias("gap_end"),

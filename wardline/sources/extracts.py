@@ -26,6 +26,9 @@ def read_extract(spark: SparkSession, path: str, **options: str | bool) -> DataF
 
     Values may hold line breaks, so one file is read by one task. Deliver a large extract as a folder of
     parts, or pass `multiLine=False` for one without line breaks, which lets Spark split it.
+
+    In a file with Windows line ends, Spark shortens those inside values to a line feed. Setting `lineSep` to
+    CR LF keeps them, but is safe only if every record ends so.
     """
     checks = CHECK_HEADERS if SharedPath(spark, path).is_folder() else {}
     return spark.read.options(**{**CSV_READ_OPTIONS, **checks, **options}).csv(path)

@@ -14,6 +14,7 @@ from wardline.operators.expand import count_copies, split_by_day
 from wardline.operators.frames import literal_rows
 from wardline.operators.joins import attach_rules
 from wardline.operators.ranks import area_under_curve
+from wardline.plans.derive import with_demographics
 from wardline.plans.layers import Layers
 from wardline.plans.rules import patient_families
 from wardline.sources.scratch import materialize
@@ -32,9 +33,10 @@ def aki_incidence_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     tells a subtotal from a null value.
     """
     layers = Layers.open(spark, data_dir)
-    stays = with_comorbidities(labelled_stays(layers.findings, "patient_id", "gender", "age"), layers.comorbidities)
+    stays = with_demographics(labelled_stays(layers.findings), layers.raw["patients"])
     return (
-        stays.join(layers.periods.select("stay_id", "care_unit"), "stay_id")
+        with_comorbidities(stays, layers.comorbidities)
+        .join(layers.periods.select("stay_id", "care_unit"), "stay_id")
         .withColumn("age_band", F.expr("age - pmod(age, 10)"))
         .cube(*CUBE_DIMENSIONS)
         .agg(
@@ -56,7 +58,7 @@ def diagnosis_aki_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers.open(spark, data_dir)
     rules = layers.raw["diagnosis_rules"]
     patients = materialize(
-        labelled_stays(layers.findings, "patient_id")
+        labelled_stays(layers.findings)
         .groupBy("patient_id")
         .agg(F.count("onset_time").alias("aki"), F.count_if(F.isnull("onset_time")).alias("free"))
     )
@@ -88,7 +90,7 @@ def aki_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     hour first, so the windows see one row per hour and not one per stay.
     """
     layers = Layers.open(spark, data_dir)
-    stays = labelled_stays(layers.findings, "patient_id", "intime", "outtime")
+    stays = labelled_stays(layers.findings)
     stay_hour = started_spans("intime", "coalesce(onset_time, outtime)", HOUR)
     group = Window.partitionBy("history_ckd")
     return (
@@ -171,11 +173,11 @@ def marker_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `auc` is exact and is not mirrored, so a marker that falls before an injury scores below 0.5.
     """
-    layers = Layers.open(spark, data_dir).hold("stays", "creatinine", "urine")
+    layers = Layers.open(spark, data_dir).hold("creatinine", "urine")
     measurements = all_measurements(layers.vital_values, layers.creatinine, layers.urine)
     values = (
-        stays_at_risk(layers.findings, "age", "admission_weight")
-        .join(first_day_measures(measurements, layers.stays), "stay_id", "left")
+        with_demographics(stays_at_risk(layers.findings), layers.raw["patients"])
+        .join(first_day_measures(measurements, layers.periods), "stay_id", "left")
         .unpivot("later_aki", list(MARKERS), "marker", "value")
     )
     markers = literal_rows(spark, ({"marker": marker} for marker in MARKERS), "marker string")

@@ -85,7 +85,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers.open(spark, data_dir)
     definitions = layers.definitions
     creatinine = creatinine_course(layers.creatinine, definitions)
-    urine = judge_urine(urine_course(layers.urine, definitions), layers.stays, definitions)
+    urine = judge_urine(urine_course(layers.urine, definitions), layers.weighed_stays, definitions)
     return stack(
         [
             _count_positives(creatinine, {"spike": "rise", "ratio": "ratio"}, operator.ge),

@@ -26,7 +26,7 @@ def drug_exposure_before_aki(spark: SparkSession, data_dir: str) -> DataFrame:
     The risk ratio is crude: sicker patients get more drugs. `matched_drug_effect` adjusts for that.
     """
     layers = Layers.open(spark, data_dir)
-    at_risk = materialize(stays_at_risk(layers.findings))
+    at_risk = materialize(stays_at_risk(layers.findings).select("stay_id", "intime", "later_aki"))
     stays, injured = at_risk.agg(F.count("*"), F.count_if("later_aki")).first()
     return (
         first_day_exposures(layers.raw["medications"], at_risk)

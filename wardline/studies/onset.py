@@ -42,29 +42,31 @@ def first_time_of(condition: Column) -> Column:
     return F.min(F.when(condition, F.col("charttime")))
 
 
-def labelled_stays(findings: DataFrame, *stay_columns: str) -> DataFrame:
-    """One row per labelled stay: `stay_id`, the named columns of the cohort, and `onset_time` or null."""
-    in_stay = findings.where(IN_STAY)
-    return in_stay.groupBy("stay_id", *stay_columns).agg(first_time_of(F.col("is_aki")).alias("onset_time"))
+def labelled_stays(findings: DataFrame) -> DataFrame:
+    """One row per labelled stay: its patient, period and weight, and its `onset_time` or null."""
+    stays = findings.where(IN_STAY).groupBy("stay_id", "patient_id", "intime", "outtime")
+    onset_time = first_time_of(F.col("is_aki"))
+    return stays.agg(F.max("admission_weight").alias("admission_weight"), onset_time.alias("onset_time"))
 
 
-def stays_at_risk(findings: DataFrame, *stay_columns: str, landmark: timedelta = DAY) -> DataFrame:
-    """The labelled stays that outlast the landmark without an onset, with `intime` and `later_aki`.
+def stays_at_risk(findings: DataFrame, landmark: timedelta = DAY) -> DataFrame:
+    """The labelled stays that outlast the landmark without an onset, with `later_aki` in place of their end.
 
     Comparing only these keeps an injury that was already there from passing for the effect of the first day.
     """
-    reached = F.col("intime") + landmark
     return (
-        labelled_stays(findings, "intime", "outtime", *stay_columns)
-        .where(F.least("outtime", "onset_time") > reached)
-        .select("stay_id", "intime", *stay_columns, F.isnotnull("onset_time").alias("later_aki"))
+        labelled_stays(findings)
+        .where(F.least("outtime", "onset_time") > F.col("intime") + landmark)
+        .withColumn("later_aki", F.isnotnull("onset_time"))
+        .drop("outtime", "onset_time")
     )
 
 
 def compare_onsets(findings: DataFrame, revised_findings: DataFrame) -> DataFrame:
     """Each stay labelled in either: its `onset_time`, its `revised_onset_time` and the `change` between them."""
-    revised = labelled_stays(revised_findings).withColumnRenamed("onset_time", "revised_onset_time")
-    return labelled_stays(findings).join(revised, "stay_id", "full").withColumn("change", F.expr(_ONSET_CHANGE))
+    original = labelled_stays(findings).select("stay_id", "onset_time")
+    revised = labelled_stays(revised_findings).selectExpr("stay_id", "onset_time AS revised_onset_time")
+    return original.join(revised, "stay_id", "full").withColumn("change", F.expr(_ONSET_CHANGE))
 
 
 def describe_onsets(counted_labels: DataFrame, periods: DataFrame) -> DataFrame:
@@ -118,10 +120,10 @@ def recoveries(onsets: DataFrame, creatinine: DataFrame, baselines: DataFrame, h
     A result is high at `high_ratio` times the baseline or more. Stays without a baseline above zero, or
     without a result from the onset on, have no row.
     """
-    injured = onsets.where("onset_time IS NOT NULL").join(baselines.where("baseline_creatinine > 0"), "stay_id")
+    injured = onsets.select("stay_id", "onset_time").dropna().join(baselines, "stay_id")
     results = materialize(
         attach(creatinine, injured, ["stay_id"], spread_by="charttime", how="inner")
-        .where("charttime >= onset_time")
+        .where("charttime >= onset_time AND baseline_creatinine > 0")
         .select("stay_id", "baseline_creatinine", "charttime", "valuenum")
     )
     courses = results.groupBy("stay_id", "baseline_creatinine").agg(
@@ -141,7 +143,7 @@ def recoveries(onsets: DataFrame, creatinine: DataFrame, baselines: DataFrame, h
 
 def aki_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the creatinine peak after onset and whether the kidneys recovered before discharge."""
-    layers = Layers.open(spark, data_dir).hold("stays", "creatinine")
+    layers = Layers.open(spark, data_dir).hold("creatinine")
     return recoveries(labelled_stays(layers.findings), layers.creatinine, layers.baselines)
 
 

@@ -58,7 +58,7 @@ def graded_readings(
 
 
 def _graded(layers: Layers) -> DataFrame:
-    return graded_readings(layers.creatinine, layers.urine, layers.stays, layers.definitions)
+    return graded_readings(layers.creatinine, layers.urine, layers.weighed_stays, layers.definitions)
 
 
 def kdigo_stages(spark: SparkSession, data_dir: str) -> DataFrame:
