@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.comparison import assert_matches_sql, data_folder, run_all
+from tests.records import awkward_ward, write_tables
 from wardline.jobs import BATCH_JOBS
 from wardline.plain_sql import Statements
+from wardline.plans.silver import silver_layer_build
 
 STATEMENTS = Statements()
 STATED_JOBS = {name: job for name, job in BATCH_JOBS.items() if name in STATEMENTS}
@@ -24,8 +26,13 @@ FIXED_ROWS = {
 }
 
 
-@pytest.fixture(scope="module", params=["awkward", "sf0.01"])
-def folder(request, awkward_folder):
+@pytest.fixture(scope="module", params=["awkward", "stored", "sf0.01"])
+def folder(request, spark, awkward_folder, tmp_path_factory):
+    """In the 'stored' folder, jobs read the derived tables instead of deriving them."""
+    if request.param == "stored":
+        store = write_tables(tmp_path_factory.mktemp("store"), awkward_ward(seed=2))
+        silver_layer_build(spark, store, store)
+        return store
     return awkward_folder if request.param == "awkward" else data_folder(request.param)
 
 

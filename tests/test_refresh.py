@@ -56,16 +56,20 @@ def test_extracts_round_trip(spark, tmp_path):
     assert_rows(read_extract(spark, str(tmp_path / "parts")), rows)
 
 
-def test_an_extract_may_have_mixed_line_ends_and_a_byte_order_mark(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes('\ufeffid,note\r\n1,"two\nlines"\r\n2,plain\n3,last\r\n'.encode())
+def test_an_extract_may_have_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes('\ufeffid,note\r\n1,"two\nlines"\r\n2,plain\r\n3,"a\r\nb"\r\n'.encode())
     extract = read_extract(spark, str(tmp_path / "a.csv"))
     assert extract.columns == ["id", "note"]
-    assert_rows(extract, [("1", "two\nlines"), ("2", "plain"), ("3", "last")])
+    assert_rows(extract, [("1", "two\nlines"), ("2", "plain"), ("3", "a\r\nb")])
 
 
-def test_windows_line_ends_inside_values_are_kept_if_the_separator_is_named(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b'id,note\r\n1,"a\r\nb"\r\n')
-    assert_rows(read_extract(spark, str(tmp_path / "a.csv"), lineSep="\r\n"), [("1", "a\r\nb")])
+@pytest.mark.parametrize("content", [b"id,note\r\n1,a\n2,b\r\n", b"id,note\n1,a,extra\n", b"id,note\n1\n"])
+def test_a_damaged_record_is_never_merged_cut_or_padded_unasked(spark, tmp_path, content):
+    """The damaged files are made up for the test."""
+    (tmp_path / "a.csv").write_bytes(content)
+    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+        read_extract(spark, str(tmp_path / "a.csv")).collect()
+    assert len(read_extract(spark, str(tmp_path / "a.csv"), mode="PERMISSIVE").collect()) == 1
 
 
 def test_an_unnamed_column_is_kept_but_parts_with_differing_headers_are_refused(spark, tmp_path):

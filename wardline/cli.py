@@ -91,14 +91,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a streaming job, resuming where it stopped."""
     kind = STREAM_JOBS[options.job]
-    if kind.needs_stays and not options.stays:
-        raise MissingInputError(f"{options.job} needs --stays.")
+    if kind.needs_stays and not options.store:
+        raise MissingInputError(f"{options.job} needs --store, for the stays.")
     settings = StreamSettings(
         options.inbox, options.output, options.format, options.files_per_batch, options.partition_days, options.buckets
     )
+    layers = Layers.open(spark, options.store) if options.store else None
     # A copy, because the next refresh replaces the stored table while the stream runs.
-    fixed = [materialize(Layers.open(spark, options.stays).stays)] if kind.needs_stays else []
-    job = kind(spark, settings, *fixed)
+    fixed = [materialize(layers.weighed_stays)] if kind.needs_stays else []
+    job = kind(spark, settings, *fixed, definitions=layers.definitions if layers else STANDARD)
     job.start(options.every).awaitTermination()
     return job.result()
 
@@ -181,7 +182,7 @@ def _add_definition_arguments(parser: argparse.ArgumentParser) -> None:
 
 def _add_stream_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("inbox", help="the folder with one subfolder of arriving files per raw table")
-    parser.add_argument("--stays", help="the store to take the cohort of stays from")
+    parser.add_argument("--store", help="the store to take the stays and the definitions from")
     parser.add_argument("--every", help="look for files at this interval, such as '1 minute'; by default only once")
     parser.add_argument("--format", choices=("parquet", "csv"), default=StreamSettings.file_format)
     parser.add_argument("--files-per-batch", type=int, help="the most files of one table that a batch takes")

@@ -61,7 +61,7 @@ def comorbidities_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag only the diagnoses known when each stay began, so that later ones do not leak into its history."""
     layers = Layers.open(spark, data_dir)
     admissions = layers.periods.select("stay_id", "patient_id", "intime")
-    return with_known_history(admissions, layers.raw["conditions"]).drop("patient_id", "intime")
+    return with_known_history(admissions, layers.raw["conditions"], layers.definitions).drop("patient_id", "intime")
 
 
 def filtration_rate(creatinine: str) -> Column:
@@ -84,12 +84,12 @@ def baseline_kidney_function(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers.open(spark, data_dir)
     rate = F.col("filtration_rate")
     category = F.coalesce(*(F.when(rate >= least, name) for name, least in FILTRATION_CATEGORIES.items()))
-    history = with_known_history(layers.periods, layers.raw["conditions"]).select("stay_id", "history_ckd")
+    history = with_known_history(layers.periods, layers.raw["conditions"], layers.definitions)
     return (
         layers.stays.join(layers.baselines, "stay_id")
         .select("stay_id", "baseline_creatinine", filtration_rate("baseline_creatinine").alias("filtration_rate"))
         .withColumn("category", category)
-        .join(history, "stay_id")
+        .join(history.select("stay_id", "history_ckd"), "stay_id")
         .withColumn("uncoded_impairment", is_true(rate < FILTRATION_CATEGORIES["G2"]) & (F.col("history_ckd") == 0))
     )
 

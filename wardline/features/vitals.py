@@ -53,7 +53,7 @@ def resolve_single_stay(readings: DataFrame, periods: DataFrame, definitions: De
 def vitals_single_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each vital reading to one stay, without the repeats that neighbouring stays cause."""
     layers = Layers.open(spark, data_dir)
-    return resolve_single_stay(layers.chart_and_labs, layers.periods)
+    return resolve_single_stay(layers.chart_and_labs, layers.periods, layers.definitions)
 
 
 def hourly_grid(vitals: DataFrame, periods: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +71,7 @@ class Layers:
         return cls(raw, stored_definitions(raw.store), raw.store)
 
     def hold(self, *tables: str) -> Layers:
-        """Compute the named tables now, for a job that reads them more than once."""
+        """Compute the named `SILVER_TABLES` now, for a job that reads them more than once."""
         derived = [table for table in tables if not self._is_stored(table)]
         for table, rows in zip(derived, materialize_all([getattr(self, table) for table in derived])):
             setattr(self, table, rows)
@@ -99,43 +99,43 @@ class Layers:
     @cached_property
     def stays(self) -> DataFrame:
         """The cohort; see `derive.stay_cohort`."""
-        return self._table(
-            "stays", derive.stay_cohort, lambda: (self.raw["patients"], self.periods, self.raw["chartevents"])
+        return self._stored("stays") or derive.stay_cohort(
+            self.raw["patients"], self.periods, self.raw["chartevents"], self.definitions
         )
 
     @cached_property
     def creatinine(self) -> DataFrame:
         """The creatinine results per stay; see `derive.creatinine_series`."""
-        return self._table("creatinine", derive.creatinine_series, lambda: (self.raw["labevents"], self.periods))
+        return self._stored("creatinine") or derive.creatinine_series(
+            self.raw["labevents"], self.periods, self.definitions
+        )
 
     @cached_property
     def urine(self) -> DataFrame:
         """The urine volumes per stay; see `derive.urine_series`."""
-        return self._table("urine", derive.urine_series, lambda: (self.raw["outputevents"],))
+        return self._stored("urine") or derive.urine_series(self.raw["outputevents"], self.definitions)
 
     @cached_property
     def baselines(self) -> DataFrame:
         """The baseline creatinine per stay; see `derive.creatinine_baselines`."""
-        return self._table("baselines", derive.creatinine_baselines, lambda: (self.creatinine, self.periods))
+        return self._stored("baselines") or derive.creatinine_baselines(self.creatinine, self.periods, self.definitions)
 
     @cached_property
     def labels(self) -> DataFrame:
         """The kidney-injury labels; see `labels.kidney_injury_labels`."""
-        return self._table(
-            "labels",
-            labels.kidney_injury_labels,
-            lambda: (self.creatinine, self.baselines, self.urine, self.weighed_stays),
+        return self._stored("labels") or labels.kidney_injury_labels(
+            self.creatinine, self.baselines, self.urine, self.weighed_stays, self.definitions
         )
 
     @cached_property
     def vitals(self) -> DataFrame:
         """The vital signs per stay; see `derive.vital_series`."""
-        return self._table("vitals", derive.vital_series, lambda: (self.chart_and_labs, self.periods))
+        return self._stored("vitals") or derive.vital_series(self.chart_and_labs, self.periods, self.definitions)
 
     @cached_property
     def comorbidities(self) -> DataFrame:
         """The comorbidity flags per patient; see `derive.comorbidity_flags`."""
-        return self._table("comorbidities", derive.comorbidity_flags, lambda: (self.raw["conditions"],))
+        return self._stored("comorbidities") or derive.comorbidity_flags(self.raw["conditions"], self.definitions)
 
     @cached_property
     def chart_and_labs(self) -> DataFrame:
@@ -163,12 +163,8 @@ class Layers:
             return self.counted_labels
         return labels.judged_readings(self.creatinine, self.urine, self.weighed_stays, self.definitions)
 
-    def _table(
-        self, table: str, derivation: Callable[..., DataFrame], inputs: Callable[[], tuple[DataFrame, ...]]
-    ) -> DataFrame:
-        if self._is_stored(table):
-            return self._store.read(SILVER_TABLES[table])
-        return derivation(*inputs(), self.definitions)
+    def _stored(self, table: str) -> DataFrame | None:
+        return self._store.read(SILVER_TABLES[table]) if self._is_stored(table) else None
 
     def _is_stored(self, table: str) -> bool:
         written = self._store.written_at(SILVER_TABLES[table]) if self._store else None

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardline.definitions import COMORBIDITIES, NARROW_COMORBIDITIES, STANDARD
+from wardline.definitions import COMORBIDITIES, NARROW_COMORBIDITIES
 from wardline.functions.cells import all_codes
 from wardline.functions.codes import family_flag, has_item
 from wardline.functions.columns import computed_once, is_filled
@@ -31,12 +31,13 @@ _STAY_RULES = {
 
 def item_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many readings each item id selects only because ids are matched as substrings."""
-    raw = RawTables(spark, data_dir)
-    vitals = tuple(STANDARD.vital_items.values())
+    layers = Layers.open(spark, data_dir)
+    raw, definitions = layers.raw, layers.definitions
+    vitals = tuple(definitions.vital_items.values())
     searched = {
-        "chartevents": STANDARD.weight_items + vitals,
-        "labevents": STANDARD.creatinine_items + vitals,
-        "outputevents": STANDARD.urine_items,
+        "chartevents": definitions.weight_items + vitals,
+        "labevents": definitions.creatinine_items + vitals,
+        "outputevents": definitions.urine_items,
     }
     return stack(_match_counts(source, raw[source], items) for source, items in searched.items())
 
@@ -101,7 +102,8 @@ def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "urine": (layers.raw["outputevents"].withColumn("subject", F.lit("")), definitions.urine_items),
         "vitals": (layers.chart_and_labs, definitions.vital_items.values()),
     }
-    fates = materialize(stack(_fates(table, rows, items) for table, (rows, items) in inputs.items()))
+    picked = [rows.where(has_item("code", items, definitions.whole_codes)) for rows, items in inputs.values()]
+    fates = materialize(stack(map(_fates, inputs, picked)))
     unplaced = fit_to_stays(fates.where("fate = 'by_time'"), layers.periods, definitions, how="left_anti")
     sizes = [
         rows.selectExpr(f"'{SILVER_TABLES[table]}' AS table_name", f"'{fate}' AS fate", "count(*) AS copies")
@@ -126,9 +128,9 @@ def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fates(table: str, readings: DataFrame, items: Collection[str]) -> DataFrame:
-    """The readings of some items, counted by `fate`. Only those to be placed by time keep patient and time."""
-    parsed = parse_readings(readings.where(has_item("code", items)), "patient_id", "stay_id", "charttime", "valuenum")
+def _fates(table: str, readings: DataFrame) -> DataFrame:
+    """A table's raw readings, counted by `fate`. Only those to be placed by time keep patient and time."""
+    parsed = parse_readings(readings, "patient_id", "stay_id", "charttime", "valuenum")
     fates = parsed.withColumn("fate", F.expr(f"IF(valuenum IS NULL, 'no_value', {_STAY_RULES[table]})")).selectExpr(
         f"'{SILVER_TABLES[table]}' AS table_name",
         "fate",

@@ -17,7 +17,7 @@ from wardline.operators.frames import literal_rows, stack
 from wardline.operators.joins import attach
 from wardline.operators.measures import total
 from wardline.operators.running import totals_as_of
-from wardline.plans.flatten import parse_encounters
+from wardline.plans.layers import Layers
 from wardline.sources.raw import RawTables
 from wardline.sources.scratch import materialize
 
@@ -138,7 +138,8 @@ def audit_periods(periods: DataFrame, lookback: timedelta = STANDARD.lookback) -
 
 def stay_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stays with unusable periods, and stays so close together that readings are assigned to both."""
-    return audit_periods(parse_encounters(RawTables(spark, data_dir)["encounters"]))
+    layers = Layers.open(spark, data_dir)
+    return audit_periods(layers.periods, layers.definitions.lookback)
 
 
 def persons(patients: DataFrame, encounters: DataFrame) -> DataFrame:

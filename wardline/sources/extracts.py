@@ -27,11 +27,16 @@ def read_extract(spark: SparkSession, path: str, **options: str | bool) -> DataF
     Values may hold line breaks, so one file is read by one task. Deliver a large extract as a folder of
     parts, or pass `multiLine=False` for one without line breaks, which lets Spark split it.
 
-    In a file with Windows line ends, Spark shortens those inside values to a line feed. Setting `lineSep` to
-    CR LF keeps them, but is safe only if every record ends so.
+    A record with too many or too few fields fails the read, as happens in a file with mixed line ends.
+    `mode="PERMISSIVE"` cuts or pads it instead.
     """
-    checks = CHECK_HEADERS if SharedPath(spark, path).is_folder() else {}
-    return spark.read.options(**{**CSV_READ_OPTIONS, **checks, **options}).csv(path)
+    reader = spark.read.options(**CSV_READ_OPTIONS, mode="FAILFAST")
+    if SharedPath(spark, path).is_folder():
+        reader = reader.options(**CHECK_HEADERS)
+    # Left to detect Windows line ends by itself, Spark would shorten those inside values too.
+    if any(line.value.endswith("\r") for line in spark.read.text(path, lineSep="\n").head(1)):
+        reader = reader.option("lineSep", "\r\n")
+    return reader.options(**options).csv(path)
 
 
 def write_extract(rows: DataFrame, path: str) -> None:

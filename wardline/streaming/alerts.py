@@ -34,9 +34,8 @@ class _TrailingAlerts(StreamJob):
     def __init__(
         self, spark: SparkSession, settings: StreamSettings, stays: DataFrame, definitions: Definitions = STANDARD
     ):
-        super().__init__(spark, settings)
+        super().__init__(spark, settings, definitions)
         self.stays = stays
-        self.definitions = definitions
         self._days = self.by_time("charttime")
         self._readings = BatchLog(spark, self.folder("readings"), self.reading_schema, self._days)
         self._alerts = RevisableTable(spark, self.folder("alerts"), self.alert_schema, self._days)

@@ -31,8 +31,7 @@ class DoseFollowUp(StreamJob):
     span = 48 * HOUR
 
     def __init__(self, spark: SparkSession, settings: StreamSettings, definitions: Definitions = STANDARD):
-        super().__init__(spark, settings)
-        self.definitions = definitions
+        super().__init__(spark, settings, definitions)
         self._days = self.by_time("start_time")
         self._doses = BatchLog(spark, self.folder("doses"), _DOSE, self._days)
         self._results = BatchLog(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.definitions import STANDARD, Definitions
 from wardline.functions.times import day_of, read_time
 from wardline.operators.ranks import first_per_key
 from wardline.plans.flatten import parse_readings
@@ -23,8 +24,8 @@ class ChartIngest(StreamJob):
 
     name = "chart_ingest"
 
-    def __init__(self, spark: SparkSession, settings: StreamSettings):
-        super().__init__(spark, settings)
+    def __init__(self, spark: SparkSession, settings: StreamSettings, definitions: Definitions = STANDARD):
+        super().__init__(spark, settings, definitions)
         schema = f"{SCHEMAS['chartevents']}, charttime timestamp_ntz, fingerprint binary"
         self._records = BatchLog(spark, self.folder("chartevents"), schema, self.by_time("charttime"))
 

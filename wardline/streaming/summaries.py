@@ -26,8 +26,7 @@ class VitalWindows(StreamJob):
     name = "vital_windows"
 
     def __init__(self, spark: SparkSession, settings: StreamSettings, definitions: Definitions = STANDARD):
-        super().__init__(spark, settings)
-        self.definitions = definitions
+        super().__init__(spark, settings, definitions)
         schema = (
             "stay_id string, vital_type string, window_start timestamp_ntz, readings bigint, sum_value double, "
             "min_value double, max_value double"
@@ -71,8 +70,7 @@ class MonitoringSessions(StreamJob):
     gap = 2 * HOUR
 
     def __init__(self, spark: SparkSession, settings: StreamSettings, definitions: Definitions = STANDARD):
-        super().__init__(spark, settings)
-        self.definitions = definitions
+        super().__init__(spark, settings, definitions)
         schema = "stay_id string, first_time timestamp_ntz, last_time timestamp_ntz, readings bigint"
         self._sessions = RevisableTable(spark, self.folder("sessions"), schema, self.by_time("last_time"))
 
@@ -107,9 +105,8 @@ class LatestVitals(StreamJob):
     def __init__(
         self, spark: SparkSession, settings: StreamSettings, stays: DataFrame, definitions: Definitions = STANDARD
     ):
-        super().__init__(spark, settings)
+        super().__init__(spark, settings, definitions)
         self.stays = stays
-        self.definitions = definitions
         schema = "stay_id string, vital_type string, charttime timestamp_ntz, valuenum double"
         self._board = RevisableTable(spark, self.folder("board"), schema, self.by_time("charttime"))
 
@@ -133,7 +130,7 @@ class ComorbidityFlags(StreamJob):
     name = "comorbidity_flags"
 
     def __init__(self, spark: SparkSession, settings: StreamSettings, definitions: Definitions = STANDARD):
-        super().__init__(spark, settings)
+        super().__init__(spark, settings, definitions)
         self._families = definitions.comorbidities
         schema = ", ".join(["patient_id string", "condition_rows bigint", *(f"{flag} int" for flag in self._families)])
         self._flags = RevisableTable(spark, self.folder("flags"), schema, ByHash("patient_id", settings.buckets))
