@@ -23,6 +23,16 @@ BIN_WIDTH = timedelta(days=2)
 BIN_CYCLE = 512
 
 
+def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which adaptive execution may split whichever partition it measures as too large.
+
+    Spark does not split a partition that a grouping before or after the join shares with it. Joining on the
+    keys' hash as well gives both sides an exchange that nothing else can rely on.
+    """
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, [*keys, "_hash"], how).drop("_hash")
+
+
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:

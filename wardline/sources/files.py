@@ -30,6 +30,10 @@ class SharedPath:
         """Whether there is a folder here."""
         return self.exists() and self._system.getFileStatus(self._path).isDirectory()
 
+    def qualified(self) -> str:
+        """The location with its file system, so that it names the same place on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def is_same(self, other: SharedPath) -> bool:
         """Whether both name one place, however they are spelled."""
         return self._system.makeQualified(self._path).equals(other._system.makeQualified(other._path))
@@ -51,22 +55,30 @@ class SharedPath:
             entries = [entry for entry in entries if self._system.exists(entry.suffix(f"/{holding}"))]
         return sorted(entry.getName() for entry in entries)
 
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create a small UTF-8 file, which must not exist yet."""
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file, which must not exist yet."""
+        self.write_bytes(text.encode())
+
 
 class TemporaryFolder(SharedPath):
     """A newly made folder of a random name, which is removed at the latest when the application ends."""

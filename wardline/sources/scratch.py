@@ -51,12 +51,17 @@ def materialize_all(frames: Sequence[DataFrame]) -> list[DataFrame]:
     return side_by_side(frames[0].sparkSession, materialize, frames) if frames else []
 
 
-def _parent_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder that the cluster names. Only a local session without one gets a folder of its own."""
     context = spark.sparkContext
-    if named := context.getLocalProperty(_SCOPE_PROPERTY) or spark.conf.get(CHECKPOINT_SETTING, None):
+    if named := spark.conf.get(CHECKPOINT_SETTING, None):
         return named
     if not context.getCheckpointDir():
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="wardline-"))
     return context.getCheckpointDir()
+
+
+def _parent_folder(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)
