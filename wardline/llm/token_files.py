@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.arrays import binaries, bounded_slices, byte_slices, lists, offsets_of, unlist
 from wardline.llm.byte_pairs import TextEncoder
-from wardline.llm.frames import HIGHEST_ID, row_key, utf8_bytes
+from wardline.llm.frames import HIGHEST_ID, utf8_bytes
 from wardline.llm.seekable import SeekableReader, SeekableWriter
 from wardline.llm.workers import BATCH_BYTES, prepare_workers
 from wardline.sources.files import SharedPath
@@ -59,10 +59,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             place = {"task": first["task"][:1], "number": pa.array([number], pa.int32())}
             yield pa.record_batch({**place, **_write_file(location, encoded, id_type, end_id)})
 
+    order = F.asc_nulls_last("doc_id"), "tie_break"
     ordered = (
-        docs.select(row_key().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), utf8_bytes().alias("text"))
-        .repartitionByRange("key.doc", "key.variant")
-        .sortWithinPartitions("key.doc", "key.variant")
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8_bytes().alias("text"))
+        .withColumn("tie_break", F.xxhash64("text"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
     )
     files = ordered.select(F.spark_partition_id().alias("task"), "doc_id", "text").mapInArrow(write, _WRITTEN)
     # This window has one row per file, not per document.
