@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.arrays import flatten, lists
 from wardline.llm.bits import BitVector
-from wardline.llm.frames import LOWEST_ID, listed, row_key, store, survivors, text_bytes, whole_text, winning_id
+from wardline.llm.frames import LOWEST_ID, id_in, listed, row_key, store, survivors, text_bytes, whole_text
 from wardline.llm.perfect_hash import PerfectHash
 from wardline.llm.workers import text_function
 from wardline.operators.joins import splittable_join
@@ -72,8 +72,7 @@ def find_exact_duplicates(
     Of spellings under one id, one is kept, the same in every run. Texts whose digests collide stay apart.
     """
     verdicts = _verdicts(docs, history, digest)
-    keep_id = winning_id(F.col("winner"), LOWEST_ID).alias("keep_id")
-    return verdicts.select("doc_id", keep_id, "group_size", "kept", "digest")
+    return verdicts.select("doc_id", id_in(F.col("winner")).alias("keep_id"), "group_size", "kept", "digest")
 
 
 def drop_exact_duplicates(docs: DataFrame, history: History | None = None) -> DataFrame:

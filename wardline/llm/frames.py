@@ -31,14 +31,18 @@ def utf8_bytes() -> Column:
 
 
 def row_key(null_as: int = HIGHEST_ID) -> Column:
-    """A struct (`doc`, `variant`) that sorts by id and tells different texts under one id, or under none, apart."""
+    """A struct (`doc`, `variant`) that sorts by id and tells different texts under one id, or under none, apart.
+
+    A null id sorts at the end that `null_as` names, and by its variant even beyond a row that has that very id.
+    """
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(null_as))
-    return F.struct(doc.alias("doc"), F.xxhash64(whole_text()).alias("variant"))
+    variant = F.shiftright(F.xxhash64(whole_text()), 2) + F.when(F.isnull("doc_id"), null_as // 2).otherwise(0)
+    return F.struct(doc.alias("doc"), variant.alias("variant"))
 
 
-def winning_id(winner: Column, null_as: int = HIGHEST_ID) -> Column:
-    """The id in a `row_key` that was chosen over the row's own; null if neither row has an id."""
-    return F.when(F.col("doc_id").isNotNull() | (winner["doc"] != null_as), winner["doc"])
+def id_in(key: Column) -> Column:
+    """The `doc_id` that a `row_key` was made from."""
+    return F.when(key["variant"].between(LOWEST_ID // 4, HIGHEST_ID // 4), key["doc"])
 
 
 def in_fold(fold: int, folds: int) -> Column:

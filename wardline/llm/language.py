@@ -45,8 +45,8 @@ class LanguageModel:
         words = ScriptWords(texts, self.script_table)
         path = best_paths(self._word_scores(words), words.offsets, penalty)
         text = row_numbers(np.diff(words.offsets))
-        letters = np.bincount(text * len(self.languages) + path, words.ends - words.starts, len(texts) * len(self.languages))
-        letters = letters.reshape(len(texts), -1)
+        letters = np.zeros((len(texts), len(self.languages)), np.int64)
+        np.add.at(letters.reshape(-1), text * len(self.languages) + path, words.ends - words.starts)
         names = pa.array([*self.languages, UNDETERMINED])
 
         heads = run_starts(text, path)
@@ -63,7 +63,7 @@ class LanguageModel:
         )
 
     def _word_scores(self, words: ScriptWords) -> np.ndarray:
-        distinct = sum(np.add.reduceat(self.weights.take(grams, axis=0), bounds[:-1]) for grams, bounds in words.grams())
+        distinct = sum(np.add.reduceat(self.weights.take(grams, 0), bounds[:-1]) for grams, bounds in words.grams())
         ruled_out = np.where(self.candidates, np.float32(0), np.float32(-np.inf))
         return distinct.take(words.numbers, axis=0) + ruled_out.take(words.scripts, axis=0)
 

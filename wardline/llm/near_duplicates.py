@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.classes import linked_classes
-from wardline.llm.frames import listed, row_key, store, survivors, text_bytes, utf8_bytes, winning_id
+from wardline.llm.frames import id_in, listed, row_key, store, survivors, text_bytes, utf8_bytes
 from wardline.llm.minhash import band_keys, shingle_bags, signatures
 from wardline.llm.workers import text_function
 from wardline.operators.joins import splittable_join
@@ -54,7 +54,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     null, empty and blank texts form one class. Repeated rows get the same verdict, and different texts under
     one id are judged separately.
     """
-    class_id = winning_id(F.col("leader")).alias("class_id")
+    class_id = id_in(F.col("leader")).alias("class_id")
     return _verdicts(docs, similarity).select("doc_id", class_id, "class_size", "kept")
 
 

@@ -195,8 +195,8 @@ class RepeatSearch:
             parts = arrays.bounded_slices(arrays.offsets_of(ends - starts), _BLOCK_BYTES)
             texts = [symbols.texts(starts[part], ends[part]).cast(pa.binary()) for part in parts]
             if texts:
-                moving = _located(passages, symbols.offsets, starts, ends).append_column("text", pa.concat_arrays(texts))
-                yield from _parcels(moving, routes[starts] % buckets)
+                moving = _located(passages, symbols.offsets, starts, ends)
+                yield from _parcels(moving.append_column("text", pa.concat_arrays(texts)), routes[starts] % buckets)
 
     def _receive_passages(self, parcels: Batches) -> Batches:
         # A bucket that comes out larger than planned is folded in, and only passages with a first occurrence stay.

@@ -133,7 +133,7 @@ def _require_lossless(model: sentencepiece_model_pb2.ModelProto) -> None:
         "no byte fallback": not trainer.byte_fallback,
         "normalisation": normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces,
         "spaces at the ends of pieces": trainer.treat_whitespace_as_suffix,
-        "user-defined or unused pieces": any(each.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for each in model.pieces),
+        "user-defined or unused pieces": {piece.type for piece in model.pieces} & {_Piece.USER_DEFINED, _Piece.UNUSED},
     }
     if found := [name for name, applies in obstacles.items() if applies]:
         raise ValueError(f"This vocabulary is not supported, as it has {' and '.join(found)}.")
