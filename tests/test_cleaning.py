@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tests.comparison import assert_rows
-from tests.records import CREATININE, URINE, WEIGHT, at, encounter, reading, stamp
+from tests.records import CREATININE, UREA, URINE, WEIGHT, at, encounter, reading, stamp
 from wardline.quality.cleaning import onsets_after_cleaning
 
 
@@ -27,6 +27,8 @@ def test_each_kind_of_dirt_changes_its_stay(spark, folder_of):
         "pounds": "lost",
         "litres": "lost",
         "negative": "lost",
+        "relabelled": "lost",
+        "misfiled": "lost",
     }
     again = stamp(at(50))
     labs = [
@@ -36,20 +38,23 @@ def test_each_kind_of_dirt_changes_its_stay(spark, folder_of):
         *(result("withdrawn", 5, 2.0), result("withdrawn", 5, 2.0, issued=again, status="entered-in-error")),
         *(result("other_item", 5, 2.0, f"1{CREATININE}"), result("other_item", 9, 2.0)),
         *(result("corrected", 5, 2.0), result("corrected", 5, 1.0, issued=again), result("corrected", 9, 2.0)),
+        *(result("relabelled", 5, 4.0), result("relabelled", 5, 4.0, UREA, issued=again)),
         reading(CREATININE, None, None, who=None),
     ]
-    weights = [reading(WEIGHT, at(0), 80, stay) for stay in ("resent", "masked", "litres", "negative")]
+    weights = [reading(WEIGHT, at(0), 80, stay, who=stay) for stay in ("resent", "masked", "litres", "negative")]
+    weights.append(reading(WEIGHT, at(0), 80, "misfiled", who="sound"))
     outputs = [
         *[reading(URINE, at(8), 200, "resent"), reading(URINE, at(8), 200, "masked")] * 2,
         reading(URINE, at(20), 10, "masked"),
         reading(URINE, at(8), 300, "pounds"),
         in_unit(reading(URINE, at(8), 0, "litres"), 0.6, "L"),
         reading(URINE, at(8), -600, "negative"),
+        reading(URINE, at(8), 10, "misfiled"),
         reading(URINE, None, 5, "nowhere"),
     ]
     folder = folder_of(
         encounters=[encounter(stay, stay, at(0), at(48)) for stay in expected],
-        chartevents=[*weights, in_unit(reading(WEIGHT, at(0), 0, "pounds"), 176, "lb")],
+        chartevents=[*weights, in_unit(reading(WEIGHT, at(0), 0, "pounds", who=None), 176, "lb")],
         labevents=labs,
         outputevents=outputs,
     )

@@ -9,17 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.operators.joins import attach
+from wardline.operators.expand import count_copies
+from wardline.operators.joins import splittable_join
 from wardline.operators.measures import total
+from wardline.operators.ranks import value_band
 from wardline.operators.running import running
 from wardline.sources.scratch import materialize
 
-# Scores are compared to this many steps. Units on one step are lined up by hash, in so many blocks.
-SCORE_STEPS = 10_000
-BLOCKS_PER_STEP = 64
+# Units with one and the same score are lined up by hash, in this many blocks.
+BLOCKS_PER_TIE = 1024
 PLACES_PER_BLOCK = 100_000
 
 
@@ -32,13 +33,10 @@ def nearest_untreated(
     if all did. A unit may be the partner of several.
 
     Args:
-        units: One row per unit, with a score from 0 to 1 and non-null strata. It is read twice.
+        units: One row per unit, with a finite score and non-null strata. It is read twice.
         treated: The distinct (unit, treatment) rows.
     """
-    one = F.lit(1)
-    step = F.floor(F.col(score) * SCORE_STEPS) * BLOCKS_PER_STEP + F.pmod(F.xxhash64(unit), F.lit(BLOCKS_PER_STEP))
-    line = materialize(running(units.withColumn("_one", one), strata, [unit], step, {"_place": total("_one")}))
-
+    line = materialize(_lined_up(units, unit, score, strata).withColumn("_one", F.lit(1)))
     group = [treatment, *strata]
     members = materialize(treated.join(line, unit))
     counted = running(members, group, ["_place"], F.expr(f"_place div {PLACES_PER_BLOCK}"), {"_count": total("_one")})
@@ -56,4 +54,14 @@ def nearest_untreated(
         )
     )
     partner = F.expr(f"IF(abs(_below.{score} - {score}) <= abs(_above.{score} - {score}), _below, _above) AS partner")
-    return attach(in_runs, neighbours, [*group, "_run"], spread_by=unit).select(treatment, *units.columns, partner)
+    return splittable_join(in_runs, neighbours, [*group, "_run"], "left").select(treatment, *units.columns, partner)
+
+
+def _lined_up(units: DataFrame, unit: str, score: str, strata: Sequence[str]) -> DataFrame:
+    """The units with their `_place` in the exact order of their stratum's scores. Bands only spread the sort."""
+    tie = [*strata, score, "_tie_block"]
+    blocked = units.withColumn("_tie_block", F.pmod(F.xxhash64(unit), F.lit(BLOCKS_PER_TIE)))
+    before = {"_before": total("copies")}
+    starts = running(count_copies(blocked, *tie), strata, tie[-2:], value_band(score), before, inclusive=False)
+    within = F.row_number().over(Window.partitionBy(*tie).orderBy(unit))
+    return blocked.join(starts, tie).select(*units.columns, (F.zeroifnull("_before") + within).alias("_place"))

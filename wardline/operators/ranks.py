@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from wardline.functions.columns import any_of
 from wardline.operators.expand import count_copies
 
-# Bands are about 0.1% wide. All finite doubles together fill fewer than 1.5 million.
+# Bands are about 0.1% wide, at any magnitude. All finite doubles together fill fewer than 3 million.
 BANDS_PER_LOG_UNIT = 1024
+# Below the logarithm of the smallest positive double.
+_LOWEST_LOG = -746
 
 
 def value_band(value: str) -> Column:
     """A band number that never falls as the value rises."""
-    return F.expr(f"floor(signum({value}) * log1p(abs({value})) * {BANDS_PER_LOG_UNIT})")
+    magnitude = f"coalesce(ln(abs({value})) - ({_LOWEST_LOG}), 0)"
+    return F.expr(f"floor(signum({value}) * {magnitude} * {BANDS_PER_LOG_UNIT})")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardline.definitions import PLAUSIBLE
 from wardline.functions.codes import has_item
 from wardline.functions.columns import is_filled
+from wardline.operators.joins import splittable_join
 from wardline.plans.derive import fit_to_stays
 from wardline.plans.flatten import parse_readings
 from wardline.plans.incremental import is_standing, latest_versions
@@ -35,19 +36,27 @@ def in_usual_unit(readings: DataFrame, kind: str) -> DataFrame:
 def cleaned_findings(layers: Layers) -> DataFrame:
     """The criteria judged on cleaned readings.
 
-    Items are matched by whole code, re-sent records count once, and a lab result counts in its latest version
-    unless that withdraws it. Other units are converted, and implausible values are left out.
+    Items are matched by whole code, and re-sent records count once. A lab result counts in its latest version,
+    unless that withdraws it or makes it another item. A weight is misfiled, and left out, if it names another
+    patient than its stay does. Other units are converted, and implausible values are left out.
     """
     raw, definitions = layers.raw, layers.definitions
 
     def read(table: str, items: Collection[str], *names: str) -> DataFrame:
         picked = raw[table].where(has_item("code", items, whole_codes=True))
-        return parse_readings(picked, "id", "charttime", "valuenum", "unit", *names)
+        return parse_readings(picked, "id", "stay_id", "charttime", "valuenum", "unit", *names).distinct()
 
-    weights = in_usual_unit(read("chartevents", definitions.weight_items, "stay_id").distinct(), "weight")
-    urine = in_usual_unit(read("outputevents", definitions.urine_items, "stay_id").distinct(), "urine")
-    versions = read("labevents", definitions.creatinine_items, "patient_id", "item_code", "status", "issued_at")
-    results = in_usual_unit(latest_versions(versions).where(is_standing()), "creatinine")
+    owners = layers.periods.selectExpr("stay_id", "patient_id AS owner")
+    filed = splittable_join(read("chartevents", definitions.weight_items, "patient_id"), owners, ["stay_id"])
+    weights = in_usual_unit(filed.where("(nullif(patient_id, '') != nullif(owner, '')) IS NOT TRUE"), "weight")
+    urine = in_usual_unit(read("outputevents", definitions.urine_items), "urine")
+
+    is_creatinine = has_item("code", definitions.creatinine_items, whole_codes=True)
+    labs = raw["labevents"]
+    rivals = splittable_join(labs, labs.where(is_creatinine).select("id").distinct(), ["id"], "left_semi")
+    fields = ("id", "code", "patient_id", "item_code", "charttime", "valuenum", "unit", "status", "issued_at")
+    current = latest_versions(parse_readings(rivals, *fields))
+    results = in_usual_unit(current.where(is_standing() & is_creatinine), "creatinine")
 
     mean_weights = weights.groupBy("stay_id").agg(F.avg("valuenum").alias("admission_weight"))
     return judged_readings(

@@ -11,7 +11,10 @@ from wardline.functions.columns import quoted
 from wardline.functions.times import month_of
 from wardline.operators.expand import count_copies
 from wardline.operators.frames import literal_rows, stack
+from wardline.operators.joins import splittable_join
+from wardline.operators.measures import total
 from wardline.operators.ranks import value_band
+from wardline.operators.running import running
 from wardline.plans.flatten import parse_conditions, parse_readings, stack_observations
 from wardline.plans.rules import with_family
 from wardline.session import side_by_side
@@ -98,21 +101,25 @@ def nested_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each item's values in one month depart from all its values, as after a change of assay.
 
-    An item's values are cut into tenths. `drift` is the share of the month's readings that would have to move
-    to another tenth to match the whole, from 0 to 1. It is high by chance in a month with few `readings`.
+    An item's exact values are cut into tenths by rank, equal values going to the tenth of their middle one.
+    `drift` is the share of the month's readings that would have to move to another tenth to match the whole,
+    from 0 to 1. It is high by chance in a month with few `readings`.
     """
     item = ["source", "item_code"]
     readings = parse_readings(stack_observations(RawTables(spark, data_dir)), *item, "charttime", "valuenum")
-    banded = readings.dropna().withColumns({"chart_month": month_of("charttime"), "band": value_band("valuenum")})
+    dated = readings.dropna().withColumn("chart_month", month_of("charttime"))
+    by_value = count_copies(dated, *item, "valuenum", "chart_month").groupBy(*item, "valuenum")
+    values = by_value.agg(F.sum("copies").alias("ties"), F.expr("collect_list(struct(chart_month, copies)) AS months"))
+    values = materialize(values)
+    ranked = running(values, item, ["valuenum"], value_band("valuenum"), {"reached": total("ties")})
 
     def rows_of(*group: str) -> Column:
         return F.sum("copies").over(Window.partitionBy(*item, *group))
 
-    lower_bands = Window.partitionBy(*item).orderBy("band").rangeBetween(Window.unboundedPreceding, -1)
     return (
-        count_copies(banded, *item, "chart_month", "band")
-        .withColumn("total", rows_of())
-        .withColumn("bin", F.floor(DRIFT_BINS * F.zeroifnull(F.sum("copies").over(lower_bands)) / F.col("total")))
+        splittable_join(ranked, values.groupBy(*item).agg(F.sum("ties").alias("total")), item)
+        .withColumn("bin", F.expr(f"{DRIFT_BINS} * (2 * reached - ties) div (2 * total)"))
+        .select(*item, "bin", "total", F.inline("months"))
         .groupBy(*item, "chart_month", "bin", "total")
         .agg(F.sum("copies").alias("copies"))
         .withColumn("excess", F.col("copies") / rows_of("chart_month") - rows_of("bin") / F.col("total"))

@@ -1,7 +1,7 @@
 -- uses: typed_readings
 WITH binned AS (
     SELECT source, item_code, date_trunc('month', charttime)::DATE AS chart_month, count(*) OVER item AS total,
-           10 * (rank() OVER (item ORDER BY floor(sign(valuenum) * ln(1 + abs(valuenum)) * 1024)) - 1) // total AS tenth
+           5 * (rank() OVER (item ORDER BY valuenum) - 1 + count(*) OVER (item ORDER BY valuenum)) // total AS tenth
     FROM typed_readings
     WHERE item_code IS NOT NULL AND charttime IS NOT NULL AND valuenum IS NOT NULL
     WINDOW item AS (PARTITION BY source, item_code)
