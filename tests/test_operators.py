@@ -95,7 +95,7 @@ def test_totals_as_of(spark):
         return sum(values) if values else None
 
     asking = spark.createDataFrame(probes, SERIES).withColumnRenamed("value", "tag")
-    result = totals_as_of(asking, spark.createDataFrame(events, SERIES), "key", "time", {"sum": total("value")}, "tag")
+    result = totals_as_of(asking, spark.createDataFrame(events, SERIES), "key", "time", {"sum": total("value")})
     assert_rows(result, [(key, time, tag, so_far(key, time)) for key, time, tag in probes])
 
 
@@ -182,7 +182,7 @@ def test_thin_gives_the_same_picks_however_far_keys_are_cut(spark, max_steps):
 
 def test_ranges_longer_than_a_chunk(spark):
     frame = spark.createDataFrame([(1, 2 * CHUNK_ROWS + 1), (5, 4), (None, 3)], "first int, last int")
-    numbers = number_range(frame, "number", "first", "last", spread=True).select("number")
+    numbers = number_range(frame, "number", "first", "last").select("number")
     assert_rows(numbers, [(number,) for number in range(1, 2 * CHUNK_ROWS + 2)])
 
 
@@ -232,9 +232,10 @@ def test_ridge_logistic_reaches_a_zero_gradient_despite_an_outlier_and_separatio
     assert design.T @ residual + fitted * [0, 1, 1] == pytest.approx([0, 0, 0], abs=1e-8)
 
 
-def test_nearest_untreated(spark):
+@pytest.mark.parametrize("score_of", [lambda n: n / 1000, lambda n: 0.5 + n * 1e-9, lambda n: n // 100 / 10])
+def test_nearest_untreated_among_sparse_dense_and_tied_scores(spark, score_of):
     pick = random.Random(15)
-    units = {f"u{number}": (number % 2, score / 1000) for number, score in enumerate(pick.sample(range(1001), 120))}
+    units = {f"u{number}": (number % 2, score_of(draw)) for number, draw in enumerate(pick.sample(range(1001), 120))}
     shares = {"rare": 0.1, "common": 0.8, "all": 1}
     treated = {(unit, drug) for unit in units for drug, share in shares.items() if pick.random() < share}
     rows = [(unit, *facts) for unit, facts in units.items()]

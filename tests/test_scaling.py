@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.records import at, encounter
+from wardline.features.vitals import hourly_vitals_grid
 from wardline.functions.times import DAY, HOUR, block_of
-from wardline.operators.expand import restore_copies
+from wardline.operators.expand import CHUNK_ROWS, copies_to_write, restore_copies
 from wardline.operators.joins import attach, interval_join
 from wardline.operators.measures import lowest, total
 from wardline.operators.neighbours import latest_within, next_within
@@ -75,6 +77,33 @@ def test_copies_that_salt_cannot_spread_are_split_by_adaptive_execution(hot, con
     assert "skew=true" in plan_of(summary)
 
 
+@pytest.mark.parametrize(("closes", "broadcast"), [("2150-01-03", True), ("9999-12-31", False)])
+def test_intervals_are_broadcast_only_if_they_are_small_once_listed_by_bin(spark, closes, broadcast):
+    bounds = "TIMESTAMP_NTZ '2150-01-01' AS opens", f"TIMESTAMP_NTZ '{closes}' AS closes"
+    intervals = materialize(spark.range(5000).selectExpr("id AS key", *bounds))
+    points = spark.range(10**9).selectExpr("id AS key", "TIMESTAMP_NTZ '2150-01-01' + id * INTERVAL 1 SECOND AS time")
+    assert ("Broadcast" in plan_of(interval_join(points, intervals, "key", "time", "opens", "closes"))) == broadcast
+
+
+def test_a_lookup_is_copied_only_for_keys_that_are_hot(hot):
+    even = hot.withColumn("key", F.expr("string(time)"))
+    assert "explode" in plan_of(attach(hot, periods(hot), ["key"], "time"))
+    assert "explode" not in plan_of(attach(even, periods(even), ["key"], "time"))
+
+
+@pytest.mark.parametrize("most", [4, 3 * CHUNK_ROWS])
+def test_copies_are_written_without_a_shuffle_unless_a_row_has_very_many(spark, most):
+    counted = spark.range(3).withColumn("copies", F.expr(f"IF(id = 0, {most}, id)"))
+    written = [(materialize(part).count(), "Exchange" in plan_of(part)) for part in copies_to_write(counted)]
+    assert written == ([(7, False)] if most == 4 else [(CHUNK_ROWS + 3, False), (2 * CHUNK_ROWS, True)])
+
+
+def test_the_grid_of_one_very_long_stay_is_unfolded_by_many_tasks(spark, folder_of):
+    folder = folder_of(encounters=[encounter("s1", "p1", at(0), at(10**6))])
+    per_task = dict(hourly_vitals_grid(spark, folder).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 10**6 + 1 and max(per_task.values()) < 0.27 * 10**6
+
+
 @pytest.mark.parametrize("table", SILVER_TABLES)
 def test_derived_tables_stay_in_the_jvm_and_pair_rows_only_by_key(spark, awkward_folder, configure, table):
     configure(autoBroadcastJoinThreshold=-1)

@@ -10,7 +10,7 @@ from wardline.functions.codes import family_flag
 from wardline.functions.columns import is_filled, is_true
 from wardline.functions.times import DAY
 from wardline.operators.frames import stack
-from wardline.operators.joins import attach, interval_join
+from wardline.operators.joins import interval_join, splittable_join
 from wardline.operators.measures import highest, total
 from wardline.operators.running import totals_as_of
 from wardline.plans.flatten import parse_conditions
@@ -36,7 +36,7 @@ FILTRATION_CATEGORIES = {"G1": 90, "G2": 60, "G3a": 45, "G3b": 30, "G4": 15, "G5
 def with_comorbidities(stays: DataFrame, comorbidities: DataFrame) -> DataFrame:
     """Add each stay's patient's flags, whenever diagnosed. They are 0 for a patient without a row."""
     flags = [name for name in comorbidities.columns if name != "patient_id"]
-    return attach(stays, comorbidities, ["patient_id"], spread_by="stay_id").fillna(0, subset=flags)
+    return splittable_join(stays, comorbidities, ["patient_id"], "left").fillna(0, subset=flags)
 
 
 def with_known_history(stays: DataFrame, conditions: DataFrame, definitions: Definitions = STANDARD) -> DataFrame:
@@ -53,7 +53,7 @@ def with_known_history(stays: DataFrame, conditions: DataFrame, definitions: Def
         )
     )
     history = {"known_conditions": total("known_conditions"), **{flag: highest(flag) for flag in families}}
-    known = totals_as_of(stays, diagnoses, "patient_id", "intime", history, spread_by="stay_id")
+    known = totals_as_of(stays, diagnoses, "patient_id", "intime", history)
     return known.fillna(0, subset=list(history))
 
 

@@ -1,8 +1,8 @@
 """A stay's course so far, as inputs for models. Nothing charted after the moment described is used.
 
 Time is counted in six-hour steps: step `n` ends `6n` hours after admission, and step 0 at admission. Readings
-are reduced to one row per stay and step before any window sees them, so a stay weighs as much as it is long,
-however densely it was charted.
+are reduced to one row per stay and step before any window sees them, and a window covers one block of steps. So
+neither a densely charted stay nor a very long one weighs on a single task.
 """
 
 from __future__ import annotations
@@ -17,13 +17,14 @@ from wardline.features.admission import all_measurements
 from wardline.functions.columns import any_of
 from wardline.functions.times import DAY, HOUR, interval, started_spans, whole_spans
 from wardline.operators.frames import stack
-from wardline.operators.joins import attach
+from wardline.operators.joins import splittable_join
 from wardline.plans.derive import unrepeated_vitals
 from wardline.plans.layers import Layers
 from wardline.sources.scratch import materialize
 
 STEP = 6 * HOUR
 HISTORY = 7 * DAY
+STEPS_PER_BLOCK = 4096
 
 _OPENING = f"intime - {interval(HISTORY)}"
 _STAY_HOURS = f"greatest(step, 1) * {STEP // HOUR}"
@@ -91,12 +92,18 @@ def with_course(moments: DataFrame, layers: Layers) -> DataFrame:
         for hours in _BEDSIDE_HOURS:
             amount, count = (_over_last(f"sum({kind}_{part})", hours * HOUR) for part in ("sum", "count"))
             course |= {f"{kind}_sum_{hours}h": amount, f"{kind}_mean_{hours}h": f"try_divide({amount}, {count})"}
-    described = steps.selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in course.items()))
-    return materialize(moments.join(described, keys, "left"))
+    # Steps near the end of a block are listed in the next one too, whose first steps look back on them.
+    own_block, next_block = (f"(step + {ahead}) div {STEPS_PER_BLOCK}" for ahead in (0, HISTORY // STEP))
+    described = (
+        steps.withColumn("_block", F.expr(f"explode(sequence({own_block}, {next_block}))"))
+        .selectExpr(*keys, "_block", *(f"{sql} AS {name}" for name, sql in course.items()))
+        .where(f"_block = {own_block}")
+    )
+    return materialize(moments.join(described.drop("_block"), keys, "left"))
 
 
 def _over_last(aggregate: str, span: timedelta) -> str:
-    return f"{aggregate} OVER (PARTITION BY stay_id ORDER BY step RANGE {span // STEP - 1} PRECEDING)"
+    return f"{aggregate} OVER (PARTITION BY stay_id, _block ORDER BY step RANGE {span // STEP - 1} PRECEDING)"
 
 
 def _plausible_by_step(layers: Layers, moments: DataFrame) -> DataFrame:
@@ -107,7 +114,7 @@ def _plausible_by_step(layers: Layers, moments: DataFrame) -> DataFrame:
     readings = all_measurements(vitals, layers.creatinine, layers.urine).where(any_of(bounds))
     stays = moments.groupBy("stay_id", "intime").agg(F.max("step").alias("last_step"))
     return (
-        attach(readings, stays, ["stay_id"], spread_by="charttime", how="inner")
+        splittable_join(readings, stays, ["stay_id"])
         .withColumn("step", started_spans(_OPENING, "charttime", STEP) - HISTORY // STEP)
         .where(f"charttime >= {_OPENING} AND step <= last_step")
     )

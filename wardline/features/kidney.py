@@ -28,7 +28,7 @@ def number_readings(series: DataFrame) -> DataFrame:
         measures={"earlier": total("copies"), "before": highest("reading")},
         inclusive=False,
     )
-    copies = number_range(placed, "copy", F.lit(1), "copies", spread=True)
+    copies = number_range(placed, "copy", F.lit(1), "copies")
     return copies.withColumn("previous", F.expr("IF(copy = 1, before, reading)")).select(
         "stay_id",
         F.expr("coalesce(earlier, 0) + copy AS reading_no"),

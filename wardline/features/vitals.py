@@ -11,7 +11,7 @@ from wardline.definitions import STANDARD, Definitions
 from wardline.functions.times import HOUR, MINUTE, elapsed, interval, shifted, whole_spans
 from wardline.operators.expand import number_range
 from wardline.operators.frames import stack
-from wardline.operators.joins import attach
+from wardline.operators.joins import splittable_join
 from wardline.operators.measures import highest, lowest, total
 from wardline.operators.neighbours import latest_within, next_within
 from wardline.operators.trailing import trailing
@@ -38,13 +38,13 @@ def resolve_single_stay(readings: DataFrame, periods: DataFrame, definitions: De
     named = vital_readings(readings.where("encounter IS NOT NULL"), definitions, "source", "id", "stay_id", "charttime")
     unassigned = materialize(vital_readings(readings.where("encounter IS NULL"), definitions, "source", "id", *moment))
     chosen = (
-        fit_to_stays(unassigned.select(*moment), periods, definitions)
+        fit_to_stays(unassigned.select(*moment).distinct(), periods, definitions)
         .groupBy(*moment)
         .agg(F.expr("min(struct(intime > charttime, abs(charttime - intime), fitting_stay)).fitting_stay AS stay_id"))
     )
     resolved = {
         "encounter": named.where("stay_id != ''"),
-        "time": attach(unassigned, chosen, moment, spread_by="id", how="inner"),
+        "time": splittable_join(unassigned, chosen, moment),
     }
     columns = ["source", "id", "stay_id", "charttime", "valuenum", "vital_type"]
     return stack(rows.select(*columns, F.lit(way).alias("resolved_by")) for way, rows in resolved.items())

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.joins import attach
+from wardline.operators.joins import splittable_join
 from wardline.sources.scratch import materialize
 
 
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     components = passes.pop() if passes else graph.toDF("node", "leader")
     for leaders in reversed(passes):
-        followed = attach(leaders, components.toDF("leader", "final"), ["leader"], spread_by="node")
+        followed = splittable_join(leaders, components.toDF("leader", "final"), ["leader"], "left")
         components = followed.select("node", F.coalesce("final", "leader"))
     return components.toDF("node", "component")
 
@@ -41,7 +41,7 @@ def _leaders(graph: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(graph: DataFrame, leaders: DataFrame) -> DataFrame:
-    half = attach(graph, leaders.toDF("a", "leader_a"), ["a"], spread_by="b")
-    both = attach(half, leaders.toDF("b", "leader_b"), ["b"], spread_by="a")
+    half = splittable_join(graph, leaders.toDF("a", "leader_a"), ["a"])
+    both = splittable_join(half, leaders.toDF("b", "leader_b"), ["b"])
     ends = F.least("leader_a", "leader_b").alias("a"), F.greatest("leader_a", "leader_b").alias("b")
     return both.select(*ends).where("a != b").distinct()

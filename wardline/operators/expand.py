@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import as_column
@@ -11,23 +13,15 @@ from wardline.functions.times import DAY, HOUR, block_of, block_start, day_of, e
 CHUNK_ROWS = 16_384
 
 
-def number_range(
-    rows: DataFrame, name: str, first: Column | str, last: Column | str, spread: bool = False
-) -> DataFrame:
+def number_range(rows: DataFrame, name: str, first: Column | str, last: Column | str) -> DataFrame:
     """Each row once per whole number from `first` to `last`, in the column `name`; none if `last` is smaller.
 
-    Ranges are unfolded in chunks, so none has to fit into one array. With `spread`, the chunks are shuffled
-    first, so that one huge range is unfolded by many tasks.
+    The first chunk of a range is unfolded where its row is, so ordinary rows are never shuffled. Further chunks
+    are, so that one huge range is unfolded by many tasks. `rows` is read twice: pass a scan, or the result of a
+    shuffle, which Spark reuses.
     """
-    chunks = (
-        rows.withColumns({"_first": as_column(first).cast("long"), "_last": as_column(last).cast("long")})
-        .where("_first <= _last")
-        .withColumn("_chunk", F.expr(f"explode(sequence(_first, _last, {CHUNK_ROWS}))"))
-    )
-    if spread:
-        chunks = chunks.repartition(*rows.columns, "_chunk")
-    numbers = F.expr(f"explode(sequence(_chunk, least(_chunk + {CHUNK_ROWS - 1}, _last)))")
-    return chunks.select(*rows.columns, numbers.alias(name))
+    opening, further = _chunked(rows, name, first, last)
+    return opening.union(further)
 
 
 def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
@@ -37,7 +31,20 @@ def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
 
 def restore_copies(rows: DataFrame) -> DataFrame:
     """Undo `count_copies`: each row as often as its column `copies` says."""
-    return number_range(rows, "_copy", F.lit(1), "copies", spread=True).drop("_copy", "copies")
+    return number_range(rows, "_copy", F.lit(1), "copies").drop("_copy", "copies")
+
+
+def copies_to_write(rows: DataFrame) -> Iterator[DataFrame]:
+    """`restore_copies` in parts that are written in turn, so that `rows` is usually computed only once.
+
+    Writing the first part shows whether any row has more than a chunk of copies. Only then is there a second.
+    """
+    largest = Observation()
+    opening, _ = _chunked(rows.observe(largest, F.max("copies").alias("copies")), "_copy", F.lit(1), "copies")
+    yield opening.drop("_copy", "copies")
+    if (largest.get["copies"] or 0) > CHUNK_ROWS:
+        _, further = _chunked(rows, "_copy", F.lit(1), "copies")
+        yield further.drop("_copy", "copies")
 
 
 def split_by_day(periods: DataFrame, start: str, end: str) -> DataFrame:
@@ -50,3 +57,17 @@ def split_by_day(periods: DataFrame, start: str, end: str) -> DataFrame:
     return days.withColumn("_midnight", block_start("_day", DAY)).select(
         *periods.columns, day_of("_midnight").alias("day"), hours.alias("hours")
     )
+
+
+def _chunked(rows: DataFrame, name: str, first: Column | str, last: Column | str) -> tuple[DataFrame, DataFrame]:
+    """The numbers of each range's first chunk, and those of its further chunks."""
+    bounds = {"_first": as_column(first).cast("long"), "_last": as_column(last).cast("long")}
+    ranges = rows.withColumns(bounds).where("_first <= _last")
+    further = (
+        ranges.where(f"_last - _first >= {CHUNK_ROWS}")
+        .withColumn("_first", F.expr(f"explode(sequence(_first + {CHUNK_ROWS}, _last, {CHUNK_ROWS}))"))
+        # With a stated number, Spark does not merge the partitions, which are tiny until they are unfolded.
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns, "_first")
+    )
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {CHUNK_ROWS - 1}, _last)))").alias(name)
+    return ranges.select(*rows.columns, numbers), further.select(*rows.columns, numbers)

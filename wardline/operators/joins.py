@@ -1,12 +1,8 @@
-"""Joins that spread a hot key over many tasks.
-
-A side is broadcast only if its size has been checked, by Spark or here. When the sides are shuffled, a salt
-or time bin is part of the key, so each side gets an exchange of its own and nothing downstream relies on the
-join's partitioning. Adaptive execution is then free to split whatever partition is still too large.
-"""
+"""Joins that spread a hot key over many tasks, and broadcast a side only at the size that it really has."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -16,7 +12,10 @@ from pyspark.sql import functions as F
 from wardline.functions.columns import as_column
 from wardline.functions.times import block_of
 
-SALTS = 8
+# Keys are counted in this many slots by their hash, which bounds what reaches the caller.
+KEY_SLOTS = 2**14
+MAX_SALTS = 256
+MIN_ROWS_PER_SALT = 10_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 BIN_WIDTH = timedelta(days=2)
 # Bin numbers wrap after this many, so an interval that ends in the year 9999 costs no more rows than this.
@@ -36,13 +35,21 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join rows to a lookup that has one or a few rows per key, with salt.
+    """Join rows to a lookup that has one or a few rows per key, with salt for the keys that are measured as hot.
+
+    A lookup that Spark will broadcast needs none. Otherwise the keys of `rows` are counted first, so prefer
+    `splittable_join` for rows that are costly to compute. Only the lookup rows of hot keys are copied.
 
     `spread_by` names a column of `rows` that varies within a key. The salt is its hash, so a task that is
     run again sends every row the same way.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
+    hot = {} if _estimated_bytes(lookup) <= _broadcast_limit(lookup) else _salts_by_slot(rows, slot)
+    if not hot:
+        return splittable_join(rows, lookup, keys, how)
+    salts = F.coalesce(F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[slot.cast("int")], F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -84,5 +91,33 @@ def interval_join(
     holds = F.expr(
         f"{key} = _key AND _bin % {BIN_CYCLE} = _listed_bin % {BIN_CYCLE} AND _start <= {time} AND {time} <= _end"
     )
-    joined = points.withColumn("_bin", block_of(time, bin_width)).join(listed, holds, how)
+    joined = points.withColumn("_bin", block_of(time, bin_width)).join(_sized_as_expanded(listed), holds, how)
     return joined.drop("_key", "_bin", "_listed_bin", "_start", "_end")
+
+
+def _salts_by_slot(rows: DataFrame, slot: Column) -> dict[int, int]:
+    """For each slot with more than a task's fair share of the rows, the number of such shares that it holds."""
+    counts = dict(rows.groupBy(slot).count().collect())
+    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    share = max(sum(counts.values()) / tasks, MIN_ROWS_PER_SALT)
+    return {number: math.ceil(count / share) for number, count in counts.items() if count > share}
+
+
+def _sized_as_expanded(expanded: DataFrame) -> DataFrame:
+    """Forbid the broadcast of exploded rows if they count too many, since Spark judges them by their source.
+
+    They are counted only if that source is small enough to be broadcast, with a margin for pruned columns.
+    """
+    limit = _broadcast_limit(expanded)
+    if _estimated_bytes(expanded) > len(expanded.columns) * limit:
+        return expanded
+    most_rows = limit // expanded._jdf.schema().defaultSize()
+    return expanded if expanded.count() <= most_rows else expanded.hint("merge")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.times import block_of
 from wardline.operators.frames import stack
-from wardline.operators.joins import attach
+from wardline.operators.joins import splittable_join
 from wardline.operators.measures import Measure
 from wardline.sources.scratch import materialize
 
@@ -60,14 +60,12 @@ def totals_as_of(
     key: str,
     time: str,
     measures: Mapping[str, Measure],
-    spread_by: str,
     block: timedelta = timedelta(days=7),
 ) -> DataFrame:
     """Add to each probe the measures over all events of its key up to and including its time.
 
     Both frames have the columns `key` and `time`. They are merged into one timeline, so the work grows with
-    their sum and not with their product. Measures are null without such events; a null key or time has
-    none. `spread_by` names a column that tells simultaneous probes apart.
+    their sum and not with their product. Measures are null without such events; a null key or time has none.
     """
     timeline = (
         stack([events, probes.select(key, time, F.lit(True).alias("_asked"))])
@@ -77,4 +75,4 @@ def totals_as_of(
     )
     accumulated = {name: replace(m, column=name) for name, m in measures.items()}
     answers = running(materialize(timeline), [key], [time], block_of(time, block), accumulated)
-    return attach(probes, answers.where("_asked").drop("_asked"), [key, time], spread_by)
+    return splittable_join(probes, answers.where("_asked").drop("_asked"), [key, time], "left")

@@ -15,7 +15,7 @@ from wardline.definitions import STANDARD, Definitions
 from wardline.functions.codes import family_flags, has_item, item_name
 from wardline.functions.columns import is_filled
 from wardline.operators.frames import stack
-from wardline.operators.joins import attach, interval_join
+from wardline.operators.joins import interval_join, splittable_join
 from wardline.plans.flatten import parse_conditions, parse_patients, parse_readings
 
 
@@ -62,7 +62,7 @@ def with_demographics(stays: DataFrame, patients: DataFrame) -> DataFrame:
 
     Age is a difference of calendar years, and so one too high before the birthday.
     """
-    known = attach(stays, parse_patients(patients), ["patient_id"], spread_by="stay_id")
+    known = splittable_join(stays, parse_patients(patients), ["patient_id"], "left")
     return known.selectExpr(*stays.columns, "gender", "bigint(year(intime) - year(birth_date)) AS age")
 
 
@@ -97,7 +97,7 @@ def creatinine_baselines(creatinine: DataFrame, periods: DataFrame, definitions:
     """Each stay's earliest creatinine around admission; the lowest, if several share that time."""
     admissions = periods.select("stay_id", "intime")
     return (
-        attach(creatinine, admissions, ["stay_id"], spread_by="charttime", how="inner")
+        splittable_join(creatinine, admissions, ["stay_id"])
         .where(may_be_baseline(definitions))
         .groupBy("stay_id")
         .agg(F.expr("min(struct(charttime, valuenum)).valuenum AS baseline_creatinine"))

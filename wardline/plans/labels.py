@@ -21,7 +21,7 @@ from wardline.functions.columns import as_column
 from wardline.functions.times import HOUR
 from wardline.operators.expand import count_copies, restore_copies
 from wardline.operators.frames import stack
-from wardline.operators.joins import attach
+from wardline.operators.joins import splittable_join
 from wardline.operators.measures import lowest, total
 from wardline.operators.trailing import trailing
 
@@ -99,7 +99,7 @@ def judge_urine(course: DataFrame, stays: DataFrame, definitions: Definitions =
     rate = urine_rate("span_volume", definitions.urine_span)
     low = (rounded(rate, definitions.decimals) < definitions.urine_threshold) & has_lasted(definitions.urine_span)
     judged = {"urine_rate": rate, "criteria_urine_output": F.when(F.isnotnull("span_volume"), low)}
-    return attach(course, stays, ["stay_id"], spread_by="charttime").withColumns(judged)
+    return splittable_join(course, stays, ["stay_id"], "left").withColumns(judged)
 
 
 def judged_readings(
@@ -132,16 +132,30 @@ def counted_labels(
     )
 
 
-def kidney_injury_labels(
+def distinct_labels(
     creatinine: DataFrame,
     baselines: DataFrame,
     urine: DataFrame,
     stays: DataFrame,
     definitions: Definitions = STANDARD,
 ) -> DataFrame:
-    """The label table. The baseline is shown beside each creatinine result, but no criterion uses it."""
+    """The rows of the label table, each once with its number of `copies`.
+
+    The baseline is shown beside each creatinine result, but no criterion uses it.
+    """
     context = stays.join(baselines, "stay_id", "left")
     labels = counted_labels(creatinine, urine, context, definitions).withColumn(
         "baseline_creatinine", F.expr("IF(current_scr IS NULL, NULL, baseline_creatinine)")
     )
-    return restore_copies(labels.select(*LABEL_COLUMNS, "copies"))
+    return labels.select(*LABEL_COLUMNS, "copies")
+
+
+def kidney_injury_labels(
+    creatinine: DataFrame,
+    baselines: DataFrame,
+    urine: DataFrame,
+    stays: DataFrame,
+    definitions: Definitions = STANDARD,
+) -> DataFrame:
+    """The label table: every row of `distinct_labels` as often as it has copies."""
+    return restore_copies(distinct_labels(creatinine, baselines, urine, stays, definitions))

@@ -14,7 +14,7 @@ from wardline.functions.times import MICROSECOND
 from wardline.operators.components import connected_components
 from wardline.operators.expand import count_copies
 from wardline.operators.frames import literal_rows, stack
-from wardline.operators.joins import attach
+from wardline.operators.joins import splittable_join
 from wardline.operators.measures import total
 from wardline.operators.running import totals_as_of
 from wardline.plans.layers import Layers
@@ -62,7 +62,7 @@ def reference_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
         "other_patient_rows": "sum(IF(own_patient != stay_patient, copies, 0))",
     }
     found = (
-        attach(references, targets, ["is_subject", "id"], spread_by="pair")
+        splittable_join(references, targets, ["is_subject", "id"], "left")
         .groupBy("table_name", "column_name")
         .agg(*(F.expr(count).alias(name) for name, count in counts.items()))
     )
@@ -95,7 +95,6 @@ def _counted_references(table: str, rows: DataFrame) -> DataFrame:
     return pairs.selectExpr(
         f"'{table}' AS table_name",
         f"explode(map({cells})) AS (column_name, id)",
-        "hash(own_patient, own_stay) AS pair",
         "own_patient",
         "copies",
     ).withColumn("is_subject", F.expr("column_name = 'subject'"))
@@ -125,7 +124,7 @@ def audit_periods(periods: DataFrame, lookback: timedelta = STANDARD.lookback) -
     ]
     probes = sound.select("stay_id", "patient_id", F.inline(F.array(*edges)))
     so_far = {"begun": total("begun"), "ended": total("ended")}
-    answered = totals_as_of(probes, events, "patient_id", "at", so_far, spread_by="stay_id")
+    answered = totals_as_of(probes, events, "patient_id", "at", so_far)
     others = (f"sum(IF(is_end, begun, -ended)) FILTER (WHERE margin = '{name}') - 1 AS {name}" for name in margins)
     counts = answered.groupBy("stay_id").agg(*map(F.expr, others))
     return audited.join(counts, "stay_id", "left").selectExpr(
@@ -149,7 +148,7 @@ def persons(patients: DataFrame, encounters: DataFrame) -> DataFrame:
     """
     records = patients.selectExpr("id AS patient_id")
     links = patients.select("id", F.explode(referenced_ids("link")).alias("patient_id"))
-    known_links = attach(links, records, ["patient_id"], spread_by="id", how="left_semi")
+    known_links = splittable_join(links, records, ["patient_id"], "left_semi")
     components = connected_components(known_links, "id", "patient_id").withColumnRenamed("node", "patient_id")
     stays = count_copies(encounters.select(referenced_id("subject").alias("patient_id")), "patient_id")
     members = materialize(
@@ -160,7 +159,7 @@ def persons(patients: DataFrame, encounters: DataFrame) -> DataFrame:
     totals = members.groupBy("component").agg(
         F.min("patient_id").alias("person_id"), F.count("*").alias("record_count"), F.sum("stays").alias("stay_count")
     )
-    described = attach(members, totals, ["component"], spread_by="patient_id")
+    described = splittable_join(members, totals, ["component"])
     return described.select("patient_id", "person_id", "record_count", "stay_count")
 
 

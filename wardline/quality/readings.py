@@ -9,7 +9,7 @@ from wardline.functions.cells import first_code, quantity_value, referenced_id
 from wardline.functions.columns import any_of, computed_once, is_filled
 from wardline.functions.times import DAY, MINUTE, elapsed, month_of, read_time
 from wardline.operators.expand import count_copies
-from wardline.operators.joins import attach
+from wardline.operators.joins import splittable_join
 from wardline.operators.ranks import values_at_ranks
 from wardline.plans.flatten import parse_readings, stack_observations
 from wardline.plans.rules import with_item_rule
@@ -75,7 +75,7 @@ def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     hashed = materialize(readings.dropna(subset=["item_code", "charttime"]).withColumn("hash", F.xxhash64(*instant)))
     shared = count_copies(hashed, "hash").where("copies > 1")
     return (
-        attach(hashed, shared, ["hash"], spread_by="id", how="left_semi")
+        splittable_join(hashed, shared, ["hash"], "left_semi")
         .groupBy(*instant)
         .agg(
             F.count("*").alias("row_count"),
