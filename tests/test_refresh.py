@@ -11,17 +11,20 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.comparison import assert_rows
-from tests.records import write_csv, write_extracts
+from tests.records import CREATININE, at, encounter, reading, write_csv, write_extracts, write_table
 from tests.test_silver import EXAMPLE
 from wardline.cli import main
 from wardline.definitions import NARROW_COMORBIDITIES, Definitions
-from wardline.plans.bronze import export_tables, ingest_extracts, with_zoned_times
+from wardline.plans.bronze import ExtractError, export_tables, ingest_extracts, with_zoned_times
 from wardline.plans.layers import SILVER_TABLES, Layers
 from wardline.plans.refresh import refresh
 from wardline.plans.rules import diagnosis_families
+from wardline.plans.silver import silver_kdigo_labels, silver_layer_build
 from wardline.sources.extracts import read_extract, write_extract
+from wardline.sources.files import SharedPath
 from wardline.sources.raw import RawTables
 from wardline.sources.store import MissingInputError, TableStore
+from wardline.studies.onset import aki_onset
 from wardline.studies.severity import kdigo_stages
 
 # Made-up cells that CSV readers are known to change.
@@ -88,8 +91,62 @@ def test_a_table_name_cannot_point_outside_its_folder(spark, tmp_path):
             TableStore(spark, str(tmp_path)).path(name)
 
 
-def test_refresh_goes_on_without_medications_and_stores_what_the_layers_derive(spark, tmp_path, folder_of):
-    report = refresh(spark, write_extracts(tmp_path / "in", EXAMPLE), str(tmp_path / "store"))
+def test_a_damaged_extract_leaves_the_last_good_table(spark, tmp_path):
+    """The damaged file is made up for the test."""
+    folders, store = (str(tmp_path / "in"), str(tmp_path / "store")), TableStore(spark, str(tmp_path / "store"))
+    write_csv(tmp_path / "in" / "patients.csv", [("id", "gender"), ("a", "F"), ("b", "M")])
+    ingest_extracts(spark, *folders)
+    write_csv(tmp_path / "in" / "patients.csv", [("id", "gender"), ("c", "F"), ("d",)])
+    with pytest.raises(ExtractError, match="patients.csv"):
+        ingest_extracts(spark, *folders)
+    assert_rows(store.read("bronze_patients"), [("a", "F"), ("b", "M")])
+
+    write_csv(tmp_path / "in" / "patients.csv", [("id", "gender")])
+    ingest_extracts(spark, *folders)
+    assert store.read("bronze_patients").isEmpty() and store.root.children() == ["bronze_patients"]
+
+
+def test_a_replacement_stopped_while_switching_over_loses_nothing(spark, tmp_path, monkeypatch):
+    def stop(*_: object) -> None:
+        raise InterruptedError
+
+    store = TableStore(spark, str(tmp_path))
+    store.replace("numbers", spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SharedPath, "move_to", stop)
+        store.replace("numbers", spark.range(2))
+    assert store.names() == ["numbers"] and store.read("numbers").count() == 2
+    assert store.replace("numbers", spark.range(3)).count() == 3 and store.root.children() == ["numbers"]
+
+
+@pytest.mark.parametrize("odd_cell", ["plain", "line\nbreak", 'looks,"whole"\n7,"too"', "lone\rreturn"])
+def test_a_large_file_is_split_only_if_no_value_holds_a_line_break(spark, tmp_path, configure, caplog, odd_cell):
+    configure(files_maxPartitionBytes=2000)
+    cells = [cell for cell in TRICKY_CELLS if cell.splitlines() == [cell]] * 40 + [odd_cell]
+    rows = [(str(number), cell) for number, cell in enumerate(cells)]
+    write_csv(tmp_path / "large.csv", [("id", "note"), *rows])
+    extract = read_extract(spark, str(tmp_path / "large.csv"))
+    assert_rows(extract, rows)
+    assert (extract.rdd.getNumPartitions() > 3) == (odd_cell == "plain") == ("one task" not in caplog.text)
+
+
+@pytest.mark.parametrize("part", ["labevents.parquet", "labevents.parquet/part.parquet"])
+def test_labels_are_derived_anew_when_a_plain_table_changes(spark, tmp_path, part):
+    results = [reading(CREATININE, at(0), 1.0), reading(CREATININE, at(48), 3.0)]
+    write_table(tmp_path / "encounters.parquet", "encounters", [encounter("s1", "p1", at(0), at(72))])
+    for table in ("chartevents", "outputevents"):
+        write_table(tmp_path / f"{table}.parquet", table, [])
+    write_table(tmp_path / part, "labevents", results[:1])
+    silver_kdigo_labels(spark, str(tmp_path), str(tmp_path))
+    assert all("silver_kdigo_labels" in path for path in Layers.open(spark, str(tmp_path)).labels.inputFiles())
+
+    write_table(tmp_path / part, "labevents", results)
+    assert_rows(aki_onset(spark, str(tmp_path)).select("onset_time"), [(at(48),)])
+
+
+@pytest.mark.parametrize("typed", [False, True])
+def test_refresh_goes_on_without_medications_and_stores_what_the_layers_derive(spark, tmp_path, folder_of, typed):
+    report = refresh(spark, write_extracts(tmp_path / "in", EXAMPLE), str(tmp_path / "store"), typed_times=typed)
     assert {row.table_name: row.row_count for row in report.where("layer = 'silver'").collect()} == dict(
         zip(SILVER_TABLES.values(), [3, 6, 6, 2, 11, 5, 3])
     )
@@ -146,6 +203,14 @@ def test_export_strips_zones_and_takes_only_raw_tables(spark, tmp_path):
     assert lines == [["id", "issued"], [" a ", "2150-03-01 15:00:00.000001"], ["", ""]]
 
 
+def test_typed_times_are_exported_in_utc_from_the_command_line(spark, tmp_path):
+    write_csv(tmp_path / "in" / "patients.csv", [("id", "deceasedDateTime"), ("007", "2150-03-01T23:00:00-05:00")])
+    assert main(["ingest", str(tmp_path / "in"), str(tmp_path / "store"), "--typed-times"]) == 0
+    assert main(["export", str(tmp_path / "store"), str(tmp_path / "export")]) == 0
+    exported = read_extract(spark, str(tmp_path / "export" / "bronze_patients"))
+    assert_rows(exported, [("007", "2150-03-02 04:00:00.000000")])
+
+
 def test_export_of_an_absent_store_writes_nothing(spark, tmp_path, caplog):
     assert export_tables(spark, str(tmp_path / "absent"), str(tmp_path / "export")).isEmpty()
     assert "nothing is exported" in caplog.text
@@ -169,7 +234,13 @@ def test_jobs_follow_the_definitions_by_which_their_store_was_built(spark, tmp_p
 
     assert main(["refresh", extracts, store, "--definitions", str(definitions)]) == 0
     assert kdigo_stages(spark, store).where("creatinine_stage > 0").isEmpty()
-    assert main(["derive", store]) == 0
+    assert main(["derive", store, "--narrow-comorbidities"]) == 0
+    silver_layer_build(spark, store, store)
+    kept = Definitions(spike_span=timedelta(hours=24), ratio_threshold=1.9, comorbidities=NARROW_COMORBIDITIES)
+    assert Layers.open(spark, store).definitions == kept
+
+    definitions.write_text("{}")
+    assert main(["derive", store, "--definitions", str(definitions)]) == 0
     assert kdigo_stages(spark, store).where("creatinine_stage > 0").count() == 2
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -13,6 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.frames import literal_rows
+from wardline.sources.store import TableStore
+
+logger = logging.getLogger(__name__)
 
 HOLD_OUT_FROM = datetime(2151, 7, 1)
 
@@ -39,6 +43,15 @@ def fit_regression(rows: DataFrame, terms: Mapping[str, str], target: Column, ex
     return _fit(rows, terms, target, estimator, prior=[{"level": 0.0, "label": expected, "weight": 1e-6}])
 
 
+def save_model(model: PipelineModel, store: TableStore, name: str) -> None:
+    """Store a fitted model beside a job's tables, and say where."""
+    model.write().overwrite().save(store.path(name))
+    if store.is_temporary:
+        logger.warning("The model %s lasts only until this application ends: name a destination.", store.path(name))
+    else:
+        logger.info("Stored the model %s.", store.path(name))
+
+
 def with_prediction(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the `prediction` of a fitted or loaded model."""
     return model.transform(rows).selectExpr(*rows.columns, "prediction")

@@ -19,7 +19,7 @@ from wardline.features.admission import with_known_history
 from wardline.features.course import BEDSIDE_TERMS, LAB_TERMS, PATIENT_TERMS, STEP, with_course
 from wardline.functions.columns import is_true
 from wardline.functions.times import DAY, HOUR, shifted, started_spans
-from wardline.models.fitting import HOLD_OUT_FROM, fit_classifier, is_held_out, with_risk
+from wardline.models.fitting import HOLD_OUT_FROM, fit_classifier, is_held_out, save_model, with_risk
 from wardline.operators.expand import number_range
 from wardline.operators.ranks import area_under_curve
 from wardline.plans.derive import with_demographics
@@ -115,7 +115,7 @@ class RiskTask:
         outputs = [
             evaluate,
             lambda: store.replace(f"{self.name}_calibration", calibration(scores, self.outcome)),
-            lambda: model.write().overwrite().save(store.path(f"{self.name}_fitted")),
+            lambda: save_model(model, store, f"{self.name}_fitted"),
         ]
         side_by_side(store.spark, lambda write: write(), outputs)
         return scores

@@ -3,26 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from wardline.functions.columns import quoted
-from wardline.functions.times import read_time, with_zone, without_zone
+from wardline.functions.times import day_of, read_time, with_zone, without_zone
 from wardline.operators.frames import literal_rows, stack
-from wardline.plans.table_measures import column_count, filled_cells, row_count, total_chars
+from wardline.plans.table_measures import MeasuringStore, column_count, filled_cells, row_count, total_chars
 from wardline.session import side_by_side
 from wardline.sources.extracts import read_extract, write_extract
 from wardline.sources.files import SharedPath
-from wardline.sources.raw import BRONZE_PREFIX, RAW_TABLES
+from wardline.sources.raw import BRONZE_PREFIX, RAW_TABLES, TIME_COLUMNS
 from wardline.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_MANIFEST = {BRONZE_PREFIX + table: f"{table}.csv" for table in RAW_TABLES}
-TIME_COLUMNS = ("effectivedatetime", "issued", "recordeddate", "deceaseddatetime")
 
 _INGEST_REPORT = (
     "table_name string, status string, row_count bigint, column_count int, filled_cells bigint, total_chars bigint"
@@ -33,16 +33,22 @@ _EXPORT_REPORT = (
 )
 
 
+class ExtractError(RuntimeError):
+    """An extract could not be loaded."""
+
+
 def load_extracts(
     extract_dir: str,
     store: TableStore,
     manifest: Mapping[str, str] = DEFAULT_MANIFEST,
     csv_options: Mapping[str, str] | None = None,
+    typed_times: bool = False,
 ) -> dict[str, DataFrame]:
     """Create or fully replace one table per manifest entry, and return those that were loaded.
 
     The manifest maps table names to files or folders of parts in `extract_dir`. Every row and column is kept
-    as text; only empty text becomes null. A missing extract is skipped with a warning, which leaves an older
+    as text; only empty text becomes null. With `typed_times`, the `TIME_COLUMNS` are stored as instants instead.
+    A missing extract is skipped with a warning, and a damaged one raises `ExtractError`. Both leave an older
     table of that name in place.
     """
 
@@ -51,7 +57,11 @@ def load_extracts(
         if not extract.exists():
             logger.warning("%s is missing, so %s stays as it is.", extract, table)
             return None
-        return store.replace(table, read_extract(store.spark, str(extract), **(csv_options or {})))
+        try:
+            rows = read_extract(store.spark, str(extract), **(csv_options or {}))
+            return store.replace(table, with_zoned_times(rows) if typed_times else rows)
+        except Py4JJavaError as error:
+            raise ExtractError(f"{extract} could not be loaded, so {table} stays as it is.") from error
 
     outcomes = zip(manifest, side_by_side(store.spark, load, manifest))
     return {table: rows for table, rows in outcomes if rows is not None}
@@ -63,22 +73,15 @@ def ingest_extracts(
     destination: str,
     manifest: Mapping[str, str] = DEFAULT_MANIFEST,
     csv_options: Mapping[str, str] | None = None,
+    typed_times: bool = False,
 ) -> DataFrame:
     """Load the extracts, and report each entry as 'loaded', with the size of the stored table, or 'missing'."""
-    loaded = load_extracts(extract_dir, TableStore(spark, destination), manifest, csv_options)
-    missing = [{"table_name": table, "status": "missing"} for table in manifest if table not in loaded]
-    measured = [
-        rows.agg(
-            F.lit(table).alias("table_name"),
-            F.lit("loaded").alias("status"),
-            row_count(),
-            column_count(rows),
-            filled_cells(rows),
-            total_chars(rows),
-        )
-        for table, rows in loaded.items()
-    ]
-    return stack([literal_rows(spark, missing, _INGEST_REPORT), *measured])
+    store = MeasuringStore(spark, destination, filled_cells, total_chars)
+    loaded = load_extracts(extract_dir, store, manifest, csv_options, typed_times)
+    report = {table: {"table_name": table, "status": "missing"} for table in manifest}
+    for table, rows in loaded.items():
+        report[table].update(store.measures(table), status="loaded", column_count=len(rows.columns))
+    return literal_rows(spark, report.values(), _INGEST_REPORT)
 
 
 def with_zoned_times(raw: DataFrame) -> DataFrame:
@@ -105,6 +108,26 @@ def export_tables(spark: SparkSession, store_dir: str, export_dir: str, prefix:
     return stack([literal_rows(spark, [], _EXPORT_REPORT), *measured])
 
 
+def exported_days(spark: SparkSession, export_dir: str, tables: Iterable[str]) -> DataFrame:
+    """Read an export back, and give the rows, first time and last time of each day in each of its `TIME_COLUMNS`."""
+
+    def times_of(table: str) -> DataFrame:
+        written = read_extract(spark, TableStore(spark, export_dir).path(table))
+        cells = [
+            F.struct(F.lit(name.lower()).alias("column_name"), read_time(name).alias("time"))
+            for name in written.columns
+            if name.lower() in TIME_COLUMNS
+        ]
+        typed = F.array(*cells).cast("array<struct<column_name: string, time: timestamp_ntz>>")
+        return written.select(F.lit(table).alias("table_name"), F.inline(typed))
+
+    return (
+        stack(side_by_side(spark, times_of, tables))
+        .groupBy("table_name", "column_name", day_of("time").alias("export_day"))
+        .agg(row_count(), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+    )
+
+
 def _export(table: str, rows: DataFrame, path: str) -> DataFrame:
     zoned = [field.name for field in rows.schema if isinstance(field.dataType, TimestampType)]
     write_extract(rows.withColumns({name: without_zone(quoted(name)) for name in zoned}), path)

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.definitions import STANDARD, Definitions
+from wardline.operators.expand import copies_to_write
 from wardline.operators.frames import literal_rows
 from wardline.operators.joins import attach
 from wardline.plans import derive, labels
 from wardline.plans.flatten import parse_encounters, stack_observations
-from wardline.sources.raw import BRONZE_PREFIX, RawTables
+from wardline.sources.raw import RAW_TABLES, RawTables
 from wardline.sources.scratch import materialize_all
 from wardline.sources.store import TableStore
 
@@ -30,11 +31,12 @@ SILVER_TABLES = {
 DEFINITIONS_TABLE = "definitions"
 
 
-def stored_definitions(store: TableStore) -> Definitions:
-    """The definitions by which a store's tables are derived: the standard ones unless it records others."""
-    if store.written_at(DEFINITIONS_TABLE) is None:
-        return STANDARD
-    return Definitions.from_json(store.read(DEFINITIONS_TABLE).first().json)
+def stored_definitions(*stores: TableStore) -> Definitions:
+    """The definitions of the first store that records some, or else the standard ones."""
+    for store in stores:
+        if store.written_at(DEFINITIONS_TABLE) is not None:
+            return Definitions.from_json(store.read(DEFINITIONS_TABLE).first().json)
+    return STANDARD
 
 
 def store_definitions(store: TableStore, definitions: Definitions) -> None:
@@ -84,6 +86,13 @@ class Layers:
         narrowed.urine = attach(narrowed.urine, ids, ["stay_id"], spread_by="charttime", how="left_semi")
         return narrowed
 
+    def parts_to_write(self, table: str) -> Iterable[DataFrame]:
+        """One of the `SILVER_TABLES` as frames that are written in turn; see `expand.copies_to_write`."""
+        if table != "labels":
+            return [getattr(self, table)]
+        inputs = self.creatinine, self.baselines, self.urine, self.weighed_stays
+        return copies_to_write(labels.distinct_labels(*inputs, self.definitions))
+
     @cached_property
     def periods(self) -> DataFrame:
         """Every stay's patient, period and care unit. Unlike `stays`, it needs no scan of the chart."""
@@ -172,5 +181,6 @@ class Layers:
 
     @cached_property
     def _last_change(self) -> int:
-        inputs = [*self._store.names(BRONZE_PREFIX), DEFINITIONS_TABLE]
-        return max(self._store.written_at(table) or 0 for table in inputs)
+        raw = RawTables(self._store.spark, str(self._store.root))
+        changes = [self._store.written_at(DEFINITIONS_TABLE), *map(raw.changed_at, RAW_TABLES)]
+        return max(change or 0 for change in changes)

@@ -6,14 +6,13 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from wardline.definitions import STANDARD, Definitions
-from wardline.operators.frames import literal_rows, stack
+from wardline.definitions import Definitions
+from wardline.operators.frames import literal_rows
 from wardline.plans.bronze import DEFAULT_MANIFEST, load_extracts
 from wardline.plans.silver import build_layer
-from wardline.plans.table_measures import filled_cells, row_count
+from wardline.plans.table_measures import MeasuringStore, filled_cells
 from wardline.sources.raw import RawTables
 
 logger = logging.getLogger(__name__)
@@ -27,42 +26,41 @@ def refresh(
     destination: str,
     manifest: Mapping[str, str] = DEFAULT_MANIFEST,
     csv_options: Mapping[str, str] | None = None,
-    definitions: Definitions = STANDARD,
+    definitions: Definitions | None = None,
     on_stored: Callable[[str], None] | None = None,
+    typed_times: bool = False,
+    constraints: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Load the extracts into `destination` and rebuild the derived tables from what is stored there.
 
-    Every table is replaced as a whole, so a run that was stopped is simply started again. If an extract is
-    missing, its older table stays in use and is reported as 'kept' instead of 'rebuilt'. If there is none,
-    the run fails before deriving anything, except for medications, which no derived table reads.
+    Every table is replaced as a whole or not at all, so a run that failed or was stopped is simply started again.
+    If an extract is missing, its older table stays in use and is reported as 'kept' instead of 'rebuilt'. If there
+    is none, the run fails before deriving anything, except for medications, which no derived table reads.
 
     Args:
         manifest: The file or folder in `extract_dir` of each raw table.
         csv_options: Overrides for Spark's CSV reader.
+        definitions: New definitions for the store. By default it keeps those that it has.
         on_stored: Told the name of each derived table once it is complete.
+        typed_times: Store the plain time columns of the raw tables as instants, which an export writes in UTC.
+        constraints: By name of a derived table, a condition that all its rows must meet for it to be replaced.
 
     Returns:
         One row per stored table, with its rows and filled cells at the end of this run.
     """
     started = time.monotonic()
-    raw = RawTables(spark, destination)
-    loaded = load_extracts(extract_dir, raw.store, manifest, csv_options)
-    kept = {table: raw.store.read(table) for table in raw.store.names() if table in manifest and table not in loaded}
-    derived = build_layer(raw, raw.store, definitions, on_stored)
+    store = MeasuringStore(spark, destination, filled_cells)
+    loaded = load_extracts(extract_dir, store, manifest, csv_options, typed_times)
+    kept = [table for table in store.names() if table in manifest and table not in loaded]
+    derived = build_layer(RawTables(spark, destination), store, definitions, on_stored, constraints)
 
     groups = (("bronze", "rebuilt", loaded), ("bronze", "kept", kept), ("silver", "rebuilt", derived))
-    report = stack(
-        rows.agg(
-            F.lit(table).alias("table_name"),
-            F.lit(layer).alias("layer"),
-            F.lit(status).alias("status"),
-            row_count(),
-            filled_cells(rows),
-        )
+    report = [
+        {"table_name": table, "layer": layer, "status": status, **store.measures(table)}
         for layer, status, tables in groups
-        for table, rows in tables.items()
-    ).collect()
+        for table in tables
+    ]
     for line in report:
-        logger.info("%s: %d rows, %s.", line.table_name, line.row_count, line.status)
+        logger.info("%(table_name)s: %(row_count)d rows, %(status)s.", line)
     logger.info("The refresh took %.1f seconds.", time.monotonic() - started)
-    return literal_rows(spark, (line.asDict() for line in report), _REPORT)
+    return literal_rows(spark, report, _REPORT)

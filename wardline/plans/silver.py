@@ -7,12 +7,12 @@ destination the table goes to scratch space.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.definitions import STANDARD, Definitions
+from wardline.definitions import Definitions
 from wardline.operators.frames import stack
 from wardline.plans.layers import SILVER_TABLES, Layers, store_definitions, stored_definitions
 from wardline.plans.table_measures import filled_cells, row_count
@@ -64,38 +64,50 @@ def check_raw_tables(raw: RawTables) -> None:
 def build_layer(
     raw: RawTables,
     store: TableStore,
-    definitions: Definitions = STANDARD,
+    definitions: Definitions | None = None,
     on_stored: Callable[[str], None] | None = None,
+    constraints: Mapping[str, Column] | None = None,
 ) -> dict[str, DataFrame]:
     """Derive and store all seven tables, later ones from the stored earlier ones, and return them by name.
 
+    Without `definitions`, those recorded with the raw tables or in the store stay in force.
     `on_stored` is told the name of each table as soon as it is complete. If it raises, no further step runs.
+    A row that does not meet its table's entry in `constraints` fails the run, and the older table stays.
     """
     check_raw_tables(raw)
+    definitions = definitions or stored_definitions(raw.store, store)
     store_definitions(store, definitions)
     layers = Layers(raw, definitions)
 
-    def write(planned: tuple[str, DataFrame]) -> None:
-        table, rows = planned
-        setattr(layers, table, store.replace(SILVER_TABLES[table], rows))
+    def write(planned: tuple[str, Iterable[DataFrame]]) -> None:
+        table, parts = planned
+        if (constraint := (constraints or {}).get(SILVER_TABLES[table])) is not None:
+            parts = (_constrained(rows, constraint, SILVER_TABLES[table]) for rows in parts)
+        setattr(layers, table, store.replace_in_parts(SILVER_TABLES[table], parts))
         logger.info("Stored %s.", SILVER_TABLES[table])
         if on_stored:
             on_stored(SILVER_TABLES[table])
 
     for step in BUILD_STEPS:
-        side_by_side(store.spark, write, [(table, getattr(layers, table)) for table in step])
+        side_by_side(store.spark, write, [(table, layers.parts_to_write(table)) for table in step])
         layers.periods = layers.weighed_stays = layers.stays
     return {name: getattr(layers, table) for table, name in SILVER_TABLES.items()}
 
 
 def silver_layer_build(
-    spark: SparkSession, data_dir: str, destination: str | None = None, definitions: Definitions = STANDARD
+    spark: SparkSession, data_dir: str, destination: str | None = None, definitions: Definitions | None = None
 ) -> DataFrame:
     """Rebuild all seven derived tables from the raw ones, and report rows, keys, cells and a check sum of each."""
     tables = build_layer(RawTables(spark, data_dir), TableStore(spark, destination), definitions)
     return stack(_measure(name, table) for name, table in tables.items())
 
 
+def _constrained(rows: DataFrame, constraint: Column, name: str) -> DataFrame:
+    """The check is part of a column, since Spark would push a filter down to rows that the table never gets."""
+    key, failure = rows.columns[0], F.raise_error(f"A row of {name} breaks its constraint.")
+    return rows.withColumn(key, F.when(constraint, F.col(key)).otherwise(failure))
+
+
 def _measure(name: str, table: DataFrame) -> DataFrame:
     key, *others = table.columns
     value = _CHECK_VALUES.get(name, " + ".join(others))
@@ -111,8 +123,8 @@ def _measure(name: str, table: DataFrame) -> DataFrame:
 def _store_table(spark: SparkSession, data_dir: str, destination: str | None, table: str, *reused: str) -> DataFrame:
     raw, store = RawTables(spark, data_dir), TableStore(spark, destination)
     with scratch_scope(spark):
-        layers = Layers(raw, stored_definitions(raw.store)).hold(*reused)
-        return store.replace(SILVER_TABLES[table], getattr(layers, table))
+        layers = Layers(raw, stored_definitions(raw.store, store)).hold(*reused)
+        return store.replace_in_parts(SILVER_TABLES[table], layers.parts_to_write(table))
 
 
 def silver_stays(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

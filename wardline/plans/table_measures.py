@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import quoted
+from wardline.sources.store import TableStore
 
 
 def row_count() -> Column:
@@ -27,3 +31,34 @@ def total_chars(table: DataFrame) -> Column:
     """The number of Unicode code points in all cells."""
     lengths = (f"coalesce(sum(length(string({quoted(name)}))), 0)" for name in table.columns)
     return F.expr(" + ".join(lengths)).alias("total_chars")
+
+
+class MeasuringStore(TableStore):
+    """A store that counts the rows and further sums of each table while writing it, to save a second scan."""
+
+    def __init__(self, spark: SparkSession, root: str, *sums: Callable[[DataFrame], Column]):
+        super().__init__(spark, root)
+        self._sums, self._written = sums, {}
+
+    def replace_in_parts(self, table: str, parts: Iterable[DataFrame]) -> DataFrame:
+        observations = []
+
+        def observed(rows: DataFrame) -> DataFrame:
+            observations.append(Observation())
+            return rows.observe(observations[-1], *self._aggregates(rows))
+
+        stored = super().replace_in_parts(table, map(observed, parts))
+        self._written[table] = Counter()
+        for observation in observations:
+            self._written[table].update(observation.get)
+        return stored
+
+    def measures(self, table: str) -> dict[str, int]:
+        """`row_count` and the further sums of a table. It is read only if it was not written through this object."""
+        if table in self._written:
+            return dict(self._written[table])
+        rows = self.read(table)
+        return rows.agg(*self._aggregates(rows)).first().asDict()
+
+    def _aggregates(self, rows: DataFrame) -> list[Column]:
+        return [row_count(), *(total(rows) for total in self._sums)]

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.sources.files import SharedPath
 
+logger = logging.getLogger(__name__)
+
 # Spark's defaults would treat backslashes as escapes and trim what is written.
 CSV_DIALECT = {
     "header": True,
@@ -16,6 +21,11 @@ CSV_DIALECT = {
 CSV_READ_OPTIONS = {**CSV_DIALECT, "multiLine": True}
 # A part whose header differs from the expected one fails the read instead of filling the wrong columns.
 CHECK_HEADERS = {"enforceSchema": False}
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Reader options that change what a line or a quoted value is.
+_LINE_OPTIONS = frozenset({"multiline", "linesep", "quote", "escape", "encoding", "charset"})
+# Checking a file's lines pays if Spark would then cut it into more splits than this.
+_LEAST_SPLITS = 2
 
 
 def read_extract(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
@@ -24,17 +34,19 @@ def read_extract(spark: SparkSession, path: str, **options: str | bool) -> DataF
     All columns are text, because inference would turn the id 007 into 7. `options` override Spark's CSV
     reader options, for instance `sep=";"` or `inferSchema=True`.
 
-    Values may hold line breaks, so one file is read by one task. Deliver a large extract as a folder of
-    parts, or pass `multiLine=False` for one without line breaks, which lets Spark split it.
+    Values may hold line breaks, and a file that has some must be read by one task. So where a file is large
+    enough to be split, a first pass over its lines checks in parallel that each is a whole record. Passing
+    `multiLine` skips that pass.
 
-    A record with too many or too few fields fails the read, as happens in a file with mixed line ends.
-    `mode="PERMISSIVE"` cuts or pads it instead.
+    A record with too many or too few fields fails the read. `mode="PERMISSIVE"` cuts or pads it instead.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS, mode="FAILFAST")
-    if SharedPath(spark, path).is_folder():
+    source, reader = SharedPath(spark, path), spark.read.options(**CSV_READ_OPTIONS, mode="FAILFAST")
+    if source.is_folder():
         reader = reader.options(**CHECK_HEADERS)
+    if _should_split(source, {name.lower(): value for name, value in options.items()}):
+        reader = reader.option("multiLine", False)
     # Left to detect Windows line ends by itself, Spark would shorten those inside values too.
-    if any(line.value.endswith("\r") for line in spark.read.text(path, lineSep="\n").head(1)):
+    elif any(line.value.endswith("\r") for line in spark.read.text(path, lineSep="\n").head(1)):
         reader = reader.option("lineSep", "\r\n")
     return reader.options(**options).csv(path)
 
@@ -42,4 +54,22 @@ def read_extract(spark: SparkSession, path: str, **options: str | bool) -> DataF
 def write_extract(rows: DataFrame, path: str) -> None:
     """Write rows as a folder of CSV parts that `read_extract` reads back, replacing an earlier one."""
     writer = rows.write.mode("overwrite").options(**CSV_DIALECT)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    writer.options(timestampNTZFormat=_TIME_FORMAT, timestampFormat=f"{_TIME_FORMAT}XXX", timeZone="UTC").csv(path)
+
+
+def _should_split(source: SharedPath, options: dict[str, str | bool]) -> bool:
+    """Whether some file is worth several tasks, and every line is certain to be one record."""
+    separator = str(options.get("sep", options.get("delimiter", ",")))
+    if len(separator) != 1 or not _LINE_OPTIONS.isdisjoint(options):
+        return False
+    lines = source.spark.read.text(str(source))
+    if source.largest_file() * lines.rdd.getNumPartitions() <= _LEAST_SPLITS * source.size():
+        return False
+    boundary = rf"\x{{{ord(separator):x}}}"
+    unquoted = F.regexp_replace("value", rf'"(?<![^{boundary}]")[^"]*+(?:""[^"]*+)*+"(?![^{boundary}])', "")
+    # Spark's reader of single lines would also skip a record that consists of white space.
+    doubtful = F.col("value").contains('"') & unquoted.contains('"') | F.col("value").rlike(r"\A[\x00-\x20]++\z")
+    if lines.where(doubtful).isEmpty():
+        return True
+    logger.warning("%s seems to hold line breaks in values, so each of its files is read by one task.", source)
+    return False

@@ -42,6 +42,17 @@ class SharedPath:
         """When it was last written, in milliseconds; None if it does not exist."""
         return self._system.getFileStatus(self._path).getModificationTime() if self.exists() else None
 
+    def last_change(self) -> int | None:
+        """When the file, or the folder or any file below it, was last written; None if it does not exist."""
+        if not self.is_folder():
+            return self.modified_at()
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location)
+        return max(self.modified_at(), files.selectExpr("max(unix_millis(modificationTime))").first()[0] or 0)
+
+    def largest_file(self) -> int:
+        """The bytes of the file, or of the largest file in the folder."""
+        return max((status.getLen() for status in self._system.listStatus(self._path)), default=0)
+
     def size(self) -> int:
         """The bytes of the file, or of all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -55,6 +66,16 @@ class SharedPath:
             entries = [entry for entry in entries if self._system.exists(entry.suffix(f"/{holding}"))]
         return sorted(entry.getName() for entry in entries)
 
+    def move_to(self, target: SharedPath) -> None:
+        """Rename a folder. The target must be absent or an empty folder, so that nothing can be lost."""
+        jvm = self.spark._jvm
+        rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        files = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+        context = files.getFileContext(self._system.getUri(), self.spark._jsc.hadoopConfiguration())
+        context.rename(*map(self._system.makeQualified, (self._path, target._path)), options)
+
     def read_bytes(self) -> bytes:
         """The content of a small file."""
         stream = self._system.open(self._path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.functions.times import without_zone
 from wardline.sources.store import MissingInputError, TableStore
 
 BRONZE_PREFIX = "bronze_"
@@ -30,6 +31,8 @@ RAW_COLUMNS = {
 }
 RAW_TABLES = tuple(RAW_COLUMNS)
 OBSERVATION_TABLES = ("chartevents", "labevents", "outputevents")
+# The columns that hold nothing but a time.
+TIME_COLUMNS = ("effectivedatetime", "issued", "recordeddate", "deceaseddatetime")
 
 SCHEMAS = {
     **{table: ", ".join(f"{name} string" for name in columns) for table, columns in RAW_COLUMNS.items()},
@@ -48,22 +51,41 @@ class RawTables:
 
     def locate(self, table: str) -> str | None:
         """The path of a table; None if the folder lacks it."""
-        if self.store.written_at(BRONZE_PREFIX + table) is not None:
+        if self._is_loaded(table):
             return self.store.path(BRONZE_PREFIX + table)
         plain = self.store.root / f"{table}.parquet"
         return str(plain) if plain.exists() else None
 
+    def changed_at(self, table: str) -> int | None:
+        """When a table last changed, in milliseconds; None if the folder lacks it."""
+        return self.store.written_at(BRONZE_PREFIX + table) or (self.store.root / f"{table}.parquet").last_change()
+
     def __getitem__(self, table: str) -> DataFrame:
         """The known columns of a table. One that an extract lacks is null, and rules loaded as text are typed."""
         if table in RAW_COLUMNS:
-            return self.spark.read.schema(SCHEMAS[table]).parquet(self._require(table))
+            return self._as_text(table)
         columns = map(str.split, SCHEMAS[table].split(", "))
         return self.as_stored(table).selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns))
 
     def as_stored(self, table: str) -> DataFrame:
         """A table with exactly the columns that were delivered."""
+        if self._is_loaded(table):
+            return self.store.read(BRONZE_PREFIX + table)
         return self.spark.read.parquet(self._require(table))
 
+    def _is_loaded(self, table: str) -> bool:
+        return self.store.written_at(BRONZE_PREFIX + table) is not None
+
+    def _as_text(self, table: str) -> DataFrame:
+        """Times that were loaded as instants are spelled in UTC, so that jobs read both kinds of store alike."""
+        if not self._is_loaded(table):
+            return self.spark.read.schema(SCHEMAS[table]).parquet(self._require(table))
+        stored = self.store.read(BRONZE_PREFIX + table)
+        kinds = {name.lower(): kind for name, kind in stored.dtypes}
+        zoned = {name: without_zone(name).cast("string") for name in TIME_COLUMNS if kinds.get(name) == "timestamp"}
+        known = (f"{name if name in kinds else 'string(NULL)'} AS {name}" for name in RAW_COLUMNS[table])
+        return stored.withColumns(zoned).selectExpr(*known)
+
     def _require(self, table: str) -> str:
         path = self.locate(table)
         if path is None:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardline.sources.files import SharedPath
+from wardline.sources.replacement import COMPLETE_MARKER, INCOMING_SUFFIX, ReplaceableFolder
 from wardline.sources.scratch import scratch_folder
 
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-_COMPLETE_MARKER = "_SUCCESS"
-# A write must leave the marker even on a cluster that has turned markers off.
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+_SCHEMA_NOTE = "_SCHEMA"
 
 
 class MissingInputError(LookupError):
@@ -27,36 +30,49 @@ def checked_name(table: str) -> str:
 
 
 class TableStore:
-    """One subfolder per table. A table whose write was interrupted counts as absent.
+    """One subfolder per table. A table whose replacement fails or is stopped keeps its earlier rows.
 
     Without a `root`, the tables go to scratch space and last until the application ends.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
+        self.is_temporary = not root
         self.root = SharedPath(spark, root or scratch_folder(spark))
 
     def path(self, table: str) -> str:
         """The folder of a table, whether it exists or not."""
-        return f"{str(self.root).rstrip('/')}/{checked_name(table)}"
+        return str(self._folder(table).current())
 
     def written_at(self, table: str) -> int | None:
         """When the table was last written in full, in milliseconds; None if it is absent."""
-        return (self.root / f"{checked_name(table)}/{_COMPLETE_MARKER}").modified_at()
+        return (self._folder(table).current() / COMPLETE_MARKER).modified_at()
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the complete tables that start with `prefix`."""
-        complete = self.root.children(holding=_COMPLETE_MARKER)
-        return [name for name in complete if name.startswith(prefix) and _TABLE_NAME.fullmatch(name)]
+        complete = {name.removesuffix(INCOMING_SUFFIX) for name in self.root.children(holding=COMPLETE_MARKER)}
+        return sorted(name for name in complete if name.startswith(prefix) and _TABLE_NAME.fullmatch(name))
 
     def read(self, table: str) -> DataFrame:
         """A stored table."""
-        if self.written_at(table) is None:
+        folder = self._folder(table).current()
+        if not (folder / COMPLETE_MARKER).exists():
             raise MissingInputError(f"There is no complete table {table} in {self.root}.")
-        return self.spark.read.parquet(self.path(table))
+        reader, note = self.spark.read, folder / _SCHEMA_NOTE
+        if note.exists():
+            reader = reader.schema(StructType.fromJson(json.loads(note.read_text())))
+        return reader.parquet(str(folder))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Create or fully replace a table, and return what is now stored."""
-        writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
-        writer.parquet(self.path(table))
-        return self.spark.read.schema(rows.schema).parquet(self.path(table))
+        """Create or fully replace a table, and return what is now stored. `rows` may read the table itself."""
+        return self.replace_in_parts(table, [rows])
+
+    def replace_in_parts(self, table: str, parts: Iterable[DataFrame]) -> DataFrame:
+        """`replace` with the rows of several frames. Each is asked for only when the one before it is written."""
+        parts, folder = iter(parts), self._folder(table)
+        first = next(parts)
+        folder.replace((rows.write for rows in chain([first], parts)), {_SCHEMA_NOTE: first.schema.json()})
+        return self.spark.read.schema(first.schema).parquet(str(folder.current()))
+
+    def _folder(self, table: str) -> ReplaceableFolder:
+        return ReplaceableFolder(self.root / checked_name(table))
