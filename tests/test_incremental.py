@@ -72,3 +72,25 @@ def test_late_weights_results_and_volumes_redo_only_their_stays(spark, tmp_path,
 
     labels.update(whole, arrivals)
     assert_rows(labels.read(), whole.labels)
+
+
+def test_a_late_row_reads_only_the_days_of_its_stay(spark, tmp_path, folder_of):
+    starts = {"early": 0, "late": 2400}
+    stays = [encounter(name, name, at(start), at(start + 48)) for name, start in starts.items()]
+    punctual = {
+        "chartevents": [reading(WEIGHT, None, 80, name) for name in starts],
+        "labevents": [reading(CREATININE, at(start), 1.0, who=name) for name, start in starts.items()],
+        "outputevents": [reading(URINE, at(start + 700), 10, name) for name, start in starts.items()],
+    }
+    late = reading(CREATININE, at(2424), 2.0, who="late")
+    labels = StoredLabels(spark, str(tmp_path / "labels"))
+    labels.rebuild(Layers.open(spark, folder_of(encounters=stays, **punctual)))
+
+    # The files of the other stay's two days are made unreadable for the test.
+    others = {path: path.read_bytes() for path in sorted(tmp_path.glob("labels.readings/days1=7*/*.parquet"))[:2]}
+    assert len(others) == 2
+    for path in others:
+        path.write_bytes(b"unreadable")
+    labels.update(Layers.open(spark, folder_of(encounters=stays)), RawTables(spark, folder_of(labevents=[late])))
+    whole = folder_of(encounters=stays, **punctual | {"labevents": [*punctual["labevents"], late]})
+    assert_rows(labels.read(), Layers.open(spark, whole).labels)

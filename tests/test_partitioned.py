@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.records import at
-from wardline.sources.partitioned import BatchLog, ByTime, RevisableTable
+from wardline.sources import logs
+from wardline.sources.logs import BatchLog, FoldedTable
+from wardline.sources.partitioned import ByTime, RevisableTable
 
 SCHEMA = "key string, time timestamp_ntz, amount bigint"
 FIRST = [("a", at(0), 1), ("b", at(24), 2), ("c", None, 3)]
@@ -76,3 +79,37 @@ def test_a_batch_written_again_replaces_its_first_attempt(spark, tmp_path):
     assert len(log.append(rows.where("key = 'a'"), 1)) == 1
     log.append(rows, 1)
     assert_rows(log.read(), [(*row, batch) for row in FIRST for batch in (0, 1)])
+
+
+def test_a_failed_replacement_leaves_the_earlier_rows(spark, table):
+    failing = spark.createDataFrame(FIRST, SCHEMA).withColumn("amount", F.expr("IF(key = 'c', raise_error('no'), 0L)"))
+    with pytest.raises(SparkRuntimeException):
+        table.replace(failing)
+    assert_rows(table.read(), FIRST)
+    table.replace(spark.createDataFrame(FIRST[:1], SCHEMA))
+    assert_rows(table.read(), FIRST[:1])
+
+
+def test_a_log_merges_its_batches_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "RUNS_PER_MERGE", 2)
+    log, rows = BatchLog(spark, str(tmp_path), SCHEMA, ByTime("time")), spark.createDataFrame(FIRST, SCHEMA).cache()
+    for batch in (0, 1, 2, 3, 3, 4, 5, 6, 7, 7, 8, 9):
+        assert len(log.append(rows.where(F.col("amount") == batch % 3 + 1), batch)) == 1
+    assert_rows(log.read(), [(*FIRST[batch % 3], batch) for batch in range(10)])
+    assert log.read(before=9).count() == 9 and len(log.path.children()) == 4
+
+
+def test_small_batches_wait_beside_a_large_table_and_count_once(spark, tmp_path):
+    folded = FoldedTable(spark, str(tmp_path / "sums"), SCHEMA, ByTime("time"), add_up, moving_keys=["key"])
+    folded.add(spark.range(5000).selectExpr("md5(string(id)) AS key", "timestamp_ntz'2150-01-01' time", "1L amount"), 0)
+    stored, small = set(folded.read().inputFiles()), spark.createDataFrame(FIRST, SCHEMA)
+    for batch in (1, 2, 2):
+        folded.add(small, batch)
+    assert stored < set(folded.read().inputFiles())
+    assert_rows(folded.read().where("length(key) = 1"), [(key, time, 2 * amount) for key, time, amount in FIRST])
+
+    folded.fold()
+    assert spark.read.parquet(str(tmp_path / "sums")).count() == 5003
+    for batch in (2, 3):
+        folded.add(small, batch)
+    assert_rows(folded.read().where("length(key) = 1"), [(key, time, 3 * amount) for key, time, amount in FIRST])

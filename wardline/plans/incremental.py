@@ -7,13 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.definitions import Definitions
+from wardline.functions.times import DAY, block_of, interval
 from wardline.operators.frames import stack
 from wardline.operators.joins import attach
 from wardline.operators.ranks import first_per_key
-from wardline.plans.derive import creatinine_series, urine_series, weight_readings
+from wardline.plans.derive import creatinine_baselines, fit_to_stays, item_readings, urine_series
 from wardline.plans.flatten import parse_readings
+from wardline.plans.labels import kidney_injury_labels
 from wardline.plans.layers import Layers
+from wardline.sources.logs import FoldedTable
 from wardline.sources.partitioned import ByTime, RevisableTable
+from wardline.sources.raw import OBSERVATION_TABLES, RAW_COLUMNS
 from wardline.sources.scratch import materialize, scratch_scope
 
 WITHDRAWN_STATUS = "entered-in-error"
@@ -22,6 +27,9 @@ _RESULT_SCHEMA = (
     "id string, patient_id string, item_code string, charttime timestamp_ntz, valuenum double, status string, "
     "issued_at timestamp_ntz"
 )
+_READING_SCHEMA = (
+    "kind string, patient_id string, stay_id string, charttime timestamp_ntz, valuenum double, delivery string"
+)
 _LABEL_SCHEMA = (
     "stay_id string, charttime timestamp_ntz, current_scr double, baseline_creatinine double, "
     "criteria_absolute_spike boolean, criteria_relative_rolling boolean, criteria_urine_output boolean, "
@@ -37,12 +45,12 @@ class CurrentLabResults:
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_days: int = 1):
-        self._table = RevisableTable(spark, path, _RESULT_SCHEMA, ByTime("charttime", partition_days))
+        days = ByTime("charttime", partition_days)
+        self._table = FoldedTable(spark, path, _RESULT_SCHEMA, days, latest_versions, moving_keys=["id"])
 
     def apply(self, delivery: DataFrame) -> None:
         """Insert, update or withdraw results by id, from raw lab rows."""
-        versions = parse_readings(delivery, *self._table.schema.names)
-        self._table.merge(latest_versions(versions), latest_versions, moving_keys=["id"])
+        self._table.add(latest_versions(parse_readings(delivery, *self._table.columns)))
 
     def read(self) -> DataFrame:
         """One row per result that has not been withdrawn."""
@@ -61,47 +69,107 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 class StoredLabels:
-    """A stored label table that takes in late readings by redoing only the stays they touch."""
+    """A stored label table that takes in late readings by redoing only the stays they touch.
+
+    The parsed weights, creatinine results and urine volumes are kept beside it, partitioned by day, with a list of
+    the days on which each stay has readings. An update reads that list, the stays' periods, and only the days of
+    the touched stays. It reads no raw readings but those that arrive.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_days: int = 1):
-        self._table = RevisableTable(spark, path, _LABEL_SCHEMA, ByTime("charttime", partition_days))
+        self._spark, self._days = spark, ByTime("charttime", partition_days)
+        self._labels = RevisableTable(spark, path, _LABEL_SCHEMA, self._days)
+        self._readings = RevisableTable(spark, f"{path}.readings", _READING_SCHEMA, self._days)
+        self._stay_days = RevisableTable(spark, f"{path}.days", "stay_id string, charttime timestamp_ntz", self._days)
 
     def rebuild(self, layers: Layers) -> None:
         """Store the labels of all stays."""
-        with scratch_scope(self._table.spark):
-            self._table.replace(Layers(layers.raw, layers.definitions).hold("creatinine").labels)
+        with scratch_scope(self._spark):
+            self._readings.replace(_label_readings(layers.raw, layers.definitions, delivery=""))
+            readings = self._readings.read()
+            self._stay_days.replace(self._one_per_day(readings))
+            self._labels.replace(_labels_of(readings, layers.periods, layers.definitions))
 
-    def update(self, layers: Layers, arrivals: Mapping[str, DataFrame]) -> None:
-        """Replace the labels of the stays that new rows touch. Doing so again changes nothing.
+    def update(self, layers: Layers, arrivals: Mapping[str, DataFrame], delivery: str | None = None) -> None:
+        """Replace the labels of the stays that new rows touch. Doing so again, also after a stop, changes nothing.
 
         Args:
-            layers: All raw tables, the new rows included.
-            arrivals: The new rows of `chartevents`, `labevents` and `outputevents`.
+            layers: Gives the stays' periods and the definitions.
+            arrivals: Rows of `chartevents`, `labevents` and `outputevents` that the labels have not taken in yet.
+            delivery: A name by which a repeated update is recognised. By default it is a checksum of the rows, so
+                name a delivery that consists of exactly the same rows as an earlier one and shall count again.
         """
-        with scratch_scope(self._table.spark):
-            touched = materialize(touched_stays(layers, arrivals))
-            labels = materialize(layers.only(touched).hold("creatinine").labels)
+        delivery, definitions = delivery or _checksum(arrivals), layers.definitions
+        with scratch_scope(self._spark):
+            new = materialize(_label_readings(arrivals, definitions, delivery))
+            self._stay_days.merge(self._one_per_day(new), self._one_per_day)
+            others = F.col("delivery") != delivery
+            self._readings.revise(self._readings.partitions_of(new), lambda stored: stack([stored.where(others), new]))
+
+            named = new.where("stay_id IS NOT NULL").select("stay_id")
+            touched = materialize(named.union(_results(new, layers.periods, definitions).select("stay_id")).distinct())
+            periods = materialize(layers.periods.join(touched, "stay_id", "left_semi"))
+            labels = materialize(_labels_of(self._readings_of(touched, periods, definitions), periods, definitions))
 
             def replaced(stored: DataFrame) -> DataFrame:
                 return stack([attach(stored, touched, ["stay_id"], spread_by="charttime", how="left_anti"), labels])
 
             # New readings never take a labelled time away, so the old labels lie in the partitions of the new.
-            self._table.revise(self._table.partitions_of(labels), replaced)
+            self._labels.revise(self._labels.partitions_of(labels), replaced)
 
     def read(self) -> DataFrame:
         """The stored labels."""
-        return self._table.read()
-
-
-def touched_stays(layers: Layers, arrivals: Mapping[str, DataFrame]) -> DataFrame:
-    """The ids of the stays that get a weight, a creatinine result or a urine volume from the new rows."""
-    definitions = layers.definitions
-    readings = [
-        weight_readings(arrivals["chartevents"], definitions),
-        creatinine_series(arrivals["labevents"], layers.periods, definitions),
-        urine_series(arrivals["outputevents"], definitions),
-    ]
-    return stack(rows.select("stay_id") for rows in readings).distinct()
+        self._labels.recover()
+        return self._labels.read()
+
+    def _one_per_day(self, readings: DataFrame) -> DataFrame:
+        days = readings.where("stay_id IS NOT NULL").groupBy("stay_id", self._days.number().alias("day"))
+        return days.agg(F.min("charttime").alias("charttime")).drop("day")
+
+    def _readings_of(self, stays: DataFrame, periods: DataFrame, definitions: Definitions) -> DataFrame:
+        """The weights and volumes of some stays, and the creatinine results of the days that their periods cover."""
+        days = self._readings.partitions_of(self._stay_days.read().join(stays, "stay_id", "left_semi"))
+        width, opening = self._days.days * DAY, f"intime - {interval(definitions.lookback)}"
+        spans = periods.where("intime IS NOT NULL AND outtime IS NOT NULL").groupBy(block_of(opening, width))
+        covered = spans.agg(F.max(block_of("outtime", width))).collect()
+        days |= {day for day in self._readings.partitions() if any(first <= day <= last for first, last in covered)}
+
+        nearby = self._readings.read(days)
+        own = attach(nearby.where("stay_id IS NOT NULL"), stays, ["stay_id"], spread_by="charttime", how="left_semi")
+        return stack([own, nearby.where("kind = 'creatinine'")])
+
+
+def _label_readings(raw: Mapping[str, DataFrame], definitions: Definitions, delivery: str) -> DataFrame:
+    """All that the labels need of raw readings. A creatinine result names its patient, the others their stay."""
+    kinds = {
+        "weight": item_readings(raw["chartevents"], definitions.weight_items, definitions, "stay_id", "charttime"),
+        "creatinine": item_readings(
+            raw["labevents"], definitions.creatinine_items, definitions, "patient_id", "charttime"
+        ),
+        "urine": urine_series(raw["outputevents"], definitions).withColumnRenamed("urine_volume", "valuenum"),
+    }
+    return stack(rows.withColumns({"kind": F.lit(kind), "delivery": F.lit(delivery)}) for kind, rows in kinds.items())
+
+
+def _results(readings: DataFrame, periods: DataFrame, definitions: Definitions) -> DataFrame:
+    fitted = fit_to_stays(readings.where("kind = 'creatinine'"), periods, definitions)
+    return fitted.selectExpr("fitting_stay AS stay_id", "charttime", "valuenum")
+
+
+def _labels_of(readings: DataFrame, periods: DataFrame, definitions: Definitions) -> DataFrame:
+    creatinine = materialize(_results(readings, periods, definitions))
+    urine = readings.where("kind = 'urine'").selectExpr("stay_id", "charttime", "valuenum AS urine_volume")
+    weights = readings.where("kind = 'weight'").groupBy("stay_id").agg(F.avg("valuenum").alias("admission_weight"))
+    baselines = creatinine_baselines(creatinine, periods, definitions)
+    return kidney_injury_labels(creatinine, baselines, urine, periods.join(weights, "stay_id", "left"), definitions)
+
+
+def _checksum(arrivals: Mapping[str, DataFrame]) -> str:
+    hashes = stack(
+        arrivals[table].select(F.xxhash64(F.to_json(F.array(*RAW_COLUMNS[table]))).cast("decimal(20)").alias("hash"))
+        for table in OBSERVATION_TABLES
+    )
+    return "{}:{}".format(*hashes.agg(F.count("*"), F.sum("hash")).first())
 
 
 def update_and_report(labels: StoredLabels, layers: Layers, arrivals: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,13 +11,14 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.functions.times import DAY, block_of
 from wardline.operators.frames import stack
 from wardline.sources.files import SharedPath
+from wardline.sources.replacement import ReplaceableFolder
 
 NO_TIME = -1
 
@@ -62,7 +63,14 @@ class ByHash:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets))
 
 
-class _PartitionedTable:
+def partitions_of(rows: DataFrame, partitioning: ByTime | ByHash) -> set[int]:
+    """The partitions in which the rows belong. Their number is bounded by the calendar or the buckets."""
+    return {row[0] for row in rows.select(partitioning.number()).distinct().collect()}
+
+
+class PartitionedTable:
+    """A Parquet table of which a reader lists only the partitions that it wants."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: ByTime | ByHash):
         self.spark = spark
         self.path = SharedPath(spark, path)
@@ -70,55 +78,38 @@ class _PartitionedTable:
         self.partitioning = partitioning
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows of some partitions, or of all. Only the folders of those are listed."""
-        wanted = self._stored() if partitions is None else self._stored().intersection(partitions)
-        reader = self.spark.read.schema(self.schema)
-        if wanted:
-            reader = reader.option("basePath", str(self.path))
-        return reader.parquet(*map(self._folder, sorted(wanted))).select(*self.schema.names)
-
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions in which the rows belong. Their number is bounded by the calendar or the buckets."""
-        return {row[0] for row in rows.select(self.partitioning.number()).distinct().collect()}
-
-    def _folder(self, partition: int) -> str:
-        return f"{self.path}/{self.partitioning.name}={partition}"
+        """The rows of some partitions, or of all."""
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*self.folders(partitions))
 
-    def _stored(self, holding: str | None = None) -> set[int]:
-        return self._numbers(self.path.children(holding))
+    def overwrite(self, rows: DataFrame) -> None:
+        """Write the table anew, in place."""
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(str(self.path))
 
-    def _numbers(self, folders: Iterable[str]) -> set[int]:
-        named = [folder.split("=") for folder in folders if "=" in folder]
+    def partitions(self) -> set[int]:
+        """The partitions that are stored."""
+        named = [folder.split("=") for folder in self.path.children() if "=" in folder]
         if any(name != self.partitioning.name for name, _ in named):
             raise ValueError(f"{self.path} is not partitioned by {self.partitioning}.")
         return {int(number) for _, number in named}
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows with their partition, in tasks that each write few and evenly sized files."""
-        name = self.partitioning.name
-        return rows.select(*self.schema.names, self.partitioning.number().alias(name)).hint("rebalance", name)
-
-    def _overwrite_partitions(self, rows: DataFrame, *columns: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partitioning.name, *columns).parquet(str(self.path))
-
-
-class BatchLog(_PartitionedTable):
-    """A table that grows by numbered batches, and has that number as the column `batch`.
-
-    Each batch has a subfolder in each partition, so writing a batch again replaces its first attempt.
-    """
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which the rows belong."""
+        return partitions_of(rows, self.partitioning)
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: ByTime | ByHash):
-        super().__init__(spark, path, f"{schema}, batch bigint", partitioning)
+    def folders(self, partitions: Collection[int] | None = None) -> list[str]:
+        """The folders of those of the partitions that are stored, or of all."""
+        wanted = self.partitions() if partitions is None else self.partitions().intersection(partitions)
+        return [f"{self.path}/{self.partitioning.name}={partition}" for partition in sorted(wanted)]
 
-    def append(self, rows: DataFrame, batch: int) -> set[int]:
-        """Store one batch, and return the partitions that it reached."""
-        self._overwrite_partitions(self._arranged(rows.withColumn("batch", F.lit(batch))), "batch")
-        return self._stored(holding=f"batch={batch}")
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer whose tasks each make few and evenly sized files."""
+        name = self.partitioning.name
+        placed = rows.select(*self.schema.names, self.partitioning.number().alias(name))
+        return placed.hint("rebalance", name).write.partitionBy(name)
 
 
-class RevisableTable(_PartitionedTable):
+class RevisableTable(PartitionedTable):
     """A table whose rows are inserted, updated and removed by rewriting the partitions concerned.
 
     A change first writes the new content of those partitions to a side folder, with a note of what it is
@@ -127,10 +118,14 @@ class RevisableTable(_PartitionedTable):
     the last one is a replay and is skipped, so even a merge that adds up counts takes effect exactly once.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: ByTime | ByHash):
+        super().__init__(spark, path, schema, partitioning)
+        self._prepared = PartitionedTable(spark, f"{path}.change", schema, partitioning)
+
     def replace(self, rows: DataFrame) -> None:
-        """Create or fully replace the table."""
+        """Create or fully replace the table. If that fails, it keeps its earlier rows."""
         self.recover()
-        self._overwrite_all(rows, self.path)
+        ReplaceableFolder(self.path).replace([self._writer(rows)])
 
     def merge(
         self,
@@ -163,38 +158,42 @@ class RevisableTable(_PartitionedTable):
 
     def recover(self) -> None:
         """Finish a change that was stopped halfway, if there is one."""
-        if (self._side / "_READY").exists() and not (self._side / "_APPLIED").exists():
+        ReplaceableFolder(self.path).finish()
+        if self._mark("_READY").exists() and not self._mark("_APPLIED").exists():
             self._apply_prepared()
 
-    @property
-    def _side(self) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}.change")
+    def last_change(self) -> int | None:
+        """The `change_id` of the latest change, unless a later one has been begun."""
+        self.recover()
+        return self._note()["id"] if self._mark("_APPLIED").exists() else None
+
+    def _mark(self, name: str) -> SharedPath:
+        return self._prepared.path / name
 
     def _note(self) -> dict:
-        return json.loads((self._side / "_NOTE").read_text())
+        return json.loads(self._mark("_NOTE").read_text())
 
     def _is_replay(self, change_id: int | None) -> bool:
-        self.recover()
-        return change_id is not None and (self._side / "_APPLIED").exists() and self._note()["id"] == change_id
+        return self.last_change() == change_id and change_id is not None
 
-    def _overwrite_all(self, rows: DataFrame, folder: SharedPath) -> None:
-        writer = self._arranged(rows).write.partitionBy(self.partitioning.name)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(str(folder))
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.partitioning.name).parquet(str(self.path))
 
     def _rewrite(self, partitions: Collection[int], rows: DataFrame, change_id: int | None) -> None:
         if not partitions:
             return
-        self._overwrite_all(rows, self._side)
-        if strays := self._numbers(self._side.children()).difference(partitions):
+        self._prepared.overwrite(rows)
+        if strays := self._prepared.partitions().difference(partitions):
             raise ValueError(f"The change would overwrite partitions that it has not read: {sorted(strays)}.")
-        (self._side / "_NOTE").write_text(json.dumps({"id": change_id, "partitions": sorted(partitions)}))
-        (self._side / "_READY").write_text("")
+        self._mark("_NOTE").write_text(json.dumps({"id": change_id, "partitions": sorted(partitions)}))
+        self._mark("_READY").write_text("")
         self._apply_prepared()
 
     def _apply_prepared(self) -> None:
-        filled = self._numbers(self._side.children())
+        filled = self._prepared.partitions()
         if filled:
-            self._overwrite_partitions(self.spark.read.schema(self.schema).parquet(str(self._side)))
-        for emptied in self._stored().intersection(self._note()["partitions"]) - filled:
-            self.read([]).write.mode("overwrite").parquet(self._folder(emptied))
-        (self._side / "_APPLIED").write_text("")
+            self._overwrite_partitions(self.spark.read.schema(self.schema).parquet(str(self._prepared.path)))
+        for emptied in self.folders(set(self._note()["partitions"]) - filled):
+            self.read([]).write.mode("overwrite").parquet(emptied)
+        self._mark("_APPLIED").write_text("")

@@ -16,7 +16,8 @@ from wardline.functions.times import DAY, NO_SPAN, block_of, blocks_around
 from wardline.operators.frames import stack
 from wardline.plans.derive import creatinine_series, urine_series
 from wardline.plans.labels import by_creatinine, by_urine, creatinine_course, judge_urine, urine_course
-from wardline.sources.partitioned import BatchLog, RevisableTable
+from wardline.sources.logs import BatchLog
+from wardline.sources.partitioned import RevisableTable
 from wardline.streaming.base import StreamJob, StreamSettings
 
 

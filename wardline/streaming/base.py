@@ -44,7 +44,7 @@ class StreamJob(ABC):
     """A stream that is folded into stored tables batch by batch, and resumes where it stopped.
 
     After a stop Spark hands over the unfinished batch again under the same number, so `apply` must take
-    effect once per number. The tables of `wardline.sources.partitioned` see to that.
+    effect once per number. The tables of `sources.partitioned` and `sources.logs` see to that.
     """
 
     name: str

@@ -12,7 +12,8 @@ from wardline.operators.joins import interval_join
 from wardline.plans.derive import item_readings
 from wardline.plans.flatten import parse_medications
 from wardline.session import side_by_side
-from wardline.sources.partitioned import BatchLog, RevisableTable
+from wardline.sources.logs import BatchLog
+from wardline.sources.partitioned import RevisableTable
 from wardline.streaming.base import StreamJob, StreamSettings
 
 _DOSE = "dose_id string, patient_id string, drug_code string, start_time timestamp_ntz"

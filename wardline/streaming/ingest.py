@@ -9,7 +9,8 @@ from wardline.definitions import STANDARD, Definitions
 from wardline.functions.times import day_of, read_time
 from wardline.operators.ranks import first_per_key
 from wardline.plans.flatten import parse_readings
-from wardline.sources.partitioned import BatchLog
+from wardline.sources.logs import BatchLog
+from wardline.sources.partitioned import partitions_of
 from wardline.sources.raw import RAW_COLUMNS, SCHEMAS
 from wardline.streaming.base import StreamJob, StreamSettings
 
@@ -33,7 +34,7 @@ class ChartIngest(StreamJob):
         return self.arriving("chartevents").withColumn("charttime", read_time("effectivedatetime"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        known = self._records.read(self._records.partitions_of(rows)).where(F.col("batch") < batch)
+        known = self._records.read(partitions_of(rows, self._records.partitioning), before=batch)
         fingerprint = F.unhex(F.sha2(F.to_json(F.array(*RAW_COLUMNS["chartevents"])), 256))
         distinct = first_per_key(rows.withColumn("fingerprint", fingerprint), ["fingerprint"], order=["id"])
         self._records.append(distinct.join(known, "fingerprint", "left_anti"), batch)

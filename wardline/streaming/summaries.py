@@ -12,8 +12,9 @@ from wardline.operators.frames import stack
 from wardline.operators.measures import total
 from wardline.operators.ranks import first_per_key
 from wardline.operators.sessions import sessionize, unite_pieces
-from wardline.plans.derive import item_readings, vital_readings, vital_series
+from wardline.plans.derive import item_readings, unrepeated_vitals, vital_readings
 from wardline.plans.flatten import parse_conditions
+from wardline.sources.logs import FoldedTable
 from wardline.sources.partitioned import ByHash, RevisableTable
 from wardline.streaming.base import StreamJob, StreamSettings
 
@@ -68,11 +69,13 @@ class MonitoringSessions(StreamJob):
 
     name = "monitoring_sessions"
     gap = 2 * HOUR
+    _MEASURES = {"readings": total("readings")}
 
     def __init__(self, spark: SparkSession, settings: StreamSettings, definitions: Definitions = STANDARD):
         super().__init__(spark, settings, definitions)
         schema = "stay_id string, first_time timestamp_ntz, last_time timestamp_ntz, readings bigint"
-        self._sessions = RevisableTable(spark, self.folder("sessions"), schema, self.by_time("last_time"))
+        days = self.by_time("last_time")
+        self._sessions = FoldedTable(spark, self.folder("sessions"), schema, days, self._unite, ["stay_id"])
 
     def source(self) -> DataFrame:
         items = [self.definitions.vital_items["heart_rate"]]
@@ -80,17 +83,14 @@ class MonitoringSessions(StreamJob):
         return beats.where(_PLACED).withColumn("readings", F.lit(1))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        measures = {"readings": total("readings")}
-        self._sessions.merge(
-            sessionize(rows, "stay_id", "charttime", self.gap, measures).drop("session_no"),
-            lambda sessions: unite_pieces(sessions, "stay_id", self.gap, measures),
-            moving_keys=["stay_id"],
-            change_id=batch,
-        )
+        self._sessions.add(sessionize(rows, "stay_id", "charttime", self.gap, self._MEASURES), batch)
 
     def result(self) -> DataFrame:
         return self._sessions.read()
 
+    def _unite(self, sessions: DataFrame) -> DataFrame:
+        return unite_pieces(sessions, "stay_id", self.gap, self._MEASURES)
+
 
 class LatestVitals(StreamJob):
     """Keep a board with the latest measured value of each vital sign per stay, from chart and lab streams.
@@ -108,14 +108,15 @@ class LatestVitals(StreamJob):
         super().__init__(spark, settings, definitions)
         self.stays = stays
         schema = "stay_id string, vital_type string, charttime timestamp_ntz, valuenum double"
-        self._board = RevisableTable(spark, self.folder("board"), schema, self.by_time("charttime"))
+        days = self.by_time("charttime")
+        self._board = FoldedTable(spark, self.folder("board"), schema, days, self._latest, self._KEYS)
 
     def source(self) -> DataFrame:
         readings = stack([self.arriving("chartevents"), self.arriving("labevents")])
-        return vital_series(readings, self.stays, self.definitions).where(_PLACED)
+        return unrepeated_vitals(readings, self.stays, self.definitions).where(_PLACED)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._board.merge(self._latest(rows), self._latest, moving_keys=self._KEYS, change_id=batch)
+        self._board.add(self._latest(rows), batch)
 
     def result(self) -> DataFrame:
         return self._board.read()
@@ -133,14 +134,15 @@ class ComorbidityFlags(StreamJob):
         super().__init__(spark, settings, definitions)
         self._families = definitions.comorbidities
         schema = ", ".join(["patient_id string", "condition_rows bigint", *(f"{flag} int" for flag in self._families)])
-        self._flags = RevisableTable(spark, self.folder("flags"), schema, ByHash("patient_id", settings.buckets))
+        buckets = ByHash("patient_id", settings.buckets)
+        self._flags = FoldedTable(spark, self.folder("flags"), schema, buckets, self._combine)
 
     def source(self) -> DataFrame:
         return parse_conditions(self.arriving("conditions"), "patient_id", "icd_system", "icd_code")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         arrived = rows.groupBy("patient_id").agg(F.count("*").alias("condition_rows"), *family_flags(self._families))
-        self._flags.merge(arrived, self._combine, change_id=batch)
+        self._flags.add(arrived, batch)
 
     def result(self) -> DataFrame:
         return self._flags.read()
