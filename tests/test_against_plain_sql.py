@@ -23,6 +23,7 @@ FIXED_ROWS = {
     "bronze_column_profile": 44,
     "marker_discrimination": 7,
     "threshold_sweep": 24,
+    "study_cohort_extract": 7,
 }
 
 

@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.definitions import NARROW_COMORBIDITIES, STANDARD, Definitions
 from wardline.jobs import BATCH_JOBS, STREAM_JOBS
 from wardline.plans.bronze import DEFAULT_MANIFEST, export_tables, ingest_extracts
-from wardline.plans.layers import SILVER_TABLES, Layers
+from wardline.plans.layers import SILVER_TABLES, Layers, stored_definitions
 from wardline.plans.outside_extracts import numbered_lines
 from wardline.plans.refresh import refresh
 from wardline.plans.silver import silver_layer_build
 from wardline.session import build_session
+from wardline.sharing.erasure import erase_patients
+from wardline.sources.extracts import read_extract
 from wardline.sources.raw import BRONZE_PREFIX
 from wardline.sources.scratch import materialize
 from wardline.sources.store import MissingInputError, TableStore
@@ -53,7 +55,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load CSV extracts as raw tables."""
-    return ingest_extracts(spark, options.extracts, options.store, options.manifest, dict(options.csv_option))
+    csv_options = dict(options.csv_option)
+    return ingest_extracts(spark, options.extracts, options.store, options.manifest, csv_options, options.typed_times)
 
 
 def _ingest_lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -64,13 +67,13 @@ def _ingest_lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 
 def _derive(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild the derived tables of a store from its raw tables."""
-    return silver_layer_build(spark, options.store, options.store, _definitions(options))
+    return silver_layer_build(spark, options.store, options.store, _definitions(spark, options))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load CSV extracts and rebuild all derived tables."""
-    csv_options = dict(options.csv_option)
-    return refresh(spark, options.extracts, options.store, options.manifest, csv_options, _definitions(options))
+    loading = options.extracts, options.store, options.manifest, dict(options.csv_option)
+    return refresh(spark, *loading, _definitions(spark, options), typed_times=options.typed_times)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -78,6 +81,11 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return export_tables(spark, options.store, options.output, options.prefix)
 
 
+def _erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Remove patients, their linked records and all that was derived from them from a store."""
+    return erase_patients(spark, options.store, read_extract(spark, options.request))
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a batch job and store its result as a table of the job's name."""
     job = BATCH_JOBS[options.job]
@@ -104,9 +112,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
-def _definitions(options: argparse.Namespace) -> Definitions:
+def _definitions(spark: SparkSession, options: argparse.Namespace) -> Definitions:
     narrowed = {"comorbidities": NARROW_COMORBIDITIES} if options.narrow_comorbidities else {}
-    return replace(options.definitions, **narrowed)
+    return replace(options.definitions or stored_definitions(TableStore(spark, options.store)), **narrowed)
 
 
 def _json_file(parse: Callable[[str], object]) -> Callable[[str], object]:
@@ -148,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest-lines", _ingest_lines, _argument("extracts", help="the folder of the files"), store)
     command("derive", _derive, store, _add_definition_arguments)
     command("export", _export, store, output, prefix)
+    command("erase", _erase, store, _argument("request", help="a CSV file with the column patient_id"))
     command("run", _run, job(choices=BATCH_JOBS), store, output)
     command("stream", _stream, job(choices=STREAM_JOBS), _add_stream_arguments, output)
     return parser
@@ -168,14 +177,14 @@ def _add_extract_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--csv-option", type=_name_and_value, action="append", default=[], help="NAME=VALUE for Spark's CSV reader"
     )
+    parser.add_argument("--typed-times", action="store_true", help="store times as instants, to be exported in UTC")
 
 
 def _add_definition_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--definitions",
         type=_json_file(Definitions.from_json),
-        default=STANDARD,
-        help="a JSON file with other item ids, diagnosis prefixes, spans or thresholds",
+        help="a JSON file with other item ids, diagnosis prefixes, spans or thresholds; by default the store's own",
     )
     parser.add_argument("--narrow-comorbidities", action="store_true", help="use no lists or ranges of ICD prefixes")
 

@@ -59,3 +59,14 @@ def first_code(cell: str) -> Column:
 def all_codes(cell: str) -> Column:
     """All codes of a concept, in the order written."""
     return F.regexp_extract_all(quoted(cell), F.lit(_CODE_PATTERN), 1)
+
+
+def all_codings(cell: str) -> Column:
+    """The text of each innermost dictionary of a concept."""
+    return F.regexp_extract_all(quoted(cell), F.lit(r"\{([^{}]*+)\}"), 1)
+
+
+def display_name(coding: str) -> Column:
+    """The text in single or double quotes after the first `'display':`; null if it is unquoted or empty."""
+    in_quotes = F.regexp_extract(quoted(coding), r"""'display':\s*+('[^']*+'|"[^"]*+")?""", 1)
+    return F.nullif(F.substring(in_quotes, 2, F.length(in_quotes) - 2), F.lit(""))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from wardline.features import admission, kidney, vitals
 from wardline.models import creatinine, effects, risk, weight
 from wardline.plans import flatten, outside_extracts, rules, silver
-from wardline.quality import cleaning, derivation, integrity, profile, readings
+from wardline.quality import catalog, cleaning, derivation, integrity, profile, readings
+from wardline.sharing import cohort, release
 from wardline.streaming import alerts, followup, ingest, summaries
 from wardline.studies import cohorts, criteria, drugs, onset, severity
 
@@ -43,6 +44,7 @@ BATCH_JOBS = {
         profile.approx_patients_per_item,
         profile.approx_frequent_diagnoses,
         profile.nested_key_profile,
+        catalog.code_catalog,
         profile.item_monthly_drift,
         readings.observation_quarantine,
         readings.repeated_readings,
@@ -85,6 +87,8 @@ BATCH_JOBS = {
         risk.aki_early_warning,
         weight.weight_imputation,
         weight.onsets_with_imputed_weight,
+        cohort.study_cohort_extract,
+        release.pseudonymized_release,
     )
 }
 
