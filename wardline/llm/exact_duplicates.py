@@ -21,6 +21,7 @@ from wardline.llm.bits import BitVector
 from wardline.llm.frames import LOWEST_ID, id_in, listed, row_key, store, survivors, text_bytes, whole_text
 from wardline.llm.perfect_hash import PerfectHash
 from wardline.llm.workers import text_function
+from wardline.operators.frames import stack
 from wardline.operators.joins import splittable_join
 
 DIGESTS_PER_TASK = 2**15
@@ -164,8 +165,8 @@ def _unequal_to_winner(claims: DataFrame, sources: list[DataFrame]) -> DataFrame
     """The `key` and `folded` text of each supposed repeat whose winner is missing or has other bytes."""
     repeats = claims.where("key != winner").select("key", "winner")
     involved = store(repeats.select(F.explode(F.array("key", "winner"))).distinct())
-    texts = [docs.select(row_key(LOWEST_ID).alias("key"), whole_text().alias("text")) for docs in sources]
-    fetched = store(listed(texts[0].union(texts[1]) if texts[1:] else texts[0], F.col("key"), involved).distinct())
+    texts = stack(docs.select(row_key(LOWEST_ID).alias("key"), whole_text().alias("text")) for docs in sources)
+    fetched = store(listed(texts, F.col("key"), involved).distinct())
 
     winners = fetched.toDF("winner", "winner_text")
     compared = splittable_join(fetched.join(repeats.distinct(), "key"), winners, ["winner"], "left")

@@ -53,12 +53,13 @@ def in_fold(fold: int, folds: int) -> Column:
 def store(rows: DataFrame) -> DataFrame:
     """`materialize` rows and free their shuffle files at once, which no recovery needs any more."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    if settings.get(_SHUFFLE_CLEANUP, None) is not None:
+        return materialize(rows)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        settings.unset(_SHUFFLE_CLEANUP)
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
