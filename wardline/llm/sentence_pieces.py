@@ -14,8 +14,8 @@ from sentencepiece import sentencepiece_model_pb2
 from wardline.llm.arrays import binaries, flatten, lists, offsets_of, ranges
 from wardline.llm.frames import utf8_bytes
 from wardline.llm.viterbi import Segmenter, code_points
-from wardline.llm.word_cache import WordCache
-from wardline.llm.workers import BATCH_BYTES, prepare_workers, text_function
+from wardline.llm.word_cache import TEXT_BYTES_AT_ONCE, WordCache
+from wardline.llm.workers import prepare_workers, text_function
 from wardline.sources.files import SharedPath
 
 _Piece = sentencepiece_model_pb2.ModelProto.SentencePiece
@@ -106,8 +106,9 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     A character without a piece becomes the ids of its bytes. Only the text is read; no row affects another.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    encode = text_function(docs.sparkSession, lambda texts: shared.value.encode(texts), "array<int>", BATCH_BYTES // 2)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(model)
+    encode = text_function(spark, lambda texts: shared.value.encode(texts), "array<int>", TEXT_BYTES_AT_ONCE)
     return docs.withColumn("ids", encode(utf8_bytes()))
 
 

@@ -25,7 +25,8 @@ from wardline.llm.arrays import binaries, bounded_slices, byte_slices, lists, of
 from wardline.llm.byte_pairs import TextEncoder
 from wardline.llm.frames import HIGHEST_ID, utf8_bytes
 from wardline.llm.seekable import SeekableReader, SeekableWriter
-from wardline.llm.workers import BATCH_BYTES, prepare_workers
+from wardline.llm.word_cache import TEXT_BYTES_AT_ONCE
+from wardline.llm.workers import prepare_workers
 from wardline.sources.files import SharedPath
 
 _WRITTEN = "task int, number int, file string, first_id long, last_id long, documents long, tokens long, id_bytes int"
@@ -52,9 +53,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     shared_encoder = spark.sparkContext.broadcast(encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch[rows] for batch in batches for rows in byte_slices(batch["text"], BATCH_BYTES))
+        blocks = (batch[rows] for batch in batches for rows in byte_slices(batch["text"], TEXT_BYTES_AT_ONCE))
         for number, first in enumerate(blocks):
-            content = chain([first], islice(blocks, max(file_bytes // BATCH_BYTES - 1, 0)))
+            content = chain([first], islice(blocks, max(file_bytes // TEXT_BYTES_AT_ONCE - 1, 0)))
             encoded = ((block["doc_id"], shared_encoder.value.encode(block["text"])) for block in content)
             place = {"task": first["task"][:1], "number": pa.array([number], pa.int32())}
             yield pa.record_batch({**place, **_write_file(location, encoded, id_type, end_id)})

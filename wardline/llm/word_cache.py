@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 from wardline.llm.arrays import binaries, flatten, lists
 from wardline.llm.hashing import span_hashes
 
+# Encoding needs about thirty times the memory of the text, so it is given this much at a time.
+TEXT_BYTES_AT_ONCE = 2**21
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, or else in the folder that TOKENIZER_DIR names."""
@@ -21,7 +24,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordCache:
     """The token ids of the words met so far. When they pass `max_bytes`, it starts afresh."""
 
-    def __init__(self, tokenize: Callable[[pa.Array], pa.ListArray], max_bytes: int = 96 * 2**20):
+    def __init__(self, tokenize: Callable[[pa.Array], pa.ListArray], max_bytes: int = 32 * 2**20):
         self._tokenize, self._max_bytes = tokenize, max_bytes
         self._forget()
 

@@ -49,7 +49,10 @@ def text_function(
 
     def in_blocks(*columns: pa.Array) -> pa.Array:
         blocks = byte_slices(columns[0], block_bytes)
-        return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in blocks])
+        values = pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in blocks])
+        # Arrow's allocator would otherwise hold its peak for the life of the worker, on top of numpy's.
+        pa.default_memory_pool().release_unused()
+        return values
 
     return F.arrow_udf(in_blocks, returns)
 
