@@ -95,8 +95,10 @@ class RepeatSearch:
 
         hottest = shared.where("hot IS NOT NULL").select("hot").limit(_MAX_HOT_ANCHORS).toArrow()["hot"]
         hot = spark.sparkContext.broadcast(np.sort(hottest.to_numpy().view(np.uint64)))
-        candidates = _spans_by(shared.where("hot IS NULL"), "doc")
-        windows = shared.agg(F.sum("windows")).first()[0] or 0
+        # Storing the passages frees the shuffle of the whole texts before that of the passages begins.
+        candidates = corpus.join(_spans_by(shared.where("hot IS NULL"), "doc"), "doc")
+        passages = store(candidates.mapInArrow(self._passages, _PASSAGES))
+        windows = passages.agg(F.sum(F.col("size") - (self.window - 1))).first()[0] or 0
         passage_bytes = (self._windows_per_run + self.window) * self.bytes_per_symbol
         buckets = int(windows / self._windows_per_run * passage_bytes) // self.layout.passage_bytes + 1
 
@@ -106,7 +108,7 @@ class RepeatSearch:
         def receive(parcels: Batches) -> Batches:
             return self._receive_passages(parcels)
 
-        sent = corpus.join(candidates, "doc").mapInArrow(send, _parcel_schema(_PASSAGES))
+        sent = passages.mapInArrow(send, _parcel_schema(_PASSAGES))
         return store(_spans_by(sent.groupBy("bucket").applyInArrow(receive, _FINDINGS), "doc", "variant"))
 
     @property
@@ -134,17 +136,14 @@ class RepeatSearch:
                 if not settled:
                     anchors, *rest = _settle_anchors(pa.concat_batches([*rest, anchors]))
                 found = _findings(_united(anchors))
-                sizes, offsets = arrays.unlist(found["spans"])
-                windows = np.diff(arrays.offsets_of((sizes & 0xFFFFFFFF) - (self.window - 1))[offsets])
-                columns = {"doc": found["doc"], "spans": found["spans"], "windows": windows}
-                yield pa.record_batch({**columns, "hot": pa.nulls(len(found), pa.int64())})
+                yield found.append_column("hot", pa.nulls(len(found), pa.int64()))
             for anchors in rest:
                 hot = anchors["route"].filter(anchors["runs"].to_numpy() > hot_runs)
-                nothing, no_spans = pa.nulls(len(hot), pa.int64()), pa.nulls(len(hot), pa.list_(pa.int64()))
-                yield pa.record_batch({"doc": nothing, "spans": no_spans, "windows": nothing, "hot": hot})
+                no_docs, no_spans = pa.nulls(len(hot), pa.int64()), pa.nulls(len(hot), pa.list_(pa.int64()))
+                yield pa.record_batch({"doc": no_docs, "spans": no_spans, "hot": hot})
 
         sent = corpus.mapInArrow(send, _parcel_schema(_ANCHORS))
-        return sent.groupBy("bucket").applyInArrow(receive, "doc long, spans array<long>, windows long, hot long")
+        return sent.groupBy("bucket").applyInArrow(receive, "doc long, spans array<long>, hot long")
 
     def _passages(self, batches: Iterable[pa.RecordBatch]) -> Batches:
         """Documents, or their `spans` if they have that column, as small batches of passages of bounded length."""
@@ -182,7 +181,9 @@ class RepeatSearch:
         return found, symbols, symbols.fitting(self.window) & ~repeated
 
     def _send_passages(self, batches: Batches, hot: np.ndarray, buckets: int) -> Batches:
-        for passages in arrays.gathered(self._passages(batches), self.layout.passage_bytes // 4):
+        least_bytes = self.layout.passage_bytes // 4
+        blocks = (batch[rows] for batch in batches for rows in arrays.byte_slices(batch["text"], least_bytes // 4))
+        for passages in arrays.gathered(blocks, least_bytes):
             found, symbols, left = self._search(passages)
             yield from _settled_parcels(found.append_column("text", pa.nulls(len(found), pa.binary())), buckets)
 
