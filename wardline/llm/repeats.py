@@ -38,8 +38,8 @@ _PIECE_WINDOWS = 2**16
 # An anchor is hot only above this share of all anchors, which bounds the list of them at 32 MB.
 _MAX_HOT_ANCHORS = 2**22
 _ANCHORS = "route long, doc long, start int, size int, runs long"
-_PASSAGES = "doc long, variant int, start int, size int, text binary"
-_FINDINGS = "doc long, variant int, spans array<long>"
+_PLACES = "doc long, variant int, start int, size int"
+_PASSAGES = f"{_PLACES}, text binary"
 
 
 @dataclass(frozen=True)
@@ -109,7 +109,7 @@ class RepeatSearch:
             return self._receive_passages(parcels)
 
         sent = passages.mapInArrow(send, _parcel_schema(_PASSAGES))
-        return store(_spans_by(sent.groupBy("bucket").applyInArrow(receive, _FINDINGS), "doc", "variant"))
+        return store(_spans_by(sent.groupBy("bucket").applyInArrow(receive, _PLACES), "doc", "variant"))
 
     @property
     def _windows_per_run(self) -> float:
@@ -121,7 +121,7 @@ class RepeatSearch:
         return sliding_minimum(gram_hashes(values, length), self.window - length + 1)
 
     def _shared_anchors(self, corpus: DataFrame, buckets: int, hot_runs: int) -> DataFrame:
-        """Per document the `spans` around anchors that other documents hold too, and rows that name a `hot` anchor."""
+        """The places around anchors that other documents hold too, and rows that name a `hot` anchor."""
 
         def send(batches: Batches) -> Batches:
             runs = map(self._anchor_runs, self._passages(batches))
@@ -135,15 +135,13 @@ class RepeatSearch:
             for settled, anchors in _unparceled(parcels, self.layout.anchor_bytes // 2):
                 if not settled:
                     anchors, *rest = _settle_anchors(pa.concat_batches([*rest, anchors]))
-                found = _findings(_united(anchors))
-                yield found.append_column("hot", pa.nulls(len(found), pa.int64()))
+                yield anchors.select(["doc", "start", "size"]).append_column("hot", pa.nulls(len(anchors), pa.int64()))
             for anchors in rest:
-                hot = anchors["route"].filter(anchors["runs"].to_numpy() > hot_runs)
-                no_docs, no_spans = pa.nulls(len(hot), pa.int64()), pa.nulls(len(hot), pa.list_(pa.int64()))
-                yield pa.record_batch({"doc": no_docs, "spans": no_spans, "hot": hot})
+                hot = anchors.filter(anchors["runs"].to_numpy() > hot_runs)
+                yield hot.select(["doc", "start", "size"]).append_column("hot", hot["route"])
 
         sent = corpus.mapInArrow(send, _parcel_schema(_ANCHORS))
-        return sent.groupBy("bucket").applyInArrow(receive, "doc long, spans array<long>, hot long")
+        return sent.groupBy("bucket").applyInArrow(receive, "doc long, start int, size int, hot long")
 
     def _passages(self, batches: Iterable[pa.RecordBatch]) -> Batches:
         """Documents, or their `spans` if they have that column, as small batches of passages of bounded length."""
@@ -204,11 +202,11 @@ class RepeatSearch:
         rest = []
         for settled, passages in _unparceled(parcels, 2 * self.layout.passage_bytes):
             if settled:
-                yield _findings(passages)
+                yield passages.drop_columns("text")
                 continue
             passages = pa.concat_batches([*map(_distinct, rest), passages])
             found, symbols, left = self._search(passages)
-            yield _findings(found)
+            yield found
             rest = [passages.filter(np.logical_or.reduceat(left, symbols.offsets[:-1]))]
 
     def _cut(self, texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
@@ -266,18 +264,13 @@ def _located(sources: pa.RecordBatch, offsets: np.ndarray, starts: np.ndarray, e
     return pa.record_batch({"doc": sources["doc"].take(rows), "variant": sources["variant"].take(rows), **place})
 
 
-def _findings(places: pa.RecordBatch) -> pa.RecordBatch:
+def _spans_by(places: DataFrame, *keys: str) -> DataFrame:
     """Places as one row per document, each span a number with the start in its high half and the size in its low."""
-    keys = [name for name in ("doc", "variant") if name in places.schema.names]
-    places = places.take(np.argsort(places["doc"].to_numpy(), kind="stable"))
-    start, size = arrays.columns_of(places, "start", "size")
-    heads = arrays.run_starts(*arrays.columns_of(places, *keys))
-    spans = arrays.lists(start.astype(np.int64) << 32 | size, np.append(heads, len(places)))
-    return places.select(keys).take(heads).append_column("spans", spans)
+    return places.groupBy(*keys).agg(F.expr("collect_set(shiftleft(bigint(start), 32) + size) AS spans"))
 
 
 def _positions(spans: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The spans of `_findings` as ascending ranges of a block's symbols that do not overlap."""
+    """The spans of `_spans_by` as ascending ranges of a block's symbols that do not overlap."""
     packed, span_offsets = arrays.unlist(spans)
     rows = arrays.row_numbers(np.diff(span_offsets))
     starts = offsets[rows] + (packed >> 32)
@@ -286,10 +279,6 @@ def _positions(spans: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return arrays.united(starts[starts < ends], ends[starts < ends])
 
 
-def _spans_by(findings: DataFrame, *keys: str) -> DataFrame:
-    return findings.groupBy(*keys).agg(F.flatten(F.collect_set("spans")).alias("spans"))
-
-
 def _distinct(passages: pa.RecordBatch) -> pa.RecordBatch:
     rows = pa.table(passages).group_by(passages.schema.names, use_threads=False).aggregate([])
     return pa.concat_batches(rows.to_batches())
