@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardline.llm import arrays
@@ -109,7 +109,7 @@ class RepeatSearch:
             return self._receive_passages(parcels)
 
         sent = passages.mapInArrow(send, _parcel_schema(_PASSAGES))
-        return store(_spans_by(sent.groupBy("bucket").applyInArrow(receive, _PLACES), "doc", "variant"))
+        return store(_spans_by(_by_bucket(sent).applyInArrow(receive, _PLACES), "doc", "variant"))
 
     @property
     def _windows_per_run(self) -> float:
@@ -141,7 +141,7 @@ class RepeatSearch:
                 yield hot.select(["doc", "start", "size"]).append_column("hot", hot["route"])
 
         sent = corpus.mapInArrow(send, _parcel_schema(_ANCHORS))
-        return sent.groupBy("bucket").applyInArrow(receive, "doc long, start int, size int, hot long")
+        return _by_bucket(sent).applyInArrow(receive, "doc long, start int, size int, hot long")
 
     def _passages(self, batches: Iterable[pa.RecordBatch]) -> Batches:
         """Documents, or their `spans` if they have that column, as small batches of passages of bounded length."""
@@ -286,14 +286,14 @@ def _distinct(passages: pa.RecordBatch) -> pa.RecordBatch:
 
 def _parcel_schema(records: str) -> str:
     fields = map(str.split, records.split(", "))
-    return ", ".join(["bucket long", *(f"{name} array<{kind}>" for name, kind in fields)])
+    return ", ".join(["bucket int", *(f"{name} array<{kind}>" for name, kind in fields)])
 
 
 def _parcels(records: pa.RecordBatch, buckets: np.ndarray) -> Batches:
     """Records as one row of lists per bucket, since a row per record would cost the shuffle more than the record."""
     if len(records):
         order = np.argsort(buckets.astype(np.min_scalar_type(-int(np.abs(buckets).max()) - 1)), kind="stable")
-        buckets = buckets[order].astype(np.int64)
+        buckets = buckets[order].astype(np.int32)
         heads = arrays.run_starts(buckets)
         columns = [arrays.lists(column, np.append(heads, len(order))) for column in records.take(order).columns]
         yield pa.record_batch([pa.array(buckets[heads]), *columns], names=["bucket", *records.schema.names])
@@ -305,6 +305,12 @@ def _settled_parcels(places: pa.RecordBatch, buckets: int) -> Batches:
     return _parcels(places, -1 - spread.astype(np.int64))
 
 
+def _by_bucket(parcels: DataFrame) -> GroupedData:
+    """Deal the buckets to the tasks in turn. By hash, some tasks would get several times their share."""
+    tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+
+
 def _unparceled(parcels: Batches, least_bytes: int) -> Iterator[tuple[bool, pa.RecordBatch]]:
     """The records of one bucket in batches, and whether it is a bucket of `_settled_parcels`."""
     for batch in arrays.gathered(parcels, least_bytes):
