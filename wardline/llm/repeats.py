@@ -38,6 +38,7 @@ _PIECE_WINDOWS = 2**16
 # An anchor is hot only above this share of all anchors, which bounds the list of them at 32 MB.
 _MAX_HOT_ANCHORS = 2**22
 _ANCHORS = "route long, doc long, start int, size int, runs long"
+_BYTES_PER_ANCHOR = 32
 _PLACES = "doc long, variant int, start int, size int"
 _PASSAGES = f"{_PLACES}, text binary"
 
@@ -91,8 +92,10 @@ class RepeatSearch:
         symbols = (corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // self.bytes_per_symbol
         runs = int(symbols / self._windows_per_run)
         hot_runs = max(self.layout.hot_runs, runs // _MAX_HOT_ANCHORS)
-        shared = store(self._shared_anchors(corpus, 32 * runs // self.layout.anchor_bytes + 1, hot_runs))
+        anchor_buckets = runs * _BYTES_PER_ANCHOR // self.layout.anchor_bytes + 1
+        shared = store(self._shared_anchors(corpus, anchor_buckets, hot_runs))
 
+        # The limit only enforces the bound. An anchor left off the list would fill one bucket, but lose nothing.
         hottest = shared.where("hot IS NOT NULL").select("hot").limit(_MAX_HOT_ANCHORS).toArrow()["hot"]
         hot = spark.sparkContext.broadcast(np.sort(hottest.to_numpy().view(np.uint64)))
         # Storing the passages frees the shuffle of the whole texts before that of the passages begins.
