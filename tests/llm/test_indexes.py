@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import os.path
 
 import numpy as np
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from wardline.llm import repeated_bytes, repeated_words
 from wardline.llm.arrays import flatten
-from wardline.llm.bits import WaveletTree
+from wardline.llm.bits import HuffmanWaveletTree, WaveletTree, huffman_depths
 from wardline.llm.hashing import gram_hashes, sliding_minimum, span_hashes, split_words
 from wardline.llm.perfect_hash import PerfectHash
 from wardline.llm.suffix_array import common_prefixes, suffix_array
@@ -40,12 +41,36 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(text, limit):
 def test_a_wavelet_tree_counts_symbols(values, symbol):
     tree, ends = WaveletTree(np.array(values), 11), np.arange(len(values) + 1)
     symbols = np.full(len(ends), symbol)
-    ranks = tree.descend(symbols, ends)
+    ranks = HuffmanWaveletTree(np.array(values), 11).descend(symbols, ends)
     assert (ranks - ranks[0]).tolist() == [values[:end].count(symbol) for end in ends]
     below = tree.count_below(symbols, np.stack([ends // 2, ends]))
     assert below.tolist() == [sum(value < symbol for value in values[end // 2 : end]) for end in ends]
 
 
+@examples
+@given(st.lists(st.integers(0, 5) | st.integers(0, 10_000), min_size=1, max_size=60))
+def test_huffman_codes_are_as_short_as_merging_one_pair_at_a_time_makes_them(counts):
+    heap, bits = sorted(filter(None, counts)), 0
+    while len(heap) > 1:
+        merged = heapq.heappop(heap) + heapq.heappop(heap)
+        bits += merged
+        heapq.heappush(heap, merged)
+    assert huffman_depths(np.array(counts)) @ np.array(counts) == bits
+
+
+def test_a_skewed_sequence_is_compressed_to_its_entropy_and_still_counted():
+    random, alphabet = np.random.default_rng(20), 2**16
+    values = random.zipf(1.3, 50_000) % alphabet
+    tree, shares = HuffmanWaveletTree(values, alphabet), np.unique_counts(values).counts / len(values)
+    # Half of each cell holds the count of ones.
+    assert 8 * tree.nbytes / 2 / len(values) < 1 - shares @ np.log2(shares) < 8
+
+    symbols = np.append(random.choice(values, 300), random.integers(0, alphabet, 100))
+    spans = np.sort(random.integers(0, len(values) + 1, (2, len(symbols))), axis=0)
+    expected = [np.count_nonzero(values[start:end] == symbol) for symbol, start, end in zip(symbols, *spans)]
+    assert np.diff(tree.descend(symbols, spans), axis=0)[0].tolist() == expected
+
+
 @pytest.mark.parametrize(("module", "split"), [(repeated_bytes, list), (repeated_words, bytes.split)])
 @examples
 @given(

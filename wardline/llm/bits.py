@@ -43,14 +43,6 @@ class WaveletTree:
             self._levels.append((shift, BitVector.of(ones), len(values) - np.count_nonzero(ones)))
             values = np.concatenate([values.compress(~ones), values.compress(ones)])
 
-    def descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """How often each symbol occurs before its position, plus the start of that symbol's leaf."""
-        for shift, bits, zeros in self._levels:
-            ones = bits.rank(positions)
-            positions = positions - ones
-            positions += (symbols >> shift & 1) * (zeros + ones - positions)
-        return positions
-
     def count_below(self, limits: np.ndarray, spans: np.ndarray) -> np.ndarray:
         """How many values from `spans[0]` up to `spans[1]` are below a limit, which is itself below `alphabet`."""
         below = np.zeros(len(limits), np.int64)
@@ -60,3 +52,69 @@ class WaveletTree:
             below += turn * (spans[1] - spans[0])
             spans += turn * (zeros + ones - spans)
         return below
+
+
+class HuffmanWaveletTree:
+    """A sequence of numbers below `alphabet`, compressed to less than one bit per number above its entropy.
+
+    The path to a symbol's leaf is its Huffman code, so frequent symbols take few bits and few steps to count. The
+    layout is that of `WaveletTree`. Codes are dealt so that the leaves of a level come last, where the next level
+    simply leaves them out.
+    """
+
+    def __init__(self, values: np.ndarray, alphabet: int):
+        counts = np.bincount(values, minlength=alphabet)
+        self._occurs, self._depths = counts > 0, huffman_depths(counts)
+        height = int(self._depths.max())
+        self._codes = np.zeros(alphabet, np.min_scalar_type(-(2**height)))
+        inner = np.zeros(1, self._codes.dtype)
+        for level in range(height):
+            nodes, leaves = np.concatenate([inner, inner | 1 << level]), np.flatnonzero(self._depths == level + 1)
+            inner, self._codes[leaves] = np.split(nodes, [len(nodes) - len(leaves)])
+
+        self._levels, codes = [], self._codes.take(values)
+        for level, ending in enumerate(np.bincount(self._depths, counts)[1:].astype(np.int64)):
+            ones = (codes >> level & 1).astype(bool)
+            self._levels.append((level, BitVector.of(ones), len(codes) - np.count_nonzero(ones)))
+            codes = np.concatenate([codes.compress(~ones), codes.compress(ones)])[: len(codes) - ending]
+
+    @property
+    def nbytes(self) -> int:
+        """The memory that the levels take, with their counts of ones."""
+        return sum(bits.cells.nbytes for _, bits, _ in self._levels)
+
+    def descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """How often each symbol occurs before its position, plus the start of that symbol's leaf."""
+        depths = self._depths.take(symbols)
+        order = np.argsort(depths, kind="stable")
+        codes, places = self._codes.take(symbols.take(order)), positions.take(order, axis=-1)
+        for (level, bits, zeros), arrived in zip(self._levels, np.cumsum(np.bincount(depths))[:-1].tolist()):
+            moving = places[..., arrived:]
+            ones = bits.rank(moving)
+            moving -= ones
+            moving += (codes[arrived:] >> level & 1) * (zeros + ones - moving)
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return places.take(back, axis=-1) * self._occurs.take(symbols)
+
+
+def huffman_depths(counts: np.ndarray) -> np.ndarray:
+    """The length of each symbol's Huffman code; 0 if it does not occur, or if no other does.
+
+    No new node weighs less than the two lightest together, so all nodes up to that weight are paired in one step.
+    """
+    nodes, made, steps = np.flatnonzero(counts), len(counts), []
+    weights = counts[nodes]
+    while len(nodes) > 1:
+        order = np.argsort(weights, kind="stable")
+        nodes, weights = nodes[order], weights[order]
+        pairs = np.searchsorted(weights, weights[0] + weights[1], side="right") // 2
+        parents, made = made + np.arange(pairs), made + pairs
+        steps.append((nodes[: 2 * pairs], parents))
+        nodes = np.concatenate([nodes[2 * pairs :], parents])
+        weights = np.concatenate([weights[2 * pairs :], weights[: 2 * pairs : 2] + weights[1 : 2 * pairs : 2]])
+
+    depths = np.zeros(made, np.uint8)
+    for children, parents in reversed(steps):
+        depths[children] = np.repeat(depths[parents], 2) + 1
+    return depths[: len(counts)]

@@ -5,13 +5,14 @@ from __future__ import annotations
 import numpy as np
 
 from wardline.llm.arrays import offsets_of
-from wardline.llm.bits import WaveletTree
+from wardline.llm.bits import HuffmanWaveletTree, WaveletTree
 from wardline.llm.suffix_array import suffix_array
 
 
 class FmIndex:
     """Two wavelet trees: the Burrows-Wheeler transform, and each suffix's owner. Text and suffix array are let go.
 
+    The transform is compressed by its tree's shape. The owners are compared by size, so their tree is balanced.
     `symbols` are below `alphabet`, and `owners`, one per passage, are below `owner_count`.
     """
 
@@ -20,7 +21,7 @@ class FmIndex:
         text = np.insert(symbols + 1, offsets[1:], 0)
         order = suffix_array(text)
         self._size = len(text)
-        self._transform = WaveletTree(text[order - 1], alphabet + 1)
+        self._transform = HuffmanWaveletTree(text[order - 1], alphabet + 1)
         self._owners = WaveletTree(np.repeat(owners.astype(np.int32), np.diff(offsets) + 1)[order], owner_count)
         smaller = offsets_of(np.bincount(text, minlength=alphabet + 1))[:-1]
         leaves = self._transform.descend(np.arange(alphabet + 1), np.zeros(alphabet + 1, np.int64))
@@ -56,7 +57,7 @@ class FmIndex:
 
     def _extend(self, suffixes: np.ndarray, symbols: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One step of backward search: the suffixes with a symbol in front, and whether an earlier owner has one."""
-        longer = self._transform.descend(symbols.astype(np.int64), suffixes) + self._leaf_to_suffix[symbols]
+        longer = self._transform.descend(symbols, suffixes) + self._leaf_to_suffix[symbols]
         count = longer[1] - longer[0]
         matched = count > 0
         # Where no occurrence was lost, the earlier owner is still among them.
