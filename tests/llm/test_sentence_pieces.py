@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
 from tests.comparison import assert_rows
 from tests.llm.corpus import Prose, assert_other_columns_kept, documents, odd_rows, utf8
@@ -36,8 +36,8 @@ def made_up_unigram_model() -> sentencepiece_model_pb2.ModelProto:
     return model
 
 
-def both_encoders(serialized: bytes) -> tuple[PieceModel, SentencePieceProcessor]:
-    return PieceModel(serialized), SentencePieceProcessor(model_proto=serialized)
+def both_encoders(serialized: bytes, lossy: bool = False) -> tuple[PieceModel, SentencePieceProcessor]:
+    return PieceModel(serialized, lossy), SentencePieceProcessor(model_proto=serialized)
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +50,20 @@ def unigram():
     return both_encoders(made_up_unigram_model().SerializeToString())
 
 
+@pytest.fixture(scope="module", params=["byte fallback", "unknown ids"])
+def normalising(request):
+    """The BPE vocabulary, changed for the test to fold case, compatibility characters and white space."""
+    parse = sentencepiece_model_pb2.ModelProto.FromString
+    model = parse(Path(tokenizer_file("piece_bpe_32k.model")).read_bytes())
+    rules = parse(SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()).normalizer_spec
+    model.normalizer_spec.precompiled_charsmap = rules.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = True
+    if request.param == "unknown ids":
+        model.trainer_spec.byte_fallback = False
+        del model.pieces[3:259]
+    return both_encoders(model.SerializeToString(), lossy=True)
+
+
 examples = settings(max_examples=120, deadline=None, derandomize=True, database=None)
 any_text = st.text(st.characters(codec="utf-8", exclude_characters="▁"))
 batches = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join) | any_text, min_size=1, max_size=8)
@@ -81,6 +95,21 @@ def test_a_unigram_vocabulary_reaches_the_best_score_of_the_library(unigram, tex
     assert model.decode(ids) == utf8(texts)
 
 
+@examples
+@given(batches)
+def test_a_lossy_vocabulary_gives_the_ids_of_the_library(normalising, texts):
+    model, library = normalising
+    texts = [*texts, "🩺🩺", "🩺 a▁b", " ", ""]
+    assert model.encode(utf8(texts)).to_pylist() == library.encode(texts, num_threads=1)
+
+
+def test_a_lossy_vocabulary_decodes_to_the_normalised_text(spark, normalising):
+    model, _ = normalising
+    rows = [(1, "  The\tﬁrst   Ⅸ "), (2, None), (3, " \n")]
+    result = decode_pieces(encode_pieces(documents(spark, rows), model), model)
+    assert_rows(result.select("doc_id", "decoded"), [(1, "the first ix"), (2, ""), (3, "")])
+
+
 def test_every_text_decodes_to_itself(spark, merging):
     model, library = merging
     rows = odd_rows()

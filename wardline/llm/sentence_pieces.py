@@ -9,9 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from sentencepiece import sentencepiece_model_pb2
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from wardline.llm.arrays import binaries, flatten, lists, offsets_of, ranges
+from wardline.llm.arrays import binaries, flatten, lists, offsets_of, ranges, unlist
 from wardline.llm.frames import utf8_bytes
 from wardline.llm.viterbi import Segmenter, code_points
 from wardline.llm.word_cache import TEXT_BYTES_AT_ONCE, WordCache
@@ -25,18 +25,22 @@ _SPACE_MARK = "▁"
 
 
 class PieceModel:
-    """A unigram or BPE vocabulary that keeps every text: with byte fallback, and without normalisation.
+    """A unigram or BPE vocabulary. By default it must keep every text: with byte fallback, and without normalisation.
 
     The ids are those of the SentencePiece library, with one exception: a literal U+2581, which the library reads
     as a space, is spelled in bytes here, so that every text decodes to itself.
+
+    With `lossy`, other vocabularies are taken too. Texts are then normalised by the vocabulary's own rules before
+    the search, and without byte fallback a run of characters that no piece holds becomes one unknown id.
     """
 
-    def __init__(self, serialized: bytes):
+    def __init__(self, serialized: bytes, lossy: bool = False):
         model = sentencepiece_model_pb2.ModelProto.FromString(serialized)
-        _require_lossless(model)
-        self._prefix = model.normalizer_spec.add_dummy_prefix
+        _require_supported(model, lossy)
+        self._normalizer = SentencePieceProcessor(model_proto=serialized) if lossy else None
+        self._prefix, self._byte_fallback = model.normalizer_spec.add_dummy_prefix, model.trainer_spec.byte_fallback
         self._unknown_id = model.trainer_spec.unk_id
-        self._byte_ids = np.zeros(256, np.int32)
+        self._byte_ids = np.full(256, self._unknown_id, np.int32)
         scores, ids, surfaces = {}, [], [b""] * len(model.pieces)
         for piece_id, piece in enumerate(model.pieces):
             if piece.type == _Piece.NORMAL:
@@ -58,19 +62,17 @@ class PieceModel:
         self._surfaces = pa.array(surfaces, pa.large_binary())
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> PieceModel:
+    def load(cls, spark: SparkSession, path: str, lossy: bool = False) -> PieceModel:
         """Read a `.model` file."""
-        return cls(SharedPath(spark, path).read_bytes())
+        return cls(SharedPath(spark, path).read_bytes(), lossy)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each UTF-8 text."""
-        data, offsets = flatten(texts)
-        if self._prefix:
-            filled = np.diff(offsets) > 0
-            data, offsets = np.insert(data, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
+        data, offsets = self._prepared(texts)
         cuts = np.ones(len(data), bool)
         cuts[1:] = self._separable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        return self._cache.encode(data, offsets, cuts)
+        ids = self._cache.encode(data, offsets, cuts)
+        return ids if self._byte_fallback else self._with_unknowns_joined(ids)
 
     def decode(self, rows: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for."""
@@ -88,6 +90,24 @@ class PieceModel:
     def _cache(self) -> WordCache:
         return WordCache(self._encode_words)
 
+    def _prepared(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes and offsets of the texts as the vocabulary sees them."""
+        if self._normalizer is not None:
+            normalised = [self._normalizer.normalize(text.decode()) for text in texts.to_pylist()]
+            return flatten(pc.replace_substring(pa.array(normalised, pa.large_string()), _SPACE_MARK, " "))
+        data, offsets = flatten(texts)
+        if not self._prefix:
+            return data, offsets
+        filled = np.diff(offsets) > 0
+        return np.insert(data, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
+
+    def _with_unknowns_joined(self, rows: pa.ListArray) -> pa.ListArray:
+        ids, offsets = unlist(rows)
+        stays = np.ones(len(ids) + 1, bool)
+        stays[1:-1] = (ids[1:] != self._unknown_id) | (ids[:-1] != self._unknown_id)
+        stays[offsets] = True
+        return lists(ids[stays[:-1]], offsets_of(stays)[offsets])
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, _ = flatten(words)
         offsets = offsets_of(pc.utf8_length(words.cast(pa.large_string())).to_numpy())
@@ -127,14 +147,18 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.withColumn("decoded", F.make_valid_utf8(F.arrow_udf(decode, "binary")("ids").cast("string")))
 
 
-def _require_lossless(model: sentencepiece_model_pb2.ModelProto) -> None:
+def _require_supported(model: sentencepiece_model_pb2.ModelProto, lossy: bool) -> None:
     trainer, normalizer = model.trainer_spec, model.normalizer_spec
     obstacles = {
         "a type other than unigram or BPE": trainer.model_type not in (_Trainer.UNIGRAM, _Trainer.BPE),
-        "no byte fallback": not trainer.byte_fallback,
-        "normalisation": normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces,
         "spaces at the ends of pieces": trainer.treat_whitespace_as_suffix,
         "user-defined or unused pieces": {piece.type for piece in model.pieces} & {_Piece.USER_DEFINED, _Piece.UNUSED},
     }
     if found := [name for name, applies in obstacles.items() if applies]:
         raise ValueError(f"This vocabulary is not supported, as it has {' and '.join(found)}.")
+    losses = {
+        "no byte fallback": not trainer.byte_fallback,
+        "normalisation": normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces,
+    }
+    if not lossy and (found := [name for name, applies in losses.items() if applies]):
+        raise ValueError(f"This vocabulary loses text, as it has {' and '.join(found)}. Pass lossy=True to use it.")
