@@ -5,13 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 from tests.comparison import assert_rows
-from tests.records import CREATININE, HEART_RATE, PRESSURE, at, condition, encounter, patient, reading, stamp
+from tests.records import CREATININE, HEART_RATE, PRESSURE, UREA, URINE, at, condition, encounter, patient, reading, stamp
+from tests.test_scaling import plan_of
 from wardline.features import course
 from wardline.features.admission import baseline_kidney_function
 from wardline.features.vitals import hypotension_burden
 from wardline.plans.layers import Layers
 from wardline.quality.catalog import code_catalog
+from wardline.quality.derivation import silver_reconciliation
 from wardline.quality.profile import item_monthly_drift, nested_key_profile
+from wardline.sources.store import TableStore
 from wardline.studies.cohorts import aki_free_survival
 from wardline.studies.onset import aki_recovery
 from wardline.studies.severity import outcomes_by_stage
@@ -153,3 +156,43 @@ def test_the_course_looks_back_across_the_edge_of_a_block(spark, folder_of):
     moments = layers.periods.selectExpr("stay_id", "intime", f"explode(array({edge - 1}L, {edge}L, {edge + 3}L)) step")
     described = course.with_course(moments, layers).select("step", "heart_rate_mean_24h")
     assert_rows(described, [(edge - 1, 60), (edge, 80), (edge + 3, 100)])
+
+
+def test_reconciliation_accounts_for_every_reading_in_one_scan(spark, folder_of):
+    folder = folder_of(
+        encounters=[
+            encounter("s1", "p1", at(0), at(48)),
+            encounter("s2", "p1", at(72), at(96)),
+            encounter("", "p2", at(0), at(48)),
+        ],
+        labevents=[
+            *[reading(CREATININE, at(1), 1.0)] * 2,
+            reading(CREATININE, at(500), 1.0),
+            reading(CREATININE, at(1), None),
+            reading(UREA, at(80), 20),
+        ],
+        chartevents=[
+            reading(HEART_RATE, at(1), 80, "s1"),
+            reading(HEART_RATE, None, 80, "s1"),
+            reading(HEART_RATE, at(1), 80, ""),
+            reading(HEART_RATE, at(1), 80, who="p2"),
+            reading(HEART_RATE, at(1), 80, code=None),
+        ],
+        outputevents=[reading(URINE, at(1), 50, "unknown"), reading(URINE, at(1), 50)],
+    )
+    report = silver_reconciliation(spark, folder)
+    assert [plan_of(report).count(f"{kind}events.parquet") for kind in ("chart", "lab", "output")] == [1, 1, 1]
+    expected = [
+        ("silver_creatinine", 5, 1, 1, 1, 2, 2, 4),
+        ("silver_urine_output", 2, 0, 0, 1, 1, 0, 1),
+        ("silver_vitals", 10, 5, 0, 2, 3, 1, 4),
+    ]
+    assert_rows(report, expected)
+
+
+def test_reconciliation_shows_a_stored_series_that_has_too_many_rows(spark, folder_of):
+    folder = folder_of(outputevents=[reading(URINE, at(1), 50, "s1")])
+    urine = Layers.open(spark, folder).urine
+    TableStore(spark, folder).replace("silver_urine_output", urine.union(urine))
+    report = silver_reconciliation(spark, folder).where("raw_rows > 0")
+    assert_rows(report.select("kept_rows", "extra_rows", "silver_rows"), [(1, 1, 2)])

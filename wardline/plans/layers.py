@@ -72,9 +72,14 @@ class Layers:
         raw = RawTables(spark, data_dir)
         return cls(raw, stored_definitions(raw.store), raw.store)
 
+    def is_stored(self, table: str) -> bool:
+        """Whether one of the `SILVER_TABLES` is stored and current, and so is read instead of derived."""
+        written = self._store.written_at(SILVER_TABLES[table]) if self._store else None
+        return written is not None and written >= self._last_change
+
     def hold(self, *tables: str) -> Layers:
         """Compute the named `SILVER_TABLES` now, for a job that reads them more than once."""
-        derived = [table for table in tables if not self._is_stored(table)]
+        derived = [table for table in tables if not self.is_stored(table)]
         for table, rows in zip(derived, materialize_all([getattr(self, table) for table in derived])):
             setattr(self, table, rows)
         return self
@@ -101,7 +106,7 @@ class Layers:
     @cached_property
     def weighed_stays(self) -> DataFrame:
         """Every stay's patient, period and weight, which is all that the criteria need of `stays`."""
-        if self._is_stored("stays"):
+        if self.is_stored("stays"):
             return self.stays.drop("gender", "age")
         return derive.with_weight(self.periods.drop("care_unit"), self.raw["chartevents"], self.definitions)
 
@@ -154,30 +159,26 @@ class Layers:
     @cached_property
     def vital_values(self) -> DataFrame:
         """The vital signs, for jobs to which repeats make no difference; see `derive.unrepeated_vitals`."""
-        if self._is_stored("vitals"):
+        if self.is_stored("vitals"):
             return self.vitals
         return derive.unrepeated_vitals(self.chart_and_labs, self.periods, self.definitions)
 
     @cached_property
     def counted_labels(self) -> DataFrame:
         """The labels with their number of `copies` and the columns of `weighed_stays`, for counting rows."""
-        if self._is_stored("labels"):
+        if self.is_stored("labels"):
             return attach(self.labels.withColumn("copies", F.lit(1)), self.weighed_stays, ["stay_id"], "charttime")
         return labels.counted_labels(self.creatinine, self.urine, self.weighed_stays, self.definitions)
 
     @cached_property
     def findings(self) -> DataFrame:
         """The criteria at every reading with the columns of `weighed_stays`, where repeats do not matter."""
-        if self._is_stored("labels"):
+        if self.is_stored("labels"):
             return self.counted_labels
         return labels.judged_readings(self.creatinine, self.urine, self.weighed_stays, self.definitions)
 
     def _stored(self, table: str) -> DataFrame | None:
-        return self._store.read(SILVER_TABLES[table]) if self._is_stored(table) else None
-
-    def _is_stored(self, table: str) -> bool:
-        written = self._store.written_at(SILVER_TABLES[table]) if self._store else None
-        return written is not None and written >= self._last_change
+        return self._store.read(SILVER_TABLES[table]) if self.is_stored(table) else None
 
     @cached_property
     def _last_change(self) -> int:

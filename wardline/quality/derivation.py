@@ -7,25 +7,38 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardline.definitions import COMORBIDITIES, NARROW_COMORBIDITIES
+from wardline.definitions import COMORBIDITIES, NARROW_COMORBIDITIES, Definitions
 from wardline.functions.cells import all_codes
 from wardline.functions.codes import family_flag, has_item
-from wardline.functions.columns import computed_once, is_filled
+from wardline.functions.columns import computed_once, is_filled, is_true
 from wardline.functions.times import HOUR, block_of, elapsed
 from wardline.operators.expand import count_copies
-from wardline.operators.frames import stack
+from wardline.operators.frames import literal_rows, stack
 from wardline.plans.derive import fit_to_stays
-from wardline.plans.flatten import parse_conditions, parse_readings
+from wardline.plans.flatten import parse_conditions, parse_readings, stack_observations
 from wardline.plans.labels import judge_urine
 from wardline.plans.layers import SILVER_TABLES, Layers
 from wardline.sources.raw import RawTables
-from wardline.sources.scratch import materialize
 
-# What becomes of a reading with a value, by its own stay id. 'by_time' depends on whether it fits a stay.
+# The fate of a reading with a value in each series, by the reading's own stay id.
 _STAY_RULES = {
-    "creatinine": "'by_time'",
-    "urine": "IF(stay_id != '', 'kept', 'no_stay')",
-    "vitals": "CASE WHEN stay_id IS NULL THEN 'by_time' WHEN stay_id = '' THEN 'no_stay' ELSE 'kept' END",
+    "creatinine": "'per_stay'",
+    "urine": "IF(stay_id != '', 'once', 'no_stay')",
+    "vitals": "IF(stay_id IS NULL, 'per_named_stay', IF(stay_id != '', 'per_stay_or_once', 'no_stay'))",
+}
+# How many derived rows a reading gives, as an aggregate over the stays that it fits.
+_ROWS_PER_READING = """CASE fate
+    WHEN 'once' THEN 1
+    WHEN 'per_stay' THEN count(intime)
+    WHEN 'per_named_stay' THEN count_if(fitting_stay != '')
+    WHEN 'per_stay_or_once' THEN greatest(count(intime), 1)
+    ELSE 0
+END"""
+_CLASSES = {
+    "other_item_rows": "fate = 'other_item'",
+    "no_value_rows": "fate = 'no_value'",
+    "no_stay_rows": "fate NOT IN ('other_item', 'no_value') AND rows_each = 0",
+    "kept_rows": "rows_each > 0",
 }
 
 
@@ -92,50 +105,59 @@ def comorbidity_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw reading on its way into the three derived series.
 
-    A reading is of another item, has no value, has no stay, or is kept. `silver_rows` is counted on the
-    derived table itself, and `extra_rows` are those due to readings that fit several stays.
+    A reading is of another item, has no value, has no stay, or is kept. `extra_rows` are those due to readings
+    that fit several stays. One pass over the raw tables gives all of that. Where a series is stored and current,
+    `silver_rows` is counted on the stored table, and otherwise it is what a derivation would give.
     """
     layers = Layers.open(spark, data_dir)
-    definitions = layers.definitions
-    inputs = {
-        "creatinine": (layers.raw["labevents"], definitions.creatinine_items),
-        "urine": (layers.raw["outputevents"].withColumn("subject", F.lit("")), definitions.urine_items),
-        "vitals": (layers.chart_and_labs, definitions.vital_items.values()),
-    }
-    picked = [rows.where(has_item("code", items, definitions.whole_codes)) for rows, items in inputs.values()]
-    fates = materialize(stack(map(_fates, inputs, picked)))
-    unplaced = fit_to_stays(fates.where("fate = 'by_time'"), layers.periods, definitions, how="left_anti")
-    sizes = [
-        rows.selectExpr(f"'{SILVER_TABLES[table]}' AS table_name", f"'{fate}' AS fate", "count(*) AS copies")
-        for table in inputs
-        for fate, rows in (("raw", inputs[table][0]), ("derived", getattr(layers, table)))
-    ]
-    tallied = ["raw", "derived", "no_value", "no_stay", "kept", "by_time", "unplaced"]
+    readings = _readings_by_fate(layers.raw, layers.definitions)
+    judged = (
+        fit_to_stays(readings, layers.periods, layers.definitions, how="left")
+        .groupBy(*readings.columns)
+        .agg(F.expr(f"{_ROWS_PER_READING} AS rows_each"))
+    )
+    stored = [series for series in _STAY_RULES if layers.is_stored(series)]
+    sizes = [getattr(layers, series).selectExpr(f"'{series}' AS series", "count(*) AS stored") for series in stored]
+    names = [{"series": series, "table_name": SILVER_TABLES[series], "copies": 0} for series in _STAY_RULES]
+    named = literal_rows(spark, names, "series string, table_name string, copies bigint, stored bigint")
     return (
-        stack([fates, unplaced.withColumn("fate", F.lit("unplaced")), *sizes])
-        .groupBy("table_name")
-        .agg(*(F.expr(f"sum(IF(fate = '{fate}', copies, 0)) AS {fate}") for fate in tallied))
-        .selectExpr(
-            "table_name",
-            "raw AS raw_rows",
-            "raw - no_value - no_stay - kept - by_time AS other_item_rows",
-            "no_value AS no_value_rows",
-            "no_stay + unplaced AS no_stay_rows",
-            "kept + by_time - unplaced AS kept_rows",
-            "derived - (kept + by_time - unplaced) AS extra_rows",
-            "derived AS silver_rows",
+        stack([judged, named, *sizes])
+        .groupBy("series")
+        .agg(
+            F.expr("max(table_name) AS table_name"),
+            F.expr("sum(copies) AS raw_rows"),
+            *(F.expr(f"sum(IF({condition}, copies, 0)) AS {name}") for name, condition in _CLASSES.items()),
+            F.expr("coalesce(max(stored), sum(copies * rows_each), 0) AS silver_rows"),
         )
+        .selectExpr("table_name", "raw_rows", *_CLASSES, "silver_rows - kept_rows AS extra_rows", "silver_rows")
     )
 
 
-def _fates(table: str, readings: DataFrame) -> DataFrame:
-    """A table's raw readings, counted by `fate`. Only those to be placed by time keep patient and time."""
-    parsed = parse_readings(readings, "patient_id", "stay_id", "charttime", "valuenum")
-    fates = parsed.withColumn("fate", F.expr(f"IF(valuenum IS NULL, 'no_value', {_STAY_RULES[table]})")).selectExpr(
-        f"'{SILVER_TABLES[table]}' AS table_name",
-        "fate",
-        "IF(fate = 'by_time', patient_id, NULL) AS patient_id",
-        "IF(fate = 'by_time', charttime, NULL) AS charttime",
+def _readings_by_fate(raw: RawTables, definitions: Definitions) -> DataFrame:
+    """The input of each `series`, counted by `fate`. Only readings to be fitted to stays keep patient and time."""
+    inputs = {
+        "creatinine": (["labevents"], definitions.creatinine_items),
+        "urine": (["outputevents"], definitions.urine_items),
+        "vitals": (["chartevents", "labevents"], definitions.vital_items.values()),
+    }
+    uses = [
+        F.struct(
+            F.when(F.col("source").isin(sources), series).alias("series"),
+            (F.col("source").isin(sources) & is_true(has_item("code", items, definitions.whole_codes))).alias("picked"),
+        )
+        for series, (sources, items) in inputs.items()
+    ]
+    offered = stack_observations(raw).select("*", F.inline(F.array(*uses))).where("series IS NOT NULL")
+    # The cells of other items are blanked, so that no regular expression runs on them.
+    cells = ("subject", "encounter", "effectivedatetime", "valuequantity")
+    blanked = offered.withColumns({cell: F.expr(f"IF(picked, {cell}, NULL)") for cell in cells})
+    by_series = " ".join(f"WHEN series = '{series}' THEN {rule}" for series, rule in _STAY_RULES.items())
+    fate = f"CASE WHEN NOT picked THEN 'other_item' WHEN valuenum IS NULL THEN 'no_value' {by_series} END"
+    fitted = (f"IF(startswith(fate, 'per_'), {name}, NULL) AS {name}" for name in ("patient_id", "charttime"))
+    fates = (
+        parse_readings(blanked, "series", "picked", "patient_id", "stay_id", "charttime", "valuenum")
+        .withColumn("fate", F.expr(fate))
+        .selectExpr("series", "fate", *fitted)
     )
     return count_copies(fates, *fates.columns)
 
