@@ -63,6 +63,13 @@ def test_chart_ingest_keeps_copies_once_and_rows_that_share_only_an_id(deliver):
     assert_rows(stored.select("effectivedatetime", "valuestring"), expected)
 
 
+def test_readings_that_are_charted_late_reopen_no_earlier_partition(deliver):
+    late = [reading(HEART_RATE, at(24 * day), 80, issued=stamp(at(24 * 30))) for day in range(30)]
+    stored = deliver(ChartIngest, chartevents=late[:20])
+    assert len({file.rpartition("/")[0] for file in stored.inputFiles()}) == 1
+    assert deliver(ChartIngest, chartevents=late[10:]).count() == 30
+
+
 def test_a_late_creatinine_raises_revises_and_withdraws_later_alerts(deliver):
     assert deliver(CreatinineAlerts, labevents=[reading(CREATININE, at(200), 1.5)]).isEmpty()
     alerts = deliver(CreatinineAlerts, labevents=[reading(CREATININE, at(32), 1.0)])

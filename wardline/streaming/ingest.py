@@ -18,20 +18,24 @@ from wardline.streaming.base import StreamJob, StreamSettings
 class ChartIngest(StreamJob):
     """Append arriving chart records to a raw table, keeping each re-sent record once.
 
-    Rows that are equal in all columns are copies, however far apart they arrive. Copies share their time, so
+    Rows that are equal in all columns are copies, however far apart they arrive. Copies share their times, so
     a batch is checked only against the partitions it falls into, and there only against a SHA-256
     fingerprint that is stored beside the unchanged cells.
+
+    The table is partitioned by when a record was issued, or measured if that is unreadable. A reading that is
+    charted weeks late therefore joins the latest partition, and only re-sent records reopen earlier ones.
     """
 
     name = "chart_ingest"
 
     def __init__(self, spark: SparkSession, settings: StreamSettings, definitions: Definitions = STANDARD):
         super().__init__(spark, settings, definitions)
-        schema = f"{SCHEMAS['chartevents']}, charttime timestamp_ntz, fingerprint binary"
-        self._records = BatchLog(spark, self.folder("chartevents"), schema, self.by_time("charttime"))
+        schema = f"{SCHEMAS['chartevents']}, filed_at timestamp_ntz, fingerprint binary"
+        self._records = BatchLog(spark, self.folder("chartevents"), schema, self.by_time("filed_at"))
 
     def source(self) -> DataFrame:
-        return self.arriving("chartevents").withColumn("charttime", read_time("effectivedatetime"))
+        filed_at = F.coalesce(read_time("issued"), read_time("effectivedatetime"))
+        return self.arriving("chartevents").withColumn("filed_at", filed_at)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         known = self._records.read(partitions_of(rows, self._records.partitioning), before=batch)
