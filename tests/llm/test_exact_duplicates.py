@@ -66,3 +66,11 @@ def test_dropping_leaves_one_row_of_a_repeated_one(spark):
 
 def test_no_documents_have_no_duplicates(spark):
     assert find_exact_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_an_extended_history_keeps_its_winners_and_learns_new_texts(spark):
+    history = History.of(documents(spark, []))
+    for crawl in ([(1, "old"), (2, None)], [(3, "OLD"), (4, "new"), (5, "New")]):
+        history = history.extended(documents(spark, crawl))
+    found = find_exact_duplicates(documents(spark, [(6, "Old"), (7, "NEW"), (8, ""), (9, "unseen")]), history)
+    assert_rows(found.select("doc_id", "keep_id", "kept"), [(6, 1, False), (7, 5, False), (8, 2, False), (9, 9, True)])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import flatten, lists
+from wardline.llm.arrays import binaries, flatten, lists
 from wardline.llm.bits import BitVector
 from wardline.llm.frames import LOWEST_ID, id_in, listed, row_key, store, survivors, text_bytes, whole_text
 from wardline.llm.perfect_hash import PerfectHash
@@ -50,6 +50,14 @@ class History:
         """Index documents. Of equal texts, the one with the largest id is the winner."""
         return cls(docs, _index(_digests(docs, digest)))
 
+    def extended(self, docs: DataFrame, digest: Callable[[bytes], bytes] = sha256) -> History:
+        """The history with further documents. Earlier winners stay, and only their slots are read, not their texts."""
+        new = _digests(docs, digest).withColumn("earlier", F.lit(False))
+        known = self.index.select("digests", "winners").mapInArrow(_slots, f"digest binary, key {_LOCATOR}")
+        both = stack([new, known.withColumn("earlier", F.lit(True))])
+        winners = both.groupBy("digest").agg(F.max(F.struct("earlier", "key"))["key"].alias("key"))
+        return History(stack(rows.select("doc_id", "text") for rows in (self.docs, docs)), _index(store(winners)))
+
     def save(self, path: str) -> None:
         """Write the index to a new Parquet table."""
         self.index.write.parquet(path)
@@ -112,6 +120,13 @@ def _as_keys(digests: pa.ChunkedArray) -> np.ndarray:
     return flatten(digests.combine_chunks())[0].view(np.uint64).reshape(-1, 4)
 
 
+def _slots(index: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shards in index:
+        data, _ = flatten(shards["digests"])
+        digests = binaries(data, np.arange(0, len(data) + 1, 32)).cast(pa.binary())
+        yield pa.record_batch({"digest": digests, "key": shards["winners"].flatten()})
+
+
 def _index(rows: DataFrame) -> DataFrame:
     shards = rows.count() // DIGESTS_PER_TASK + 1
 
