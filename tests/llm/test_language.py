@@ -10,7 +10,13 @@ import pytest
 from tests.comparison import assert_rows
 from tests.llm.corpus import Prose, assert_other_columns_kept, documents, odd_rows, utf8
 from wardline.llm.arrays import offsets_of
-from wardline.llm.language import best_paths, fit_language_model, identify_language
+from wardline.llm.language import (
+    best_paths,
+    fit_language_model,
+    identify_language,
+    load_language_model,
+    save_language_model,
+)
 
 SYLLABLES = {
     "aa": "an ber cli dor en fa gul hin is jo ka lem mo nur pé ra sto tü",
@@ -64,6 +70,12 @@ def test_texts_without_letters_are_undetermined(spark, model):
     assert identify_language(documents(spark, []), model).isEmpty()
 
 
+def test_a_saved_model_labels_as_before(spark, model, tmp_path):
+    path, texts = str(tmp_path / "languages.npz"), utf8([written_in(language, 9) for language in SYLLABLES])
+    save_language_model(spark, model, path)
+    assert load_language_model(spark, path).label(texts, 12) == model.label(texts, 12)
+
+
 def test_a_model_that_has_seen_nothing_determines_nothing(spark):
     blank = fit_language_model(spark.createDataFrame([], "text string, lang string"))
     assert identify_language(documents(spark, [(1, "words")]), blank).first().lang_pred == "und"

@@ -6,6 +6,7 @@ n-grams. Viterbi search then labels all words of a text at once, paying a penalt
 
 from __future__ import annotations
 
+import io
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,13 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.arrays import byte_slices, lists, offsets_of, ranges, row_numbers, run_starts, structs
 from wardline.llm.frames import utf8_bytes, with_fields
 from wardline.llm.scripts import FEATURES, LONGEST_GRAM, SCRIPT_CODES, ScriptWords, script_table
 from wardline.llm.workers import prepare_workers, text_function
+from wardline.sources.files import SharedPath
 
 UNDETERMINED = "und"
 # The model takes 1 MB per language, whatever the size of the corpus.
@@ -122,6 +124,19 @@ def identify_language(docs: DataFrame, model: LanguageModel, switch_penalty: flo
     )
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write the model to a new file in numpy's `.npz` format, so that later corpora need no labels."""
+    content = io.BytesIO()
+    np.savez_compressed(content, **vars(model))
+    SharedPath(spark, path).write_bytes(content.getvalue())
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """Read what `save_language_model` wrote."""
+    stored = dict(np.load(io.BytesIO(SharedPath(spark, path).read_bytes())))
+    return LanguageModel(tuple(stored.pop("languages").tolist()), **stored)
+
+
 def best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
     """For each word, its column in the sequence with the best total score less `penalty` per change of column.
 
