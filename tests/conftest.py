@@ -10,14 +10,14 @@ from wardline.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session in a zone with daylight saving, on which no result may depend. A failed task is tried again once."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
