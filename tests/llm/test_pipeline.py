@@ -14,7 +14,7 @@ import corpus_pipeline
 from tests.comparison import assert_rows, data_folder, rows_of, run_all
 from tests.llm.corpus import Prose, documents, odd_rows
 from tests.llm.test_quality import labelled_texts
-from wardline.llm import queries
+from wardline.llm import frames, queries
 from wardline.llm.frames import store
 from wardline.llm.sentence_pieces import decode_pieces
 
@@ -40,7 +40,11 @@ def folder(tmp_path_factory):
     return str(path)
 
 
-def test_the_pipeline_removes_what_was_planted_and_keeps_the_rest(spark, folder):
+@pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
+def test_the_pipeline_removes_what_was_planted_and_keeps_the_rest(spark, folder, configure, monkeypatch, joins):
+    if joins == "shuffled":
+        configure(autoBroadcastJoinThreshold=-1)
+        monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", -1)
     encoded = decode_pieces(corpus_pipeline.run(spark, folder), queries.piece_model(spark))
     texts = dict(rows_of(queries.read_table(spark, folder)))
     kept = {doc_id for doc_id, _, label in TEXTS if label} - {1} | {500, 501}
