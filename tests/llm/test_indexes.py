@@ -36,6 +36,16 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(text, limit):
     assert common_prefixes(data, order, limit).tolist() == shared
 
 
+@examples
+@given(repetitive([b"\x00", b"a", b"abababababab"], least=1), st.integers(1, 60), st.integers(1, 9))
+def test_common_prefixes_are_measured_among_any_choice_of_suffixes(text, limit, tenths):
+    data = np.frombuffer(text, np.uint8)
+    order = suffix_array(data)[np.random.default_rng(limit).random(len(data)) < tenths / 10]
+    suffixes = [text[start:] for start in order]
+    shared = [min(len(os.path.commonprefix(pair)), limit) for pair in zip([b"", *suffixes], suffixes)]
+    assert common_prefixes(data, order, limit).tolist() == shared
+
+
 @examples
 @given(st.lists(st.integers(0, 10), min_size=1, max_size=200), st.integers(0, 10))
 def test_a_wavelet_tree_counts_symbols(values, symbol):

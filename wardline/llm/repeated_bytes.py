@@ -80,6 +80,5 @@ def repeated_windows(texts: pa.Array, docs: np.ndarray, window: int, shard_bytes
 def _sorted_windows(shard: Bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts of a shard's windows in sorted order, and where in that list each run of equal windows begins."""
     order = suffix_array(shard.data)
-    run = np.cumsum(common_prefixes(shard.data, order, window) < window)
-    fitting = np.flatnonzero(shard.fitting(window)[order])
-    return order[fitting], np.flatnonzero(np.diff(run[fitting], prepend=0))
+    starts = order.compress(shard.fitting(window).take(order))
+    return starts, np.flatnonzero(common_prefixes(shard.data, starts, window) < window)

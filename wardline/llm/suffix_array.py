@@ -51,14 +51,18 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     """How many bytes, up to `limit`, each suffix of `order` shares with the one before (Kasai et al., 2001).
 
     A suffix shares at most one byte less with its neighbour than the suffix before it in the text did, so the
-    comparison resumes there. The text is cut into lanes that all take this step at once.
+    comparison resumes there. The text is cut into lanes that all take this step at once. `order` may leave
+    suffixes out; the comparison then starts afresh where a suffix or its neighbour is followed by one of those.
     """
     size, loads = len(data), eight_bytes_from(data, padding=limit)
-    neighbour = np.full(size, size)
-    neighbour[order[1:]] = order[:-1]
-    shared, carried = np.empty(size, np.int32), np.zeros(size // _LANE_LENGTH + 1, np.int64)
-    for step in range(min(_LANE_LENGTH, size)):
-        own, other = np.arange(step, size, _LANE_LENGTH), neighbour[step::_LANE_LENGTH].copy()
+    listed, place = np.zeros(size + 2, bool), np.empty(size, np.int32)
+    listed[order], place[order] = True, np.arange(len(order))
+    starts = np.flatnonzero(listed)
+    places = place.take(starts)
+    neighbours = np.append(size, order).take(places)
+    shared, carried = np.empty(len(order), np.int32), np.zeros(len(order) // _LANE_LENGTH + 1, np.int64)
+    for step in range(min(_LANE_LENGTH, len(order))):
+        own, other = starts[step::_LANE_LENGTH].copy(), neighbours[step::_LANE_LENGTH].copy()
         most = np.minimum(size - np.maximum(own, other), limit)
         carried = np.maximum(carried[: len(own)] - 1, 0)
         going = np.arange(len(own))
@@ -67,5 +71,6 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
             difference = loads[own[going] + known] ^ loads[other[going] + known]
             carried[going] = known = known + (np.bitwise_count(~difference & (difference - 1)) >> 3)
             going = going.compress((difference == 0) & (known < most[going]))
-        shared[step::_LANE_LENGTH] = carried = np.minimum(carried, most)
-    return shared[order]
+        shared[places[step::_LANE_LENGTH]] = carried = np.minimum(carried, most)
+        carried *= listed.take(own + 1) & listed.take(other + 1)
+    return shared
