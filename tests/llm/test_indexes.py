@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from wardline.llm import repeated_bytes, repeated_words
 from wardline.llm.arrays import flatten
 from wardline.llm.bits import HuffmanWaveletTree, WaveletTree, huffman_depths
+from wardline.llm.fm_index import FmIndex
 from wardline.llm.hashing import gram_hashes, sliding_minimum, span_hashes, split_words
 from wardline.llm.perfect_hash import PerfectHash
 from wardline.llm.suffix_array import common_prefixes, suffix_array
@@ -97,6 +98,26 @@ def test_both_indexes_find_the_windows_of_earlier_documents_across_shards(module
     assert found.tolist() == [len(content) == window and earliest[content] < doc for doc, content in windows]
 
 
+def test_unique_words_are_never_searched_for_and_many_copies_only_once(monkeypatch):
+    searched, search = [], FmIndex.long_matches
+
+    def counting(index, symbols, starts, ends, *rest):
+        searched.extend(ends - starts)
+        return search(index, symbols, starts, ends, *rest)
+
+    monkeypatch.setattr(FmIndex, "long_matches", counting)
+    texts = [b" ".join(b"%d-%d" % (doc, word) for word in range(20)) for doc in range(100)]
+    found = repeated_words.repeated_windows(pa.array(texts + texts[:1] * 100), np.arange(200), 13, 10_000)
+    assert found.reshape(200, 20).sum(axis=1).tolist() == [0] * 100 + [8] * 100
+    assert searched == [20]
+
+
+def test_windows_that_only_share_a_hash_are_no_repeats(monkeypatch):
+    monkeypatch.setattr(repeated_words, "gram_hashes", lambda values, _: np.zeros_like(values))
+    found = repeated_words.repeated_windows(pa.array([b"a b c", b"d e f", b"b a e f"]), np.arange(3), 2, 4)
+    assert np.flatnonzero(found).tolist() == [8]
+
+
 @examples
 @given(st.lists(repetitive([b"a", b"\x00", b" ", b"\x0b", b"\x85", b"12345678" * 4]), max_size=6))
 def test_words_hash_alike_exactly_if_they_are_equal(texts):

@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.llm.corpus import Prose, Rows, assert_other_columns_kept, documents, odd_rows
+from tests.shuffles import shuffled
 from wardline.llm.frames import store
 from wardline.llm.repeated_bytes import remove_repeated_bytes
 from wardline.llm.repeated_words import remove_repeated_words
@@ -77,3 +78,13 @@ def test_repeated_words_are_removed(spark, build, layout):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short"), (3, "too short")]])
 def test_without_a_whole_window_nothing_is_removed(spark, remove, rows):
     assert_rows(remove(documents(spark, rows)).select("doc_id", "n_removed"), [(doc_id, 0) for doc_id, _ in rows])
+
+
+def test_copies_that_lie_far_apart_are_removed_before_they_are_cut_into_overlapping_pieces(spark, configure):
+    configure(shuffle_partitions=2)
+    texts = [Prose(number).randbytes(3000).hex(" ", 10) for number in range(60)]
+    docs = documents(spark, list(enumerate(texts * 6)))
+    with shuffled(spark) as moved:
+        result = remove_repeated_words(docs, layout=Layout(passage_bytes=2**18))
+    assert_rows(result.select("doc_id", "n_removed"), [(doc_id, 300 * (doc_id >= 60)) for doc_id in range(360)])
+    assert moved["bytes"] < 3.4 * 6 * sum(map(len, texts))

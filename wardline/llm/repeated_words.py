@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardline.llm.arrays import bounded_slices, flags_within, offsets_of, united
+from wardline.llm.arrays import bounded_slices, flags_within, offsets_of, ranges, row_at, run_starts, true_runs, united
 from wardline.llm.fm_index import FmIndex
+from wardline.llm.hashing import gram_hashes
 from wardline.llm.repeats import Layout, RepeatSearch
 from wardline.llm.symbols import Words, first_holders, overlapping_pieces, selected
 
@@ -50,21 +51,57 @@ def remove_repeated_words(
 def repeated_windows(texts: pa.Array, docs: np.ndarray, window: int, shard_words: int) -> np.ndarray:
     """For each word of the passages, whether the window from there also lies in a passage of an earlier document.
 
-    The distinct passages fill shards in document order. Every passage is streamed through the index of each
-    shard that holds an earlier document.
+    A passage fares alike in all documents after the first that holds it, so it is searched for at most twice.
+    """
+    holders, place = first_holders(texts, docs)
+    is_copy = docs > docs[holders][place]
+    _, rows, stand_ins = np.unique(2 * place + is_copy, return_index=True, return_inverse=True)
+    words = Words(texts.take(rows))
+    repeated = _search(words, docs[rows], is_copy[rows], window, shard_words)
+    return selected(repeated, words.offsets, stand_ins)[0]
+
+
+def _search(words: Words, docs: np.ndarray, is_copy: np.ndarray, window: int, shard_words: int) -> np.ndarray:
+    """`repeated_windows` of passages that come in document order, apart from those that copy an earlier one.
+
+    The stretches that a later document may repeat fill the shards. Those that may repeat an earlier document are
+    streamed through the index of each shard that holds one.
     """
-    words = Words(texts)
-    symbols, alphabet = words.numbered()
     ids, owners = np.unique(docs, return_inverse=True)
-    source, starts, ends = overlapping_pieces(words.offsets[:-1], words.offsets[1:], window, _QUERY_WINDOWS)
-    holders, _ = first_holders(texts, docs)
-
-    matches = [(starts[:0], ends[:0])]
-    for rows in bounded_slices(offsets_of(np.diff(words.offsets)[holders] + 1), shard_words):
-        shard = holders[rows]
-        index = FmIndex(*selected(symbols, words.offsets, shard), owners[shard], alphabet, len(ids))
-        later = np.flatnonzero(owners[source] > owners[shard[0]])
+    lengths = np.diff(words.offsets)
+    preceded, followed = _hash_rivals(words, np.repeat(owners, lengths), window)
+    sought, (opens, closes) = _stretches(preceded, window), _stretches(followed & np.repeat(~is_copy, lengths), window)
+    symbols, alphabet = words.numbered(flags_within(*_stretches(preceded | followed, window), len(words)))
+    _, starts, ends = overlapping_pieces(*sought, window, _QUERY_WINDOWS)
+    seekers, holders = owners[row_at(words.offsets, starts)], owners[row_at(words.offsets, opens)]
+
+    matches, sizes = [(starts[:0], ends[:0])], closes - opens
+    for shard in bounded_slices(offsets_of(sizes + 1), shard_words):
+        text = symbols[ranges(opens[shard], sizes[shard])]
+        index = FmIndex(text, offsets_of(sizes[shard]), holders[shard], alphabet, len(ids))
+        later = np.flatnonzero(seekers > holders[shard.start])
         for batch in np.array_split(later, len(later) // _QUERIES_AT_ONCE + 1):
-            matches.append(index.long_matches(symbols, starts[batch], ends[batch], owners[source[batch]], window))
+            matches.append(index.long_matches(symbols, starts[batch], ends[batch], seekers[batch], window))
     first, last = np.concatenate(matches, axis=1)
     return flags_within(*united(first, last - (window - 1)), len(words))
+
+
+def _hash_rivals(words: Words, owners: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether an earlier owner has a window with the hash of the one from each word, and whether a later one has.
+
+    This only rules windows out. Whether the others are equal is left to the index.
+    """
+    starts, hashes = np.flatnonzero(words.fitting(window)), gram_hashes(words.values(), window)
+    starts = starts[np.argsort(hashes[starts])]
+    heads, owners = run_starts(hashes[starts]), owners[starts]
+    sizes = np.diff(heads, append=len(starts))
+    preceded, followed = np.zeros((2, len(words)), bool)
+    preceded[starts] = owners > np.repeat(np.minimum.reduceat(owners, heads), sizes)
+    followed[starts] = owners < np.repeat(np.maximum.reduceat(owners, heads), sizes)
+    return preceded, followed
+
+
+def _stretches(flags: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges of words that the flagged windows cover."""
+    starts, ends = true_runs(flags)
+    return united(starts, ends + (window - 1))

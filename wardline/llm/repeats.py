@@ -6,7 +6,8 @@ to the indexes by its content, so that equal windows always meet:
 1. A window's *anchor* is the lowest hash among its half-length stretches. Equal windows have equal anchors, and
    neighbouring windows mostly share one. A first shuffle carries only anchors and finds those that several
    documents hold. Any other window is certainly unique and needs no index.
-2. Each task indexes the stretches around shared anchors in its own documents and removes what repeats there.
+2. The stretches around shared anchors are sorted by their lowest window hash, which puts copies and near copies
+   side by side however large the corpus is. Each task indexes its range of them and removes what repeats there.
    Of a passage that a third of the corpus holds, one copy per shard is left.
 3. The windows that are left go to the bucket of their anchor, where they are indexed again. An anchor that is too
    frequent for one bucket is replaced by the hash of the whole window.
@@ -100,7 +101,7 @@ class RepeatSearch:
         hot = spark.sparkContext.broadcast(np.sort(hottest.to_numpy().view(np.uint64)))
         # Storing the passages frees the shuffle of the whole texts before that of the passages begins.
         candidates = corpus.join(_spans_by(shared.where("hot IS NULL"), "doc"), "doc")
-        passages = store(candidates.mapInArrow(self._passages, _PASSAGES))
+        passages = store(candidates.mapInArrow(self._sortable_passages, f"{_PASSAGES}, lowest long"))
         windows = passages.agg(F.sum(F.col("size") - (self.window - 1))).first()[0] or 0
         passage_bytes = (self._windows_per_run + self.window) * self.bytes_per_symbol
         buckets = int(windows / self._windows_per_run * passage_bytes) // self.layout.passage_bytes + 1
@@ -111,7 +112,9 @@ class RepeatSearch:
         def receive(parcels: Batches) -> Batches:
             return self._receive_passages(parcels)
 
-        sent = passages.mapInArrow(send, _parcel_schema(_PASSAGES))
+        order = ("lowest", "doc", "start")
+        alike = passages.repartitionByRange(*order).sortWithinPartitions(*order).drop("lowest")
+        sent = alike.mapInArrow(send, _parcel_schema(_PASSAGES))
         return store(_spans_by(_by_bucket(sent).applyInArrow(receive, _PLACES), "doc", "variant"))
 
     @property
@@ -159,6 +162,14 @@ class RepeatSearch:
                     located = _located(block, symbols.offsets, starts[part], ends[part])
                     yield located.append_column("text", symbols.texts(starts[part], ends[part]).cast(pa.binary()))
 
+    def _sortable_passages(self, batches: Batches) -> Batches:
+        """`_passages` with the `lowest` hash of their windows, which is mostly the same if most windows are."""
+        for passages in self._passages(batches):
+            symbols = self.symbols(passages["text"])
+            hashes = gram_hashes(symbols.values(), self.window).view(np.int64)
+            hashes[~symbols.fitting(self.window)] = np.iinfo(np.int64).max
+            yield passages.append_column("lowest", pa.array(np.minimum.reduceat(hashes, symbols.offsets[:-1])))
+
     def _runs(self, routes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ranges of symbols that are covered by consecutive wanted windows of one route."""
         edges = np.append(arrays.run_starts(routes, wanted), len(wanted))

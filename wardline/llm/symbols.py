@@ -64,10 +64,12 @@ class Words(Symbols):
     def values(self) -> np.ndarray:
         return span_hashes(self._data, self._starts, self._ends)
 
-    def numbered(self) -> tuple[np.ndarray, int]:
-        """The number of each word within this block's vocabulary, and the size of that vocabulary."""
-        encoded = excerpts(self._data, self._starts, self._ends).dictionary_encode()
-        return encoded.indices.to_numpy(), len(encoded.dictionary)
+    def numbered(self, wanted: np.ndarray) -> tuple[np.ndarray, int]:
+        """The number of each flagged word within their vocabulary, 0 for the others, and that vocabulary's size."""
+        encoded = excerpts(self._data, self._starts[wanted], self._ends[wanted]).dictionary_encode()
+        numbers = np.zeros(len(self), np.int32)
+        numbers[wanted] = encoded.indices.to_numpy()
+        return numbers, len(encoded.dictionary)
 
     def texts(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         return excerpts(self._data, self._starts[starts], self._ends[ends - 1])
