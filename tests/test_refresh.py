@@ -59,6 +59,14 @@ def test_extracts_round_trip(spark, tmp_path):
     assert_rows(read_extract(spark, str(tmp_path / "parts")), rows)
 
 
+def test_compressed_extracts_keep_every_cell_in_a_fraction_of_the_space(spark, tmp_path):
+    rows, plain, packed = [(cell, cell) for cell in [*TRICKY_CELLS, None]] * 200, tmp_path / "none", tmp_path / "gzip"
+    for folder in (plain, packed):
+        write_extract(spark.createDataFrame(rows, "a string, b string").coalesce(1), str(folder), folder.name)
+    assert_rows(read_extract(spark, str(packed)), rows)
+    assert 5 * SharedPath(spark, packed).size() < SharedPath(spark, plain).size()
+
+
 def test_an_extract_may_have_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes('\ufeffid,note\r\n1,"two\nlines"\r\n2,plain\r\n3,"a\r\nb"\r\n'.encode())
     extract = read_extract(spark, str(tmp_path / "a.csv"))

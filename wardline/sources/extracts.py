@@ -22,6 +22,7 @@ CSV_READ_OPTIONS = {**CSV_DIALECT, "multiLine": True}
 # A part whose header differs from the expected one fails the read instead of filling the wrong columns.
 CHECK_HEADERS = {"enforceSchema": False}
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 # Reader options that change what a line or a quoted value is.
 _LINE_OPTIONS = frozenset({"multiline", "linesep", "quote", "escape", "encoding", "charset"})
 # Checking a file's lines pays if Spark would then cut it into more splits than this.
@@ -51,20 +52,25 @@ def read_extract(spark: SparkSession, path: str, **options: str | bool) -> DataF
     return reader.options(**options).csv(path)
 
 
-def write_extract(rows: DataFrame, path: str) -> None:
-    """Write rows as a folder of CSV parts that `read_extract` reads back, replacing an earlier one."""
-    writer = rows.write.mode("overwrite").options(**CSV_DIALECT)
+def write_extract(rows: DataFrame, path: str, compression: str = "none") -> None:
+    """Write rows as a folder of CSV parts that `read_extract` reads back, replacing an earlier one.
+
+    Raw records repeat their keys in every cell, so with `compression="gzip"` they take a fraction of the space.
+    """
+    writer = rows.write.mode("overwrite").options(**CSV_DIALECT, **_FAST_GZIP, compression=compression)
     writer.options(timestampNTZFormat=_TIME_FORMAT, timestampFormat=f"{_TIME_FORMAT}XXX", timeZone="UTC").csv(path)
 
 
 def _should_split(source: SharedPath, options: dict[str, str | bool]) -> bool:
-    """Whether some file is worth several tasks, and every line is certain to be one record."""
+    """Whether some file can be split and is worth several tasks, and every line is certain to be one record."""
     separator = str(options.get("sep", options.get("delimiter", ",")))
     if len(separator) != 1 or not _LINE_OPTIONS.isdisjoint(options):
         return False
     lines = source.spark.read.text(str(source))
     if source.largest_file() * lines.rdd.getNumPartitions() <= _LEAST_SPLITS * source.size():
         return False
+    if all(name.endswith(".gz") for name in lines.inputFiles()):
+        return False
     boundary = rf"\x{{{ord(separator):x}}}"
     unquoted = F.regexp_replace("value", rf'"(?<![^{boundary}]")[^"]*+(?:""[^"]*+)*+"(?![^{boundary}])', "")
     # Spark's reader of single lines would also skip a record that consists of white space.
