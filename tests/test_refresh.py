@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import json
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -219,6 +220,15 @@ def test_typed_times_are_exported_in_utc_from_the_command_line(spark, tmp_path):
     assert_rows(exported, [("007", "2150-03-02 04:00:00.000000")])
 
 
+def test_a_compressed_export_replaces_a_plain_one_with_the_same_text(spark, tmp_path):
+    folders = str(tmp_path / "store"), str(tmp_path / "export")
+    TableStore(spark, folders[0]).replace("bronze_numbers", spark.range(3, numPartitions=1))
+    assert main(["export", *folders]) == 0
+    (text,) = [part.read_bytes() for part in tmp_path.glob("export/bronze_numbers/part-*")]
+    assert main(["export", *folders, "--compression", "gzip"]) == 0
+    assert [gzip.decompress(part.read_bytes()) for part in tmp_path.glob("export/bronze_numbers/part-*")] == [text]
+
+
 def test_export_of_an_absent_store_writes_nothing(spark, tmp_path, caplog):
     assert export_tables(spark, str(tmp_path / "absent"), str(tmp_path / "export")).isEmpty()
     assert "nothing is exported" in caplog.text

@@ -78,7 +78,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Dump stored tables as CSV for inspection."""
-    return export_tables(spark, options.store, options.output, options.prefix)
+    return export_tables(spark, options.store, options.output, options.prefix, options.compression)
 
 
 def _erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -149,13 +149,14 @@ def _parser() -> argparse.ArgumentParser:
     store = _argument("store", help="the folder of the raw and derived tables")
     output = _argument("output", help="the folder to write to")
     prefix = _argument("--prefix", default=BRONZE_PREFIX, help="export the tables whose names start so")
+    compression = _argument("--compression", choices=("none", "gzip"), default="none", help="of the CSV parts")
     job = partial(_argument, "job", metavar="job", help="a name from 'wardline list'")
 
     command("refresh", _refresh, _add_extract_arguments, store, _add_definition_arguments)
     command("ingest", _ingest, _add_extract_arguments, store)
     command("ingest-lines", _ingest_lines, _argument("extracts", help="the folder of the files"), store)
     command("derive", _derive, store, _add_definition_arguments)
-    command("export", _export, store, output, prefix)
+    command("export", _export, store, output, prefix, compression)
     command("erase", _erase, store, _argument("request", help="a CSV file with the column patient_id"))
     command("run", _run, job(choices=BATCH_JOBS), store, output)
     command("stream", _stream, job(choices=STREAM_JOBS), _add_stream_arguments, output)

@@ -91,12 +91,16 @@ def with_zoned_times(raw: DataFrame) -> DataFrame:
     return in_utc.withColumns({name: with_zone(name) for name in times})
 
 
-def export_tables(spark: SparkSession, store_dir: str, export_dir: str, prefix: str = BRONZE_PREFIX) -> DataFrame:
+def export_tables(
+    spark: SparkSession, store_dir: str, export_dir: str, prefix: str = BRONZE_PREFIX, compression: str = "none"
+) -> DataFrame:
     """Write every stored table whose name starts with `prefix` as a folder of CSV parts, for inspection.
 
     Zoned columns are written as UTC wall-clock times, which spreadsheets can read. The report is measured on
     the export read back; `first_time` and `last_time` are the extremes of the formerly zoned columns. If
     there is no such table, nothing is written and the report is empty.
+
+    Plain CSV is many times the size of the stored tables, so export a large store with `compression="gzip"`.
     """
     store, export = TableStore(spark, store_dir), TableStore(spark, export_dir)
     if export.root.is_same(store.root):
@@ -104,8 +108,11 @@ def export_tables(spark: SparkSession, store_dir: str, export_dir: str, prefix:
     tables = store.names(prefix)
     if not tables:
         logger.warning("There is no table named %s* in %s, so nothing is exported.", prefix, store_dir)
-    measured = side_by_side(spark, lambda table: _export(table, store.read(table), export.path(table)), tables)
-    return stack([literal_rows(spark, [], _EXPORT_REPORT), *measured])
+
+    def write(table: str) -> DataFrame:
+        return _export(table, store.read(table), export.path(table), compression)
+
+    return stack([literal_rows(spark, [], _EXPORT_REPORT), *side_by_side(spark, write, tables)])
 
 
 def exported_days(spark: SparkSession, export_dir: str, tables: Iterable[str]) -> DataFrame:
@@ -128,9 +135,9 @@ def exported_days(spark: SparkSession, export_dir: str, tables: Iterable[str]) -
     )
 
 
-def _export(table: str, rows: DataFrame, path: str) -> DataFrame:
+def _export(table: str, rows: DataFrame, path: str, compression: str) -> DataFrame:
     zoned = [field.name for field in rows.schema if isinstance(field.dataType, TimestampType)]
-    write_extract(rows.withColumns({name: without_zone(quoted(name)) for name in zoned}), path)
+    write_extract(rows.withColumns({name: without_zone(quoted(name)) for name in zoned}), path, compression)
 
     written = read_extract(rows.sparkSession, path)
     times = F.array(*map(read_time, zoned)).cast("array<timestamp_ntz>")
