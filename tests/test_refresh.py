@@ -229,6 +229,14 @@ def test_a_compressed_export_replaces_a_plain_one_with_the_same_text(spark, tmp_
     assert [gzip.decompress(part.read_bytes()) for part in tmp_path.glob("export/bronze_numbers/part-*")] == [text]
 
 
+def test_a_large_export_with_line_breaks_is_read_back_by_several_tasks(spark, tmp_path):
+    store, export = TableStore(spark, str(tmp_path / "store")), tmp_path / "export"
+    store.replace("bronze_notes", spark.range(250_000, numPartitions=1).selectExpr("id", "'two\\nlines' AS note"))
+    assert_rows(export_tables(spark, str(store.root), str(export)), [("bronze_notes", 250_000, 2, 500_000, None, None)])
+    tasks = read_extract(spark, str(export / "bronze_notes")).selectExpr("spark_partition_id() AS task")
+    assert max(rows for _, rows in tasks.groupBy("task").count().collect()) < 250_000
+
+
 def test_export_of_an_absent_store_writes_nothing(spark, tmp_path, caplog):
     assert export_tables(spark, str(tmp_path / "absent"), str(tmp_path / "export")).isEmpty()
     assert "nothing is exported" in caplog.text
