@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from datetime import timedelta
 
@@ -12,7 +13,7 @@ from tests.records import CREATININE, URINE, WEIGHT, at, encounter, link, patien
 from wardline.cli import main
 from wardline.plans.layers import SILVER_TABLES, Layers
 from wardline.plans.refresh import refresh
-from wardline.sharing.cohort import study_cohort_extract
+from wardline.sharing.cohort import extract_cohort, study_cohort_extract
 from wardline.sharing.erasure import erase_patients
 from wardline.sharing.release import SECRET_VARIABLE, pseudonymized_release
 from wardline.sources.raw import RawTables
@@ -82,3 +83,11 @@ def test_erasure_follows_links_reaches_other_stays_and_can_be_repeated(spark, tm
     assert RawTables(spark, store)["outputevents"].count() == 2 and TableStore(spark, store).root.children() == folders
     again = erase_patients(spark, store, spark.sql("SELECT 'injured' AS patient_id"))
     assert again.count() == 13 and again.where("rows_before != rows_after").isEmpty()
+
+
+def test_the_many_records_of_one_patient_are_extracted_in_small_compressed_parts(spark, tmp_path, folder_of):
+    raw = RawTables(spark, folder_of(chartevents=[reading(WEIGHT, at(0), 80, valuestring="two\nlines")] * 150_000))
+    report = extract_cohort(raw, spark.sql("SELECT 'p1' AS patient_id"), str(tmp_path))
+    assert_rows(report.where("row_count > 0").select("table_name", "row_count"), [("chartevents", 150_000)])
+    sizes = [gzip.decompress(part.read_bytes()).count(b"two\n") for part in tmp_path.glob("chartevents.csv/part-*")]
+    assert max(sizes) == 100_000

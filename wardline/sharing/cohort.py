@@ -17,16 +17,17 @@ from wardline.sources.scratch import scratch_folder
 from wardline.studies.onset import labelled_stays
 
 
-def extract_cohort(raw: RawTables, patients: DataFrame, destination: str) -> DataFrame:
+def extract_cohort(raw: RawTables, patients: DataFrame, destination: str, compression: str = "gzip") -> DataFrame:
     """Write the `PatientRecords` of some patients as CSV extracts, replacing earlier ones, and report each table.
 
-    `source_rows` counts the whole table. The other figures are measured on the extract read back.
+    `source_rows` counts the whole table. The other figures are measured on the extract read back. A refresh
+    loads the compressed parts as they are; `compression="none"` gives plain ones.
     """
     records = PatientRecords(patients, raw["encounters"])
 
     def write(table: str) -> DataFrame:
         rows, path = raw.as_stored(table), f"{destination}/{DEFAULT_MANIFEST[BRONZE_PREFIX + table]}"
-        write_extract(records.within(table, rows), path)
+        write_extract(records.within(table, rows), path, compression)
         written = read_extract(raw.spark, path)
         source = F.lit(table).alias("table_name"), F.lit(rows.count()).cast("long").alias("source_rows")
         return written.agg(*source, row_count(), filled_cells(written), total_chars(written))
