@@ -63,6 +63,19 @@ def test_chart_ingest_keeps_copies_once_and_rows_that_share_only_an_id(deliver):
     assert_rows(stored.select("effectivedatetime", "valuestring"), expected)
 
 
+def test_chart_ingest_takes_little_more_space_than_the_cells(deliver, tmp_path):
+    records = [reading(HEART_RATE, at(0), 80, id=str(number)) for number in range(20_000)]
+    assert deliver(ChartIngest, chartevents=records + records[:200]).count() == len(records)
+    assert sum(file.stat().st_size for file in tmp_path.glob("tables/**/*.parquet")) < 16 * len(records)
+
+
+def test_records_that_only_share_a_hash_are_both_ingested(deliver):
+    """Spark's hash skips nulls, so it cannot tell in which of two cells a text stands."""
+    twins = [{"id": "r", "subject": "x"}, {"id": "r", "encounter": "x"}]
+    deliver(ChartIngest, chartevents=twins[:1])
+    assert_rows(deliver(ChartIngest, chartevents=twins).select("subject", "encounter"), [("x", None), (None, "x")])
+
+
 def test_readings_that_are_charted_late_reopen_no_earlier_partition(deliver):
     late = [reading(HEART_RATE, at(24 * day), 80, issued=stamp(at(24 * 30))) for day in range(30)]
     stored = deliver(ChartIngest, chartevents=late[:20])

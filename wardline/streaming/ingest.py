@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 
 from wardline.definitions import STANDARD, Definitions
 from wardline.functions.times import day_of, read_time
-from wardline.operators.ranks import first_per_key
+from wardline.operators.frames import stack
+from wardline.operators.sieve import Sieve
 from wardline.plans.flatten import parse_readings
 from wardline.sources.logs import BatchLog
 from wardline.sources.partitioned import partitions_of
 from wardline.sources.raw import RAW_COLUMNS, SCHEMAS
 from wardline.streaming.base import StreamJob, StreamSettings
 
+_CELLS = RAW_COLUMNS["chartevents"]
+
 
 class ChartIngest(StreamJob):
     """Append arriving chart records to a raw table, keeping each re-sent record once.
 
     Rows that are equal in all columns are copies, however far apart they arrive. Copies share their times, so
-    a batch is checked only against the partitions it falls into, and there only against a SHA-256
-    fingerprint that is stored beside the unchanged cells.
+    a batch is checked only against the partitions it falls into. A shuffle of hashes shows most records
+    to be new, and only the others are brought together and compared cell by cell.
 
     The table is partitioned by when a record was issued, or measured if that is unreadable. A reading that is
     charted weeks late therefore joins the latest partition, and only re-sent records reopen earlier ones.
@@ -30,21 +33,32 @@ class ChartIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, settings: StreamSettings, definitions: Definitions = STANDARD):
         super().__init__(spark, settings, definitions)
-        schema = f"{SCHEMAS['chartevents']}, filed_at timestamp_ntz, fingerprint binary"
+        schema = f"{SCHEMAS['chartevents']}, filed_at timestamp_ntz"
         self._records = BatchLog(spark, self.folder("chartevents"), schema, self.by_time("filed_at"))
 
     def source(self) -> DataFrame:
-        filed_at = F.coalesce(read_time("issued"), read_time("effectivedatetime"))
-        return self.arriving("chartevents").withColumn("filed_at", filed_at)
+        return self.arriving("chartevents")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        known = self._records.read(partitions_of(rows, self._records.partitioning), before=batch)
-        fingerprint = F.unhex(F.sha2(F.to_json(F.array(*RAW_COLUMNS["chartevents"])), 256))
-        distinct = first_per_key(rows.withColumn("fingerprint", fingerprint), ["fingerprint"], order=["id"])
-        self._records.append(distinct.join(known, "fingerprint", "left_anti"), batch)
+        known = self._records.read(partitions_of(_filed(rows), self._records.partitioning), before=batch)
+        self._records.append(_filed(_unseen(rows, known)), batch)
 
     def result(self) -> DataFrame:
-        return self._records.read().select(*RAW_COLUMNS["chartevents"])
+        return self._records.read().select(*_CELLS)
+
+
+def _filed(records: DataFrame) -> DataFrame:
+    return records.withColumn("filed_at", F.coalesce(read_time("issued"), read_time("effectivedatetime")))
+
+
+def _unseen(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """Each arrived record once, unless it is known."""
+    records = stack([arrived.withColumn("_new", F.lit(True)), known.select(*_CELLS, F.lit(False).alias("_new"))])
+    digest = F.xxhash64(*_CELLS)
+    repeated = records.groupBy(digest.alias("digest")).count().where("count > 1")
+    marked = Sieve(repeated, F.col("digest")).mark(records, digest, "_doubtful")
+    compared = marked.where("_doubtful").groupBy(*_CELLS).agg(F.min("_new").alias("_new"))
+    return stack([marked.where("NOT _doubtful"), compared]).where("_new").select(*_CELLS)
 
 
 def daily_volume(chart: DataFrame) -> DataFrame:
