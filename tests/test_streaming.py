@@ -26,6 +26,7 @@ from tests.records import (
     write_csv,
     write_table,
 )
+from tests.shuffles import shuffled
 from wardline.cli import main
 from wardline.plans.labels import by_creatinine, by_urine
 from wardline.plans.layers import Layers
@@ -118,6 +119,15 @@ def test_a_reading_lies_in_three_windows_however_late_it_is(deliver):
     assert_rows(windows, [("s1", "heart_rate", at(hour), *figures) for hour, *figures in expected])
 
 
+def test_the_windows_of_a_day_share_their_keys_in_a_shuffle(spark, deliver):
+    stays = [random.Random(number).randbytes(100).hex() for number in range(1000)]
+    records = [reading(HEART_RATE, at(hour), 80, stay) for hour in range(4, 24, 2) for stay in stays]
+    with shuffled(spark) as moved:
+        windows = deliver(VitalWindows, chartevents=records)
+    assert_rows(windows.selectExpr("count(*)", "sum(readings)"), [(12 * len(stays), 3 * len(records))])
+    assert moved["bytes"] < 6 * sum(map(len, stays))
+
+
 def test_a_late_reading_unites_two_sessions(deliver):
     beats = [reading(HEART_RATE, time, 80, "s1") for time in (at(22), at(26), at(28, 1))]
     assert deliver(MonitoringSessions, chartevents=beats).count() == 3

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.definitions import STANDARD, Definitions
 from wardline.functions.codes import family_flags
-from wardline.functions.times import HOUR
+from wardline.functions.times import DAY, HOUR, block_of, block_start
 from wardline.operators.frames import stack
 from wardline.operators.measures import total
 from wardline.operators.ranks import first_per_key
@@ -25,6 +25,8 @@ class VitalWindows(StreamJob):
     """Summarise bedside vitals per stay over six-hour windows that start at every even UTC hour."""
 
     name = "vital_windows"
+    _SLIDE = 2 * HOUR
+    _FIGURES = {"readings": "sum", "sum_value": "sum", "min_value": "min", "max_value": "max"}
 
     def __init__(self, spark: SparkSession, settings: StreamSettings, definitions: Definitions = STANDARD):
         super().__init__(spark, settings, definitions)
@@ -45,19 +47,28 @@ class VitalWindows(StreamJob):
             "1L AS readings",
             *(f"valuenum AS {name}" for name in ("sum_value", "min_value", "max_value")),
         )
-        self._windows.merge(self._combine(single), self._combine, change_id=batch)
+        touched = self._windows.partitions_of(single)
+        self._windows.revise(touched, lambda stored: self._combine(stack([stored, single])), change_id=batch)
 
     def result(self) -> DataFrame:
         windows = self._windows.read().withColumn("sum_value", F.expr("sum_value / readings"))
         return windows.withColumnRenamed("sum_value", "mean_value")
 
-    @staticmethod
-    def _combine(windows: DataFrame) -> DataFrame:
-        return windows.groupBy("stay_id", "vital_type", "window_start").agg(
-            F.sum("readings").alias("readings"),
-            F.sum("sum_value").alias("sum_value"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
+    @classmethod
+    def _combine(cls, windows: DataFrame) -> DataFrame:
+        """A day's windows of one series are shuffled as one row, since their keys outweigh their figures."""
+        per_day = DAY // cls._SLIDE
+        figures = ", ".join(f"{merge}(IF(_slot = {{0}}, {name}, NULL))" for name, merge in cls._FIGURES.items())
+        slots = [F.expr(f"struct({slot}, {figures.format(slot)})") for slot in range(per_day)]
+        return (
+            windows.withColumn("_number", block_of("window_start", cls._SLIDE))
+            .selectExpr("*", f"_number div {per_day} AS _day", f"_number % {per_day} AS _slot")
+            .groupBy("stay_id", "vital_type", "_day")
+            .agg(F.array(*slots).alias("_slots"))
+            .select("stay_id", "vital_type", "_day", F.inline("_slots").alias("_slot", *cls._FIGURES))
+            .where("readings > 0")
+            .withColumn("window_start", block_start(f"_day * {per_day} + _slot", cls._SLIDE))
+            .drop("_day", "_slot")
         )
 
 
