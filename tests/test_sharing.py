@@ -10,11 +10,13 @@ import pytest
 
 from tests.comparison import assert_rows, rows_of
 from tests.records import CREATININE, URINE, WEIGHT, at, encounter, link, patient, reading, write_csv, write_extracts
+from tests.shuffles import shuffled
 from wardline.cli import main
 from wardline.plans.layers import SILVER_TABLES, Layers
 from wardline.plans.refresh import refresh
 from wardline.sharing.cohort import extract_cohort, study_cohort_extract
 from wardline.sharing.erasure import erase_patients
+from wardline.sharing.records import PatientRecords
 from wardline.sharing.release import SECRET_VARIABLE, pseudonymized_release
 from wardline.sources.raw import RawTables
 from wardline.sources.store import MissingInputError, TableStore
@@ -91,3 +93,27 @@ def test_the_many_records_of_one_patient_are_extracted_in_small_compressed_parts
     assert_rows(report.where("row_count > 0").select("table_name", "row_count"), [("chartevents", 150_000)])
     sizes = [gzip.decompress(part.read_bytes()).count(b"two\n") for part in tmp_path.glob("chartevents.csv/part-*")]
     assert max(sizes) == 100_000
+
+
+@pytest.mark.parametrize("ids", ["few", "many", "too many to sieve well"])
+def test_records_are_told_apart_exactly_and_are_shuffled_only_in_doubt(spark, folder_of, configure, monkeypatch, ids):
+    configure(autoBroadcastJoinThreshold=-1)
+    if ids != "few":
+        monkeypatch.setattr("wardline.sharing.records.MAX_BROADCAST_BYTES", 0)
+    if ids == "too many to sieve well":
+        monkeypatch.setattr("wardline.operators.sieve.SIEVE_WORDS", 4)
+    named = [*((f"s{number * 7 % 300}", f"p{number}") for number in range(300)), (None, None), ("s1", None), ("", "")]
+    chart = [
+        reading(WEIGHT, at(0), 80, *pair, id=str(pair), valuestring=hashlib.shake_128(bytes(number)).hexdigest(2000))
+        for number, pair in enumerate(named)
+    ] * 2
+    stays = [encounter(f"s{number}", f"p{number}", at(0), at(9)) for number in range(300)]
+    raw = RawTables(spark, folder_of(encounters=stays, chartevents=chart))
+    records = PatientRecords(spark.range(100).selectExpr("concat('p', id) AS patient_id"), raw["encounters"])
+    meant = {f"{kind}{number}" for kind in "sp" for number in range(100)}
+    theirs, rows = {str(pair) for pair in named if meant.intersection(pair)}, raw["chartevents"].collect()
+
+    with shuffled(spark) as moved:
+        assert_rows(records.within("chartevents", raw["chartevents"]), [row for row in rows if row.id in theirs])
+        assert_rows(records.outside("chartevents", raw["chartevents"]), [row for row in rows if row.id not in theirs])
+    assert (moved["bytes"] < 200 * len(chart)) == (ids in ("few", "many"))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.cells import referenced_id
-from wardline.operators.joins import splittable_join
+from wardline.operators.joins import MAX_BROADCAST_BYTES, splittable_join
+from wardline.operators.sieve import Sieve
 from wardline.sources.scratch import materialize
 
 # What the id of a table's own rows is, and what each column of references points to.
 _OWN_IDS = {"patients": "patient", "encounters": "stay"}
 _REFERENCES = {"subject": "patient", "encounter": "stay", "context": "stay"}
+# What a broadcast id takes besides its text.
+_BYTES_PER_ID = 16
 
 
 class PatientRecords:
@@ -19,6 +22,8 @@ class PatientRecords:
 
     A record is theirs if it is such a patient or stay, or if any one of its references names one. Null and empty
     ids name nobody. The ids are stored at once, so the tables that they came from may be replaced afterwards.
+
+    Records are far wider than ids, so they stay where they are: few ids are broadcast, and many are sieved.
     """
 
     def __init__(self, patients: DataFrame, encounters: DataFrame):
@@ -26,6 +31,9 @@ class PatientRecords:
         subjects = encounters.select("id", referenced_id("subject").alias("_id"))
         stay_ids = splittable_join(subjects, patient_ids, ["_id"], "left_semi").selectExpr("id AS _id")
         self._ids = {"patient": patient_ids, "stay": materialize(stay_ids.where("_id != ''").distinct())}
+        size = F.expr(f"coalesce(sum(octet_length(_id) + {_BYTES_PER_ID}), 0)")
+        few = all(ids.agg(size).first()[0] <= MAX_BROADCAST_BYTES for ids in self._ids.values())
+        self._sieves = {} if few else {kind: Sieve(ids, _digest()) for kind, ids in self._ids.items()}
 
     def within(self, table: str, rows: DataFrame) -> DataFrame:
         """Their rows of a raw table, unchanged and with their repeats."""
@@ -40,9 +48,31 @@ class PatientRecords:
         ids = [(referenced_id(column), kind) for column, kind in _REFERENCES.items() if column in present]
         if table in _OWN_IDS:
             ids.append((F.col("id"), _OWN_IDS[table]))
+        return self._sieved(rows, ids) if self._sieves else self._joined(rows, ids)
+
+    def _sieved(self, rows: DataFrame, ids: list[tuple[Column, str]]) -> DataFrame:
+        """A second sieve holds the table's ids that pass the first by chance. Only rows that pass both are joined."""
+        marked = rows.withColumns({"_theirs": F.lit(False), "_doubtful": F.lit(False)})
+        verdicts = {"_theirs": F.expr("_theirs OR _passes"), "_doubtful": F.expr("_doubtful OR _passes AND _chance")}
+        for value, kind in ids:
+            sieve = self._sieves[kind]
+            passing = sieve.mark(rows.select(value.alias("_id")), _digest(), "_passes").where("_passes").distinct()
+            by_chance = Sieve(passing.join(self._ids[kind], "_id", "left_anti"), _digest())
+            marked = sieve.mark(marked.withColumn("_id", value), _digest(), "_passes")
+            marked = by_chance.mark(marked, _digest(), "_chance").withColumns(verdicts)
+            marked = marked.drop("_id", "_passes", "_chance")
+        checked = self._joined(marked.where("_doubtful"), ids)
+        return marked.where("NOT _doubtful").unionByName(checked).drop("_doubtful")
+
+    def _joined(self, rows: DataFrame, ids: list[tuple[Column, str]]) -> DataFrame:
         marked = rows.withColumn("_theirs", F.lit(False))
         for value, kind in ids:
             known = self._ids[kind].withColumn("_known", F.lit(True))
+            known = known if self._sieves else F.broadcast(known)
             joined = splittable_join(marked.withColumn("_id", value), known, ["_id"], "left")
             marked = joined.withColumn("_theirs", F.coalesce("_known", "_theirs")).drop("_id", "_known")
         return marked
+
+
+def _digest() -> Column:
+    return F.xxhash64("_id")
