@@ -94,3 +94,20 @@ def test_a_late_row_reads_only_the_days_of_its_stay(spark, tmp_path, folder_of):
     labels.update(Layers.open(spark, folder_of(encounters=stays)), RawTables(spark, folder_of(labevents=[late])))
     whole = folder_of(encounters=stays, **punctual | {"labevents": [*punctual["labevents"], late]})
     assert_rows(labels.read(), Layers.open(spark, whole).labels)
+
+
+def test_arriving_rows_are_computed_only_once(spark, tmp_path, folder_of):
+    layers = Layers.open(spark, folder_of(encounters=[encounter("s1", "p1", at(0), at(48))]))
+    late = RawTables(spark, folder_of(labevents=[reading(CREATININE, at(1), 1.0)]))
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    arrivals = {table: late[table] for table in ("chartevents", "outputevents")}
+    labels = StoredLabels(spark, str(tmp_path / "labels"))
+    labels.rebuild(layers)
+    labels.update(layers, arrivals | {"labevents": late["labevents"].mapInArrow(counted, late["labevents"].schema)})
+    assert labels.read().count() == computed.value == 1

@@ -19,7 +19,7 @@ from wardline.plans.layers import Layers
 from wardline.sources.logs import FoldedTable
 from wardline.sources.partitioned import ByTime, RevisableTable
 from wardline.sources.raw import OBSERVATION_TABLES, RAW_COLUMNS
-from wardline.sources.scratch import materialize, scratch_scope
+from wardline.sources.scratch import materialize, materialize_all, scratch_scope
 
 WITHDRAWN_STATUS = "entered-in-error"
 
@@ -99,8 +99,13 @@ class StoredLabels:
             delivery: A name by which a repeated update is recognised. By default it is a checksum of the rows, so
                 name a delivery that consists of exactly the same rows as an earlier one and shall count again.
         """
-        delivery, definitions = delivery or _checksum(arrivals), layers.definitions
+        definitions = layers.definitions
         with scratch_scope(self._spark):
+            if not delivery:
+                # The checksum is a second reader of rows that may have been picked from a whole history.
+                arrived = materialize_all([arrivals[table].select(*RAW_COLUMNS[table]) for table in OBSERVATION_TABLES])
+                arrivals = dict(zip(OBSERVATION_TABLES, arrived))
+                delivery = _checksum(arrivals)
             new = materialize(_label_readings(arrivals, definitions, delivery))
             self._stay_days.merge(self._one_per_day(new), self._one_per_day)
             others = F.col("delivery") != delivery
