@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,9 @@ def shuffled(spark: SparkSession) -> Iterator[Counter]:
     before = so_far()
     yield moved
     moved["bytes"] = so_far() - before
+
+
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The shuffle files that a local session has on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}

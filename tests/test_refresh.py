@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import gzip
 import json
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.comparison import assert_rows
 from tests.records import CREATININE, at, encounter, reading, write_csv, write_extracts, write_table
+from tests.shuffles import shuffle_files
 from tests.test_silver import EXAMPLE
 from wardline.cli import main
 from wardline.definitions import NARROW_COMORBIDITIES, Definitions
@@ -195,6 +197,33 @@ def test_a_stopped_refresh_misleads_no_reader_and_is_simply_started_again(spark,
     assert_rows(labels, expected)
 
 
+def test_a_refresh_frees_the_shuffle_files_of_each_table_once_it_is_stored(spark, tmp_path, configure):
+    configure(autoBroadcastJoinThreshold=-1)
+    earlier, settings, left = shuffle_files(spark), spark.conf.getAll, []
+
+    def count_files() -> None:
+        deadline = time.monotonic() + 5
+        while shuffle_files(spark) - earlier and time.monotonic() < deadline:
+            time.sleep(0.1)
+        left.append(len(shuffle_files(spark) - earlier))
+
+    def stored(table: str) -> None:
+        if table in ("silver_creatinine", "silver_aki_baselines"):
+            count_files()
+
+    refresh(spark, write_extracts(tmp_path / "in", EXAMPLE), str(tmp_path / "store"), on_stored=stored)
+    count_files()
+    assert left == [0, 0, 0] and spark.conf.getAll == settings
+
+
+def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, tmp_path):
+    other = spark.newSession()
+    other.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    for session, codec in ((spark, "zstd"), (other, "snappy")):
+        stored = TableStore(session, str(tmp_path)).replace("numbers", session.range(3, numPartitions=1))
+        assert [Path(part).suffixes for part in stored.inputFiles()] == [[f".{codec}", ".parquet"]]
+
+
 def test_export_strips_zones_and_takes_only_raw_tables(spark, tmp_path):
     store, export = TableStore(spark, str(tmp_path / "store")), tmp_path / "export"
     notes = [(" a ", "2150-03-01T10:00:00.000001-05:00"), ("", "unknown")]

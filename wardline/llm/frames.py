@@ -8,11 +8,11 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.session import freeing_shuffles
 from wardline.sources.scratch import materialize
 
 LOWEST_ID, HIGHEST_ID = -(2**63), 2**63 - 1
 MAX_BROADCAST_KEYS = 250_000
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text() -> Column:
@@ -52,14 +52,8 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def store(rows: DataFrame) -> DataFrame:
     """`materialize` rows and free their shuffle files at once, which no recovery needs any more."""
-    settings = rows.sparkSession.conf
-    if settings.get(_SHUFFLE_CLEANUP, None) is not None:
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.unset(_SHUFFLE_CLEANUP)
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from wardline.definitions import Definitions
 from wardline.operators.frames import stack
 from wardline.plans.layers import SILVER_TABLES, Layers, store_definitions, stored_definitions
 from wardline.plans.table_measures import filled_cells, row_count
-from wardline.session import side_by_side
+from wardline.session import freeing_shuffles, side_by_side
 from wardline.sources.raw import RawTables
 from wardline.sources.scratch import scratch_scope
 from wardline.sources.store import MissingInputError, TableStore
@@ -89,7 +89,8 @@ def build_layer(
             on_stored(SILVER_TABLES[table])
 
     for step in BUILD_STEPS:
-        side_by_side(store.spark, write, [(table, layers.parts_to_write(table)) for table in step])
+        with freeing_shuffles(store.spark):
+            side_by_side(store.spark, write, [(table, layers.parts_to_write(table)) for table in step])
         layers.periods = layers.weighed_stays = layers.stays
     return {name: getattr(layers, table) for table, name in SILVER_TABLES.items()}
 

@@ -24,7 +24,6 @@ CHECK_HEADERS = {"enforceSchema": False}
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # A part that is compressed or holds line breaks cannot be split, so its size bounds the work of a reading task.
 ROWS_PER_PART = 100_000
-_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 # Reader options that change what a line or a quoted value is.
 _LINE_OPTIONS = frozenset({"multiline", "linesep", "quote", "escape", "encoding", "charset"})
 # Checking a file's lines pays if Spark would then cut it into more splits than this.
@@ -60,7 +59,7 @@ def write_extract(rows: DataFrame, path: str, compression: str = "none") -> None
     No part has more than `ROWS_PER_PART` rows. Raw records repeat their keys in every cell, so with
     `compression="gzip"` they take a fraction of the space.
     """
-    writer = rows.write.mode("overwrite").options(**CSV_DIALECT, **_FAST_GZIP, compression=compression)
+    writer = rows.write.mode("overwrite").options(**CSV_DIALECT, compression=compression)
     writer = writer.option("maxRecordsPerFile", ROWS_PER_PART)
     writer.options(timestampNTZFormat=_TIME_FORMAT, timestampFormat=f"{_TIME_FORMAT}XXX", timeZone="UTC").csv(path)
 

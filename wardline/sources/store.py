@@ -16,6 +16,7 @@ from wardline.sources.scratch import scratch_folder
 
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _SCHEMA_NOTE = "_SCHEMA"
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 
 class MissingInputError(LookupError):
@@ -32,6 +33,7 @@ def checked_name(table: str) -> str:
 class TableStore:
     """One subfolder per table. A table whose replacement fails or is stopped keeps its earlier rows.
 
+    A table lies on disk twice while it is replaced, so it is compressed with zstd unless the session names a codec.
     Without a `root`, the tables go to scratch space and last until the application ends.
     """
 
@@ -70,8 +72,9 @@ class TableStore:
     def replace_in_parts(self, table: str, parts: Iterable[DataFrame]) -> DataFrame:
         """`replace` with the rows of several frames. Each is asked for only when the one before it is written."""
         parts, folder = iter(parts), self._folder(table)
-        first = next(parts)
-        folder.replace((rows.write for rows in chain([first], parts)), {_SCHEMA_NOTE: first.schema.json()})
+        first, codec = next(parts), self.spark.conf.get(_CODEC_SETTING, "zstd")
+        writers = (rows.write.option("compression", codec) for rows in chain([first], parts))
+        folder.replace(writers, {_SCHEMA_NOTE: first.schema.json()})
         return self.spark.read.schema(first.schema).parquet(str(folder.current()))
 
     def _folder(self, table: str) -> ReplaceableFolder:
