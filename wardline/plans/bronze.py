@@ -15,7 +15,7 @@ from wardline.functions.times import day_of, read_time, with_zone, without_zone
 from wardline.operators.frames import literal_rows, stack
 from wardline.plans.table_measures import MeasuringStore, column_count, filled_cells, row_count, total_chars
 from wardline.session import side_by_side
-from wardline.sources.extracts import read_extract, write_extract
+from wardline.sources.extracts import open_extract, read_extract, write_extract
 from wardline.sources.files import SharedPath
 from wardline.sources.raw import BRONZE_PREFIX, RAW_TABLES, TIME_COLUMNS
 from wardline.sources.store import TableStore
@@ -58,8 +58,8 @@ def load_extracts(
             logger.warning("%s is missing, so %s stays as it is.", extract, table)
             return None
         try:
-            rows = read_extract(store.spark, str(extract), **(csv_options or {}))
-            return store.replace(table, with_zoned_times(rows) if typed_times else rows)
+            with open_extract(store.spark, str(extract), **(csv_options or {})) as rows:
+                return store.replace(table, with_zoned_times(rows) if typed_times else rows)
         except Py4JJavaError as error:
             raise ExtractError(f"{extract} could not be loaded, so {table} stays as it is.") from error
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.sources.files import SharedPath
+from wardline.sources.record_parts import cut_between_records
+from wardline.sources.scratch import has_shared_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +30,8 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 ROWS_PER_PART = 100_000
 # Reader options that change what a line or a quoted value is.
 _LINE_OPTIONS = frozenset({"multiline", "linesep", "quote", "escape", "encoding", "charset"})
+# Reader options that mean the same for a file and for the parts that it is cut into.
+_CELL_OPTIONS = frozenset({"sep", "delimiter", "mode", "inferschema", "nullvalue"})
 # Checking a file's lines pays if Spark would then cut it into more splits than this.
 _LEAST_SPLITS = 2
 
@@ -38,19 +44,34 @@ def read_extract(spark: SparkSession, path: str, **options: str | bool) -> DataF
 
     Values may hold line breaks, and a file that has some must be read by one task. So where a file is large
     enough to be split, a first pass over its lines checks in parallel that each is a whole record. Passing
-    `multiLine` skips that pass.
+    `multiLine` skips that pass. `open_extract` spreads a file over many tasks even if it has line breaks.
 
     A record with too many or too few fields fails the read. `mode="PERMISSIVE"` cuts or pads it instead.
     """
-    source, reader = SharedPath(spark, path), spark.read.options(**CSV_READ_OPTIONS, mode="FAILFAST")
-    if source.is_folder():
-        reader = reader.options(**CHECK_HEADERS)
-    if _should_split(source, {name.lower(): value for name, value in options.items()}):
-        reader = reader.option("multiLine", False)
-    # Left to detect Windows line ends by itself, Spark would shorten those inside values too.
-    elif any(line.value.endswith("\r") for line in spark.read.text(path, lineSep="\n").head(1)):
-        reader = reader.option("lineSep", "\r\n")
-    return reader.options(**options).csv(path)
+    source, options = SharedPath(spark, path), {name.lower(): value for name, value in options.items()}
+    if _should_split(source, options):
+        if _lines_are_records(source, _separator(options)):
+            return _read(source, options, by_line=True)
+        logger.warning("%s seems to hold line breaks in values, so each of its files is read by one task.", source)
+    return _read(source, options)
+
+
+@contextmanager
+def open_extract(spark: SparkSession, path: str, **options: str | bool) -> Iterator[DataFrame]:
+    """The rows of `read_extract`, from many tasks even where a large file holds line breaks in its values.
+
+    A file of that kind that exceeds `spark.sql.files.maxPartitionBytes` is first cut into parts of whole records.
+    They lie in scratch space until the block ends, so the rows can be read only inside it.
+    """
+    source, options = SharedPath(spark, path), {name.lower(): value for name, value in options.items()}
+    if not _may_cut(source, options):
+        yield read_extract(spark, path, **options)
+    elif _lines_are_records(source, _separator(options)):
+        yield _read(source, options, by_line=True)
+    else:
+        with scratch_scope(spark):
+            parts = cut_between_records(source, _separator(options), _line_end(source))
+            yield read_extract(spark, parts or path, **options)
 
 
 def write_extract(rows: DataFrame, path: str, compression: str = "none") -> None:
@@ -64,21 +85,52 @@ def write_extract(rows: DataFrame, path: str, compression: str = "none") -> None
     writer.options(timestampNTZFormat=_TIME_FORMAT, timestampFormat=f"{_TIME_FORMAT}XXX", timeZone="UTC").csv(path)
 
 
+def _read(source: SharedPath, options: dict[str, str | bool], by_line: bool = False) -> DataFrame:
+    reader = source.spark.read.options(**CSV_READ_OPTIONS, mode="FAILFAST")
+    if source.is_folder():
+        reader = reader.options(**CHECK_HEADERS)
+    if by_line:
+        reader = reader.option("multiLine", False)
+    # Left to detect Windows line ends by itself, Spark would shorten those inside values too.
+    elif _line_end(source) == "\r\n":
+        reader = reader.option("lineSep", "\r\n")
+    return reader.options(**options).csv(str(source))
+
+
+def _separator(options: dict[str, str | bool]) -> str:
+    return str(options.get("sep", options.get("delimiter", ",")))
+
+
+def _line_end(source: SharedPath) -> str:
+    first = source.spark.read.text(str(source), lineSep="\n").head(1)
+    return "\r\n" if any(line.value.endswith("\r") for line in first) else "\n"
+
+
+def _exceeds_a_task(source: SharedPath) -> bool:
+    return source.largest_file() > source.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def _may_cut(source: SharedPath, options: dict[str, str | bool]) -> bool:
+    """Whether a copy in parts would pay and give the same rows. Columns that subfolders name would be lost."""
+    if not (_CELL_OPTIONS.issuperset(options) and _exceeds_a_task(source) and has_shared_folder(source.spark)):
+        return False
+    return _should_split(source, options) and source.spark.read.text(str(source)).columns == ["value"]
+
+
 def _should_split(source: SharedPath, options: dict[str, str | bool]) -> bool:
-    """Whether some file can be split and is worth several tasks, and every line is certain to be one record."""
-    separator = str(options.get("sep", options.get("delimiter", ",")))
-    if len(separator) != 1 or not _LINE_OPTIONS.isdisjoint(options):
+    """Whether some file can be split and is worth several tasks."""
+    if len(_separator(options)) != 1 or not _LINE_OPTIONS.isdisjoint(options):
         return False
     lines = source.spark.read.text(str(source))
     if source.largest_file() * lines.rdd.getNumPartitions() <= _LEAST_SPLITS * source.size():
         return False
-    if all(name.endswith(".gz") for name in lines.inputFiles()):
-        return False
+    return not all(name.endswith(".gz") for name in lines.inputFiles())
+
+
+def _lines_are_records(source: SharedPath, separator: str) -> bool:
+    """Whether every line is certain to be one record."""
     boundary = rf"\x{{{ord(separator):x}}}"
     unquoted = F.regexp_replace("value", rf'"(?<![^{boundary}]")[^"]*+(?:""[^"]*+)*+"(?![^{boundary}])', "")
     # Spark's reader of single lines would also skip a record that consists of white space.
     doubtful = F.col("value").contains('"') & unquoted.contains('"') | F.col("value").rlike(r"\A[\x00-\x20]++\z")
-    if lines.where(doubtful).isEmpty():
-        return True
-    logger.warning("%s seems to hold line breaks in values, so each of its files is read by one task.", source)
-    return False
+    return source.spark.read.text(str(source)).where(doubtful).isEmpty()

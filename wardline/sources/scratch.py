@@ -51,6 +51,13 @@ def materialize_all(frames: Sequence[DataFrame]) -> list[DataFrame]:
     return side_by_side(frames[0].sparkSession, materialize, frames) if frames else []
 
 
+def has_shared_folder(spark: SparkSession) -> bool:
+    """Whether the session has scratch space that all its executors can reach."""
+    context = spark.sparkContext
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    return bool(named) or context.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that the cluster names. Only a local session without one gets a folder of its own."""
     context = spark.sparkContext
