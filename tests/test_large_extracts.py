@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import csv
+import gzip
 from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_rows
-from tests.records import write_csv
+from tests.records import write_csv, write_extracts
 from tests.test_refresh import TRICKY_CELLS
+from tests.test_silver import EXAMPLE
 from wardline.plans.bronze import ExtractError, ingest_extracts
+from wardline.plans.layers import SILVER_TABLES, Layers
+from wardline.plans.refresh import refresh
 from wardline.sources.extracts import open_extract, read_extract
 from wardline.sources.scratch import scratch_folder, scratch_scope
 from wardline.sources.store import TableStore
@@ -39,6 +43,24 @@ def test_a_longer_file_with_line_breaks_gives_no_task_more_rows(spark, tmp_path)
         assert largest_part(store, "bronze_patients") <= 50
 
 
+def test_a_refresh_spreads_a_long_file_and_derives_the_same_tables(spark, tmp_path, folder_of, configure):
+    configure(files_maxPartitionBytes=10_000)
+    chart = [record | {"valuestring": "two\nlines"} for record in EXAMPLE["chartevents"]] * 40
+    tables, store = EXAMPLE | {"chartevents": chart}, TableStore(spark, str(tmp_path / "store"))
+    refresh(spark, write_extracts(tmp_path / "in", tables), str(store.root))
+    assert store.read("bronze_chartevents").count() == len(chart) > 3 * largest_part(store, "bronze_chartevents")
+    derived = Layers.open(spark, folder_of(**tables))
+    for table, name in SILVER_TABLES.items():
+        assert_rows(store.read(name), getattr(derived, table))
+
+
+def test_a_large_gzipped_file_is_read_whole_with_a_warning(spark, tmp_path, caplog):
+    (tmp_path / "notes.csv.gz").write_bytes(gzip.compress(f"id,note\n{LINES}".encode(), compresslevel=0))
+    with open_extract(spark, str(tmp_path / "notes.csv.gz")) as extract:
+        assert "one task" in caplog.text
+        assert_rows(extract, [(str(number), "two\nlines") for number in range(300)])
+
+
 @pytest.mark.parametrize(("separator", "line_end", "mark"), [(",", "\n", ""), ("|", "\r\n", "\ufeff")])
 def test_cutting_a_file_keeps_every_cell(spark, tmp_path, separator, line_end, mark):
     long_cells = [("many\r\nlines\n" * 400, 'looks,"whole"\n7,"too"\n' * 200), ("x" * 3000, "y" * 3000 + "\n")]

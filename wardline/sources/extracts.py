@@ -64,6 +64,8 @@ def open_extract(spark: SparkSession, path: str, **options: str | bool) -> Itera
     They lie in scratch space until the block ends, so the rows can be read only inside it.
     """
     source, options = SharedPath(spark, path), {name.lower(): value for name, value in options.items()}
+    if _exceeds_a_task(source) and _is_gzipped(spark.read.text(path)):
+        logger.warning("%s is gzipped, so each of its files is read by one task. Deliver it in smaller parts.", source)
     if not _may_cut(source, options):
         yield read_extract(spark, path, **options)
     elif _lines_are_records(source, _separator(options)):
@@ -124,7 +126,11 @@ def _should_split(source: SharedPath, options: dict[str, str | bool]) -> bool:
     lines = source.spark.read.text(str(source))
     if source.largest_file() * lines.rdd.getNumPartitions() <= _LEAST_SPLITS * source.size():
         return False
-    return not all(name.endswith(".gz") for name in lines.inputFiles())
+    return not _is_gzipped(lines)
+
+
+def _is_gzipped(lines: DataFrame) -> bool:
+    return all(name.endswith(".gz") for name in lines.inputFiles())
 
 
 def _lines_are_records(source: SharedPath, separator: str) -> bool:
